@@ -24,6 +24,7 @@ from priceloom.operators.ledger import TOTAL_REVENUE
 _CHARGED = ("ads_spend", "clicks", "impressions")
 _TOTALS = {
     "units": "sum(units)",
+    "priced_units": "sum(if(price IS NULL, NULL, units))",
     "revenue": TOTAL_REVENUE,
     "ads_spend": money("sum(ads_spend)"),
     "deducted_spend": money("sum(deducted_spend)"),
@@ -87,7 +88,7 @@ def _charged_prices(order_lines: DataFrame, ad_reports: DataFrame) -> DataFrame:
 def _with_margins(totals: DataFrame, costs: DataFrame) -> DataFrame:
     return derive(
         with_costs(totals, costs),
-        profit=f"{profit_before_ads('units', 'revenue', missing_as_zero=True)} - deducted_spend",
+        profit=f"{profit_before_ads('priced_units', 'revenue', missing_as_zero=True)} - deducted_spend",
         total_profit=money("profit"),
         profit_margin=rounded_quotient("profit", "revenue", places=4),
         ctr=rounded_quotient("clicks", "impressions", places=4),
