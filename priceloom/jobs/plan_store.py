@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.analytics import Analytics
 from priceloom.functions.frames import stack
+from priceloom.functions.joins import lookup_join
 from priceloom.functions.ranking import with_ids
 from priceloom.plans import deletion, experiments
 from priceloom.plans.admission import admit
@@ -16,6 +17,7 @@ from priceloom.storage.tables import TableGroup
 OUTCOMES = "request_outcomes"
 QUARANTINE = "quarantine"
 VERDICTS = "verdicts"
+CLEARED_LINKS = "cleared_links"
 
 # More ids than a single load can use.
 _ID_HEADROOM = 2**48
@@ -55,10 +57,16 @@ class PlanStore:
         return self.tables[OUTCOMES].join(plan_inserts, "request_id", "left_semi")
 
     def delete(self, plan_deletions: DataFrame) -> DataFrame:
-        """Apply deletion requests, taking dependent rows along, and report the rows that are left."""
-        before = {table: self[table] for table in PLAN_TABLES}
-        self.tables.replace(deletion.surviving_tables(before, plan_deletions))
-        return deletion.survivor_report(before, self)
+        """Apply deletion requests, taking dependent rows along, and report the rows that are left.
+
+        Cleared links are logged with the request responsible, so repeating requests repeats their report.
+        """
+        survivors, cleared = deletion.cascade(self, plan_deletions)
+        if CLEARED_LINKS in self.tables:
+            cleared = stack([self.tables[CLEARED_LINKS], cleared])
+        self.tables.replace(survivors | {CLEARED_LINKS: cleared})
+        by_these_requests = lookup_join(self.tables[CLEARED_LINKS], plan_deletions, ["deletion_id"], "left_semi")
+        return deletion.survivor_report(self, by_these_requests)
 
     def measure_experiments(self, analytics: Analytics) -> DataFrame:
         """Store fresh measurements on every experiment and report them."""

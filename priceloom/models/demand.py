@@ -26,8 +26,9 @@ def demand_slope_confidence(model: DataFrame, window_sales: DataFrame) -> DataFr
     price = (*PRODUCT, "price")
     days = daily_prices(window_sales.repartition(*price)).join(points, list(price))
     samples = summarize(days, price, demand_slope="max(demand_slope)", units="sort_array(collect_list(units))")
+    # The rows are small but slow, so they are spread over all cores instead of being packed by size.
     products = summarize(
-        samples,
+        samples.repartition(model.sparkSession.sparkContext.defaultParallelism, *PRODUCT),
         PRODUCT,
         demand_slope="max(demand_slope)",
         samples="sort_array(collect_list(struct(double(price) AS price, units)))",

@@ -35,7 +35,7 @@ _SHORTEST_TEST, _LONGEST_TEST = 7, 28
 
 def _move_band(price: str, current: str) -> str:
     """A price move in steps of 5%, from -6 to 6."""
-    return f"int(least(6, greatest(-6, round(20 * ({ratio(price, current)} - 1)))))"
+    return f"int(least(6, greatest(-6, round(try_divide(20 * ({price} - {current}), {current})))))"
 
 
 def _price_band(price: str) -> str:

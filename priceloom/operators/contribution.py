@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import money, present, rounded_quotient
 from priceloom.functions.frames import derive, stack, summarize
-from priceloom.functions.keys import PRODUCT, PRODUCT_DAY, STOREFRONT
-from priceloom.operators.ledger import REVENUE
+from priceloom.functions.keys import PRODUCT, STOREFRONT
+from priceloom.operators.ads import product_day_ads
+from priceloom.operators.ledger import daily_prices
 from priceloom.operators.orders import COMPLETE
 from priceloom.operators.windows import trailing_windows, within
 
@@ -113,14 +114,12 @@ def sku_ad_contribution(rows: DataFrame) -> DataFrame:
 
 def product_actuals(ledger: DataFrame, ad_reports: DataFrame) -> DataFrame:
     """The gross units, revenue and spend of :func:`sku_ad_contribution` per product, without its text."""
-    sales = ledger.selectExpr(*PRODUCT_DAY, "units", f"{REVENUE} AS revenue")
-    ads = ad_reports.where(COUNTED_AD).selectExpr(*PRODUCT, "report_date AS order_date", "ads_spend")
-    rows = stack([sales, ads])
-    days = summarize(rows, PRODUCT_DAY, **{name: _total(name) for name in ("units", "revenue", "ads_spend")})
+    ads = ad_reports.where(COUNTED_AD)
+    dates = stack([ledger.select(*STOREFRONT, "order_date"), ads.selectExpr(*STOREFRONT, "report_date AS order_date")])
     return summarize(
-        within(days, trailing_windows(rows)),
+        within(stack([daily_prices(ledger), product_day_ads(ads)]), trailing_windows(dates)),
         PRODUCT,
         gross_units=_total("units"),
-        gross_revenue=_total("revenue"),
+        gross_revenue=money(_total("price * units")),
         gross_ads_spend=_total("ads_spend"),
     )

@@ -21,7 +21,7 @@ from priceloom.functions.formulas import (
 from priceloom.functions.frames import carried, derive, summarize, sums
 from priceloom.functions.keys import PRODUCT, PRODUCT_HEADER, STOREFRONT, STOREFRONT_HEADER
 from priceloom.operators.costs import profit_before_ads, with_costs, with_product_costs
-from priceloom.operators.ledger import REVENUE
+from priceloom.operators.ledger import REVENUE, TOTAL_REVENUE
 from priceloom.policy import DEFAULT_POLICY, WINDOW_DAYS, Policy
 
 # Scores and labels by the number of effective prices.
@@ -36,38 +36,59 @@ _FULL_VOLUME = 300
 # The evidence score weighs points, days and volume 3:1:1. Counted in fifteenths it is a whole number.
 EVIDENCE_PARTS = 15
 
-# Aggregates from one row per selling day to one row per price.
-DEMAND_AT_PRICE = {
-    **sums("lines", "units"),
-    "unit_squares": f"sum({square('units')})",
-    "days_seen": "count(*)",
-    "day_bits": f"bit_or({day_bit('order_date')})",
-    "last_sale_date": "max(order_date)",
-}
 DEMAND_MOMENTS = ("days_seen", "units", "unit_squares")
 
 # The aggregate from one row per price to the highest price of the last selling day.
 CURRENT_PRICE = "max_by(price, if(price > 0, struct(last_sale_date, price), NULL))"
 
 
+def demand_at_prices(days: DataFrame, **more: str) -> DataFrame:
+    """Reduce one row per product, day and price to one per product and price, partitioned by product.
+
+    The formulas in ``more`` are summed as well. Descriptors are part of the key while the rows are
+    many, which keeps that aggregation a hash aggregation.
+    """
+    terms = {"lines": "lines", "units": "units", "unit_squares": square("units"), "days_seen": "1"} | more
+    price, texts = (*PRODUCT, "price"), carried(days)
+    variants = summarize(
+        days,
+        (*price, *texts),
+        **{name: f"sum({term})" for name, term in terms.items()},
+        day_bits=f"bit_or({day_bit('order_date')})",
+        last_sale_date="max(order_date)",
+    )
+    prices = summarize(
+        variants.repartition(*PRODUCT),
+        price,
+        **texts,
+        **sums(*terms),
+        day_bits="bit_or(day_bits)",
+        last_sale_date="max(last_sale_date)",
+    )
+    return derive(
+        prices,
+        revenue=REVENUE,
+        daily_units=ratio("units", "days_seen"),
+        daily_revenue=ratio(REVENUE, "days_seen"),
+    )
+
+
 def price_points(window_sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per product and price, flagged as effective and as fit for modeling.
 
     Prices of zero or less stay, unflagged, because they count toward the product's totals.
     """
-    price, texts = ("price", *PRODUCT), carried(window_sales)
-    # One shuffle serves both steps. A compacted window has little more than 60 entries per price.
-    days = summarize(window_sales.repartition(*price), (*price, "order_date"), **texts, **sums("lines", "units"))
-    prices = derive(summarize(days, price, **texts, **DEMAND_AT_PRICE), revenue=REVENUE)
+    # One shuffle serves days and prices. A compacted window has little more than 60 entries per price.
+    price = ("price", *PRODUCT)
+    entries = window_sales.repartition(*price)
+    days = summarize(entries, (*price, "order_date"), **carried(entries), **sums("lines", "units"))
     shared = derive(
-        prices,
+        demand_at_prices(days),
         priced_units=f"nullif(sum(if(price > 0, units, 0)) {over(PRODUCT)}, 0)",
         priced_revenue=f"sum(if(price > 0, revenue, 0)) {over(PRODUCT)}",
     )
     return derive(
         shared,
-        daily_units=ratio("units", "days_seen"),
-        daily_revenue=ratio("revenue", "days_seen"),
         is_effective_price_point=f"price > 0 AND {is_steady(*DEMAND_MOMENTS, policy.dashboard_effective)}",
         is_modeling_price_point=f"""is_effective_price_point AND priced_units > 0
                                     AND units >= {policy.dashboard_modeling_share} * priced_units""",
@@ -193,9 +214,9 @@ def marketplace_metrics(window_sales: DataFrame, costs: DataFrame, policy: Polic
         (*STOREFRONT_HEADER, "sku"),
         first_day="min(order_date)",
         last_day="max(order_date)",
-        day_bits=DEMAND_AT_PRICE["day_bits"],
+        day_bits=f"bit_or({day_bit('order_date')})",
         units="sum(units)",
-        revenue=money(f"sum({REVENUE})"),
+        revenue=TOTAL_REVENUE,
     )
     storefronts = summarize(
         with_costs(listings, costs),

@@ -21,8 +21,7 @@ from priceloom.functions.frames import carried, derive, summarize, sums
 from priceloom.functions.keys import PRODUCT, PRODUCT_HEADER
 from priceloom.operators.ads import AD_MEASURES
 from priceloom.operators.costs import profit_before_ads, with_product_costs
-from priceloom.operators.evidence import CURRENT_PRICE, DEMAND_AT_PRICE, DEMAND_MOMENTS
-from priceloom.operators.ledger import REVENUE
+from priceloom.operators.evidence import CURRENT_PRICE, DEMAND_MOMENTS, demand_at_prices
 from priceloom.operators.windows import within
 from priceloom.policy import DEFAULT_POLICY, Policy
 
@@ -60,26 +59,24 @@ _BEST_PRICES = (
 )
 
 
-def _net_total(column: str) -> str:
-    """A sum of allocated doubles in which a refund cancels its charge, leaving no dust to divide by."""
-    return f"if(abs(sum({column})) <= 1e-12 * sum(abs({column})), 0D, sum({column}))"
+def _net(total: str, turnover: str) -> str:
+    """A total of allocated doubles in which a refund cancels its charge, leaving no dust to divide by."""
+    return f"if(abs({total}) <= 1e-12 * {turnover}, 0D, {total})"
 
 
 def measured_prices(allocated: DataFrame, costs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per product and price with its totals, daily means and flags, grouped by product."""
-    prices = summarize(
+    prices = demand_at_prices(
         allocated,
-        ("price", *PRODUCT),
-        **carried(allocated),
-        **DEMAND_AT_PRICE,
-        **{name: _net_total(f"{name}_allocated") for name in AD_MEASURES},
+        **{f"{name}_total": f"{name}_allocated" for name in AD_MEASURES},
+        **{f"{name}_turnover": f"abs({name}_allocated)" for name in AD_MEASURES},
     )
     return derive(
         with_product_costs(prices, costs),
-        revenue=REVENUE,
+        **{name: _net(f"{name}_total", f"{name}_turnover") for name in AD_MEASURES},
         profit_before_ads=profit_before_ads("units", "revenue"),
         profit="double(profit_before_ads) - ads_spend",
-        **{f"daily_{name}": ratio(name, "days_seen") for name in ("units", "revenue", "profit", "ads_spend")},
+        **{f"daily_{name}": ratio(name, "days_seen") for name in ("profit", "ads_spend")},
         is_effective_price_point=is_steady(*DEMAND_MOMENTS, policy.workspace_effective),
         is_modeling_price_point=is_steady(*DEMAND_MOMENTS, policy.workspace_modeling),
     )
@@ -137,7 +134,7 @@ def response_model(prices: DataFrame) -> DataFrame:
         PRODUCT,
         **carried(prices),
         **sums("lines", "units", "profit"),
-        **{name: _net_total(name) for name in AD_MEASURES},
+        **{name: _net(f"sum({name})", f"sum({name}_turnover)") for name in AD_MEASURES},
         revenue=money("sum(revenue)"),
         profit_before_ads=fine_money("sum(profit_before_ads)"),
         selling_days="bit_count(bit_or(day_bits))",

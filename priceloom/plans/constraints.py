@@ -5,9 +5,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from priceloom.functions.frames import derive, stack, summarize
+from priceloom.functions.frames import stack, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import PRODUCT
+from priceloom.plans.requests import records
 from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLAN_TABLES, PLANS, RECOMMENDATIONS
 
 ACTIVE = "status = 'active'"
@@ -54,11 +55,9 @@ FOREIGN_KEYS = (
 )
 
 
-def _all_records(stored: PlanTables, requests: DataFrame, tables: tuple[str, ...]) -> DataFrame:
-    """Stored rows and well-formed requests in one frame, with ids as text."""
-    rows = [derive(stored[table], id="string(id)", target_table=f"'{table}'") for table in tables]
-    names = ", ".join(f"'{table}'" for table in tables)
-    return stack([*rows, requests.where(f"target_table IN ({names}) AND verdict = 'ok'")])
+def _all_records(stored: PlanTables, requests: DataFrame, table: str) -> DataFrame:
+    """The stored rows of ``table`` and the well-formed requests for it; only those have a ``request_id``."""
+    return stack([stored[table], records(requests, table)])
 
 
 def uniqueness_violations(stored: PlanTables, requests: DataFrame) -> DataFrame:
@@ -66,34 +65,31 @@ def uniqueness_violations(stored: PlanTables, requests: DataFrame) -> DataFrame:
     columns = ("id", *PRODUCT)
 
     def holding(key: UniqueKey) -> str:
-        values = (column if column in key.columns else "NULL" for column in columns)
-        return f"if(target_table = '{key.table}' AND {key.condition}, '{key.rule}', NULL), {', '.join(values)}"
-
-    holdings = _all_records(stored, requests, (PLANS, ITEMS)).selectExpr(
-        "request_id",
-        f"stack({len(UNIQUE_KEYS)}, {', '.join(map(holding, UNIQUE_KEYS))}) AS (rule, {', '.join(columns)})",
-    )
-    counts = summarize(
-        holdings.where("rule IS NOT NULL"), ("rule", *columns), records="count(*)", requested="count(request_id)"
-    )
+        values = ", ".join(name if name in key.columns else f"string(NULL) AS {name}" for name in columns)
+        return f"struct(if({key.condition}, '{key.rule}', NULL) AS rule, {values})"
+
+    def holdings(table: str) -> DataFrame:
+        keys = ", ".join(holding(key) for key in UNIQUE_KEYS if key.table == table)
+        return _all_records(stored, requests, table).selectExpr("request_id", f"inline(array({keys}))")
+
+    held = stack(map(holdings, (PLANS, ITEMS))).where("rule IS NOT NULL")
+    counts = summarize(held, ("rule", *columns), records="count(*)", requested="count(request_id)")
     return counts.where("records > 1")
 
 
 def orphan_records(stored: PlanTables, requests: DataFrame) -> DataFrame:
     """Stored or requested records that name a parent which is neither stored nor requested."""
-    records = _all_records(stored, requests, PLAN_TABLES)
-    links = ", ".join(
-        f"'{key.column}', '{key.parent}', if(target_table = '{key.table}', string({key.column}), NULL)"
-        for key in FOREIGN_KEYS
-    )
-    children = records.selectExpr(
-        "target_table AS child_table",
-        "if(request_id IS NULL, 'stored', 'request') AS origin",
-        "coalesce(string(request_id), id) AS child_id",
-        f"stack({len(FOREIGN_KEYS)}, {links}) AS (reference_column, parent, missing_id)",
-    ).where("missing_id IS NOT NULL")
-    parents = records.where(f"target_table <> '{EXPERIMENTS}'").selectExpr(
-        "target_table AS parent", "id AS missing_id"
-    )
-    orphans = lookup_join(children, parents.distinct(), ("parent", "missing_id"), "left_anti")
-    return orphans.selectExpr("child_table", "origin", "child_id", "reference_column", "missing_id")
+    tables = {table: _all_records(stored, requests, table) for table in PLAN_TABLES}
+
+    def orphans(key: ForeignKey) -> DataFrame:
+        children = tables[key.table].where(f"{key.column} IS NOT NULL")
+        parents = tables[key.parent].selectExpr(f"id AS {key.column}").distinct()
+        return lookup_join(children, parents, [key.column], "left_anti").selectExpr(
+            f"'{key.table}' AS child_table",
+            "if(request_id IS NULL, 'stored', 'request') AS origin",
+            "coalesce(string(request_id), string(id)) AS child_id",
+            f"'{key.column}' AS reference_column",
+            f"string({key.column}) AS missing_id",
+        )
+
+    return stack(map(orphans, FOREIGN_KEYS))

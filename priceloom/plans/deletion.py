@@ -1,8 +1,10 @@
 """Deleting plan records along with what depends on them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from priceloom.functions.frames import derive, stack
+from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.plans.constraints import FOREIGN_KEYS, PlanTables
 from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLAN_TABLES, PLANS, RECOMMENDATIONS, column_names
@@ -11,38 +13,47 @@ from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLAN_TABLES, PLANS, RE
 _REQUEST_COLUMNS = {PLANS: "plan_id", ITEMS: "plan_item_id", RECOMMENDATIONS: "recommendation_id"}
 
 
-def _where_listed(rows: DataFrame, column: str, ids: DataFrame, **changes: str) -> DataFrame:
-    """Apply ``changes`` to the rows whose ``column`` is among the distinct ``ids``."""
-    listed = lookup_join(rows, derive(ids.toDF(column), listed="true"), [column], "left")
-    return derive(listed, **{name: f"if(listed, {new}, {name})" for name, new in changes.items()}).drop("listed")
+class Deletion(NamedTuple):
+    """The rows left in each table, and for each experiment that lost its link the request responsible."""
+
+    survivors: dict[str, DataFrame]
+    cleared_links: DataFrame
+
 
+def _blame(rows: DataFrame, column: str, causes: DataFrame, mark: str) -> DataFrame:
+    """Where ``column`` is the id in a row of ``causes``, note that row's request in ``mark``."""
+    matched = lookup_join(rows, causes.toDF(column, "cause"), [column], "left")
+    return derive(matched, **{mark: f"least({mark}, cause)"}).drop("cause")
 
-def surviving_tables(stored: PlanTables, plan_deletions: DataFrame) -> dict[str, DataFrame]:
-    """The plan tables without the requested rows and their dependants.
+
+def cascade(stored: PlanTables, plan_deletions: DataFrame) -> Deletion:
+    """Remove the requested rows and their dependants from the plan tables.
 
     A plan takes its items, and an item its recommendations and experiments. An experiment outlives
     its recommendation and only loses the link. An id that names no stored row does nothing.
     """
-    deleted_ids, survivors = {}, {}
+    deleted, kept = {}, {}
     for table in PLAN_TABLES:
-        rows = derive(stored[table], deleted="false")
-        if table in _REQUEST_COLUMNS:
-            requested = plan_deletions.select(_REQUEST_COLUMNS[table]).distinct()
-            rows = _where_listed(rows, "id", requested, deleted="true")
+        rows = derive(stored[table], deleted_by="bigint(NULL)", cleared_by="bigint(NULL)")
+        if column := _REQUEST_COLUMNS.get(table):
+            rows = _blame(rows, "id", summarize(plan_deletions, [column], cause="min(deletion_id)"), "deleted_by")
         for key in FOREIGN_KEYS:
             if key.table == table:
-                effect = {"deleted": "true"} if key.cascades else {key.column: "NULL"}
-                rows = _where_listed(rows, key.column, deleted_ids[key.parent], **effect)
-        deleted_ids[table] = rows.where("deleted").select("id")
-        survivors[table] = rows.where("NOT deleted").selectExpr(*column_names(table))
-    return survivors
+                rows = _blame(rows, key.column, deleted[key.parent], "deleted_by" if key.cascades else "cleared_by")
+        deleted[table] = rows.where("deleted_by IS NOT NULL").select("id", "deleted_by")
+        kept[table] = rows.where("deleted_by IS NULL")
+
+    cleared = kept[EXPERIMENTS].where("cleared_by IS NOT NULL")
+    kept[EXPERIMENTS] = derive(kept[EXPERIMENTS], recommendation_id="if(cleared_by IS NULL, recommendation_id, NULL)")
+    return Deletion(
+        {table: rows.selectExpr(*column_names(table)) for table, rows in kept.items()},
+        cleared.selectExpr("id", "recommendation_id", "cleared_by AS deletion_id"),
+    )
 
 
-def survivor_report(before: PlanTables, after: PlanTables) -> DataFrame:
-    """Every row that is left, marking the experiments that lost their recommendation."""
-    links = before[EXPERIMENTS].selectExpr("id", "recommendation_id AS earlier_link")
-    tables = {table: after[table] for table in PLAN_TABLES} | {EXPERIMENTS: after[EXPERIMENTS].join(links, "id")}
+def survivor_report(stored: PlanTables, cleared_links: DataFrame) -> DataFrame:
+    """Every row of the plan tables, marking the experiments that are among ``cleared_links``."""
+    marked = stored[EXPERIMENTS].join(cleared_links.select("id", "deletion_id"), "id", "left")
+    tables = {table: stored[table] for table in PLAN_TABLES} | {EXPERIMENTS: marked}
     rows = stack(derive(rows, table_name=f"'{table}'", id="string(id)") for table, rows in tables.items())
-    return rows.selectExpr(
-        "table_name", "id", "recommendation_id", "NOT recommendation_id <=> earlier_link AS link_cleared"
-    )
+    return rows.selectExpr("table_name", "id", "recommendation_id", "deletion_id IS NOT NULL AS link_cleared")

@@ -1,4 +1,10 @@
-"""Turning unchecked insert requests into typed plan records."""
+"""Turning unchecked insert requests into typed plan records.
+
+A payload is a JSON object of text values. An omitted column takes its default, an explicit null stays
+null, and unknown keys and serial ids are ignored.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +18,7 @@ _SPELLINGS = {
     "int": r"-?[0-9]+",
     "bigint": r"-?[0-9]+",
     "decimal": r"-?[0-9]+(\.[0-9]+)?",
-    "double": r"-?[0-9]+(\.[0-9]+)?",
+    "double": r"-?0*[0-9]{1,308}(\.[0-9]+)?",
     "timestamp": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z",
     "boolean": r"true|false",
 }
@@ -22,64 +28,67 @@ _PARSED = """from_json(concat('[', payload, ', null]'), 'array<map<string, strin
                        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 
 
-def _settable(table: str) -> list[Field]:
-    return [field for field in SCHEMAS[table] if not field.serial]
+def _by_table(formula: Callable[[str], str]) -> str:
+    cases = " ".join(f"WHEN '{table}' THEN {formula(table)}" for table in PLAN_TABLES)
+    return f"CASE target_table {cases} END"
 
 
-def _by_table(formulas: dict[str, str]) -> str:
-    cases = " ".join(f"WHEN '{table}' THEN {formula}" for table, formula in formulas.items())
-    return f"CASE target_table {cases} END"
+def _fields(wanted: Callable[[Field], bool]) -> str:
+    """The ``wanted`` columns that a request can set in its table, as an array sorted by name."""
 
+    def of_table(table: str) -> str:
+        fields = sorted((f for f in SCHEMAS[table] if wanted(f) and not f.serial), key=lambda f: f.name)
+        structs = (f"struct('{f.name}' AS name, '{f.type}' AS type, {bool(f.default)} AS optional)" for f in fields)
+        return f"array({', '.join(structs)})"
 
-def _value(name: str) -> str:
-    """A column's typed value: null if it is misspelt, and the table's default if it is omitted."""
-    fields = {table: field for table in PLAN_TABLES for field in _settable(table) if field.name == name}
-    (sql_type,) = {field.type for field in fields.values()}
-    given = f"record['{name}']"
-    if spelling := _SPELLINGS.get(sql_type.split("(")[0]):
-        given = rf"if({given} RLIKE r'\A(?:{spelling})\z', try_cast({given} AS {sql_type}), NULL)"
-    if sql_type == "double":
-        given = f"if(abs({given}) < double('inf'), {given}, NULL)"
-    default = _by_table({table: f"CAST({field.default} AS {sql_type})" for table, field in fields.items()})
-    owners = ", ".join(f"'{table}'" for table in fields)
-    return f"if(target_table IN ({owners}), if(map_contains_key(record, '{name}'), {given}, {default}), NULL)"
+    return _by_table(of_table)
 
 
-def _failing(fields: list[Field], test: str) -> str:
-    """The sorted, comma-joined names of the fields for which ``test`` holds."""
-    names = (f"if({test.format(name)}, '{name}', NULL)" for name in sorted(field.name for field in fields))
-    return f"concat_ws(',', {', '.join(names)})"
+def _is_readable(text: str, sql_type: str) -> str:
+    """Whether ``text`` is properly spelt for the type that ``sql_type`` evaluates to, and fits it."""
+    types = sorted({field.type for table in PLAN_TABLES for field in SCHEMAS[table]} - {"string"})
+    cases = (
+        rf"""WHEN '{name}' THEN {text} RLIKE r'\A(?:{_SPELLINGS[name.split("(")[0]]})\z'
+                                AND try_cast({text} AS {name}) IS NOT NULL"""
+        for name in types
+    )
+    return f"CASE {sql_type} {' '.join(cases)} ELSE true END"
 
 
-def conform_requests(plan_inserts: DataFrame) -> DataFrame:
-    """Every request with a ``verdict``, the ``bad_columns`` behind it, and the columns of all plan tables.
+def _value(field: Field) -> str:
+    """The typed value that a well-formed request gives a column."""
+    default = f"CAST({field.default or 'NULL'} AS {field.type})"
+    given = f"try_cast(record['{field.name}'] AS {field.type})"
+    return default if field.serial else f"if(map_contains_key(record, '{field.name}'), {given}, {default})"
 
-    An omitted column takes its default, an explicit null stays null and unknown keys are ignored.
-    """
+
+def conform_requests(plan_inserts: DataFrame) -> DataFrame:
+    """Every request with its parsed ``record``, a ``verdict`` and the ``bad_columns`` behind that."""
     # Coming out of a generator, the payload is parsed once however many formulas and filters use it.
     parsed = derive(plan_inserts, parsed=_PARSED).selectExpr(
         *REQUEST_COLUMNS, "explode(array(if(array_size(parsed) = 2, parsed[0], NULL))) AS record"
     )
-    names = dict.fromkeys(field.name for table in PLAN_TABLES for field in _settable(table))
-    typed = derive(parsed, **{name: _value(name) for name in names})
-    misspelt, missing = {}, {}
-    for table in PLAN_TABLES:
-        fields = _settable(table)
-        convertible = [field for field in fields if field.type != "string"]
-        misspelt[table] = _failing(convertible, "{0} IS NULL AND record['{0}'] IS NOT NULL")
-        missing[table] = _failing([field for field in fields if field.required], "{0} IS NULL")
+    typed, required = _fields(lambda field: field.type != "string"), _fields(lambda field: field.required)
+    text = "record[f.name]"
+    misspelt = f"{text} IS NOT NULL AND NOT {_is_readable(text, 'f.type')}"
+    missing = f"{text} IS NULL AND (NOT f.optional OR map_contains_key(record, f.name))"
+    faults = derive(
+        parsed,
+        misspelt=f"array_join(filter({typed}, f -> {misspelt}).name, ',')",
+        missing=f"array_join(filter({required}, f -> {missing}).name, ',')",
+    )
     return derive(
-        derive(typed, misspelt=_by_table(misspelt), missing=_by_table(missing)),
+        faults,
         verdict="""CASE WHEN missing IS NULL THEN 'unknown_table' WHEN record IS NULL THEN 'bad_json'
                         WHEN misspelt <> '' THEN 'bad_value' WHEN missing <> '' THEN 'missing_value'
                         ELSE 'ok' END""",
         bad_columns="CASE verdict WHEN 'bad_value' THEN misspelt WHEN 'missing_value' THEN missing END",
-    ).drop("record", "misspelt", "missing")
+    ).drop("misspelt", "missing")
 
 
 def records(requests: DataFrame, table: str) -> DataFrame:
     """The well-formed requests for ``table``: their ``request_id`` and its columns, a serial id as null."""
-    columns = (f"CAST(NULL AS {f.type}) AS {f.name}" if f.serial else f.name for f in SCHEMAS[table])
+    columns = (f"{_value(field)} AS {field.name}" for field in SCHEMAS[table])
     return requests.where(f"target_table = '{table}' AND verdict = 'ok'").selectExpr("request_id", *columns)
 
 
@@ -89,12 +98,11 @@ def malformed(requests: DataFrame) -> DataFrame:
 
 
 def verdicts(requests: DataFrame) -> DataFrame:
-    """Each request's verdict and, if it is well-formed, its main values."""
-    shown = ("user_id", "status", "min_price_delta_percent", "max_price_delta_percent", "created_at")
-    return requests.selectExpr(
-        "request_id",
-        "target_table",
-        "verdict",
-        "bad_columns",
-        *(f"if(verdict = 'ok', {name}, NULL) AS {name}" for name in shown),
-    )
+    """Each request's verdict and, if it is well-formed, those of its main values that its table has."""
+
+    def shown(name: str) -> str:
+        value = _by_table(lambda table: next((_value(f) for f in SCHEMAS[table] if f.name == name), "NULL"))
+        return f"if(verdict = 'ok', {value}, NULL) AS {name}"
+
+    main_values = ("user_id", "status", "min_price_delta_percent", "max_price_delta_percent", "created_at")
+    return requests.selectExpr("request_id", "target_table", "verdict", "bad_columns", *map(shown, main_values))

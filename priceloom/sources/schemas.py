@@ -21,11 +21,11 @@ class Field:
     name: str
     type: str = "string"
     required: bool = False
-    default: str = "NULL"
+    default: str | None = None
     serial: bool = False
 
 
-def _required(name: str, type: str = "string", default: str = "NULL") -> Field:
+def _required(name: str, type: str = "string", default: str | None = None) -> Field:
     return Field(name, type, required=True, default=default)
 
 

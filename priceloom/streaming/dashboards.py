@@ -38,7 +38,10 @@ class LiveDashboardSummary(LiveTable):
     def combine(self, totals: DataFrame) -> DataFrame:
         return ledger.compact(totals)
 
-    def react(self, changes: DataFrame) -> None:
+    def rebuild_report(self) -> None:
+        self._caches.rebuild(_SUMMARY, self._seen_so_far())
+
+    def refresh_report(self, changes: DataFrame) -> None:
         self._caches.refresh(_SUMMARY, self._seen_so_far(), changes)
 
     def read(self) -> DataFrame:
@@ -71,7 +74,10 @@ class LiveAdSignals(LiveTable):
     def combine(self, totals: DataFrame) -> DataFrame:
         return ads.latest_reports(totals).selectExpr(*totals.columns)
 
-    def react(self, changes: DataFrame) -> None:
+    def rebuild_report(self) -> None:
+        self._signals.replace(self._classify(self._products, self.totals.read()))
+
+    def refresh_report(self, changes: DataFrame) -> None:
         touched = storefronts_of(changes)
         products = lookup_join(self._products, touched, STOREFRONT, "left_semi")
         reports = self.totals.read(self.totals.partitions_of(touched))
