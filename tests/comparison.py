@@ -30,7 +30,7 @@ def defined(data_dir: str, name: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal columns, types and rows in any order; doubles may differ by rounding error."""
     actual, expected = _canonical(actual), _canonical(expected)
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert actual.schema == expected.schema, f"{actual.schema}\ninstead of\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
         left, right = actual[name], expected[name]
