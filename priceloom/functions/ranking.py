@@ -38,14 +38,14 @@ def running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     return derive(sliced.join(offsets, list(piece)), **running).drop("_slice")
 
 
-def leaders(rows: DataFrame, group: Sequence[str], order: str, limit: int, measure: str) -> DataFrame:
+def leaders(rows: DataFrame, group: Sequence[str], order: str, limit: int, measure: str, shard_by: str) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``place`` and the whole group's ``total``.
 
-    Each group is first cut into hash shards, whose leaders and subtotals then compete.
+    Each group is first cut into hash shards of the column ``shard_by``, whose leaders and subtotals then compete.
     """
     shard = (*group, "_shard")
     heats = derive(
-        derive(rows, _shard=f"pmod(xxhash64(*), {_SHARDS})"),
+        derive(rows, _shard=f"pmod(xxhash64({shard_by}), {_SHARDS})"),
         _heat_place=f"row_number() {over(shard, order)}",
         _subtotal=f"sum({measure}) {over(shard)}",
     )

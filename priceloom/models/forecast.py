@@ -27,7 +27,7 @@ _DAILY_DECAY = 0.5 ** (1 / 21)
 _SPIKE_LIMIT = 3
 # No product weighs more in training than one selling this many units a day.
 _WEIGHT_LIMIT = 8
-_VOLUME_REGIMES = {1: "slow", 2: "steady", 4: "fast"}
+_VOLUME_REGIMES = {1: "slow", 2: "steady", 4: "fast", 16: "best-selling"}
 _LEAST_EXAMPLES = 3 * HORIZON_DAYS
 # Ordinary units credited to every weekday, so that a small sample gives factors near one.
 _WEEKDAY_PRIOR = 50
@@ -45,7 +45,7 @@ def demand_forecast(sales: DataFrame, cutoff: date, policy: Policy = DEFAULT_POL
         weekday="step % 7",
     )
     replayed = "origin > 0 AND level > 0"
-    # Both learnt tables are tiny: seven weekdays and six regimes.
+    # Both learnt tables are tiny: seven weekdays and seven regimes.
     seasonal = derive(
         steps.join(F.broadcast(_weekday_factors(steps.where(replayed))), "weekday", "left"),
         expected="level * coalesce(factor, 1)",

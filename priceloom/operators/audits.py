@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from priceloom.functions.formulas import day, money, present
+from priceloom.functions.formulas import day, money, over, present, utc_date
 from priceloom.functions.frames import derive, stack, summarize, sums
 from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY, STOREFRONT, STOREFRONT_HEADER
@@ -14,6 +14,8 @@ from priceloom.policy import DEFAULT_POLICY, WINDOW_DAYS, Policy
 
 # Imports smaller than this can be alike by chance.
 _LEAST_TELLING_IMPORT = 5
+# A line imported more days than this after its order date is late.
+_USUAL_DELAY_DAYS = 2
 
 
 def input_grain_audit(order_lines: DataFrame, ad_reports: DataFrame, costs: DataFrame) -> DataFrame:
@@ -129,3 +131,27 @@ def repeated_import_audit(order_lines: DataFrame) -> DataFrame:
     originals = summarize(telling, likeness, first_imported_at="min(imported_at)", copies="count(*)")
     repeats = lookup_join(telling, originals.where("copies > 1"), likeness).where("imported_at > first_imported_at")
     return repeats.selectExpr(*trading_day, "imported_at", "first_imported_at", "line_count", "overstated_revenue")
+
+
+def import_delay_audit(order_lines: DataFrame) -> DataFrame:
+    """How long each storefront's valid lines take to arrive, and so how many recent days are still incomplete.
+
+    The percentile is exact: it is read from a histogram with one row per day of delay.
+    """
+    lines = order_lines.where(f"{VALID} AND {PLACED} AND imported_at IS NOT NULL")
+    delays = summarize(
+        derive(lines, delay=f"greatest(0, datediff({utc_date('imported_at')}, order_date))"),
+        (*STOREFRONT, "delay"),
+        lines="count(*)",
+        revenue="sum(price * quantity)",
+    )
+    settled = f"100 * sum(lines) {over(STOREFRONT, 'delay')} >= 99 * sum(lines) {over(STOREFRONT)}"
+    return summarize(
+        derive(delays, settled=settled, late=f"delay > {_USUAL_DELAY_DAYS}"),
+        STOREFRONT,
+        line_count="sum(lines)",
+        late_lines="sum(if(late, lines, 0))",
+        late_revenue=money("sum(if(late, revenue, 0))"),
+        p99_delay_days="min(if(settled, delay, NULL))",
+        max_delay_days="max(delay)",
+    )

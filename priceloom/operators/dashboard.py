@@ -71,7 +71,7 @@ def top_opportunities(ad_opportunities: DataFrame, limit: int = 10) -> DataFrame
         """stack(2, 'price', pricing_revenue_opportunity_60d,
                     'ads', ads_revenue_opportunity_60d) AS (lever, amount)""",
     ).where(f"amount > {TOLERANCE}")
-    best = leaders(actions, STOREFRONT, "round(amount, 6) DESC, sku, lever", limit, measure="amount")
+    best = leaders(actions, STOREFRONT, "round(amount, 6) DESC, sku, lever", limit, measure="amount", shard_by="sku")
     return best.selectExpr(*STOREFRONT, "place", "sku", "lever", "amount", "amount / total AS share")
 
 

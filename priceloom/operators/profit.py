@@ -133,3 +133,23 @@ def cost_edit_impact(model: DataFrame, edited_costs: DataFrame, policy: Policy =
         "profit_opportunity_60d AS opportunity_after",
         "NOT best_price_before <=> best_profit_price AS price_moves",
     )
+
+
+def break_even_prices(model: DataFrame) -> DataFrame:
+    """The prices at which each qualified product covers its costs, without and with its ad spend per unit.
+
+    Products without complete costs have no row; the prices are null where the fee takes all revenue.
+    """
+    kept_share = "(1 - amazon_fee_percent * 0.01)"
+    ads_per_unit = positive_ratio("ads_spend_60d", "actual_units_60d")
+    margins = derive(model.where("has_complete_cost_data"), unit_margin=profit_before_ads("1", "current_price"))
+    return margins.selectExpr(
+        *PRODUCT,
+        "current_price",
+        "unit_margin",
+        f"{positive_ratio('cogs + fba_fee', kept_share)} AS break_even_price",
+        f"{positive_ratio(f'cogs + fba_fee + {ads_per_unit}', kept_share)} AS break_even_price_with_ads",
+        """CASE WHEN unit_margin < 0 THEN 'below_cost'
+                WHEN unit_margin * actual_units_60d < ads_spend_60d THEN 'lost_to_ads'
+                WHEN unit_margin IS NOT NULL THEN 'covered' END AS standing""",
+    )

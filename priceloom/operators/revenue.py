@@ -8,7 +8,7 @@ from priceloom.functions.frames import derive
 from priceloom.functions.keys import PRODUCT_HEADER
 from priceloom.operators.costs import profit_before_ads, with_product_costs
 from priceloom.operators.evidence import with_gross_profit
-from priceloom.policy import WINDOW_DAYS
+from priceloom.policy import TOLERANCE, WINDOW_DAYS
 
 ON_DASHBOARD = "qualified AND qualified_marketplace"
 
@@ -142,3 +142,21 @@ def revenue_opportunities(model: DataFrame, costs: DataFrame) -> DataFrame:
         "revenue_opportunity_60d",
         "revenue_opportunity_status",
     )
+
+
+def opportunity_breakdown(model: DataFrame) -> DataFrame:
+    """How much of each modeled gain is due to the price, and how much to assuming a sale on every day.
+
+    The two effects add up to the gain before it is floored at 0. Two flags mark advice to doubt.
+    """
+    every_day = f"double(revenue) * {WINDOW_DAYS} / days_with_data"
+    return curves.of_modeled(
+        model,
+        "days_with_data",
+        "current_revenue_60d",
+        "revenue_opportunity_60d",
+        f"{every_day} - double(revenue) AS availability_effect",
+        f"best_modeled_revenue_60d - {every_day} AS price_effect",
+        "best_revenue_price NOT BETWEEN min_modeling_price AND max_modeling_price AS extrapolated",
+        f"demand_slope > {TOLERANCE} AS rising_demand",
+    )

@@ -4,9 +4,11 @@ Lines are reduced to one row per product and day first, so a window here holds a
 of rows, however much the product sells.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from priceloom.functions.formulas import money, over, positive_ratio, ratio
+from priceloom.functions.formulas import day, money, over, positive_ratio, ratio
 from priceloom.functions.frames import derive, summarize
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY
 from priceloom.operators.ledger import daily_totals, main_prices
@@ -15,6 +17,8 @@ from priceloom.policy import DEFAULT_POLICY, WINDOW_DAYS, Policy
 TRAILING_DAYS = f"RANGE BETWEEN {WINDOW_DAYS - 1} PRECEDING AND CURRENT ROW"
 
 _BY_DATE = over(PRODUCT, "order_date")
+# By chance alone, a gap in which this many lines were due occurs about once in 20,000 times.
+_LEAST_MISSED_LINES = 10
 
 
 def price_change_impact(sales: DataFrame) -> DataFrame:
@@ -68,3 +72,30 @@ def latest_price_moves(prices: DataFrame) -> DataFrame:
         previous_price="max(if(age = 2, price, NULL))",
     )
     return derive(moves, price_changed="coalesce(current_price <> previous_price, false)")
+
+
+def stockout_gaps(sales: DataFrame, today: date) -> DataFrame:
+    """Runs of days without a sale that are too long to be chance, and the revenue they probably cost.
+
+    Expectations come from the product's daily means over the 60 days before the gap.
+    """
+    trailing = over(PRODUCT, "order_date", TRAILING_DAYS)
+    gaps = daily_totals(sales).selectExpr(
+        *PRODUCT,
+        "date_add(order_date, 1) AS first_day",
+        f"coalesce(date_sub(lead(order_date) {_BY_DATE}, 1), {day(today)}) AS last_day",
+        f"sum(lines) {trailing} AS lines",
+        f"sum(revenue) {trailing} AS revenue",
+    )
+    telling = derive(gaps, days="datediff(last_day, first_day) + 1").where(
+        f"lines * days >= {_LEAST_MISSED_LINES * WINDOW_DAYS}"
+    )
+    return telling.selectExpr(
+        *PRODUCT,
+        "first_day",
+        "last_day",
+        "days",
+        f"last_day = {day(today)} AS ongoing",
+        f"lines * days / {WINDOW_DAYS} AS missed_lines",
+        f"double(revenue) * days / {WINDOW_DAYS} AS missed_revenue",
+    )

@@ -84,6 +84,11 @@ def rolling_product_metrics(spark: SparkSession, data_dir: str, today: date = TO
     return timeline.rolling_product_metrics(figures(spark, data_dir, today).past_sales)
 
 
+def stockout_gaps(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The spells in which a product was probably out of stock, and the revenue that they cost."""
+    return timeline.stockout_gaps(figures(spark, data_dir, today).past_sales, today)
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of selling prices per marketplace and month, across all sellers."""
     return market.approx_price_quantiles(read(spark, data_dir, "order_lines"))

@@ -105,3 +105,13 @@ def missing_cost_worklist(spark: SparkSession, data_dir: str, today: date = TODA
     """The products whose costs a seller should enter first, with hints at mistyped cost rows."""
     layer = figures(spark, data_dir, today)
     return dashboard.missing_cost_worklist(layer.window_sales, layer.unit_costs)
+
+
+def opportunity_breakdown(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """How much of each modeled revenue opportunity comes from the price rather than from more selling days."""
+    return revenue.opportunity_breakdown(figures(spark, data_dir, today).revenue_model)
+
+
+def break_even_prices(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The least price at which each qualified product pays for itself, and whether it does so now."""
+    return profit.break_even_prices(figures(spark, data_dir, today).profit_model)

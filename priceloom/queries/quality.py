@@ -37,3 +37,8 @@ def window_anchor_audit(spark: SparkSession, data_dir: str, today: date = TODAY)
 def repeated_import_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of orders that were imported more than once, and the revenue they add in error."""
     return audits.repeated_import_audit(read(spark, data_dir, "order_lines"))
+
+
+def import_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each storefront's order lines arrive, and so how far back its figures can still change."""
+    return audits.import_delay_audit(read(spark, data_dir, "order_lines"))

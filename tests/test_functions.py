@@ -76,7 +76,8 @@ def test_leaders_match_a_plain_window(spark):
         place="row_number() OVER (PARTITION BY team ORDER BY score DESC, id)",
         total="sum(score) OVER (PARTITION BY team)",
     )
-    assert_same_rows(leaders(rows, ["team"], "score DESC, id", 2, measure="score"), ranked.where("place <= 2"))
+    found = leaders(rows, ["team"], "score DESC, id", limit=2, measure="score", shard_by="id")
+    assert_same_rows(found, ranked.where("place <= 2"))
 
 
 def test_ids_are_unique_and_do_not_depend_on_partitioning(spark):
