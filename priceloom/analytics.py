@@ -36,111 +36,134 @@ CORE_INPUTS = ("order_lines", "ad_reports", "product_costs")
 class Analytics:
     """Lazy DataFrames over order lines, ad reports and product costs, as seen on ``today``.
 
-    ``entries`` may hold a ready-made sales ledger; the pricing, profit and workspace figures then
-    come from it instead of from the order lines.
+    The properties are intermediates that reports share. Each report method is described by the operator
+    that it calls.
     """
 
     tables: Tables
     today: date
     policy: Policy = DEFAULT_POLICY
-    entries: DataFrame | None = None
+    # A compacted ledger from which to take the pricing, profit and workspace figures instead of the lines.
+    stored_ledger: DataFrame | None = None
+    # The descriptive text to carry along. It is most of what is read and shuffled.
+    descriptors: tuple[str, ...] = DESCRIPTORS
 
-    def without_descriptors(self) -> "Analytics":
-        """The same figures without the descriptive text, which is most of what is read and shuffled."""
-        return replace(self, entries=self.ledger.drop(*DESCRIPTORS))
-
-    # Intermediates
+    def describing(self, *descriptors: str) -> "Analytics":
+        """The same figures with only these descriptors, for reports that show no others."""
+        return replace(self, descriptors=descriptors)
 
     @cached_property
     def unit_costs(self) -> DataFrame:
+        """One set of costs per product."""
         return costs.unit_costs(self.tables["product_costs"])
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return ledger.entries(self.tables["order_lines"]) if self.entries is None else self.entries
+        """All ledger entries, cancelled and future ones too."""
+        entries = ledger.entries(self.tables["order_lines"]) if self.stored_ledger is None else self.stored_ledger
+        return entries.drop(*(name for name in DESCRIPTORS if name not in self.descriptors))
 
     @cached_property
     def sales(self) -> DataFrame:
+        """The entries that were not cancelled."""
         return ledger.sales(self.ledger)
 
     @cached_property
     def past_sales(self) -> DataFrame:
+        """The sales up to today."""
         return ledger.up_to(self.sales, self.today)
 
     @cached_property
     def windows(self) -> DataFrame:
+        """Each storefront's last 60 days of sales."""
         return windows.trailing_windows(self.sales, today=self.today)
 
     @cached_property
     def assessed_windows(self) -> DataFrame:
+        """The windows with whether their storefront qualifies."""
         return windows.assessed_windows(self.sales, self.today, self.policy)
 
     @cached_property
     def window_sales(self) -> DataFrame:
-        return windows.within(ledger.compact(self.past_sales), self.windows)
+        """The compacted sales inside the windows."""
+        return windows.within(self._compact(self.past_sales), self.windows)
 
     @cached_property
     def assessed_sales(self) -> DataFrame:
-        return windows.within(ledger.compact(self.past_sales), self.assessed_windows)
+        """The window sales with whether their storefront qualifies."""
+        return windows.within(self._compact(self.past_sales), self.assessed_windows)
 
     @cached_property
     def selling_days(self) -> DataFrame:
+        """One row per product and day of the window with a positive price."""
         return windows.within(allocation.selling_days(self.past_sales), self.windows)
 
     @cached_property
     def current_prices(self) -> DataFrame:
+        """The price at which each product last sold."""
         return workspace.current_price(self.past_sales, self.windows)
 
     @cached_property
     def price_points(self) -> DataFrame:
+        """One row per product and price, flagged by the dashboard's rules."""
         return evidence.price_points(self.window_sales, self.policy)
 
     @cached_property
     def products(self) -> DataFrame:
+        """One scored row per product."""
         return evidence.scored_products(self.price_points, self.policy)
 
     @cached_property
     def assessed_products(self) -> DataFrame:
+        """The scored products with whether their storefront qualifies."""
         return evidence.scored_products(evidence.price_points(self.assessed_sales, self.policy), self.policy)
 
     @cached_property
     def actuals(self) -> DataFrame:
-        return contribution.product_actuals(self.ledger, self.tables["ad_reports"])
+        """Each product's gross units, revenue and ad spend."""
+        gross = self._compact(self.ledger.drop("cancelled", *DESCRIPTORS))
+        return contribution.product_actuals(gross, self.tables["ad_reports"])
 
     @cached_property
     def revenue_model(self) -> DataFrame:
+        """The dashboard's products with their curve, candidates and revenue opportunity."""
         return revenue.revenue_model(self.assessed_products.where(revenue.ON_DASHBOARD))
 
     @cached_property
     def profit_model(self) -> DataFrame:
+        """The revenue model with costs, profit and profit opportunity."""
         return profit.profit_model(self.revenue_model, self.actuals, self.unit_costs, self.policy)
 
     @cached_property
     def priced_days(self) -> DataFrame:
+        """One row per product, day and positive price of the window."""
         return allocation.priced_days(self.window_sales)
 
     @cached_property
     def allocated_days(self) -> DataFrame:
+        """The priced days with their share of the day's ads."""
         return allocation.allocate(self.priced_days, self.tables["ad_reports"])
 
     @cached_property
     def measured_prices(self) -> DataFrame:
+        """One row per product and price, after ads and flagged by the workspace's rules."""
         return workspace.measured_prices(self.allocated_days, self.unit_costs, self.policy)
 
     @cached_property
     def response_model(self) -> DataFrame:
+        """The workspace's products with their curves, candidates and best prices."""
         return workspace.response_model(self.measured_prices)
 
     @cached_property
     def activity(self) -> DataFrame:
+        """Gross order lines and ad reports in one shape."""
         return contribution.activity(self.tables["order_lines"], self.tables["ad_reports"])
 
     @cached_property
     def trailing_ads(self) -> DataFrame:
+        """Each product's ad totals over the latest 60 days of reports."""
         return ads.trailing_ads(self.tables["ad_reports"])
 
-    # Reports
-
     def order_economics(self) -> DataFrame:
         return orders.order_economics(self.tables["order_lines"], self.unit_costs)
 
@@ -212,6 +235,9 @@ class Analytics:
     def ad_opportunities(self, stored_products: DataFrame | None = None) -> DataFrame:
         return advertising.ad_opportunities(self.ad_signals(stored_products), self.policy)
 
+    def _compact(self, entries: DataFrame) -> DataFrame:
+        return ledger.compact(entries) if self.stored_ledger is None else entries
+
     def _unfiltered(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.tables["order_lines"], self.tables["ad_reports"], self.unit_costs
 

@@ -18,7 +18,12 @@ from priceloom.storage.tables import Layout, StoredTable
 
 
 def backfill_dashboard(
-    spark: SparkSession, inputs: Tables, path: str, dates: Iterable[date], policy: Policy = DEFAULT_POLICY, redo: bool = False
+    spark: SparkSession,
+    inputs: Tables,
+    path: str,
+    dates: Iterable[date],
+    policy: Policy = DEFAULT_POLICY,
+    redo: bool = False,
 ) -> DataFrame:
     """Store the dashboard summary of each date from what was known by then, and return the history.
 

@@ -69,7 +69,7 @@ class Caches:
             touched = scratch.keep(storefronts_of(changes))
             entries = scratch.keep(lookup_join(compact(analytics.ledger), touched, STOREFRONT, "left_semi"))
             ads = lookup_join(analytics.tables["ad_reports"], touched, STOREFRONT, "left_semi")
-            narrowed = replace(analytics, tables=analytics.tables.replacing(ad_reports=ads), entries=entries)
+            narrowed = replace(analytics, tables=analytics.tables.replacing(ad_reports=ads), stored_ledger=entries)
             table.replace_groups(touched, CACHES[name].report(narrowed))
         return table.read()
 

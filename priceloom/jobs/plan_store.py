@@ -39,7 +39,7 @@ class PlanStore:
     def load(self, plan_inserts: DataFrame) -> DataFrame:
         """Add the acceptable requests, quarantine the others and return every request's outcome.
 
-        Outcomes are stored with the records, and a request that already has one is not judged again.
+        Outcomes are stored with the records, and a request that already has one is not considered again.
         """
         self.tables.create_missing(PLAN_TABLES, self._initial.__getitem__)
         unseen = plan_inserts

@@ -41,7 +41,7 @@ def publish(analytics: Analytics) -> None:
 def view_sizes(spark: SparkSession) -> DataFrame:
     """Rows and distinct sellers of each published view, with zeros for an empty one."""
     names = [report.__name__ for report in VIEWS]
-    rows = spark.sql(" UNION ALL ".join(f"SELECT '{name}' AS view_name, user_id, 1L AS n FROM {name}" for name in names))
+    rows = [spark.sql(f"SELECT '{name}' AS view_name, user_id, 1L AS n FROM {name}") for name in names]
     listed = spark.sql(f"SELECT explode(array({', '.join(map(repr, names))})) AS view_name, 0L AS n")
-    sellers = summarize(stack([rows, listed]), ("view_name", "user_id"), n="sum(n)")
+    sellers = summarize(stack([*rows, listed]), ("view_name", "user_id"), n="sum(n)")
     return summarize(sellers, ["view_name"], row_count="sum(n)", users="count(user_id)")

@@ -18,7 +18,7 @@ def product_families(order_lines: DataFrame) -> DataFrame:
     code = (*STOREFRONT, "asin")
     hubs = summarize(listings.where("asin IS NOT NULL"), code, lesser="min(sku)", sharers="count(*)")
     links = lookup_join(listings, hubs.where("sharers > 1"), code).where("sku > lesser")
-    roots = _contract_to_stars(links.select(*PRODUCT, "lesser"))
+    roots = _flatten_to_stars(links.select(*PRODUCT, "lesser"))
 
     family = (*STOREFRONT, "family_sku")
     members = derive(lookup_join(listings, roots, PRODUCT, "left"), family_sku="coalesce(lesser, sku)")
@@ -27,7 +27,7 @@ def product_families(order_lines: DataFrame) -> DataFrame:
     return lookup_join(products, sizes, family).selectExpr(*PRODUCT, "family_sku", "family_size", "family_asins")
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def _flatten_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links from a ``sku`` to a ``lesser`` one until each points at the least of its family.
 
     These are the alternating large-star and small-star steps of Kiveris et al., "Connected Components

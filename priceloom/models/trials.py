@@ -14,7 +14,7 @@ from priceloom.functions.formulas import day, ratio
 from priceloom.functions.frames import derive, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import PRODUCT
-from priceloom.plans.experiments import trials_and_baselines, with_trial_days
+from priceloom.plans.experiments import OPEN, trials_and_baselines, with_trial_days
 from priceloom.plans.periods import with_sales
 from priceloom.plans.recommendations import ALLOWED_RANGE
 from priceloom.policy import WINDOW_DAYS
@@ -110,6 +110,18 @@ def _valued(prices: DataFrame) -> DataFrame:
     )
 
 
+def _screened(items: DataFrame, beliefs: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Add each item's beliefs and the ``obstacle``, if any, to testing a price on it now."""
+    running = summarize(experiments, PRODUCT, busy=f"bool_or({OPEN})")
+    return derive(
+        lookup_join(items, beliefs.join(running, list(PRODUCT), "left"), PRODUCT, "left"),
+        obstacle="""CASE WHEN goal NOT IN ('revenue', 'profit') THEN 'unknown_goal'
+                         WHEN elasticity IS NULL OR units_sold <= 0 THEN 'no_recent_sales'
+                         WHEN goal = 'profit' AND NOT has_complete_costs THEN 'missing_costs'
+                         WHEN busy THEN 'experiment_running' END""",
+    )
+
+
 def next_price_experiments(
     items: DataFrame,
     elasticities: DataFrame,
@@ -123,17 +135,7 @@ def next_price_experiments(
     ``items`` must carry their product's ``units_sold`` and unit costs.
     """
     trials = materialize(finished_trials(experiments, sales, today))
-    running = summarize(experiments, PRODUCT, busy="bool_or(status = 'running' AND ended_at IS NULL)")
-    known = _beliefs(elasticities, trials, today).join(running, list(PRODUCT), "left")
-    screened = materialize(
-        derive(
-            lookup_join(items, known, PRODUCT, "left"),
-            obstacle="""CASE WHEN goal NOT IN ('revenue', 'profit') THEN 'unknown_goal'
-                             WHEN elasticity IS NULL OR units_sold <= 0 THEN 'no_recent_sales'
-                             WHEN goal = 'profit' AND NOT has_complete_costs THEN 'missing_costs'
-                             WHEN busy THEN 'experiment_running' END""",
-        )
-    )
+    screened = materialize(_screened(items, _beliefs(elasticities, trials, today), experiments))
     options = derive(
         _valued(_untried_prices(screened.where("obstacle IS NULL"), trials)),
         move_band=_move_band("test_price", "current_price"),

@@ -19,7 +19,7 @@ _RATIOS = {
 }
 
 
-# Ratios are compared by cross-multiplying their exact terms, so that one right on a limit is judged right.
+# Ratios are compared by cross-multiplying their exact terms, so that one right on a limit meets it.
 def _roas(comparison: str, limit: Decimal) -> str:
     return f"(ads_spend_60d > 0 AND ads_sales_60d {comparison} {limit} * ads_spend_60d)"
 

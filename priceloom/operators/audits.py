@@ -56,8 +56,8 @@ def revenue_reconciliation(order_lines: DataFrame, windows: DataFrame, policy: P
     )
     products = summarize(dated, (*PRODUCT, "bucket", "qualified_marketplace"), **totals, days="count(*)")
     shown = f"qualified_marketplace AND {policy.qualifies('days', 'units')}"
-    judged = derive(products, bucket=f"coalesce(bucket, if({shown}, 'on_dashboard', 'unqualified'))")
-    return summarize(judged, (*STOREFRONT, "bucket"), **totals)
+    bucketed = derive(products, bucket=f"coalesce(bucket, if({shown}, 'on_dashboard', 'unqualified'))")
+    return summarize(bucketed, (*STOREFRONT, "bucket"), **totals)
 
 
 def ad_spend_reconciliation(ad_reports: DataFrame, selling_days: DataFrame, windows: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def ad_spend_reconciliation(ad_reports: DataFrame, selling_days: DataFrame, wind
         repeated_spend="sum(ads_spend * (copies - 1))",
     )
     takings = selling_days.selectExpr(*PRODUCT_DAY, "revenue").hint("merge")
-    judged = derive(
+    bucketed = derive(
         lookup_join(days.join(takings, list(PRODUCT_DAY), "left"), windows, STOREFRONT, "left"),
         bucket=f"""CASE WHEN NOT {present(*PRODUCT_DAY)} THEN 'unplaced'
                         WHEN coalesce(trading_days, 0) = 0 THEN 'no_orders'
@@ -82,7 +82,7 @@ def ad_spend_reconciliation(ad_reports: DataFrame, selling_days: DataFrame, wind
                         WHEN revenue > 0 THEN 'allocated' ELSE 'no_sales' END""",
     )
     return summarize(
-        judged,
+        bucketed,
         (*STOREFRONT, "bucket"),
         report_rows="sum(report_rows)",
         **{name: money(f"coalesce(sum({name}), 0)") for name in ("ads_spend", "repeated_spend")},

@@ -10,7 +10,6 @@ from priceloom.functions.formulas import money, present, rounded_quotient
 from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.keys import PRODUCT, STOREFRONT
 from priceloom.operators.ads import product_day_ads
-from priceloom.operators.ledger import daily_prices
 from priceloom.operators.orders import COMPLETE
 from priceloom.operators.windows import trailing_windows, within
 
@@ -112,12 +111,12 @@ def sku_ad_contribution(rows: DataFrame) -> DataFrame:
     )
 
 
-def product_actuals(ledger: DataFrame, ad_reports: DataFrame) -> DataFrame:
+def product_actuals(compact_ledger: DataFrame, ad_reports: DataFrame) -> DataFrame:
     """The gross units, revenue and spend of :func:`sku_ad_contribution` per product, without its text."""
     ads = ad_reports.where(COUNTED_AD)
-    dates = stack([ledger.select(*STOREFRONT, "order_date"), ads.selectExpr(*STOREFRONT, "report_date AS order_date")])
+    either_side = stack([trailing_windows(compact_ledger), trailing_windows(ads, "report_date")])
     return summarize(
-        within(stack([daily_prices(ledger), product_day_ads(ads)]), trailing_windows(dates)),
+        within(stack([compact_ledger, product_day_ads(ads)]), trailing_windows(either_side, "period_end")),
         PRODUCT,
         gross_units=_total("units"),
         gross_revenue=money(_total("price * units")),

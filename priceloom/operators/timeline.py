@@ -53,9 +53,9 @@ def rolling_product_metrics(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -
         f"sum(units) {trailing} AS units_60d",
         f"{money(f'sum(revenue) {trailing}')} AS revenue_60d",
     )
-    judged = derive(totals, qualified=policy.qualifies("days_60d", "units_60d"))
+    assessed = derive(totals, qualified=policy.qualifies("days_60d", "units_60d"))
     return derive(
-        judged, transition=f"if(qualified <> lag(qualified) {_BY_DATE}, if(qualified, 'gained', 'lost'), NULL)"
+        assessed, transition=f"if(qualified <> lag(qualified) {_BY_DATE}, if(qualified, 'gained', 'lost'), NULL)"
     )
 
 

@@ -33,24 +33,24 @@ class Admission(NamedTuple):
 
 
 def admit(stored: PlanTables, requests: DataFrame, keep: Keep, sequential_limit: int = SEQUENTIAL_LIMIT) -> Admission:
-    """Judge conformed requests: plans first, then items, then recommendations and experiments.
+    """Decide on conformed requests: plans first, then items, then recommendations and experiments.
 
     ``keep`` stores an intermediate and reads it back.
     """
     # Recommendations get their ids on being stored, so only earlier ones can be named as parents.
     ids = {table: stored[table].select("id") for table in (PLANS, ITEMS, RECOMMENDATIONS)}
-    judged = {}
+    decided = {}
     for table in (PLANS, ITEMS):
         applicants = _with_slot(_with_orphan_flag(records(requests, table), table, ids), table)
-        judged[table] = keep(_judge_claims(applicants, _with_slot(stored[table], table), keep, sequential_limit))
-        ids[table] = stack([ids[table], judged[table].where("outcome = 'accepted'").select("id")])
+        decided[table] = keep(_settle_claims(applicants, _with_slot(stored[table], table), keep, sequential_limit))
+        ids[table] = stack([ids[table], decided[table].where("outcome = 'accepted'").select("id")])
     for table in (RECOMMENDATIONS, EXPERIMENTS):
         applicants = _with_orphan_flag(records(requests, table), table, ids)
-        judged[table] = derive(applicants, outcome="if(orphan, 'orphan', 'accepted')")
+        decided[table] = derive(applicants, outcome="if(orphan, 'orphan', 'accepted')")
 
     outcomes = [malformed(requests).selectExpr("request_id", "target_table", "'malformed' AS outcome")]
-    outcomes += [rows.selectExpr("request_id", f"'{t}' AS target_table", "outcome") for t, rows in judged.items()]
-    return Admission(stack(outcomes), {table: rows.where("outcome = 'accepted'") for table, rows in judged.items()})
+    outcomes += [rows.selectExpr("request_id", f"'{t}' AS target_table", "outcome") for t, rows in decided.items()]
+    return Admission(stack(outcomes), {table: rows.where("outcome = 'accepted'") for table, rows in decided.items()})
 
 
 def _with_slot(rows: DataFrame, table: str) -> DataFrame:
@@ -70,7 +70,7 @@ def _with_orphan_flag(rows: DataFrame, table: str, ids: dict[str, DataFrame]) ->
     return rows
 
 
-def _judge_claims(applicants: DataFrame, holders: DataFrame, keep: Keep, sequential_limit: int) -> DataFrame:
+def _settle_claims(applicants: DataFrame, holders: DataFrame, keep: Keep, sequential_limit: int) -> DataFrame:
     for claim in _CLAIMS:
         held = holders.selectExpr(claim, f"true AS {claim}_stored").distinct()
         applicants = lookup_join(applicants, held, [claim], "left")

@@ -13,6 +13,7 @@ from priceloom.operators.costs import profit_before_ads, with_costs
 from priceloom.plans.periods import PERIOD_DAYS, ad_spend, with_sales
 from priceloom.sources.schemas import EXPERIMENTS, column_names
 
+OPEN = "status = 'running' AND ended_at IS NULL"
 MEASUREMENTS = ("orders", "units", "revenue", "ads_spend", "profit", "discount_contaminated", "validity_score")
 
 

@@ -18,6 +18,15 @@ from priceloom.policy import TOLERANCE, WINDOW_DAYS
 
 ALLOWED_RANGE = ("min_allowed_price", "max_allowed_price")
 
+_REASON = """CASE
+    WHEN improves THEN concat('The allowed price with the highest expected ', goal, '.')
+    WHEN goal NOT IN ('revenue', 'profit') THEN 'Only revenue and profit can be optimised.'
+    WHEN current_price IS NULL THEN 'The product has no recent sales.'
+    WHEN points IS NULL THEN 'There are too few sales or steady prices for a demand curve.'
+    WHEN c IS NULL THEN 'No candidate price lies within the allowed range.'
+    WHEN goal = 'profit' AND NOT has_complete_costs THEN 'The costs of the product are incomplete.'
+    ELSE concat('No allowed price is expected to raise ', goal, '.') END"""
+
 
 def guarded_items(plans: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """The active items of active plans, with their row of ``products`` and the prices they allow.
@@ -78,13 +87,7 @@ def price_recommendations(guarded: DataFrame) -> DataFrame:
         "int(modeling_price_points) AS modeling_price_points",
         "int(effective_price_points) AS effective_price_points",
         *advised("expected_revenue_60d", "expected_profit_60d", "expected_revenue_uplift", "expected_profit_uplift"),
-        """CASE WHEN improves THEN concat('The allowed price with the highest expected ', goal, '.')
-                WHEN goal NOT IN ('revenue', 'profit') THEN 'Only revenue and profit can be optimised.'
-                WHEN current_price IS NULL THEN 'The product has no recent sales.'
-                WHEN points IS NULL THEN 'There are too few sales or steady prices for a demand curve.'
-                WHEN c IS NULL THEN 'No candidate price lies within the allowed range.'
-                WHEN goal = 'profit' AND NOT has_complete_costs THEN 'The costs of the product are incomplete.'
-                ELSE concat('No allowed price is expected to raise ', goal, '.') END AS reason""",
+        f"{_REASON} AS reason",
     )
 
 
@@ -123,13 +126,13 @@ def guardrail_breaches(order_lines: DataFrame, recommendations: DataFrame, today
     )
     successor = f"lead(first_day) {over(PRODUCT, 'first_day')}"
     terms = derive(daily, last_day=f"coalesce(date_sub({successor}, 1), {day(date.max)})")
-    judged = derive(
+    checked = derive(
         period_join(valid_orders(order_lines).where("price > 0"), terms, PRODUCT, today),
         side="""CASE WHEN price < advice.min_allowed_price THEN 'below'
                      WHEN price > advice.max_allowed_price THEN 'above' END""",
         allowed_price="if(side = 'below', advice.min_allowed_price, advice.max_allowed_price)",
     )
-    return judged.where("side IS NOT NULL").selectExpr(
+    return checked.where("side IS NOT NULL").selectExpr(
         "id",
         *PRODUCT_DAY,
         "price",

@@ -24,7 +24,7 @@ def analytics(spark: SparkSession, data_dir: str, today: date = TODAY) -> Analyt
 
 def figures(spark: SparkSession, data_dir: str, today: date = TODAY) -> Analytics:
     """The analytics layer for a query that shows no descriptive text."""
-    return analytics(spark, data_dir, today).without_descriptors()
+    return analytics(spark, data_dir, today).describing()
 
 
 def output(spark: SparkSession, output_dir: str | None, name: str) -> str:

@@ -34,7 +34,8 @@ def robust_demand_curves(spark: SparkSession, data_dir: str, today: date = TODAY
 def demand_curve_backtest(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How last month's demand lines fared this month against a forecast that ignores price."""
     layer, (cutoff,) = figures(spark, data_dir, today), month_ends(today, 1)
-    trained = Analytics(layer.tables, cutoff, entries=ledger.up_to(layer.ledger, cutoff))
+    training_lines = layer.tables["order_lines"].where(f"order_date <= {day(cutoff)}")
+    trained = Analytics(layer.tables.replacing(order_lines=training_lines), cutoff).describing()
     test_days = ledger.main_prices(layer.past_sales.where(f"order_date > {day(cutoff)}"))
     return demand.demand_curve_backtest(trained.revenue_model, test_days)
 

@@ -54,7 +54,8 @@ def rebuild_daily_dynamics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Replace the stored daily series behind every product's chart."""
-    return _caches(spark, output_dir).rebuild("daily_dynamics", analytics(spark, data_dir, today))
+    layer = analytics(spark, data_dir, today).describing("currency_code")
+    return _caches(spark, output_dir).rebuild("daily_dynamics", layer)
 
 
 def rebuild_all_caches(
@@ -71,7 +72,7 @@ def snapshot_lookup(
 ) -> DataFrame:
     """Store the daily series, then serve this month's rows of the products in active plan items."""
     layer, caches = analytics(spark, data_dir, today), _caches(spark, output_dir)
-    caches.rebuild("daily_dynamics", layer)
+    caches.rebuild("daily_dynamics", layer.describing("currency_code"))
     planned = layer.tables[ITEMS].where(ACTIVE).select(*PRODUCT)
     return caches.lookup("daily_dynamics", planned, dates=(today.replace(day=1), today))
 

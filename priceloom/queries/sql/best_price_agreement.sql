@@ -3,7 +3,8 @@ WITH dashboard AS (
     SELECT user_id, marketplace, sku, 'revenue' AS goal, best_revenue_price AS dashboard_price FROM best_revenue_price
     UNION ALL SELECT user_id, marketplace, sku, 'profit', best_profit_price FROM best_profit_price
 ), workspace AS (
-    SELECT user_id, marketplace, sku, 'revenue' AS goal, best_revenue_price AS workspace_price FROM workspace_best_prices
+    SELECT user_id, marketplace, sku, 'revenue' AS goal, best_revenue_price AS workspace_price
+    FROM workspace_best_prices
     UNION ALL SELECT user_id, marketplace, sku, 'profit', best_profit_price FROM workspace_best_prices
 ), paired AS (FROM dashboard FULL JOIN workspace USING (user_id, marketplace, sku, goal))
 SELECT user_id, marketplace, sku, goal, current_price, dashboard_price, workspace_price,

@@ -1,6 +1,7 @@
 -- uses: candidate_profits
 WITH tied AS (
-    FROM candidate_profits QUALIFY (max(profit) OVER (PARTITION BY user_id, marketplace, sku) - profit > 1e-6) IS NOT TRUE
+    FROM candidate_profits
+    QUALIFY (max(profit) OVER (PARTITION BY user_id, marketplace, sku) - profit > 1e-6) IS NOT TRUE
 )
 SELECT DISTINCT ON (user_id, marketplace, sku) user_id, marketplace, sku,
        candidate_type AS best_profit_candidate_type, candidate_price AS best_profit_price,

@@ -1,7 +1,8 @@
 -- uses: order_economics, daily_ads
 -- Each experiment's own days (shift 0) and equally many before them (shift 1).
 WITH trials AS (
-    SELECT id AS experiment_id, user_id, marketplace, sku, goal, tested_price, timezone('UTC', started_at)::DATE AS opened,
+    SELECT id AS experiment_id, user_id, marketplace, sku, goal, tested_price,
+           timezone('UTC', started_at)::DATE AS opened,
            greatest(0, ifnull(timezone('UTC', ended_at)::DATE, (SELECT today FROM calendar) + 1) - opened)::INT AS days,
            unnest([0, 1]) AS shift
     FROM optimization_experiments

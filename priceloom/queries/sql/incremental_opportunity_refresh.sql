@@ -11,4 +11,5 @@ compared AS (
 SELECT user_id, marketplace, sku,
        CASE WHEN added THEN 'inserted' WHEN gone THEN 'deleted' WHEN touched THEN 'replaced' ELSE 'kept' END AS outcome,
        COLUMNS('_60d')
-FROM compared LEFT JOIN (SELECT DISTINCT user_id, marketplace, true AS touched FROM arrivals) USING (user_id, marketplace)
+FROM compared
+LEFT JOIN (SELECT DISTINCT user_id, marketplace, true AS touched FROM arrivals) USING (user_id, marketplace)

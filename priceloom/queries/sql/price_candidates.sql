@@ -12,9 +12,12 @@ texts AS (
     UNION ALL BY NAME
     SELECT texts.*, 'modeled' AS candidate_type, candidate_price,
            greatest(0, demand_intercept + demand_slope * candidate_price) AS units, candidate_price * units AS revenue
-    FROM texts JOIN candidate_price_grid USING (user_id, marketplace, sku) JOIN demand_curves USING (user_id, marketplace, sku)
+    FROM texts
+    JOIN candidate_price_grid USING (user_id, marketplace, sku)
+    JOIN demand_curves USING (user_id, marketplace, sku)
 )
-SELECT user_id, seller_connection_id, marketplace, marketplace_id, sku, asin, currency_code, candidate_type, candidate_price,
+SELECT user_id, seller_connection_id, marketplace, marketplace_id, sku, asin, currency_code,
+       candidate_type, candidate_price,
        units AS expected_daily_units, revenue AS expected_daily_revenue, profit AS expected_daily_profit,
        60 * units AS expected_units_60d, 60 * revenue AS expected_revenue_60d, 60 * profit AS expected_profit_60d,
        modeling_price_points, modeled_candidate_count, demand_slope, demand_intercept,

@@ -23,7 +23,8 @@ texts AS (
            profit_intercept + profit_slope * candidate_price AS profit
     FROM texts JOIN (${snapped_grid}) USING (user_id, marketplace, sku) JOIN bands USING (user_id, marketplace, sku)
 )
-SELECT user_id, seller_connection_id, marketplace, marketplace_id, sku, asin, currency_code, candidate_type, candidate_price,
+SELECT user_id, seller_connection_id, marketplace, marketplace_id, sku, asin, currency_code,
+       candidate_type, candidate_price,
        units AS expected_daily_units, revenue AS expected_daily_revenue, spend AS expected_daily_ads_spend,
        profit AS expected_daily_profit, modeling_price_points, modeled_candidate_count,
        COLUMNS('_slope|_intercept'), min_modeling_price, max_modeling_price, price_step, source_observed_price

@@ -18,4 +18,6 @@ SELECT totals.*, COLUMNS('^best_'), revenue / n AS current_revenue_per_day, prof
        ['Insufficient', 'Insufficient', 'Limited', 'Strong'][least(modeling_price_points, 3) + 1]
            AS workspace_evidence_label,
        if(raw_price_points > 6, 'High', if(raw_price_points > 2, 'Medium', 'Low')) AS pricing_activity_label
-FROM totals JOIN spans USING (user_id, marketplace, sku) LEFT JOIN workspace_best_prices USING (user_id, marketplace, sku)
+FROM totals
+JOIN spans USING (user_id, marketplace, sku)
+LEFT JOIN workspace_best_prices USING (user_id, marketplace, sku)

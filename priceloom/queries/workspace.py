@@ -20,7 +20,7 @@ def allocate_ads(spark: SparkSession, data_dir: str, today: date = TODAY) -> Dat
 
 def daily_dynamics(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The daily series behind each product's chart, computed live."""
-    return analytics(spark, data_dir, today).daily_dynamics()
+    return analytics(spark, data_dir, today).describing("currency_code").daily_dynamics()
 
 
 def price_insights(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stored results that can be replaced whole or in part without ever being served half-written."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from threading import Lock
@@ -155,6 +155,15 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     is left to the owner's retention policy.
     """
     commits = Commits(spark, path)
-    served = {f.split("/")[1] for folders in commits.current.get("folders", {}).values() for f in folders}
-    data = commits.root / "data"
-    return [(data / name).path for name in data.names() if name not in served]
+    served = {folder for folders in commits.current.get("folders", {}).values() for folder in folders}
+    partly_served = {folder.rpartition("/")[0] for folder in served}
+
+    def unserved(parent: str) -> Iterator[str]:
+        for name in (commits.root / parent).names():
+            folder = f"{parent}/{name}"
+            if folder in partly_served:
+                yield from unserved(folder)
+            elif folder not in served:
+                yield (commits.root / folder).path
+
+    return list(unserved("data")) if commits.current else []

@@ -48,7 +48,7 @@ class LiveDashboardSummary(LiveTable):
         return self._caches.table(_SUMMARY).read()
 
     def _seen_so_far(self) -> Analytics:
-        return replace(self._analytics, entries=self.totals.read())
+        return replace(self._analytics, stored_ledger=self.totals.read())
 
 
 class LiveAdSignals(LiveTable):

@@ -8,7 +8,7 @@ from priceloom.functions.formulas import money, ratio
 from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.keys import PRODUCT
 from priceloom.operators import ledger
-from priceloom.plans.experiments import with_trial_days
+from priceloom.plans.experiments import OPEN, with_trial_days
 from priceloom.plans.periods import days_against_price
 from priceloom.storage.tables import Layout
 from priceloom.streaming.live import LiveTable
@@ -21,7 +21,7 @@ class LiveExperimentMonitor(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str, experiments: DataFrame, today: date):
         super().__init__(spark, path, Layout.by_seller(spark, (*PRODUCT, "experiment_id")))
-        running = with_trial_days(experiments.where("status = 'running' AND ended_at IS NULL"), today)
+        running = with_trial_days(experiments.where(OPEN), today)
         self._trials = derive(running, experiment_id="id").selectExpr(*_TRIAL, "price", "first_day", "last_day")
         self._today = today
 

@@ -11,7 +11,7 @@ import pytest
 from priceloom.jobs.plan_store import QUARANTINE
 from priceloom.plans.admission import first_come
 from priceloom.queries import planning
-from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLAN_TABLES, PLANS, RECOMMENDATIONS, SCHEMAS
+from priceloom.sources.schemas import ITEMS, PLAN_TABLES, PLANS, RECOMMENDATIONS, SCHEMAS
 from priceloom.storage.scratch import materialize
 from priceloom.storage.tables import TableGroup
 from tests.builders import keyed, read_rows, recommendation, request, rows_of, write_tables
@@ -115,10 +115,10 @@ def test_requests_are_typed_or_set_aside(spark, data_dir, tmp_path):
     assert len(verdicts) == len(inserts)
     for insert in inserts:
         verdict, bad_columns, record = conform(insert)
-        judgement = {"verdict": verdict, "bad_columns": bad_columns}
+        finding = {"verdict": verdict, "bad_columns": bad_columns}
         identity = {name: insert[name] for name in ("request_id", "target_table")}
-        assert verdicts[insert["request_id"]] == identity | judgement | {name: record.get(name) for name in SHOWN}
-        faulty += [] if record else [insert | judgement]
+        assert verdicts[insert["request_id"]] == identity | finding | {name: record.get(name) for name in SHOWN}
+        faulty += [] if record else [insert | finding]
 
     staged = TableGroup(spark, f"{tmp_path}/staged_requests")
     assert bag(rows_of(staged[QUARANTINE])) == bag(faulty)

@@ -45,6 +45,7 @@ def test_replacing_groups_rewrites_only_their_partitions(spark, table):
     table.replace_groups(spark.range(3, 8, 2), spark.range(5, 6))
     assert ids(table.read()) == [0, 1, 2, 5]
     assert table.read(["0"]).inputFiles() == even_files
+    assert [Path(folder).name for folder in superseded_folders(spark, table.path)] == ["part=1"]
 
 
 def test_rows_outside_the_named_partitions_are_refused(spark, table):

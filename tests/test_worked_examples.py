@@ -208,5 +208,5 @@ def test_product_and_storefront_must_both_qualify(answer, seller, units):
 
 
 @pytest.mark.parametrize("seller", AD_LIMITS)
-def test_ad_limits_are_judged_exactly(answer, seller):
+def test_ad_limits_apply_exactly(answer, seller):
     assert answer("ad_signals", seller, "signal_type") == [AD_LIMITS[seller][2]]
