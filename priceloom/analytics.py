@@ -252,11 +252,12 @@ class SharedAnalytics(Analytics):
     keep: Callable[[DataFrame], DataFrame] = materialize
 
     def prepared(self) -> "SharedAnalytics":
-        """Compute all shared intermediates now, side by side where they do not depend on each other."""
-        spark = self.ledger.sparkSession
-        concurrently(spark, lambda: self.assessed_sales, lambda: self.actuals)
-        concurrently(spark, lambda: self.assessed_products, lambda: self.measured_prices)
-        return self
+        """A copy with all shared intermediates computed, from a single reading of the order lines."""
+        shared = replace(self, stored_ledger=self.keep(self._compact(self.ledger)))
+        spark = shared.ledger.sparkSession
+        concurrently(spark, lambda: shared.assessed_sales, lambda: shared.actuals)
+        concurrently(spark, lambda: shared.assessed_products, lambda: shared.measured_prices)
+        return shared
 
     @cached_property
     def assessed_sales(self) -> DataFrame:

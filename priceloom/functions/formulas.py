@@ -53,7 +53,7 @@ def positive_ratio(dividend: str, divisor: str) -> str:
 def rounded_quotient(dividend: str, divisor: str, places: int, digits: int = 24) -> str:
     """The exact quotient rounded half away from zero, null when the divisor is zero.
 
-    Decimal division already rounds, and rounding twice can cross a half. Truncating to one more
+    A decimal quotient is already rounded, and rounding twice can cross a half. Truncating to one more
     place than is wanted cannot.
     """
     scale = places + 1

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from priceloom.functions.formulas import over, present
 from priceloom.functions.frames import derive, summarize
 from priceloom.operators.orders import valid_orders
-from priceloom.operators.timeline import TRAILING_DAYS
+from priceloom.policy import WINDOW_DAYS
 
 _PERCENTILES = (10, 50, 90, 99)
 # A percentile's rank is off by at most one part in this many.
@@ -44,7 +44,7 @@ def approx_active_products(sales: DataFrame) -> DataFrame:
         sellers=f"theta_sketch_agg(xxhash64(user_id), {_SKETCH_BITS})",
         products=f"theta_sketch_agg(xxhash64(user_id, sku), {_SKETCH_BITS})",
     )
-    trailing = over(["marketplace"], "order_date", TRAILING_DAYS)
+    trailing = over(["marketplace"], "order_date", f"RANGE {WINDOW_DAYS - 1} PRECEDING")
     return days.selectExpr(
         "marketplace",
         "order_date",

@@ -14,13 +14,17 @@ from priceloom.functions.keys import PRODUCT, PRODUCT_DAY
 from priceloom.operators.ledger import daily_totals, main_prices
 from priceloom.policy import DEFAULT_POLICY, WINDOW_DAYS, Policy
 
-TRAILING_DAYS = f"RANGE BETWEEN {WINDOW_DAYS - 1} PRECEDING AND CURRENT ROW"
-
 _BY_DATE = over(PRODUCT, "order_date")
 # By chance alone, a gap in which this many lines were due occurs about once in 20,000 times.
 _LEAST_MISSED_LINES = 10
 
 
+def _trailing_sum(term: str) -> str:
+    """A product's 60-day sum as the difference of two running sums; a sliding frame would be re-added per row."""
+    expired = over(PRODUCT, "order_date", f"RANGE BETWEEN UNBOUNDED PRECEDING AND {WINDOW_DAYS} PRECEDING")
+    return f"(sum({term}) {_BY_DATE} - coalesce(sum({term}) {expired}, 0))"
+
+
 def price_change_impact(sales: DataFrame) -> DataFrame:
     """Spells of selling days at one main price, and how daily demand moved from each to the next."""
     changes = derive(main_prices(sales), changed=f"NOT price <=> lag(price) {_BY_DATE}")
@@ -46,12 +50,11 @@ def price_change_impact(sales: DataFrame) -> DataFrame:
 
 def rolling_product_metrics(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Trailing 60-day sales on each selling day, marking where qualification is gained or lost."""
-    trailing = over(PRODUCT, "order_date", TRAILING_DAYS)
     totals = daily_totals(sales).selectExpr(
         *PRODUCT_DAY,
-        f"count(*) {trailing} AS days_60d",
-        f"sum(units) {trailing} AS units_60d",
-        f"{money(f'sum(revenue) {trailing}')} AS revenue_60d",
+        f"{_trailing_sum('1')} AS days_60d",
+        f"{_trailing_sum('units')} AS units_60d",
+        f"{money(_trailing_sum('revenue'))} AS revenue_60d",
     )
     assessed = derive(totals, qualified=policy.qualifies("days_60d", "units_60d"))
     return derive(
@@ -79,13 +82,12 @@ def stockout_gaps(sales: DataFrame, today: date) -> DataFrame:
 
     Expectations come from the product's daily means over the 60 days before the gap.
     """
-    trailing = over(PRODUCT, "order_date", TRAILING_DAYS)
     gaps = daily_totals(sales).selectExpr(
         *PRODUCT,
         "date_add(order_date, 1) AS first_day",
         f"coalesce(date_sub(lead(order_date) {_BY_DATE}, 1), {day(today)}) AS last_day",
-        f"sum(lines) {trailing} AS lines",
-        f"sum(revenue) {trailing} AS revenue",
+        f"{_trailing_sum('lines')} AS lines",
+        f"{_trailing_sum('revenue')} AS revenue",
     )
     telling = derive(gaps, days="datediff(last_day, first_day) + 1").where(
         f"lines * days >= {_LEAST_MISSED_LINES * WINDOW_DAYS}"

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from priceloom.sources.schemas import SCHEMAS, ddl
 from priceloom.storage.folders import Folder
@@ -70,14 +72,22 @@ class Tables:
         return self._opened[name]
 
 
+def _source_schema(spark: SparkSession, path: str, table: str) -> StructType | str:
+    """The columns as the files at ``path`` spell them, or as declared while there are no files."""
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return ddl(table)
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at ``<folder>/<table>.parquet``, present and future, as a stream."""
     location = Folder(spark, folder) / f"{table}.parquet"
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Files that are already there show how the source spells its columns.
-    schema = spark.read.parquet(location.path).schema if location.names() else ddl(table)
     # The file source takes a folder or a pattern, so a single file is given as a pattern.
     path = f"{folder}/{{{table}.parquet}}" if location.is_file() else location.path
-    return conform(reader.schema(schema).parquet(path), table)
+    return conform(reader.schema(_source_schema(spark, location.path, table)).parquet(path), table)

@@ -25,8 +25,9 @@ class Layout:
 
     @classmethod
     def by_seller(cls, spark: SparkSession, order: Sequence[str]) -> "Layout":
-        """Hash buckets of sellers, as many as the cluster has cores when the table is made."""
-        buckets = min(spark.sparkContext.defaultParallelism, _MOST_BUCKETS)
+        """Hash buckets of sellers: ``spark.priceloom.sellerBuckets`` of them, or else one per core."""
+        cores = min(spark.sparkContext.defaultParallelism, _MOST_BUCKETS)
+        buckets = int(spark.conf.get("spark.priceloom.sellerBuckets", str(cores)))
         return cls(f"pmod(xxhash64(user_id), {buckets})", order)
 
     @classmethod

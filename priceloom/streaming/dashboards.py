@@ -54,7 +54,7 @@ class LiveDashboardSummary(LiveTable):
 class LiveAdSignals(LiveTable):
     """The ad signal of each stored product opportunity, from a stream of ad reports.
 
-    A storefront's window only moves forward, so days that have left it are not kept.
+    A storefront's window only moves forward, so merging drops the days that have left it.
     """
 
     def __init__(self, spark: SparkSession, path: str, products: DataFrame, policy: Policy = DEFAULT_POLICY):

@@ -10,6 +10,7 @@ from tests.market import write_market
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that anything that depends on the session's time zone fails.
