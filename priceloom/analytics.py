@@ -1,9 +1,9 @@
 """The analytics layer: every report, wired to one set of inputs, one date and one policy."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +27,7 @@ from priceloom.operators import (
 from priceloom.policy import DEFAULT_POLICY, Policy
 from priceloom.session import concurrently
 from priceloom.sources.tables import Tables
-from priceloom.storage.scratch import materialize
+from priceloom.storage.scratch import Keep, materialize
 
 CORE_INPUTS = ("order_lines", "ad_reports", "product_costs")
 
@@ -48,10 +48,14 @@ class Analytics:
     # The descriptive text to carry along. It is most of what is read and shuffled.
     descriptors: tuple[str, ...] = DESCRIPTORS
 
-    def describing(self, *descriptors: str) -> "Analytics":
+    def describing(self, *descriptors: str) -> Self:
         """The same figures with only these descriptors, for reports that show no others."""
         return replace(self, descriptors=descriptors)
 
+    def reading_once(self, keep: Keep = materialize) -> Self:
+        """The same figures from a ledger that is stored now, for work that would read the lines many times."""
+        return replace(self, stored_ledger=keep(self._compact(self.ledger)))
+
     @cached_property
     def unit_costs(self) -> DataFrame:
         """One set of costs per product."""
@@ -244,16 +248,13 @@ class Analytics:
 
 @dataclass(frozen=True)
 class SharedAnalytics(Analytics):
-    """For jobs that need many reports: what they have in common is computed once, on first use.
-
-    ``keep`` stores an intermediate and reads it back.
-    """
+    """For jobs that need many reports: what they have in common is computed once, on first use."""
 
-    keep: Callable[[DataFrame], DataFrame] = materialize
+    keep: Keep = materialize
 
-    def prepared(self) -> "SharedAnalytics":
+    def prepared(self) -> Self:
         """A copy with all shared intermediates computed, from a single reading of the order lines."""
-        shared = replace(self, stored_ledger=self.keep(self._compact(self.ledger)))
+        shared = self.reading_once(self.keep)
         spark = shared.ledger.sparkSession
         concurrently(spark, lambda: shared.assessed_sales, lambda: shared.actuals)
         concurrently(spark, lambda: shared.assessed_products, lambda: shared.measured_prices)

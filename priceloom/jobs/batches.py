@@ -1,6 +1,7 @@
 """Histories that grow by one dated batch at a time: scored price points and price recommendations."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -10,15 +11,12 @@ from priceloom.analytics import Analytics
 from priceloom.functions.formulas import midnight, utc_date
 from priceloom.functions.keys import PRODUCT
 from priceloom.functions.ranking import with_ids
-from priceloom.operators import ledger
 from priceloom.operators.profit import profit_model
 from priceloom.operators.revenue import revenue_model
 from priceloom.plans.history import newest, price_point_records
 from priceloom.plans.recommendations import guarded_items, price_recommendations
-from priceloom.policy import DEFAULT_POLICY, Policy
 from priceloom.session import concurrently
 from priceloom.sources.schemas import ITEMS, PLANS
-from priceloom.sources.tables import Tables
 from priceloom.storage.scratch import Scratch
 from priceloom.storage.tables import Layout, StoredTable
 
@@ -55,12 +53,12 @@ class PricePointHistory(_History):
         """Store the batch for ``analytics.today``, in place of any earlier one, and return it."""
         return self._put(analytics.today, price_point_records(analytics.price_points, analytics.unit_costs))
 
-    def record_dates(self, inputs: Tables, dates: Iterable[date], policy: Policy = DEFAULT_POLICY) -> None:
+    def record_dates(self, analytics: Analytics, dates: Iterable[date]) -> None:
         """Store the batches of several dates from one reading of the order lines."""
         spark = self.table.spark
         with Scratch(spark) as scratch:
-            shared = scratch.keep(ledger.compact(ledger.entries(inputs["order_lines"])))
-            concurrently(spark, *(partial(self.record, Analytics(inputs, d, policy, shared)) for d in dates))
+            shared = analytics.reading_once(scratch.keep)
+            concurrently(spark, *(partial(self.record, replace(shared, today=today)) for today in dates))
 
 
 class RecommendationHistory(_History):

@@ -5,7 +5,6 @@ slot. It is accepted unless a stored row or an earlier *accepted* request holds
 frees its other claim for a later one, so the decisions can form chains.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,8 +15,7 @@ from priceloom.functions.joins import lookup_join
 from priceloom.plans.constraints import FOREIGN_KEYS, UNIQUE_KEYS, PlanTables
 from priceloom.plans.requests import malformed, records
 from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLANS, RECOMMENDATIONS
-
-Keep = Callable[[DataFrame], DataFrame]
+from priceloom.storage.scratch import Keep
 
 # At most this many undecided requests are settled in order by a single task.
 SEQUENTIAL_LIMIT = 100_000
@@ -33,10 +31,7 @@ class Admission(NamedTuple):
 
 
 def admit(stored: PlanTables, requests: DataFrame, keep: Keep, sequential_limit: int = SEQUENTIAL_LIMIT) -> Admission:
-    """Decide on conformed requests: plans first, then items, then recommendations and experiments.
-
-    ``keep`` stores an intermediate and reads it back.
-    """
+    """Decide on conformed requests: plans first, then items, then recommendations and experiments."""
     # Recommendations get their ids on being stored, so only earlier ones can be named as parents.
     ids = {table: stored[table].select("id") for table in (PLANS, ITEMS, RECOMMENDATIONS)}
     decided = {}

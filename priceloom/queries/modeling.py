@@ -59,7 +59,7 @@ def pooled_price_elasticity(spark: SparkSession, data_dir: str, today: date = TO
 
 def next_price_experiments(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The allowed price that each active plan item would gain most from testing next."""
-    layer = figures(spark, data_dir, today)
+    layer = figures(spark, data_dir, today).reading_once()
     tables = layer.tables
     products = with_product_costs(layer.products.select(*PRODUCT, "current_price", "units_sold"), layer.unit_costs)
     items = guarded_items(tables[PLANS], tables[ITEMS], products)

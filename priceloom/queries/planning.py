@@ -63,7 +63,7 @@ def latest_price_points(
 ) -> DataFrame:
     """Store price points for today and the two month ends before, and serve each product's newest."""
     store = PricePointHistory(spark, output(spark, output_dir, "price_points"))
-    store.record_dates(Tables.in_folder(spark, data_dir), [*month_ends(today, 2), today])
+    store.record_dates(analytics(spark, data_dir), [*month_ends(today, 2), today])
     return store.latest().drop("id")
 
 

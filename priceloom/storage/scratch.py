@@ -4,12 +4,16 @@ A written table survives the loss of any executor, cuts lineage, and tells the o
 """
 
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.storage.folders import Folder
 
+# Computes a frame now and returns it as read back: :func:`materialize` or :meth:`Scratch.keep`.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """An unused path inside the folder that ``spark.checkpoint.dir`` names."""
