@@ -3,11 +3,12 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.analytics import Analytics
+from priceloom.functions.calendar import utc_today
 from priceloom.jobs import views
 from priceloom.queries.catalog import QUERIES
 from priceloom.session import create_session
@@ -19,7 +20,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--data", required=True, help="folder of the input tables")
     shared.add_argument("--today", type=date.fromisoformat, help="reporting date (default: the date in UTC)")
     shared.add_argument("--result", help="new Parquet folder for the result (default: print its first rows)")
-    shared.set_defaults(today=datetime.now(UTC).date())
+    shared.set_defaults(today=utc_today())
 
     parser = argparse.ArgumentParser(prog="priceloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

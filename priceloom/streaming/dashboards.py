@@ -4,7 +4,7 @@ One new row can move a storefront's 60-day window and change all its products. T
 accumulate daily totals and recompute, from those, the storefronts that a batch touches.
 """
 
-from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from priceloom.functions.keys import PRODUCT, PRODUCT_DAY, STOREFRONT
 from priceloom.jobs.caches import Caches, storefronts_of
 from priceloom.operators import ads, advertising, ledger
 from priceloom.policy import DEFAULT_POLICY, Policy
+from priceloom.sources.tables import Tables
 from priceloom.storage.tables import Layout, StoredTable
 from priceloom.streaming.live import LiveTable
 
@@ -21,11 +22,14 @@ _SUMMARY = "dashboard_summary"
 
 
 class LiveDashboardSummary(LiveTable):
-    """The dashboard summary of a stream of order lines. ``analytics`` supplies ads, costs, date and policy."""
+    """The dashboard summary of a stream of order lines. Ads and costs come from ``inputs``."""
 
-    def __init__(self, spark: SparkSession, path: str, analytics: Analytics):
-        super().__init__(spark, path, Layout.by_month("order_date", PRODUCT_DAY))
-        self._analytics = analytics
+    def __init__(
+        self, spark: SparkSession, path: str, inputs: Tables, today: date | None = None, policy: Policy = DEFAULT_POLICY
+    ):
+        super().__init__(spark, path, Layout.by_month("order_date", PRODUCT_DAY), today)
+        self._inputs = inputs
+        self._policy = policy
         self._caches = Caches(spark, path)
 
     def prepare(self, no_rows: DataFrame) -> None:
@@ -48,7 +52,7 @@ class LiveDashboardSummary(LiveTable):
         return self._caches.table(_SUMMARY).read()
 
     def _seen_so_far(self) -> Analytics:
-        return replace(self._analytics, stored_ledger=self.totals.read())
+        return Analytics(self._inputs, self.today, self._policy, stored_ledger=self.totals.read())
 
 
 class LiveAdSignals(LiveTable):

@@ -19,18 +19,20 @@ _TRIAL = ("experiment_id", *PRODUCT, "tested_price")
 class LiveExperimentMonitor(LiveTable):
     """Sales, discounts and validity of every running, open experiment, from a stream of order lines."""
 
-    def __init__(self, spark: SparkSession, path: str, experiments: DataFrame, today: date):
-        super().__init__(spark, path, Layout.by_seller(spark, (*PRODUCT, "experiment_id")))
-        running = with_trial_days(experiments.where(OPEN), today)
-        self._trials = derive(running, experiment_id="id").selectExpr(*_TRIAL, "price", "first_day", "last_day")
-        self._today = today
+    def __init__(self, spark: SparkSession, path: str, experiments: DataFrame, today: date | None = None):
+        super().__init__(spark, path, Layout.by_seller(spark, (*PRODUCT, "experiment_id")), today)
+        self._open = derive(experiments.where(OPEN), experiment_id="id")
+
+    @property
+    def _trials(self) -> DataFrame:
+        return with_trial_days(self._open, self.today).selectExpr(*_TRIAL, "price", "first_day", "last_day")
 
     def prepare(self, no_rows: DataFrame) -> None:
         if not self.totals.exists():
             self.totals.replace(self.combine(stack([self.reduce(no_rows), self._trials])))
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        days = days_against_price(self._trials, ledger.sales(ledger.entries(batch)), self._today)
+        days = days_against_price(self._trials, ledger.sales(ledger.entries(batch)), self.today)
         discounts = {"discounted_lines": "lines_below", "first_discount_date": "if(lines_below > 0, order_date, NULL)"}
         return self.combine(derive(days, orders="lines", **discounts))
 
