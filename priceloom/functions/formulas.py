@@ -57,8 +57,9 @@ def rounded_quotient(dividend: str, divisor: str, places: int, digits: int = 24)
     place than is wanted cannot.
     """
     scale = places + 1
-    truncated = f"CAST({dividend} AS DECIMAL(30, 6)) * {10**scale} DIV nullif({divisor}, 0)"
-    return f"CAST(({truncated}) * 1E-{scale}BD AS DECIMAL({digits}, {places}))"
+    scaled, divisor = f"(CAST({dividend} AS DECIMAL(30, 6)) * {10**scale})", f"nullif({divisor}, 0)"
+    truncated = f"({scaled} - {scaled} % {divisor}) / {divisor}"
+    return f"CAST({truncated} * 1E-{scale}BD AS DECIMAL({digits}, {places}))"
 
 
 def day(value: date) -> str:

@@ -25,6 +25,7 @@ def lopsided(spark):
 
 def test_quotients_are_rounded_once_and_exactly(spark):
     pairs = [("1", "32"), ("-1", "32"), ("1", "-32"), ("2", "3"), ("49999999999.999999", "1000000000000000")]
+    pairs.append(("100000000000000000", "0.03"))
     pairs = [(Decimal(top), Decimal(bottom)) for top, bottom in pairs]
     frame = spark.createDataFrame([*pairs, (Decimal(1), Decimal(0))], "a decimal(28,6), b decimal(24,2)")
     found = [quotient for (quotient,) in frame.selectExpr(rounded_quotient("a", "b", places=4)).collect()]
