@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from priceloom.functions import kernels
-from priceloom.functions.formulas import ratio
+from priceloom.functions.formulas import over, ratio
 from priceloom.functions.frames import derive, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import PRODUCT, STOREFRONT
@@ -13,6 +13,11 @@ from priceloom.storage.scratch import materialize
 _NEUTRAL_ELASTICITY = -1.0
 _DEFAULT_SPREAD = 0.25
 _LEAST_SPREAD = 0.01
+# Beyond counting noise, daily demand swings by about this share.
+_DAILY_SWING = 0.25
+# A day counts as at most this many typical ones, and more idle days in a row than this are a stock-out.
+_SPIKE_LIMIT = 4
+_LONGEST_LULL = 7
 # Ever closer circles of similar products. Each corrects the last as far as its evidence goes.
 _PEER_GROUPS = (("marketplace",), ("marketplace", "price_band"), STOREFRONT)
 # A wider circle's estimate weighs as much as this many perfectly measured members of the closer one.
@@ -43,20 +48,10 @@ def marketplace_elasticity(selling_days: DataFrame) -> DataFrame:
 def product_elasticities(main_prices: DataFrame) -> DataFrame:
     """An ``elasticity`` and its ``variance`` for every product, by empirical Bayes.
 
-    A product's own log-log slope is blended with that of its peers, in proportion to how precisely
+    A product's own estimate is blended with that of its peers, in proportion to how precisely
     its prices pin it down. One that was never repriced takes the estimate of its peers.
     """
-    days = derive(main_prices.where("units > 0"), x="ln(double(price))", y="ln(units)")
-    moments = summarize(
-        days,
-        PRODUCT,
-        observations="count(*)",
-        price_band="floor(log2(max(price)))",
-        sxx="if(min(price) < max(price), regr_sxx(y, x), NULL)",
-        sxy="regr_sxy(y, x)",
-        syy="regr_syy(y, x)",
-    )
-    products = materialize(derive(moments, own_elasticity="sxy / sxx"))
+    products = materialize(_own_elasticities(main_prices))
     weighted = derive(
         lookup_join(products, _variance_components(products), ["marketplace"]),
         own_weight="coalesce(spread / (spread + noise / sxx), 0)",
@@ -81,8 +76,40 @@ def product_elasticities(main_prices: DataFrame) -> DataFrame:
     )
 
 
+def _own_elasticities(main_prices: DataFrame) -> DataFrame:
+    """Each product's slope of relative demand on log price, with the sums of squares behind it.
+
+    A slow seller reacts to price mostly by selling on fewer days, so a selling day also stands for half
+    of the idle days on either side. The sums are scaled to the variance of the product's daily units.
+    """
+    by_date = over(PRODUCT, "order_date")
+
+    def idle_days(neighbour: str) -> str:
+        return f"least({_LONGEST_LULL}, coalesce(abs(datediff(order_date, {neighbour}(order_date) {by_date})) - 1, 0))"
+
+    days = main_prices.where("units > 0").selectExpr(
+        *PRODUCT,
+        "price",
+        f"ln(double(price) / first(double(price)) {by_date}) AS x",
+        f"least(units, {_SPIKE_LIMIT} * exp(avg(ln(units)) {over(PRODUCT)})) AS sold",
+        f"1 + ({idle_days('lag')} + {idle_days('lead')}) / 2 AS span",
+    )
+    rate, mean_x = "(sum(sold) / sum(span))", "(sum(span * x) / sum(span))"
+    dispersion = f"(1 + {_DAILY_SWING**2} * {rate})"
+    moments = summarize(
+        days,
+        PRODUCT,
+        observations="count(*)",
+        price_band="floor(log2(max(price)))",
+        sxx=f"nullif(sum(span * x * x) - sum(span * x) * {mean_x}, 0) * {rate} / {dispersion}",
+        sxy=f"(sum(sold * x) - sum(sold) * {mean_x}) / {dispersion}",
+        syy=f"(sum(sold * sold / span) / {rate} - sum(sold)) / {dispersion}",
+    )
+    return derive(moments, own_elasticity="sxy / sxx")
+
+
 def _variance_components(products: DataFrame) -> DataFrame:
-    """Per marketplace, the daily ``noise`` in log units and the ``spread`` of true elasticities.
+    """Per marketplace, the ``noise`` in daily demand and the ``spread`` of true elasticities.
 
     The spread is the moment estimate of DerSimonian and Laird (1986).
     """
@@ -106,13 +133,13 @@ def pooled_price_elasticity(revenue_model: DataFrame, elasticities: DataFrame) -
     """Each qualified product's elasticity, the price it suggests, and its revenue opportunity.
 
     A product without a demand curve gets the gain at the suggested price instead of the flat benchmark,
-    which is shown beside it. Near the present price, demand is taken to be a straight line.
+    which is shown beside it. Near the present price, demand is taken to be a straight line that does not rise.
     """
     peak = f"if(elasticity < 0, -(1 + elasticity) / (2 * elasticity), {_LARGEST_MOVE})"
     moved = derive(
         revenue_model.join(elasticities, list(PRODUCT), "left"),
         move=f"if(elasticity IS NULL, 0, least({_LARGEST_MOVE}, greatest(-{_LARGEST_MOVE}, {peak})))",
-        gain="greatest(0D, greatest(current_revenue_60d, 0) * ((1 + move) * (1 + elasticity * move) - 1))",
+        gain="greatest(0D, greatest(current_revenue_60d, 0) * ((1 + move) * (1 + least(elasticity, 0) * move) - 1))",
     )
     return moved.selectExpr(
         *PRODUCT,

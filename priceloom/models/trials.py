@@ -104,7 +104,7 @@ def _valued(prices: DataFrame) -> DataFrame:
     # The mean positive part of a normal gain, with the normal curve replaced by the closest logistic one.
     return derive(
         prices,
-        gain=f"units_sold * (greatest(0, 1 + elasticity * move) * {then} - {now})",
+        gain=f"units_sold * (greatest(0, 1 + least(elasticity, 0) * move) * {then} - {now})",
         doubt=f"abs(units_sold * elasticity_std_error * move * {then}) / 1.702",
         improvement=f"greatest(0, gain) + coalesce(doubt * log1p(exp(-{ratio('abs(gain)', 'doubt')})), 0)",
     )

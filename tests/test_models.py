@@ -218,6 +218,16 @@ def test_pooling_recovers_elasticities_better_than_each_product_alone(spark, tmp
     assert never_repriced.revenue_opportunity_60d.between(1, never_repriced.benchmark_opportunity_60d).all()
 
 
+def test_days_without_sales_count_toward_a_slow_sellers_elasticity(spark, tmp_path):
+    random, lines = np.random.default_rng(0), []
+    for number, days in product(range(300), range(60)):
+        price = (8, 12)[(number + days // 30) % 2]
+        sold = random.poisson(0.8 * (price / 10) ** -2)
+        lines += [line(sku=str(number), order_date=ago(days), price=price) for _ in range(sold)]
+    rows = modeling.pooled_price_elasticity(spark, write_tables(tmp_path, order_lines=lines)).toArrow().to_pandas()
+    assert rows.elasticity.mean() == pytest.approx(-2, abs=0.3)
+
+
 def test_every_item_gets_an_allowed_test_price_or_a_reason(spark, data_dir):
     advice = keyed(modeling.next_price_experiments(spark, data_dir), "plan_item_id")
     assert advice.keys() == set(defined(data_dir, "price_guardrails")["plan_item_id"].to_pylist())
