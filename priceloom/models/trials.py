@@ -14,8 +14,8 @@ from priceloom.functions.formulas import day, ratio
 from priceloom.functions.frames import derive, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import PRODUCT
-from priceloom.plans.experiments import OPEN, trials_and_baselines, with_trial_days
-from priceloom.plans.periods import with_sales
+from priceloom.plans.experiments import MEASUREMENTS, OPEN, trials_and_baselines, with_trial_days
+from priceloom.plans.periods import ad_spend, with_sales
 from priceloom.plans.recommendations import ALLOWED_RANGE
 from priceloom.policy import WINDOW_DAYS
 from priceloom.storage.scratch import materialize
@@ -28,6 +28,8 @@ _SAME_PRICE = 0.02
 _LEAST_VALIDITY = 0.5
 # Variance of log demand between two periods at the same price, beyond counting noise.
 _DRIFT = 0.02
+# How far switching ads on or off may move log demand.
+_AD_EFFECT = 0.5
 # A test should run until it measures elasticity to this standard error, within one to four weeks.
 _WANTED_ERROR = 0.5
 _SHORTEST_TEST, _LONGEST_TEST = 7, 28
@@ -42,11 +44,16 @@ def _price_band(price: str) -> str:
     return f"floor(ln({price}) / {_SAME_PRICE})"
 
 
-def finished_trials(experiments: DataFrame, sales: DataFrame, today: date) -> DataFrame:
-    """The trials that are over and were carried out, with the change in log price and log units they saw."""
+def _finished_trials(experiments: DataFrame, sales: DataFrame, ad_reports: DataFrame, today: date) -> DataFrame:
+    """The trials that are over and were carried out, with the change in log price and log units they saw.
+
+    A trial's ``noise`` grows with any change in ad spend, which may explain its result as well as the price.
+    """
     trials = with_trial_days(experiments, today).where(f"days > 0 AND last_day < {day(today)}")
-    phases = with_sales(trials_and_baselines(trials).drop("units", "revenue"), ["id", "baseline"], sales, today)
+    periods, phase = trials_and_baselines(trials).drop(*MEASUREMENTS), ["id", "baseline"]
+    phases = with_sales(periods, phase, sales, today).join(ad_spend(periods, phase, ad_reports, today), phase, "left")
     sign = "if(baseline, -1, 1)"
+    ad_shift = ratio(f"sum({sign} * ads_spend)", "sum(abs(ads_spend))")
     compared = summarize(
         phases.where("units > 0 AND revenue > 0"),
         ("id", *PRODUCT, "tested_price"),
@@ -54,7 +61,7 @@ def finished_trials(experiments: DataFrame, sales: DataFrame, today: date) -> Da
         last_day="max(last_day)",
         price_change=f"sum({sign} * ln(revenue / units))",
         units_change=f"sum({sign} * ln(units))",
-        noise=f"sum(1 / units) + {_DRIFT}",
+        noise=f"sum(1 / units) + {_DRIFT} + pow({_AD_EFFECT} * coalesce({ad_shift}, 0), 2)",
     )
     return compared.where("carried_out").drop("carried_out")
 
@@ -128,13 +135,14 @@ def next_price_experiments(
     recommendations: DataFrame,
     experiments: DataFrame,
     sales: DataFrame,
+    ad_reports: DataFrame,
     today: date,
 ) -> DataFrame:
     """One row per guarded item: the allowed, untried price to test and for how long, or why there is none.
 
     ``items`` must carry their product's ``units_sold`` and unit costs.
     """
-    trials = materialize(finished_trials(experiments, sales, today))
+    trials = materialize(_finished_trials(experiments, sales, ad_reports, today))
     screened = materialize(_screened(items, _beliefs(elasticities, trials, today), experiments))
     options = derive(
         _valued(_untried_prices(screened.where("obstacle IS NULL"), trials)),

@@ -63,9 +63,8 @@ def next_price_experiments(spark: SparkSession, data_dir: str, today: date = TOD
     tables = layer.tables
     products = with_product_costs(layer.products.select(*PRODUCT, "current_price", "units_sold"), layer.unit_costs)
     items = guarded_items(tables[PLANS], tables[ITEMS], products)
-    return trials.next_price_experiments(
-        items, _elasticities(layer), tables[RECOMMENDATIONS], tables[EXPERIMENTS], layer.sales, today
-    )
+    history = (tables[RECOMMENDATIONS], tables[EXPERIMENTS], layer.sales, tables["ad_reports"])
+    return trials.next_price_experiments(items, _elasticities(layer), *history, today)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

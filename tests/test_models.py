@@ -261,3 +261,7 @@ def test_past_trials_and_refusals_steer_the_next_test(spark, tmp_path):
     tables[RECOMMENDATIONS] = [builders.recommendation(**refusal) for _ in range(30)]
     advice = keyed(modeling.next_price_experiments(spark, write_tables(tmp_path / "b", **tables)), "sku")
     assert advice["COLLAPSED"]["test_price"] == 9.5
+
+    tables["ad_reports"] = [builders.ad(sku="HELD_UP", report_date=ago(110), ads_spend=500)]
+    doubtful = keyed(modeling.next_price_experiments(spark, write_tables(tmp_path / "c", **tables)), "sku")
+    assert -1 < doubtful["HELD_UP"]["elasticity"] < advice["HELD_UP"]["elasticity"] - 0.5
