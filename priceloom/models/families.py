@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from priceloom.functions.components import component_roots
 from priceloom.functions.formulas import present
-from priceloom.functions.frames import derive, stack, summarize
+from priceloom.functions.frames import derive, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import PRODUCT, STOREFRONT
-from priceloom.storage.scratch import materialize
+from priceloom.storage.scratch import Scratch, materialize
 
 
 def product_families(order_lines: DataFrame) -> DataFrame:
@@ -18,43 +19,12 @@ def product_families(order_lines: DataFrame) -> DataFrame:
     code = (*STOREFRONT, "asin")
     hubs = summarize(listings.where("asin IS NOT NULL"), code, lesser="min(sku)", sharers="count(*)")
     links = lookup_join(listings, hubs.where("sharers > 1"), code).where("sku > lesser")
-    roots = _flatten_to_stars(links.select(*PRODUCT, "lesser"))
+    with Scratch(order_lines.sparkSession) as scratch:
+        roots = component_roots(links.withColumnRenamed("sku", "node"), scratch.keep, STOREFRONT)
+        roots = materialize(roots.withColumnRenamed("node", "sku"))
 
     family = (*STOREFRONT, "family_sku")
     members = derive(lookup_join(listings, roots, PRODUCT, "left"), family_sku="coalesce(lesser, sku)")
     sizes = summarize(members, family, family_size="count(DISTINCT sku)", family_asins="count(DISTINCT asin)")
     products = members.select(*PRODUCT, "family_sku").distinct()
     return lookup_join(products, sizes, family).selectExpr(*PRODUCT, "family_sku", "family_size", "family_asins")
-
-
-def _flatten_to_stars(links: DataFrame) -> DataFrame:
-    """Rewire links from a ``sku`` to a ``lesser`` one until each points at the least of its family.
-
-    These are the alternating large-star and small-star steps of Kiveris et al., "Connected Components
-    in MapReduce and Beyond" (2014). They shorten chains geometrically and never add to the links.
-    """
-    links = materialize(links.distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
-    return links
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of every link on to that product's least neighbour."""
-    onward = summarize(links, PRODUCT, least="min(lesser)").withColumnRenamed("sku", "lesser")
-    moved = lookup_join(links, onward, (*STOREFRONT, "lesser"), "left")
-    return moved.selectExpr(*PRODUCT, "coalesce(least, lesser) AS lesser")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every product, and all its lesser neighbours, to the least of those."""
-    lowest = summarize(links, PRODUCT, least="min(lesser)")
-    rewired = lookup_join(links, lowest, PRODUCT)
-    return rewired.selectExpr(*STOREFRONT, "if(lesser = least, sku, lesser) AS sku", "least AS lesser")
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every product that points to another does so once and is not pointed to itself."""
-    ends = stack([derive(links, outgoing="true"), derive(links, sku="lesser", outgoing="false")])
-    degrees = summarize(ends, PRODUCT, tangled="bool_or(outgoing) AND count(*) > 1")
-    return degrees.where("tangled").isEmpty()
