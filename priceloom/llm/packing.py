@@ -220,7 +220,8 @@ def _fill(schedule: RoundRobin, packing: Packing, dtype: np.dtype, documents: pa
     doc_id, source, doc_tokens = (
         documents[name].combine_chunks().take(rows) for name in ("doc_id", "source", "doc_tokens")
     )
-    start, length = order[positions] - bounds[rows], np.diff(positions, append=len(ids))
+    start = documents["start"].to_numpy()[rows] + order[positions] - bounds[rows]
+    length = np.diff(positions, append=len(ids))
     pieces = pa.StructArray.from_arrays([doc_id, source, start, length, doc_tokens, positions % packing.window], _PIECE)
 
     edges = np.arange(0, len(ids), packing.window)
