@@ -86,7 +86,9 @@ class Sketch:
                 draws = (F.xxhash64(at, F.lit(draw)).bitwiseAND(self.bins - 1).cast("int") for draw in range(_DRAWS))
                 ranks = F.transform(filled, lambda other: F.xxhash64(at, self._bin(other)))
                 best = let(ranks, lambda ranked: F.array_position(ranked, F.array_min(ranked)).cast("int"))
-                return F.coalesce(own, *(bins[draw] for draw in draws), F.element_at(filled, best))
+                lent = F.coalesce(*(bins[draw] for draw in draws), F.element_at(filled, best))
+                # Hashed again, two values whose low bits agree by chance do not agree in every bin they are lent to.
+                return F.coalesce(own, F.xxhash64(lent, at))
 
             return F.transform(bins, value)
 
