@@ -76,9 +76,9 @@ def find_personal_data(
 ) -> DataFrame:
     """``doc_id``, ``seed_spans`` and all ``spans`` of every row, repeated ones too.
 
-    Spans are ordered by start and then as ``seeds`` are. A discovered span has the kind of the seeds behind
-    it, the last in the alphabet if two are equally likely, and overlaps no seed. An identifier supports a
-    pattern once, however often the two occur together, so copies of a document add no confidence.
+    Spans are ordered by start and then as ``seeds`` are. A discovered span overlaps no seed, and is named
+    after the seeds behind it, such as ``likely_phone``; of two equally likely kinds the last in the alphabet wins.
+    An identifier supports a pattern once, however often the two occur together, so copies add no confidence.
     """
     kinds = [rule.kind for rule in seeds]
     marked = stored(_marked(documents, seeds))
@@ -88,7 +88,7 @@ def find_personal_data(
 
     found = lookup_join(mentions.where("NOT is_seed").drop("kind"), discovered, ["value"])
     added = found.groupBy("doc_id", "text_hash").agg(
-        F.collect_set(span(F.col("start"), F.col("end"), F.col("kind"))).alias("added")
+        F.collect_set(span(F.col("start"), F.col("end"), F.concat(F.lit("likely_"), "kind"))).alias("added")
     )
     spans = in_order(F.concat("seed_spans", F.coalesce("added", no_spans())), kinds)
     return marked.join(added, ["doc_id", "text_hash"], "left").select("doc_id", "seed_spans", spans.alias("spans"))
