@@ -71,7 +71,7 @@ def duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()) ->
 def drop_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of ``documents`` for each of the :func:`duplicate_classes`, even if its id is repeated."""
     kept = only(documents, duplicate_classes(documents, likeness).where("keep"))
-    ranked = kept.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), F.struct("*").alias("row"))
+    ranked = kept.selectExpr("doc_id", "sha2(coalesce(text, ''), 256) AS digest", "struct(*) AS row")
     return summarize(ranked, ["doc_id"], row="min_by(row, digest)").select("row.*")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from priceloom.llm.support.cluster import shuffle_partitions, stored
 from priceloom.llm.support.documents import texts
-from priceloom.llm.support.ragged import blocks, bounds_of, pack, runs, stretches, unpack
+from priceloom.llm.support.ragged import blocks, pack, runs, stretches, unpack
 from priceloom.llm.support.subwords import Encoder
 
 # Deficits are whole numbers of this fraction of a token, so that every task arrives at the same ones.

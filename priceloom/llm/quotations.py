@@ -142,9 +142,8 @@ def _threaded(links: DataFrame, keep: Keep) -> DataFrame:
         ancestors = settled.unionByName(pending).selectExpr(
             "message_id AS conversation_id", "struct(conversation_id, depth, rooted) AS above"
         )
-        met = lookup_join(pending, ancestors, ["conversation_id"])
-        climbed = derive(met, conversation_id="above.conversation_id", depth="depth + above.depth", rooted="above.rooted")
-        pending = keep(climbed.drop("above"))
+        climb = {"conversation_id": "above.conversation_id", "depth": "depth + above.depth", "rooted": "above.rooted"}
+        pending = keep(derive(lookup_join(pending, ancestors, ["conversation_id"]), **climb).drop("above"))
         settled = settled.unionByName(pending.where("rooted"))
     return settled
 

@@ -11,7 +11,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from priceloom.functions.frames import derive, summarize
 from priceloom.functions.joins import lookup_join
@@ -54,13 +53,15 @@ def weighted_shingles(shared: DataFrame, texts: int) -> DataFrame:
     uses = shared.where("shingle IS NOT NULL")
     counted = lookup_join(uses, summarize(uses, ["shingle"], holders="count(*)"), ["shingle"])
     rows = counted.unionByName(shared.where("shingle IS NULL"), allowMissingColumns=True).repartition("doc_id")
-    return summarize(
+    vectors = summarize(
         derive(rows, weight=f"uses * {rarity('holders')}"),
         ["doc_id"],
         entries="collect_list(struct(shingle, weight)) FILTER (WHERE shingle IS NOT NULL)",
         common="coalesce(sum(weight), 0)",
         own=f"sum(nvl2(shingle, -uses, uses)) * {rarity('1')}",
-    ).selectExpr("doc_id", "entries.shingle AS shingles", "entries.weight AS weights", "common", "common + own AS total")
+    )
+    arrays = ("entries.shingle AS shingles", "entries.weight AS weights")
+    return vectors.selectExpr("doc_id", *arrays, "common", "common + own AS total")
 
 
 def _deal(shingle_words: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
