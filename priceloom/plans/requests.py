@@ -23,9 +23,12 @@ _SPELLINGS = {
     "boolean": r"true|false",
 }
 
-# The JSON reader ignores whatever follows the first value. Inside an array, it has to read on.
-_PARSED = """from_json(concat('[', payload, ', null]'), 'array<map<string, string>>',
-                       map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+# The JSON reader ignores whatever follows the first value, so a payload is put in an array before a seal.
+# It was read whole only if the seal comes out second, and no payload can forge a seal that is its own hash.
+_SEAL = "sha2(payload, 256)"
+_PARSED = f"""from_json(concat('[', payload, ', {{"seal": "', {_SEAL}, '"}}]'), 'array<map<string, string>>',
+                        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+_RECORD = f"if(get(parsed, 1)['seal'] = {_SEAL}, parsed[0], NULL)"
 
 
 def _by_table(formula: Callable[[str], str]) -> str:
@@ -65,9 +68,7 @@ def _value(field: Field) -> str:
 def conform_requests(plan_inserts: DataFrame) -> DataFrame:
     """Every request with its parsed ``record``, a ``verdict`` and the ``bad_columns`` behind that."""
     # Coming out of a generator, the payload is parsed once however many formulas and filters use it.
-    parsed = derive(plan_inserts, parsed=_PARSED).selectExpr(
-        *REQUEST_COLUMNS, "explode(array(if(array_size(parsed) = 2, parsed[0], NULL))) AS record"
-    )
+    parsed = derive(plan_inserts, parsed=_PARSED).selectExpr(*REQUEST_COLUMNS, f"explode(array({_RECORD})) AS record")
     typed, required = _fields(lambda field: field.type != "string"), _fields(lambda field: field.required)
     text = "record[f.name]"
     misspelt = f"{text} IS NOT NULL AND NOT {_is_readable(text, 'f.type')}"
