@@ -106,11 +106,13 @@ def solve_panel(equations: pd.DataFrame) -> pd.DataFrame:
 
 
 def serve_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep each row whose ``id`` and ``slot`` no earlier kept row has."""
-    ids, slots = set(), set()
+    """Keep each row whose ``id`` and ``slot`` no earlier kept row of its ``rivalry`` has."""
+    current, ids, slots = None, set(), set()
     for batch in batches:
         served = []
-        for position, (record_id, slot) in enumerate(zip(batch["id"], batch["slot"], strict=True)):
+        for position, (rivalry, record_id, slot) in enumerate(batch[["rivalry", "id", "slot"]].itertuples(False)):
+            if rivalry != current:
+                current, ids, slots = rivalry, set(), set()
             if record_id not in ids and slot not in slots:
                 ids.add(record_id)
                 slots.add(slot)

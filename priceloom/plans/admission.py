@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from priceloom.functions import kernels
+from priceloom.functions.components import component_roots
 from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.plans.constraints import FOREIGN_KEYS, UNIQUE_KEYS, PlanTables
@@ -17,9 +18,6 @@ from priceloom.plans.requests import malformed, records
 from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLANS, RECOMMENDATIONS
 from priceloom.storage.scratch import Keep
 
-# At most this many undecided requests are settled in order by a single task.
-SEQUENTIAL_LIMIT = 100_000
-
 _CLAIMS = ("id", "slot")
 
 
@@ -30,14 +28,14 @@ class Admission(NamedTuple):
     accepted: dict[str, DataFrame]
 
 
-def admit(stored: PlanTables, requests: DataFrame, keep: Keep, sequential_limit: int = SEQUENTIAL_LIMIT) -> Admission:
+def admit(stored: PlanTables, requests: DataFrame, keep: Keep) -> Admission:
     """Decide on conformed requests: plans first, then items, then recommendations and experiments."""
     # Recommendations get their ids on being stored, so only earlier ones can be named as parents.
     ids = {table: stored[table].select("id") for table in (PLANS, ITEMS, RECOMMENDATIONS)}
     decided = {}
     for table in (PLANS, ITEMS):
         applicants = _with_slot(_with_orphan_flag(records(requests, table), table, ids), table)
-        decided[table] = keep(_settle_claims(applicants, _with_slot(stored[table], table), keep, sequential_limit))
+        decided[table] = keep(_settle_claims(applicants, _with_slot(stored[table], table), keep))
         ids[table] = stack([ids[table], decided[table].where("outcome = 'accepted'").select("id")])
     for table in (RECOMMENDATIONS, EXPERIMENTS):
         applicants = _with_orphan_flag(records(requests, table), table, ids)
@@ -65,13 +63,13 @@ def _with_orphan_flag(rows: DataFrame, table: str, ids: dict[str, DataFrame]) ->
     return rows
 
 
-def _settle_claims(applicants: DataFrame, holders: DataFrame, keep: Keep, sequential_limit: int) -> DataFrame:
+def _settle_claims(applicants: DataFrame, holders: DataFrame, keep: Keep) -> DataFrame:
     for claim in _CLAIMS:
         held = holders.selectExpr(claim, f"true AS {claim}_stored").distinct()
         applicants = lookup_join(applicants, held, [claim], "left")
     applicants = keep(applicants)
     contenders = applicants.where("NOT orphan AND id_stored IS NULL AND slot_stored IS NULL")
-    winners = first_come(contenders.select("request_id", *_CLAIMS), keep, sequential_limit)
+    winners = first_come(contenders.select("request_id", *_CLAIMS), keep)
     for claim in _CLAIMS:
         won = winners.selectExpr(claim, f"request_id AS {claim}_winner")
         applicants = lookup_join(applicants, won, [claim], "left")
@@ -83,25 +81,28 @@ def _settle_claims(applicants: DataFrame, holders: DataFrame, keep: Keep, sequen
     )
 
 
-def first_come(pending: DataFrame, keep: Keep, sequential_limit: int = SEQUENTIAL_LIMIT) -> DataFrame:
+def first_come(requests: DataFrame, keep: Keep) -> DataFrame:
     """The requests that find both their ``id`` and ``slot`` free when served in ``request_id`` order.
 
-    A pass accepts every request that is first in line for both claims and drops its rivals, which settles
-    all but chained conflicts. Passes repeat until few enough requests are left to be walked in order.
+    Those that are first in line for both claims win and their rivals lose, which settles all but chained
+    conflicts, however many rivals a claim has. What is left falls into groups that share no claim with each
+    other. Within a group each decision can hang on the one before, so groups are walked in order, side by side.
     """
-    winners = []
-    while True:
-        leading = pending
-        for claim in _CLAIMS:
-            firsts = summarize(pending, [claim], request_id="min(request_id)")
-            leading = leading.join(firsts.select("request_id"), "request_id", "left_semi")
-        winners.append(keep(leading))
-        for claim in _CLAIMS:
-            pending = lookup_join(pending, winners[-1].select(claim), [claim], "left_anti")
-        pending = keep(pending)
-        undecided = pending.count()
-        if undecided == 0:
-            return stack(winners)
-        if undecided <= sequential_limit:
-            in_order = pending.repartition(1).sortWithinPartitions("request_id")
-            return stack([*winners, keep(in_order.mapInPandas(kernels.serve_in_order, pending.schema))])
+    leading = pending = requests
+    for claim in _CLAIMS:
+        firsts = summarize(requests, [claim], request_id="min(request_id)")
+        leading = leading.join(firsts.select("request_id"), "request_id", "left_semi")
+    leading = keep(leading)
+    for claim in _CLAIMS:
+        pending = lookup_join(pending, leading.select(claim), [claim], "left_anti")
+    pending = keep(pending)
+    if pending.isEmpty():
+        return leading
+
+    rivals = (lookup_join(pending, summarize(pending, [claim], lesser="min(request_id)"), [claim]) for claim in _CLAIMS)
+    roots = component_roots(derive(stack(rivals), node="request_id").where("node > lesser"), keep)
+    grouped = pending.join(roots.withColumnRenamed("node", "request_id"), "request_id", "left").selectExpr(
+        *requests.columns, "coalesce(lesser, request_id) AS rivalry"
+    )
+    in_order = grouped.repartition("rivalry").sortWithinPartitions("rivalry", "request_id")
+    return stack([leading, keep(in_order.mapInPandas(kernels.serve_in_order, grouped.schema).drop("rivalry"))])

@@ -1,6 +1,7 @@
 """Insert requests, against a plain Python version that takes them one at a time."""
 
 import json
+import math
 import re
 from collections import Counter
 from datetime import UTC, datetime
@@ -171,13 +172,29 @@ def test_orphans_are_found_among_stored_and_requested_records(spark, data_dir):
     assert Counter(map(tuple, planning.orphan_records(spark, data_dir).collect())) == Counter(expected)
 
 
-@pytest.mark.parametrize(("length", "sequential_limit"), [(7, 0), (2001, 5000)])
-def test_a_refusal_frees_the_next_request_along_a_chain(spark, length, sequential_limit):
-    chain = spark.range(length).selectExpr(
-        "id AS request_id", "string(id DIV 2) AS id", "string((id + 1) DIV 2) AS slot"
-    )
-    winners = first_come(chain, materialize, sequential_limit)
-    assert sorted(row.request_id for row in winners.collect()) == list(range(0, length, 2))
+@pytest.mark.parametrize(("chains", "length"), [(1, 200_000), (2000, 7)])
+def test_a_refusal_frees_the_next_request_along_chains_in_few_passes(spark, chains, length):
+    numbers = spark.range(chains * length)
+    links = numbers.selectExpr("id AS request_id", f"id DIV {length} AS chain", f"id % {length} AS n")
+    requests = links.selectExpr("request_id", "chain || '/' || n DIV 2 AS id", "chain || '/' || (n + 1) DIV 2 AS slot")
+    passes = []
+
+    def counting(frame):
+        passes.append(frame)
+        return materialize(frame)
+
+    winners = first_come(requests, counting).toArrow()["request_id"].to_pylist()
+    assert sorted(winners) == [number for number in range(chains * length) if number % length % 2 == 0]
+    assert len(passes) <= 5 + math.log2(length)
+
+
+def test_a_payload_cannot_close_the_brackets_around_it(spark, tmp_path):
+    valid = json.dumps({"id": "p", "user_id": "seller", "default_goal": "revenue"})
+    # These endings are deliberately broken.
+    endings = [",{}] junk", ", null]", " x", "]", ',{"seal": ""}]', ","]
+    inserts = [request(PLANS, valid + ending) for ending in [" ", *endings]]
+    found = planning.conform_plan_records(spark, write_tables(tmp_path, plan_inserts=inserts))
+    assert [row.verdict for row in sorted(found.collect())] == ["ok"] + ["bad_json"] * len(endings)
 
 
 def test_new_ids_are_found_when_the_highest_is_taken(spark, tmp_path):
