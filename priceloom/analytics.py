@@ -1,13 +1,13 @@
 """The analytics layer: every report, wired to one set of inputs, one date and one policy."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from datetime import date
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
 
-from priceloom.functions.keys import DESCRIPTORS
+from priceloom.functions.keys import DESCRIPTORS, STOREFRONT
 from priceloom.operators import (
     ads,
     advertising,
@@ -27,17 +27,18 @@ from priceloom.operators import (
 from priceloom.policy import DEFAULT_POLICY, Policy
 from priceloom.session import concurrently
 from priceloom.sources.tables import Tables
-from priceloom.storage.scratch import Keep, materialize
+from priceloom.storage.scratch import Keep, lazily
 
 CORE_INPUTS = ("order_lines", "ad_reports", "product_costs")
 
 
 @dataclass(frozen=True)
 class Analytics:
-    """Lazy DataFrames over order lines, ad reports and product costs, as seen on ``today``.
+    """DataFrames over order lines, ad reports and product costs, as seen on ``today``.
 
     The properties are intermediates that reports share. Each report method is described by the operator
-    that it calls.
+    that it calls. By default nothing is computed until a report is used, so reports follow their inputs.
+    Given a ``keep`` that stores, a report reads the lines twice: narrowly for the windows, then for its figures.
     """
 
     tables: Tables
@@ -47,14 +48,22 @@ class Analytics:
     stored_ledger: DataFrame | None = None
     # The descriptive text to carry along. It is most of what is read and shuffled.
     descriptors: tuple[str, ...] = DESCRIPTORS
+    keep: Keep = lazily
 
     def describing(self, *descriptors: str) -> Self:
         """The same figures with only these descriptors, for reports that show no others."""
         return replace(self, descriptors=descriptors)
 
-    def reading_once(self, keep: Keep = materialize) -> Self:
-        """The same figures from a ledger that is stored now, for work that would read the lines many times."""
-        return replace(self, stored_ledger=keep(self._compact(self.ledger)))
+    def keeping(self, keep: Keep) -> Self:
+        """The same figures, with ``keep`` for the intermediates that a report uses more than once."""
+        return replace(self, keep=keep)
+
+    @cached_property
+    def recent(self) -> "RecentAnalytics":
+        """The windowed figures from one kept ledger of recent entries, for reports that need several."""
+        entries = self.keep(self._compact(windows.recent(self.ledger, self.assessed_windows)))
+        given = {field.name: getattr(self, field.name) for field in fields(Analytics)} | {"stored_ledger": entries}
+        return RecentAnalytics(**given, known_windows=self.assessed_windows)
 
     @cached_property
     def unit_costs(self) -> DataFrame:
@@ -80,32 +89,42 @@ class Analytics:
     @cached_property
     def windows(self) -> DataFrame:
         """Each storefront's last 60 days of sales."""
-        return windows.trailing_windows(self.sales, today=self.today)
+        return self.keep(windows.trailing_windows(self.sales, today=self.today, days=self.policy.window_days))
 
     @cached_property
     def assessed_windows(self) -> DataFrame:
         """The windows with whether their storefront qualifies."""
-        return windows.assessed_windows(self.sales, self.today, self.policy)
+        return self.keep(windows.assessed_windows(self.sales, self.today, self.policy))
+
+    @cached_property
+    def recent_sales(self) -> DataFrame:
+        """The sales inside the windows and hardly any others, not yet shuffled."""
+        return self._since(self.windows)
+
+    @cached_property
+    def recent_ads(self) -> DataFrame:
+        """The ad reports since the start of the windows and hardly any others, not yet shuffled."""
+        return windows.recent(self.tables["ad_reports"], self.windows, "report_date")
 
     @cached_property
     def window_sales(self) -> DataFrame:
         """The compacted sales inside the windows."""
-        return windows.within(self._compact(self.past_sales), self.windows)
+        return windows.within(self._compact(self.recent_sales), self.windows)
 
     @cached_property
     def assessed_sales(self) -> DataFrame:
         """The window sales with whether their storefront qualifies."""
-        return windows.within(self._compact(self.past_sales), self.assessed_windows)
+        return windows.within(self._compact(self._since(self.assessed_windows)), self.assessed_windows)
 
     @cached_property
     def selling_days(self) -> DataFrame:
         """One row per product and day of the window with a positive price."""
-        return windows.within(allocation.selling_days(self.past_sales), self.windows)
+        return windows.within(allocation.selling_days(self.recent_sales), self.windows)
 
     @cached_property
     def current_prices(self) -> DataFrame:
         """The price at which each product last sold."""
-        return workspace.current_price(self.past_sales, self.windows)
+        return workspace.current_price(self.recent_sales, self.windows)
 
     @cached_property
     def price_points(self) -> DataFrame:
@@ -122,21 +141,15 @@ class Analytics:
         """The scored products with whether their storefront qualifies."""
         return evidence.scored_products(evidence.price_points(self.assessed_sales, self.policy), self.policy)
 
-    @cached_property
-    def actuals(self) -> DataFrame:
-        """Each product's gross units, revenue and ad spend."""
-        gross = self._compact(self.ledger.drop("cancelled", *DESCRIPTORS))
-        return contribution.product_actuals(gross, self.tables["ad_reports"])
-
     @cached_property
     def revenue_model(self) -> DataFrame:
         """The dashboard's products with their curve, candidates and revenue opportunity."""
-        return revenue.revenue_model(self.assessed_products.where(revenue.ON_DASHBOARD))
+        return revenue.revenue_model(self.assessed_products.where(revenue.ON_DASHBOARD), self.policy)
 
     @cached_property
     def profit_model(self) -> DataFrame:
         """The revenue model with costs, profit and profit opportunity."""
-        return profit.profit_model(self.revenue_model, self.actuals, self.unit_costs, self.policy)
+        return profit.profit_model(self.recent.revenue_model, self.recent.actuals, self.unit_costs, self.policy)
 
     @cached_property
     def priced_days(self) -> DataFrame:
@@ -146,7 +159,7 @@ class Analytics:
     @cached_property
     def allocated_days(self) -> DataFrame:
         """The priced days with their share of the day's ads."""
-        return allocation.allocate(self.priced_days, self.tables["ad_reports"])
+        return allocation.allocate(self.priced_days, self.recent_ads)
 
     @cached_property
     def measured_prices(self) -> DataFrame:
@@ -166,7 +179,8 @@ class Analytics:
     @cached_property
     def trailing_ads(self) -> DataFrame:
         """Each product's ad totals over the latest 60 days of reports."""
-        return ads.trailing_ads(self.tables["ad_reports"])
+        reports = self.tables["ad_reports"]
+        return ads.trailing_ads(reports, self.keep(ads.report_windows(reports, self.policy.window_days)))
 
     def order_economics(self) -> DataFrame:
         return orders.order_economics(self.tables["order_lines"], self.unit_costs)
@@ -178,7 +192,8 @@ class Analytics:
         return contribution.daily_sales_ads_fact(contribution.daily_activity(self.activity))
 
     def sku_ad_contribution(self) -> DataFrame:
-        return contribution.sku_ad_contribution(self.activity)
+        latest = windows.trailing_windows(self.activity, "report_date", days=self.policy.window_days)
+        return contribution.sku_ad_contribution(self.activity, self.keep(latest))
 
     def orders_with_ads(self) -> DataFrame:
         return lifetime.orders_with_ads(*self._unfiltered())
@@ -221,7 +236,7 @@ class Analytics:
 
     def daily_dynamics(self) -> DataFrame:
         days = allocation.selling_days(self.window_sales)
-        return allocation.daily_dynamics(days, self.tables["ad_reports"], self.unit_costs)
+        return allocation.daily_dynamics(days, self.recent_ads, self.unit_costs)
 
     def price_insights(self) -> DataFrame:
         return workspace.price_ranks(workspace.price_insights(self.measured_prices, self.policy))
@@ -239,6 +254,9 @@ class Analytics:
     def ad_opportunities(self, stored_products: DataFrame | None = None) -> DataFrame:
         return advertising.ad_opportunities(self.ad_signals(stored_products), self.policy)
 
+    def _since(self, periods: DataFrame) -> DataFrame:
+        return windows.recent(self.past_sales, periods)
+
     def _compact(self, entries: DataFrame) -> DataFrame:
         return ledger.compact(entries) if self.stored_ledger is None else entries
 
@@ -246,15 +264,41 @@ class Analytics:
         return self.tables["order_lines"], self.tables["ad_reports"], self.unit_costs
 
 
-@dataclass(frozen=True)
-class SharedAnalytics(Analytics):
-    """For jobs that need many reports: what they have in common is computed once, on first use."""
+@dataclass(frozen=True, kw_only=True)
+class RecentAnalytics(Analytics):
+    """The layer over a stored ledger that has already been cut to ``known_windows`` and what follows them."""
+
+    known_windows: DataFrame
 
-    keep: Keep = materialize
+    @property
+    def recent(self) -> Self:
+        return self
+
+    @cached_property
+    def windows(self) -> DataFrame:
+        return self.known_windows.select(*STOREFRONT, "period_start", "period_end")
+
+    @property
+    def assessed_windows(self) -> DataFrame:
+        return self.known_windows
+
+    @cached_property
+    def actuals(self) -> DataFrame:
+        """Each product's gross units, revenue and ad spend. Their window never starts before that of the sales."""
+        return contribution.product_actuals(self.ledger, self.recent_ads, self.policy.window_days)
+
+    def _since(self, periods: DataFrame) -> DataFrame:
+        return self.past_sales
+
+
+@dataclass(frozen=True)
+class SharedAnalytics(RecentAnalytics):
+    """For jobs that need many reports: what they have in common is computed once."""
 
-    def prepared(self) -> Self:
-        """A copy with all shared intermediates computed, from a single reading of the order lines."""
-        shared = self.reading_once(self.keep)
+    @classmethod
+    def of(cls, analytics: Analytics) -> Self:
+        """Compute all shared intermediates now, with the ``keep`` of ``analytics``."""
+        shared = cls(**{field.name: getattr(analytics.recent, field.name) for field in fields(cls)})
         spark = shared.ledger.sparkSession
         concurrently(spark, lambda: shared.assessed_sales, lambda: shared.actuals)
         concurrently(spark, lambda: shared.assessed_products, lambda: shared.measured_prices)

@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or ask the published views in SQL."""
+"""The command line: list the queries, run one, ask in SQL, or see which stored copies are obsolete."""
 
 import argparse
 import inspect
@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from priceloom.analytics import Analytics
 from priceloom.functions.calendar import utc_today
 from priceloom.jobs import views
+from priceloom.jobs.caches import Caches
+from priceloom.jobs.store import Store
 from priceloom.queries.catalog import QUERIES
 from priceloom.session import create_session
 from priceloom.sources.tables import Tables
+from priceloom.storage.tables import superseded_folders
 
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="folder of the input tables")
     shared.add_argument("--today", type=date.fromisoformat, help="reporting date (default: the date in UTC)")
     shared.add_argument("--result", help="new Parquet folder for the result (default: print its first rows)")
     shared.set_defaults(today=utc_today())
@@ -27,30 +29,59 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the queries")
     run = commands.add_parser("run", parents=[shared], help="run a query")
     run.add_argument("query", choices=QUERIES, metavar="query")
-    run.add_argument("--output", help="folder of the stored tables, for a query that keeps some")
-    sql = commands.add_parser("sql", parents=[shared], help="run SQL over the analytics views")
+    run.add_argument("--data", required=True, help="folder of the input tables")
+    run.add_argument("--output", help="folder of the stored tables; required for a query that stores some")
+    sql = commands.add_parser("sql", parents=[shared], help="run SQL over the live views or the stored tables")
     sql.add_argument("statement")
+    sql.add_argument("--data", help="folder of the input tables, for the live views")
+    sql.add_argument("--store", help="folder of the stored tables, for those and for the edited costs")
+    superseded = commands.add_parser("superseded", help="list the folders of a store that are no longer served")
+    superseded.add_argument("--store", required=True, help="folder of the stored tables")
     return parser
 
 
-def _answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.command == "sql":
-        views.publish(Analytics(Tables.in_folder(spark, options.data), options.today))
-        return spark.sql(options.statement)
-    query = QUERIES[options.query]
-    offered = {"today": options.today, "output_dir": options.output}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-    return query(spark, options.data, **taken)
+def _misuse(options: argparse.Namespace) -> str | None:
+    if options.command == "sql" and not (options.data or options.store):
+        return "sql needs --data, --store or both"
+    if options.command == "run" and not options.output and "output_dir" in _parameters(options.query):
+        return f"{options.query} stores tables; say where with --output"
+    return None
+
+
+def _parameters(query: str) -> list[str]:
+    return list(inspect.signature(QUERIES[query]).parameters)
+
+
+def _ask(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.store:
+        Caches.in_store(spark, options.store).publish()
+    if options.data:
+        inputs = Tables.in_folder(spark, options.data)
+        current = Store(spark, options.store, inputs).tables() if options.store else inputs
+        views.publish(Analytics(current, options.today))
+    return spark.sql(options.statement)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    offered = {"today": options.today, "output_dir": options.output, "store_dir": options.output}
+    taken = {name: value for name, value in offered.items() if name in _parameters(options.query)}
+    return QUERIES[options.query](spark, options.data, **taken)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if problem := _misuse(options):
+        parser.error(problem)
     if options.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:<34}{inspect.getdoc(query).splitlines()[0]}")
-        return
-    result = _answer(create_session(), options)
-    if options.result:
-        result.write.parquet(options.result)
+    elif options.command == "superseded":
+        for folder in superseded_folders(create_session(), options.store):
+            print(folder)
     else:
-        result.show(truncate=False)
+        result = (_ask if options.command == "sql" else _run)(create_session(), options)
+        if options.result:
+            result.write.parquet(options.result)
+        else:
+            result.show(truncate=False)

@@ -4,12 +4,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from priceloom.functions.formulas import day
-from priceloom.functions.frames import derive
+from priceloom.functions.frames import derive, summarize
 
 _BLOCK_DAYS = 16
 _BLOCKS = 256
+# Keys share this many slots of a sieve, in pages, so that it never holds more than 32 MB.
+_SIEVE_SLOTS = 1 << 22
+_SIEVE_PAGES = 1 << 11
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +29,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def sieve(rows: DataFrame, column: str, needs: DataFrame, start: str, keys: Sequence[str]) -> DataFrame:
+    """Drop, as they are read, nearly all ``rows`` dated before the earliest ``start`` of their key in ``needs``.
+
+    A join could only drop them after shuffling them. Instead each task gets a table of bounded size with the
+    earliest start per hash slot, and the earliest of all is pushed down to the files. Keys that share a slot
+    let each other's rows through, so an exact join must follow. No needed row is ever dropped.
+    """
+    slot = f"int(pmod(xxhash64({', '.join(keys)}), {_SIEVE_SLOTS}))"
+    slots = needs.selectExpr(f"{slot} AS slot", f"slot % {_SIEVE_PAGES} AS page", start).repartition("page")
+    earliest = summarize(slots, ("page", "slot"), start=f"min({start})")
+    pages = summarize(earliest, ["page"], starts="map_from_entries(collect_list(struct(slot, start)))")
+    book = pages.selectExpr("map_from_entries(collect_list(struct(page, starts))) AS pages")
+    table = book.selectExpr(f"transform(sequence(0, {_SIEVE_PAGES - 1}), page -> pages[page])").scalar()
+    own_start = table[F.expr(slot) % _SIEVE_PAGES][F.expr(slot)]
+    return rows.where((F.col(column) >= needs.agg(F.min(start)).scalar()) & (F.col(column) >= own_start))
+
+
 def period_join(rows: DataFrame, periods: DataFrame, keys: Sequence[str], today: date) -> DataFrame:
     """Pair rows with the periods of the same key whose ``first_day``..``last_day`` hold their ``order_date``.
 

@@ -46,7 +46,8 @@ def backfill_dashboard(
         def store(as_of: date) -> None:
             ads = inputs["ad_reports"].where(f"report_date <= {day(as_of)}")
             known_then = known.where(f"known_on <= {day(as_of)}").drop("known_on")
-            summary = Analytics(inputs.replacing(ad_reports=ads), as_of, policy, known_then).dashboard_summary()
+            layer = Analytics(inputs.replacing(ad_reports=ads), as_of, policy, known_then, keep=scratch.keep)
+            summary = layer.dashboard_summary()
             history.replace(summary.selectExpr(f"{day(as_of)} AS as_of", "*"), [as_of.isoformat()])
 
         concurrently(spark, *(partial(store, as_of) for as_of in due))

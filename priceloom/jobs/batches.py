@@ -1,6 +1,6 @@
-"""Histories that grow by one dated batch at a time: scored price points and price recommendations."""
+"""The history of scored price points, which grows by one dated batch at a time."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -11,66 +11,38 @@ from priceloom.analytics import Analytics
 from priceloom.functions.formulas import midnight, utc_date
 from priceloom.functions.keys import PRODUCT
 from priceloom.functions.ranking import with_ids
-from priceloom.operators.profit import profit_model
-from priceloom.operators.revenue import revenue_model
+from priceloom.operators.ledger import compact
 from priceloom.plans.history import newest, price_point_records
-from priceloom.plans.recommendations import guarded_items, price_recommendations
 from priceloom.session import concurrently
-from priceloom.sources.schemas import ITEMS, PLANS
 from priceloom.storage.scratch import Scratch
 from priceloom.storage.tables import Layout, StoredTable
 
 # Every date owns a range of this many ids, so batches never need to look at one another.
 _IDS_PER_DATE = 10**12
+_KEY = (*PRODUCT, "price")
 
 
-class _History:
-    """A table with one batch per date, whose rows have a unique id and that date's first instant."""
-
-    def __init__(self, spark: SparkSession, path: str, stamp: str, key: Sequence[str]):
-        self.table = StoredTable(spark, path, Layout(utc_date(stamp), key))
-        self._stamp = stamp
-        self._key = key
-
-    def _put(self, batch_date: date, rows: DataFrame) -> DataFrame:
-        numbered = with_ids(rows, self._key, after=batch_date.toordinal() * _IDS_PER_DATE)
-        stamped = numbered.selectExpr("id", *rows.columns, f"{midnight(batch_date)} AS {self._stamp}")
-        self.table.replace(stamped, [batch_date.isoformat()])
-        return self.table.read([batch_date.isoformat()])
-
-    def latest(self) -> DataFrame:
-        """Each product's rows from the newest batch that has it."""
-        return newest(self.table.read(), PRODUCT, self._stamp)
-
-
-class PricePointHistory(_History):
-    """Scored price points as they stood on each date."""
+class PricePointHistory:
+    """Scored price points as they stood on each date. Rows have a unique id and their date's first instant."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "calculated_at", (*PRODUCT, "price"))
+        self.table = StoredTable(spark, path, Layout(utc_date("calculated_at"), _KEY))
 
     def record(self, analytics: Analytics) -> DataFrame:
         """Store the batch for ``analytics.today``, in place of any earlier one, and return it."""
-        return self._put(analytics.today, price_point_records(analytics.price_points, analytics.unit_costs))
+        rows, today = price_point_records(analytics.price_points, analytics.unit_costs), analytics.today
+        numbered = with_ids(rows, _KEY, after=today.toordinal() * _IDS_PER_DATE)
+        stamped = numbered.selectExpr("id", *rows.columns, f"{midnight(today)} AS calculated_at")
+        self.table.replace(stamped, [today.isoformat()])
+        return self.table.read([today.isoformat()])
 
     def record_dates(self, analytics: Analytics, dates: Iterable[date]) -> None:
         """Store the batches of several dates from one reading of the order lines."""
         spark = self.table.spark
         with Scratch(spark) as scratch:
-            shared = analytics.reading_once(scratch.keep)
+            shared = replace(analytics, stored_ledger=scratch.keep(compact(analytics.ledger)), keep=scratch.keep)
             concurrently(spark, *(partial(self.record, replace(shared, today=today)) for today in dates))
 
-
-class RecommendationHistory(_History):
-    """The price advice issued on each date."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "created_at", (*PRODUCT, "plan_item_id"))
-
-    def record(self, analytics: Analytics) -> DataFrame:
-        """Store the advice for ``analytics.today``, in place of any earlier batch of it, and return it."""
-        # Items may name products that are not on the dashboard, and these still report their evidence.
-        every_product = revenue_model(analytics.assessed_products)
-        model = profit_model(every_product, analytics.actuals, analytics.unit_costs, analytics.policy)
-        guarded = guarded_items(analytics.tables[PLANS], analytics.tables[ITEMS], model)
-        return self._put(analytics.today, price_recommendations(guarded))
+    def latest(self) -> DataFrame:
+        """Each product's rows from the newest batch that has it."""
+        return newest(self.table.read(), PRODUCT, "calculated_at")

@@ -34,6 +34,13 @@ CACHES = {
     "workspace_summary": _Cache(Analytics.workspace_summary, PRODUCT),
     "daily_dynamics": _Cache(Analytics.daily_dynamics, PRODUCT_DAY),
 }
+# The session setting that remembers whose tables are published.
+_PUBLISHED = "spark.priceloom.publishedCaches"
+
+
+def sql_name(name: str) -> str:
+    """What a published table is called in SQL."""
+    return f"{name}_cache"
 
 
 class Caches:
@@ -43,23 +50,38 @@ class Caches:
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def in_store(cls, spark: SparkSession, store: str) -> "Caches":
+        return cls(spark, f"{store}/caches")
+
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", Layout.by_seller(self.spark, CACHES[name].key))
 
-    def rebuild(self, name: str, analytics: Analytics) -> DataFrame:
+    def publish(self) -> None:
+        """Let the session's SQL query each stored table by its :func:`sql_name`, which needs no inputs.
+
+        The names follow this session's rebuilds and refreshes. To see those of another, publish again.
+        """
+        self.spark.conf.set(_PUBLISHED, self.folder)
+        for name in CACHES:
+            if (table := self.table(name)).exists():
+                self._serve(name, table)
+            else:
+                self.spark.catalog.dropTempView(sql_name(name))
+
+    def rebuild(self, name: str, analytics: Analytics, **notes: str) -> DataFrame:
         """Replace one table whole and return it as read back."""
-        table = self.table(name)
-        table.replace(CACHES[name].report(analytics))
-        return table.read()
+        with Scratch(self.spark) as scratch:
+            return self._replace(name, analytics.keeping(scratch.keep), **notes)
 
     def rebuild_all(self, inputs: Tables, today: date, policy: Policy = DEFAULT_POLICY) -> None:
         """Replace all five tables, computing what they share once."""
         inputs.check(*CORE_INPUTS)
         with Scratch(self.spark) as scratch:
-            analytics = SharedAnalytics(inputs, today, policy, keep=scratch.keep).prepared()
-            concurrently(self.spark, *(partial(self.rebuild, name, analytics) for name in CACHES))
+            analytics = SharedAnalytics.of(Analytics(inputs, today, policy, keep=scratch.keep))
+            concurrently(self.spark, *(partial(self._replace, name, analytics) for name in CACHES))
 
-    def refresh(self, name: str, analytics: Analytics, changes: DataFrame) -> DataFrame:
+    def refresh(self, name: str, analytics: Analytics, changes: DataFrame, **notes: str) -> DataFrame:
         """Recompute only the storefronts that occur in ``changes`` and return the table as read back.
 
         A single new line can move a storefront's window, so nothing smaller can be refreshed alone.
@@ -67,11 +89,14 @@ class Caches:
         table = self.table(name)
         with Scratch(self.spark) as scratch:
             touched = scratch.keep(storefronts_of(changes))
-            entries = scratch.keep(lookup_join(compact(analytics.ledger), touched, STOREFRONT, "left_semi"))
-            ads = lookup_join(analytics.tables["ad_reports"], touched, STOREFRONT, "left_semi")
-            narrowed = replace(analytics, tables=analytics.tables.replacing(ad_reports=ads), stored_ledger=entries)
-            table.replace_groups(touched, CACHES[name].report(narrowed))
-        return table.read()
+            entries, ads, costs = (
+                lookup_join(rows, touched, STOREFRONT, "left_semi")
+                for rows in (analytics.ledger, analytics.tables["ad_reports"], analytics.tables["product_costs"])
+            )
+            theirs = analytics.tables.replacing(ad_reports=ads, product_costs=costs)
+            narrowed = replace(analytics, tables=theirs, stored_ledger=scratch.keep(compact(entries)))
+            table.replace_groups(touched, CACHES[name].report(narrowed.keeping(scratch.keep)), **notes)
+        return self._serve(name, table)
 
     def lookup(self, name: str, keys: DataFrame, dates: tuple[date, date] | None = None) -> DataFrame:
         """The stored rows of the sellers, storefronts or products in ``keys``, optionally between two dates.
@@ -92,6 +117,17 @@ class Caches:
         )
         return summarize(rows, ("table_name", *STOREFRONT), row_count="count(*)", revenue=money("sum(revenue)"))
 
+    def _replace(self, name: str, analytics: Analytics, **notes: str) -> DataFrame:
+        table = self.table(name)
+        table.replace(CACHES[name].report(analytics), **notes)
+        return self._serve(name, table)
+
+    def _serve(self, name: str, table: StoredTable) -> DataFrame:
+        rows = table.read()
+        if self.spark.conf.get(_PUBLISHED, None) == self.folder:
+            rows.createOrReplaceTempView(sql_name(name))
+        return rows
+
 
 def storefronts_of(rows: DataFrame) -> DataFrame:
     """The distinct storefronts that ``rows`` belong to."""

@@ -2,15 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.operators.costs import apply_edits, refused_edits
+from priceloom.operators.costs import accepted_edits, apply_edits, refused_edits, unit_costs
+from priceloom.sources.tables import Tables
 from priceloom.storage.tables import TableGroup
 
 MERGED_COSTS = "product_costs"
+INITIAL_COSTS = "initial_costs"
+ACCEPTED_EDITS = "accepted_edits"
 REFUSED_EDITS = "refused_edits"
 
 
-def upsert_costs(spark: SparkSession, unit_costs: DataFrame, cost_edits: DataFrame, path: str) -> DataFrame:
-    """Store ``unit_costs`` with the edits applied, set the refused edits aside, and return the costs."""
-    store = TableGroup(spark, path)
-    store.replace({MERGED_COSTS: apply_edits(unit_costs, cost_edits), REFUSED_EDITS: refused_edits(cost_edits)})
-    return store[MERGED_COSTS]
+class CostStore:
+    """The unit costs at ``path``. Until they have been stored, they are those of ``initial``."""
+
+    def __init__(self, spark: SparkSession, path: str, initial: Tables):
+        self.tables = TableGroup(spark, path)
+        self._initial = initial
+
+    def costs(self) -> DataFrame:
+        """The costs with all edits so far."""
+        return self.tables[MERGED_COSTS] if MERGED_COSTS in self.tables else self._initial[MERGED_COSTS]
+
+    def merge(self, cost_edits: DataFrame) -> DataFrame:
+        """Take in a delivery of edits, set those that name no product aside, and return the merged costs.
+
+        Edits are stored with the costs, so one that comes late or twice has the same effect as if all had
+        come together.
+        """
+        start = self.tables[INITIAL_COSTS] if INITIAL_COSTS in self.tables else unit_costs(self.costs())
+        logs = {ACCEPTED_EDITS: accepted_edits(cost_edits), REFUSED_EDITS: refused_edits(cost_edits)}
+        if INITIAL_COSTS in self.tables:
+            additions = {name: edits.join(self.tables[name], "edit_id", "left_anti") for name, edits in logs.items()}
+            cost_edits = cost_edits.unionByName(self.tables[ACCEPTED_EDITS])
+        else:
+            additions = logs | {INITIAL_COSTS: start}
+        self.tables.commit(replaced={MERGED_COSTS: apply_edits(start, cost_edits)}, appended=additions)
+        return self.costs()

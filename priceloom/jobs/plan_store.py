@@ -1,16 +1,23 @@
 """The stored plan tables and the jobs that change them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.analytics import Analytics
-from priceloom.functions.frames import stack
+from priceloom.functions.formulas import day, midnight
+from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.functions.ranking import with_ids
+from priceloom.operators.profit import profit_model
+from priceloom.operators.revenue import revenue_model
 from priceloom.plans import deletion, experiments
 from priceloom.plans.admission import admit
 from priceloom.plans.constraints import FOREIGN_KEYS, PlanTables
+from priceloom.plans.recommendations import guarded_items, price_recommendations
+from priceloom.plans.records import declared, record_list, with_fit
 from priceloom.plans.requests import REQUEST_COLUMNS, conform_requests, malformed, records, verdicts
-from priceloom.sources.schemas import EXPERIMENTS, PLAN_TABLES, RECOMMENDATIONS, column_names
+from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLAN_TABLES, PLANS, RECOMMENDATIONS, column_names
 from priceloom.storage.scratch import Scratch
 from priceloom.storage.tables import TableGroup
 
@@ -18,9 +25,14 @@ OUTCOMES = "request_outcomes"
 QUARANTINE = "quarantine"
 VERDICTS = "verdicts"
 CLEARED_LINKS = "cleared_links"
+REQUESTED_IDS = "requested_ids"
+# Results at full precision. Those that the plan tables' types cannot hold are only here, with ``fits`` false.
+ADVICE = "advice"
+MEASUREMENTS = "measurements"
 
-# More ids than a single load can use.
-_ID_HEADROOM = 2**48
+# Ids are looked at in blocks of 2 ** 48, which is more than one job can use.
+_ID_BLOCK_BITS = 48
+_LAST_ID_BLOCK = (2**63 - 1) >> _ID_BLOCK_BITS
 
 
 class PlanStore:
@@ -36,10 +48,11 @@ class PlanStore:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name] if name in self.tables else self._initial[name]
 
-    def load(self, plan_inserts: DataFrame) -> DataFrame:
+    def load(self, plan_inserts: DataFrame, taken: DataFrame | None = None) -> DataFrame:
         """Add the acceptable requests, quarantine the others and return every request's outcome.
 
         Outcomes are stored with the records, and a request that already has one is not considered again.
+        No new record gets an ``id`` of ``taken``.
         """
         self.tables.create_missing(PLAN_TABLES, self._initial.__getitem__)
         unseen = plan_inserts
@@ -49,11 +62,15 @@ class PlanStore:
             requests = scratch.keep(conform_requests(unseen))
             outcomes, accepted = admit(self, requests, scratch.keep)
             for table in (RECOMMENDATIONS, EXPERIMENTS):
-                accepted[table] = with_ids(accepted[table], ["request_id"], after=self._last_id(table))
+                accepted[table] = with_ids(accepted[table], ["request_id"], after=self._last_id(table, taken))
             refused = outcomes.where("outcome <> 'accepted'").drop("target_table")
             quarantine = requests.selectExpr(*REQUEST_COLUMNS, "verdict", "bad_columns").join(refused, "request_id")
             additions = {table: rows.selectExpr(*column_names(table)) for table, rows in accepted.items()}
-            self.tables.append(additions | {OUTCOMES: outcomes, QUARANTINE: quarantine})
+            ids = stack(
+                rows.selectExpr("request_id", f"'{table}' AS table_name", "string(id) AS id")
+                for table, rows in accepted.items()
+            )
+            self.tables.append(additions | {OUTCOMES: outcomes, QUARANTINE: quarantine, REQUESTED_IDS: ids})
         return self.tables[OUTCOMES].join(plan_inserts, "request_id", "left_semi")
 
     def delete(self, plan_deletions: DataFrame) -> DataFrame:
@@ -68,20 +85,62 @@ class PlanStore:
         by_these_requests = lookup_join(self.tables[CLEARED_LINKS], plan_deletions, ["deletion_id"], "left_semi")
         return deletion.survivor_report(self, by_these_requests)
 
+    def advise(self, analytics: Analytics, taken: DataFrame | None = None) -> DataFrame:
+        """Add a recommendation for every active item, once per date, and return that date's advice.
+
+        Advice that does not fit the table's types is returned too, but not added. None gets an ``id`` of ``taken``.
+        """
+        if ADVICE not in self.tables or self._advice_of(analytics.today).isEmpty():
+            self.tables.create_missing([RECOMMENDATIONS], self._initial.__getitem__)
+            with Scratch(self.tables.spark) as scratch:
+                advice = with_fit(self._advice(analytics.describing().keeping(scratch.keep)), RECOMMENDATIONS)
+                numbered = with_ids(advice, ["plan_item_id"], after=self._last_id(RECOMMENDATIONS, taken))
+                batch = scratch.keep(derive(numbered, advised_on=day(analytics.today)))
+                fitting = derive(batch.where("fits"), created_at=midnight(analytics.today))
+                self.tables.append({RECOMMENDATIONS: declared(fitting, RECOMMENDATIONS), ADVICE: batch})
+        return self._advice_of(analytics.today).drop("id", "asin", "currency_code", "fits", "advised_on")
+
     def measure_experiments(self, analytics: Analytics) -> DataFrame:
-        """Store fresh measurements on every experiment and report them."""
-        measured = experiments.measured_experiments(
+        """Store fresh measurements on every experiment that can hold them, and report them all."""
+        results = experiments.experiment_results(
             self[EXPERIMENTS], analytics.sales, analytics.tables["ad_reports"], analytics.unit_costs, analytics.today
         )
-        self.tables.replace({EXPERIMENTS: measured})
-        return experiments.experiment_results(self[EXPERIMENTS], analytics.today)
-
-    def _last_id(self, table: str) -> int:
-        """The id after which new ones start. Ids that only a dangling link names are passed over too."""
-        links = (self[key.table].selectExpr(f"{key.column} AS id") for key in FOREIGN_KEYS if key.parent == table)
-        in_use = stack([self[table].select("id"), *links])
-        lowest, highest = in_use.selectExpr("coalesce(min(id), 0)", "coalesce(max(id), 0)").first()
-        return highest if highest < 2**63 - _ID_HEADROOM else lowest - _ID_HEADROOM
+        with Scratch(self.tables.spark) as scratch:
+            results = scratch.keep(with_fit(results, EXPERIMENTS))
+            merged = experiments.with_results(self[EXPERIMENTS], results.where("fits"))
+            self.tables.replace({EXPERIMENTS: declared(merged, EXPERIMENTS), MEASUREMENTS: results})
+        return self.tables[MEASUREMENTS].drop("fits")
+
+    def contents(self, plan_inserts: DataFrame, today: date) -> DataFrame:
+        """Every record, and whether it came from one of these loaded requests, from today's advice or earlier."""
+        theirs = self.tables[REQUESTED_IDS].join(plan_inserts, "request_id", "left_semi")
+        requested = summarize(theirs, ("table_name", "id"), source_id="string(max(request_id))")
+        advised = self._advice_of(today).selectExpr(
+            f"'{RECOMMENDATIONS}' AS table_name", "string(id) AS id", "plan_item_id AS source_id"
+        )
+        return record_list(self, stack([derive(requested, origin="'request'"), derive(advised, origin="'advice'")]))
+
+    def _advice(self, analytics: Analytics) -> DataFrame:
+        # Items may name products that are not on the dashboard, and these still report their evidence.
+        every_product = revenue_model(analytics.recent.assessed_products, analytics.policy)
+        model = profit_model(every_product, analytics.recent.actuals, analytics.unit_costs, analytics.policy)
+        return price_recommendations(guarded_items(self[PLANS], self[ITEMS], model))
+
+    def _advice_of(self, today: date) -> DataFrame:
+        return self.tables[ADVICE].where(f"advised_on = {day(today)}")
+
+    def _last_id(self, table: str, taken: DataFrame | None) -> int:
+        """The greatest id in use that has room after it. Ids that were handed out or are linked to stay in use."""
+        in_use = [self[table], *([] if taken is None else [taken])]
+        in_use += [self[key.table].selectExpr(f"{key.column} AS id") for key in FOREIGN_KEYS if key.parent == table]
+        if REQUESTED_IDS in self.tables:
+            in_use.append(self.tables[REQUESTED_IDS].where(f"table_name = '{table}'"))
+        if ADVICE in self.tables and table == RECOMMENDATIONS:
+            in_use.append(self.tables[ADVICE])
+        ids = stack(rows.selectExpr("try_cast(id AS bigint) AS id") for rows in in_use).where("id IS NOT NULL")
+        blocks = summarize(derive(ids, block=f"shiftright(id, {_ID_BLOCK_BITS})"), ["block"], last="max(id)")
+        last = {0: 0} | dict(blocks.collect())
+        return last[max(block for block in last if block + 1 not in last and block < _LAST_ID_BLOCK)]
 
 
 def stage_requests(spark: SparkSession, plan_inserts: DataFrame, path: str) -> DataFrame:

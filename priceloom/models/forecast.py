@@ -6,7 +6,7 @@ corrections are learnt across all products by replaying earlier fortnights. A co
 median, the value with the least absolute error, and is read from a histogram of bounded size.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,12 +62,10 @@ def demand_forecast(sales: DataFrame, cutoff: date, policy: Policy = DEFAULT_POL
 
 def _outlooks(sales: DataFrame, cutoff: date, policy: Policy) -> DataFrame:
     """What was known of each established product at each origin, and the ``outcome`` by days ahead."""
-    aged = derive(daily_totals(sales), age=f"datediff({day(cutoff)}, order_date)")
-    series = summarize(
-        aged.where(f"age >= -{HORIZON_DAYS} AND age < {max(_REPLAYS) + WINDOW_DAYS}"),
-        PRODUCT,
-        days="sort_array(collect_list(struct(age, units)))",
-    )
+    first, last = cutoff - timedelta(max(_REPLAYS) + WINDOW_DAYS - 1), cutoff + timedelta(HORIZON_DAYS)
+    days = daily_totals(sales.where(f"order_date BETWEEN {day(first)} AND {day(last)}"))
+    aged = derive(days, age=f"datediff({day(cutoff)}, order_date)")
+    series = summarize(aged, PRODUCT, days="sort_array(collect_list(struct(age, units)))")
     origins = derive(series, origin=f"explode(array{(0, *_REPLAYS)})")
     seen = derive(origins, seen=f"filter(days, d -> d.age - origin BETWEEN 0 AND {WINDOW_DAYS - 1})")
     known = derive(

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from priceloom.functions.formulas import money, present
 from priceloom.functions.frames import derive, summarize
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY, STOREFRONT
-from priceloom.operators.windows import trailing_windows, within
+from priceloom.operators.windows import recent, trailing_windows, within
+from priceloom.policy import WINDOW_DAYS
 
 AD_MEASURES = ("ads_spend", "impressions", "clicks", "ads_units", "ads_sales_revenue")
 WINDOW_TOTALS = {
@@ -57,15 +58,20 @@ def with_daily_ads(rows: DataFrame, ad_reports: DataFrame) -> DataFrame:
     return derive(joined, **{f"daily_{name}": f"coalesce({name}, 0)" for name in AD_MEASURES}).drop(*AD_MEASURES)
 
 
-def latest_reports(ad_reports: DataFrame) -> DataFrame:
-    """The :func:`report_days` of the 60 days ending at each storefront's latest report."""
-    return within(report_days(ad_reports), trailing_windows(ad_reports, "report_date"), "report_date")
+def report_windows(ad_reports: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """The window that ends at each storefront's latest report."""
+    return trailing_windows(ad_reports, "report_date", days=days)
 
 
-def trailing_ads(ad_reports: DataFrame) -> DataFrame:
+def latest_reports(ad_reports: DataFrame, windows: DataFrame) -> DataFrame:
+    """The :func:`report_days` inside the :func:`report_windows`."""
+    return within(report_days(recent(ad_reports, windows, "report_date")), windows, "report_date")
+
+
+def trailing_ads(ad_reports: DataFrame, windows: DataFrame) -> DataFrame:
     """Each product's ad totals over its storefront's latest 60 days of reports."""
     return summarize(
-        latest_reports(ad_reports).where("sku IS NOT NULL"),
+        latest_reports(ad_reports, windows).where("sku IS NOT NULL"),
         PRODUCT,
         asin="max(asin)",
         ads_days="count(*)",

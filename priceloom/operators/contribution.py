@@ -7,11 +7,12 @@ latest sale or ad report, even one dated in the future.
 from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import money, present, rounded_quotient
-from priceloom.functions.frames import derive, stack, summarize
+from priceloom.functions.frames import derive, stack, summarize, sums
 from priceloom.functions.keys import PRODUCT, STOREFRONT
 from priceloom.operators.ads import product_day_ads
 from priceloom.operators.orders import COMPLETE
-from priceloom.operators.windows import trailing_windows, within
+from priceloom.operators.windows import recent, trailing_windows, within
+from priceloom.policy import WINDOW_DAYS
 
 COUNTED_SALE = f"({COMPLETE} AND order_date IS NOT NULL)"
 COUNTED_AD = f"(user_id <> '' AND {present('sku', 'report_date')})"
@@ -67,10 +68,12 @@ def activity(order_lines: DataFrame, ad_reports: DataFrame) -> DataFrame:
 def daily_activity(rows: DataFrame) -> DataFrame:
     """Total :func:`activity` per product, connection and day; the result can be totalled again.
 
-    Grouping the union takes one shuffle and does the work of a full outer join.
+    Grouping the union does the work of a full outer join. The greatest of some texts can only be found
+    by sorting, so rows with equal texts are added up first.
     """
+    compacted = summarize(rows, ("report_date", *PRODUCT, "lone_side", *_TEXTS), **sums(*_MEASURES))
     return summarize(
-        derive(rows, connection="coalesce(seller_connection_id, '')"),
+        derive(compacted, connection="coalesce(seller_connection_id, '')"),
         ("report_date", *PRODUCT, "connection", "lone_side"),
         **{text: f"max({text})" for text in _TEXTS},
         **{measure: _total(measure) for measure in _MEASURES},
@@ -92,12 +95,12 @@ def daily_sales_ads_fact(days: DataFrame) -> DataFrame:
     )
 
 
-def sku_ad_contribution(rows: DataFrame) -> DataFrame:
-    """Revenue left after ad spend per product and connection, over the latest 60 days of :func:`activity`."""
+def sku_ad_contribution(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """Revenue left after ad spend per product and connection, in the trailing ``windows`` of :func:`activity`."""
     measures = ("revenue", "units_sold", "ads_spend", "ads_units", "ads_sales_revenue")
-    fact = daily_sales_ads_fact(daily_activity(rows))
+    fact = daily_sales_ads_fact(daily_activity(recent(rows, windows, "report_date")))
     totals = summarize(
-        within(fact, trailing_windows(rows, "report_date"), "report_date"),
+        within(fact, windows, "report_date"),
         ("user_id", "seller_connection_id", "marketplace", "sku"),
         asin="max(asin)",
         currency_code="max(currency_code)",
@@ -111,12 +114,12 @@ def sku_ad_contribution(rows: DataFrame) -> DataFrame:
     )
 
 
-def product_actuals(compact_ledger: DataFrame, ad_reports: DataFrame) -> DataFrame:
+def product_actuals(compact_ledger: DataFrame, ad_reports: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """The gross units, revenue and spend of :func:`sku_ad_contribution` per product, without its text."""
     ads = ad_reports.where(COUNTED_AD)
-    either_side = stack([trailing_windows(compact_ledger), trailing_windows(ads, "report_date")])
+    dates = compact_ledger.select(*STOREFRONT, "order_date").union(ads.select(*STOREFRONT, "report_date"))
     return summarize(
-        within(stack([compact_ledger, product_day_ads(ads)]), trailing_windows(either_side, "period_end")),
+        within(stack([compact_ledger, product_day_ads(ads)]), trailing_windows(dates, days=days)),
         PRODUCT,
         gross_units=_total("units"),
         gross_revenue=money(_total("price * units")),

@@ -45,6 +45,11 @@ def with_product_costs(products: DataFrame, costs: DataFrame) -> DataFrame:
     return derive(joined, has_complete_costs=COMPLETE_COSTS)
 
 
+def accepted_edits(cost_edits: DataFrame) -> DataFrame:
+    """The edits that name a product, each once."""
+    return cost_edits.where(present(*PRODUCT)).distinct()
+
+
 def refused_edits(cost_edits: DataFrame) -> DataFrame:
     """The edits that name no product, each once."""
     return cost_edits.where(f"NOT {present(*PRODUCT)}").distinct()
@@ -56,8 +61,8 @@ def apply_edits(costs: DataFrame, cost_edits: DataFrame) -> DataFrame:
         f"edited_{cost}": f"max_by({cost}, if({cost} IS NULL, NULL, struct(edited_at, edit_id)))"
         for cost in COSTS
     }
-    edits = summarize(cost_edits.where(present(*PRODUCT)).distinct(), PRODUCT, **latest, edits="count(*)")
-    merged = derive(costs, was_stored="true").drop("edits").join(edits, list(PRODUCT), "full")
+    edits = summarize(accepted_edits(cost_edits), PRODUCT, **latest, edits="count(*)")
+    merged = derive(costs, was_stored="true").join(edits, list(PRODUCT), "full")
     return merged.selectExpr(
         *PRODUCT,
         *(f"coalesce(edited_{cost}, {cost}) AS {cost}" for cost in COSTS),

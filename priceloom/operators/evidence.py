@@ -22,7 +22,7 @@ from priceloom.functions.frames import carried, derive, summarize, sums
 from priceloom.functions.keys import PRODUCT, PRODUCT_HEADER, STOREFRONT, STOREFRONT_HEADER
 from priceloom.operators.costs import profit_before_ads, with_costs, with_product_costs
 from priceloom.operators.ledger import REVENUE, TOTAL_REVENUE
-from priceloom.policy import DEFAULT_POLICY, WINDOW_DAYS, Policy
+from priceloom.policy import DEFAULT_POLICY, Policy
 
 # Scores and labels by the number of effective prices.
 _ACTIVITY_LABELS = {2: "Low", 3: "Medium", 4: "High", 5: "Very High"}
@@ -122,7 +122,8 @@ def scored_products(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
         pricing_activity_score="int(least(5, greatest(1, effective_price_points)))",
         pricing_activity_label=ladder("effective_price_points", _ACTIVITY_LABELS, "Very Low"),
         modeling_points_score=ladder("modeling_price_points", _POINTS_SCORES, 0),
-        days_score=f"100D * days_with_data / {WINDOW_DAYS}",
+        window_days=str(policy.window_days),
+        days_score=f"100D * days_with_data / {policy.window_days}",
         volume_score=f"100D * least(units_sold, {_FULL_VOLUME}) / {_FULL_VOLUME}",
         evidence_parts=f"9 * modeling_points_score + 5 * days_with_data + least(units_sold, {_FULL_VOLUME})",
         pricing_evidence_score=f"evidence_parts / {EVIDENCE_PARTS}",
@@ -177,7 +178,7 @@ def sku_sales_metrics(products: DataFrame, costs: DataFrame, *extra: str) -> Dat
         "units_sold",
         "revenue",
         "profit",
-        f"30D * units_sold / {WINDOW_DAYS} AS units_per_30_days",
+        "30D * units_sold / window_days AS units_per_30_days",
         "avg_unit_price",
         "raw_unique_prices",
         "min_price",

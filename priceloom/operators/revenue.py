@@ -8,16 +8,13 @@ from priceloom.functions.frames import derive
 from priceloom.functions.keys import PRODUCT_HEADER
 from priceloom.operators.costs import profit_before_ads, with_product_costs
 from priceloom.operators.evidence import with_gross_profit
-from priceloom.policy import TOLERANCE, WINDOW_DAYS
+from priceloom.policy import DEFAULT_POLICY, TOLERANCE, Policy
 
 ON_DASHBOARD = "qualified AND qualified_marketplace"
 
-# Without a demand curve, better pricing is assumed to be worth this share of revenue.
-_BENCHMARK_SHARE = 0.25
-
 # What a candidate ``c`` would sell if it sold on every day of the window.
-CANDIDATE_UNITS = f"(c.units * {WINDOW_DAYS})"
-CANDIDATE_REVENUE = f"(c.revenue * {WINDOW_DAYS})"
+CANDIDATE_UNITS = "(c.units * window_days)"
+CANDIDATE_REVENUE = "(c.revenue * window_days)"
 
 BEST_REVENUE = (
     "best_revenue_candidate_type",
@@ -28,7 +25,7 @@ BEST_REVENUE = (
 _CURVE_OUTLINE = ("demand_slope", "min_modeling_price", "max_modeling_price")
 
 
-def revenue_model(products: DataFrame) -> DataFrame:
+def revenue_model(products: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Extend scored products over assessed windows with curve, ``candidates`` and opportunity.
 
     Only a product that is on the dashboard and has two modeling prices gets a curve; for the others
@@ -58,7 +55,7 @@ def revenue_model(products: DataFrame) -> DataFrame:
         revenue_opportunity_method=f"if({modeled}, 'model_based', 'benchmark_25pct')",
         revenue_opportunity_status=f"if({modeled}, 'model_based', 'benchmark_estimate')",
         raw_revenue_opportunity_60d=f"""if({modeled}, greatest(0D, {CANDIDATE_REVENUE} - double(revenue)),
-                                           double({_BENCHMARK_SHARE} * revenue))""",
+                                           double({policy.benchmark_share} * revenue))""",
         revenue_opportunity_60d=f"raw_revenue_opportunity_60d * if({modeled}, 1, benchmark_confidence)",
     ).drop("c")
 
@@ -99,7 +96,7 @@ def price_candidates(model: DataFrame, costs: DataFrame) -> DataFrame:
         "daily_profit AS expected_daily_profit",
         f"{CANDIDATE_UNITS} AS expected_units_60d",
         f"{CANDIDATE_REVENUE} AS expected_revenue_60d",
-        f"daily_profit * {WINDOW_DAYS} AS expected_profit_60d",
+        "daily_profit * window_days AS expected_profit_60d",
         "modeling_price_points",
         "modeled_candidate_count",
         "demand_slope",
@@ -149,7 +146,7 @@ def opportunity_breakdown(model: DataFrame) -> DataFrame:
 
     The two effects add up to the gain before it is floored at 0. Two flags mark advice to doubt.
     """
-    every_day = f"double(revenue) * {WINDOW_DAYS} / days_with_data"
+    every_day = "double(revenue) * window_days / days_with_data"
     return curves.of_modeled(
         model,
         "days_with_data",

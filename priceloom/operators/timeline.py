@@ -4,22 +4,18 @@ Lines are reduced to one row per product and day first, so a window here holds a
 of rows, however much the product sells.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 
-from priceloom.functions.formulas import day, money, over, positive_ratio, ratio
+from priceloom.functions.formulas import money, over, positive_ratio, ratio
 from priceloom.functions.frames import derive, summarize
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY
 from priceloom.operators.ledger import daily_totals, main_prices
 from priceloom.policy import DEFAULT_POLICY, WINDOW_DAYS, Policy
 
 _BY_DATE = over(PRODUCT, "order_date")
-# By chance alone, a gap in which this many lines were due occurs about once in 20,000 times.
-_LEAST_MISSED_LINES = 10
 
 
-def _trailing_sum(term: str) -> str:
+def trailing_sum(term: str) -> str:
     """A product's 60-day sum as the difference of two running sums; a sliding frame would be re-added per row."""
     expired = over(PRODUCT, "order_date", f"RANGE BETWEEN UNBOUNDED PRECEDING AND {WINDOW_DAYS} PRECEDING")
     return f"(sum({term}) {_BY_DATE} - coalesce(sum({term}) {expired}, 0))"
@@ -52,52 +48,11 @@ def rolling_product_metrics(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -
     """Trailing 60-day sales on each selling day, marking where qualification is gained or lost."""
     totals = daily_totals(sales).selectExpr(
         *PRODUCT_DAY,
-        f"{_trailing_sum('1')} AS days_60d",
-        f"{_trailing_sum('units')} AS units_60d",
-        f"{money(_trailing_sum('revenue'))} AS revenue_60d",
+        f"{trailing_sum('1')} AS days_60d",
+        f"{trailing_sum('units')} AS units_60d",
+        f"{money(trailing_sum('revenue'))} AS revenue_60d",
     )
     assessed = derive(totals, qualified=policy.qualifies("days_60d", "units_60d"))
     return derive(
         assessed, transition=f"if(qualified <> lag(qualified) {_BY_DATE}, if(qualified, 'gained', 'lost'), NULL)"
     )
-
-
-def latest_price_moves(prices: DataFrame) -> DataFrame:
-    """The highest ``price`` on each product's last two dates, and whether it changed."""
-    days = summarize(prices, PRODUCT_DAY, price="max(price)")
-    last_two = derive(days, age=f"row_number() {over(PRODUCT, 'order_date DESC')}").where("age <= 2")
-    moves = summarize(
-        last_two,
-        PRODUCT,
-        last_sale_date="max(order_date)",
-        current_price="max(if(age = 1, price, NULL))",
-        previous_sale_date="max(if(age = 2, order_date, NULL))",
-        previous_price="max(if(age = 2, price, NULL))",
-    )
-    return derive(moves, price_changed="coalesce(current_price <> previous_price, false)")
-
-
-def stockout_gaps(sales: DataFrame, today: date) -> DataFrame:
-    """Runs of days without a sale that are too long to be chance, and the revenue they probably cost.
-
-    Expectations come from the product's daily means over the 60 days before the gap.
-    """
-    gaps = daily_totals(sales).selectExpr(
-        *PRODUCT,
-        "date_add(order_date, 1) AS first_day",
-        f"coalesce(date_sub(lead(order_date) {_BY_DATE}, 1), {day(today)}) AS last_day",
-        f"{_trailing_sum('lines')} AS lines",
-        f"{_trailing_sum('revenue')} AS revenue",
-    )
-    telling = derive(gaps, days="datediff(last_day, first_day) + 1").where(
-        f"lines * days >= {_LEAST_MISSED_LINES * WINDOW_DAYS}"
-    )
-    return telling.selectExpr(
-        *PRODUCT,
-        "first_day",
-        "last_day",
-        "days",
-        f"last_day = {day(today)} AS ongoing",
-        f"lines * days / {WINDOW_DAYS} AS missed_lines",
-        f"double(revenue) * days / {WINDOW_DAYS} AS missed_revenue",
-    )

@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import day, day_bit, over, present
 from priceloom.functions.frames import derive, summarize
-from priceloom.functions.joins import lookup_join
+from priceloom.functions.joins import lookup_join, sieve
 from priceloom.functions.keys import STOREFRONT
 from priceloom.policy import DEFAULT_POLICY, WINDOW_DAYS, Policy
 
-_PERIOD_START = f"date_sub(period_end, {WINDOW_DAYS - 1})"
 
-
-def trailing_windows(rows: DataFrame, column: str = "order_date", today: date | None = None) -> DataFrame:
+def trailing_windows(
+    rows: DataFrame, column: str = "order_date", today: date | None = None, days: int = WINDOW_DAYS
+) -> DataFrame:
     """Each storefront's ``period_start`` and ``period_end``: its latest date, but not after ``today``."""
     end = f"least(max({column}), {day(today)})" if today else f"max({column})"
     ends = summarize(rows.where(present(*STOREFRONT, column)), STOREFRONT, period_end=end)
-    return derive(ends, period_start=_PERIOD_START)
+    return derive(ends, period_start=f"date_sub(period_end, {days - 1})")
 
 
 def assessed_windows(sales: DataFrame, today: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -32,7 +32,7 @@ def assessed_windows(sales: DataFrame, today: date, policy: Policy = DEFAULT_POL
     """
     # Whatever day a window ends on, it holds every sale of the 60 days up to today and none after.
     # Only older days have to be told apart.
-    recent = day(today - timedelta(days=WINDOW_DAYS - 1))
+    recent = day(today - timedelta(days=policy.window_days - 1))
     stretches = summarize(
         derive(sales, stretch=f"if(order_date <= {day(today)}, least(order_date, {recent}), NULL)"),
         (*STOREFRONT, "stretch"),
@@ -42,7 +42,7 @@ def assessed_windows(sales: DataFrame, today: date, policy: Policy = DEFAULT_POL
     )
     bounded = derive(stretches, period_end=f"least(max(latest) {over(STOREFRONT)}, {day(today)})")
     totals = summarize(
-        derive(bounded, period_start=_PERIOD_START),
+        derive(bounded, period_start=f"date_sub(period_end, {policy.window_days - 1})"),
         (*STOREFRONT, "period_start", "period_end"),
         trading_days="bit_count(bit_or(if(stretch >= period_start, day_bits, 0)))",
         units="sum(if(stretch >= period_start, units, 0))",
@@ -50,6 +50,11 @@ def assessed_windows(sales: DataFrame, today: date, policy: Policy = DEFAULT_POL
     return derive(totals, qualified_marketplace=policy.qualifies("trading_days", "units")).drop("units")
 
 
+def recent(rows: DataFrame, windows: DataFrame, column: str = "order_date") -> DataFrame:
+    """The rows from the start of their storefront's window on, and hardly any others. This takes no shuffle."""
+    return sieve(rows, column, windows, "period_start", STOREFRONT)
+
+
 def within(rows: DataFrame, windows: DataFrame, column: str = "order_date") -> DataFrame:
     """The rows dated inside their storefront's window, with the window's columns."""
     return lookup_join(rows, windows, STOREFRONT).where(f"{column} BETWEEN period_start AND period_end")

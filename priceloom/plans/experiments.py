@@ -11,7 +11,6 @@ from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import PRODUCT
 from priceloom.operators.costs import profit_before_ads, with_costs
 from priceloom.plans.periods import PERIOD_DAYS, ad_spend, with_sales
-from priceloom.sources.schemas import EXPERIMENTS, column_names
 
 OPEN = "status = 'running' AND ended_at IS NULL"
 MEASUREMENTS = ("orders", "units", "revenue", "ads_spend", "profit", "discount_contaminated", "validity_score")
@@ -42,23 +41,23 @@ def _measure(
     )
 
 
-def measured_experiments(
+def experiment_results(
     experiments: DataFrame, sales: DataFrame, ad_reports: DataFrame, costs: DataFrame, today: date
 ) -> DataFrame:
-    """The experiments table with fresh measurements; the two counts become 64-bit so they cannot overflow.
+    """Fresh measurements of every experiment.
 
     A trial is contaminated if anything sold below the tested price, and as valid as the share of its
     units that sold at exactly that price.
     """
     measured = _measure(with_trial_days(experiments, today), ["id"], sales, ad_reports, costs, today)
-    return measured.selectExpr(*column_names(EXPERIMENTS))
+    return measured.selectExpr("id AS experiment_id", *PRODUCT, "tested_price", "days", *MEASUREMENTS)
 
 
-def experiment_results(measured: DataFrame, today: date) -> DataFrame:
-    """The report of :func:`measured_experiments`."""
-    return with_trial_days(measured, today).selectExpr(
-        "id AS experiment_id", *PRODUCT, "tested_price", "days", *MEASUREMENTS
-    )
+def with_results(experiments: DataFrame, results: DataFrame) -> DataFrame:
+    """The experiments with the measurements of their ``results``. One without a result stays as it is."""
+    fresh = results.selectExpr("experiment_id AS id", f"struct({', '.join(MEASUREMENTS)}) AS fresh")
+    merged = {name: f"if(fresh IS NULL, {name}, fresh.{name})" for name in MEASUREMENTS}
+    return derive(experiments.join(fresh, "id", "left"), **merged)
 
 
 def trials_and_baselines(trials: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 A period has a unique ``key``, a product, a ``first_day``, a ``last_day`` and a ``price`` of interest.
 Periods only ever meet totals per day, never order lines, so a period costs as much as its days do.
+Lines from before a product's first period, and of products without one, are dropped as they are read.
 """
 
 from collections.abc import Sequence
@@ -11,40 +12,46 @@ from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import money, over
 from priceloom.functions.frames import derive, stack, summarize, sums
-from priceloom.functions.joins import period_join
+from priceloom.functions.joins import period_join, sieve
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY
 from priceloom.operators.ads import product_day_ads
-from priceloom.operators.ledger import daily_prices, daily_totals
+from priceloom.operators.ledger import TOTAL_REVENUE, daily_prices
 
 PERIOD_DAYS = "greatest(0, datediff(last_day, first_day) + 1)"
 
 _PRODUCT_PRICE = (*PRODUCT, "price")
 
 
-def _totals(
-    periods: DataFrame, key: Sequence[str], days: DataFrame, match: Sequence[str], today: date, **formulas: str
-) -> DataFrame:
-    spans = periods.selectExpr(*key, *match, "first_day", "last_day")
-    return summarize(period_join(days, spans, match, today), key, **formulas)
+def _spans(periods: DataFrame, key: Sequence[str]) -> DataFrame:
+    return periods.where("first_day <= last_day").selectExpr(*key, *_PRODUCT_PRICE, "first_day", "last_day")
+
+
+def _measured_twice(rows: DataFrame) -> DataFrame:
+    """Each row once for the ``whole_day`` and once for its own price, so that one join serves both."""
+    doubled = derive(rows, whole_day="explode(array(true, false))")
+    return derive(doubled, measured_price="if(whole_day, 0, price)")
 
 
 def with_sales(periods: DataFrame, key: Sequence[str], sales: DataFrame, today: date) -> DataFrame:
     """Add each period's lines, units, revenue and lowest price, and how much and when it sold at its price."""
-    days = daily_totals(sales, lowest_price="min(price)")
-    overall = _totals(
-        periods, key, days, PRODUCT, today, **sums("lines", "units", "revenue"), lowest_price="min(lowest_price)"
+    spans, match = _spans(periods, key), (*PRODUCT, "whole_day", "measured_price")
+    days = summarize(
+        _measured_twice(sieve(sales, "order_date", spans, "first_day", PRODUCT)),
+        (*match, "order_date"),
+        **sums("lines", "units"),
+        revenue=TOTAL_REVENUE,
+        lowest_price="min(price)",
     )
-    at_price = _totals(
-        periods,
+    totals = summarize(
+        period_join(days, _measured_twice(spans), match, today),
         key,
-        daily_prices(sales),
-        _PRODUCT_PRICE,
-        today,
-        units_at_price="sum(units)",
-        first_day_at_price="min(order_date)",
+        **{name: f"sum({name}) FILTER (WHERE whole_day)" for name in ("lines", "units", "revenue")},
+        lowest_price="min(lowest_price)",
+        units_at_price="sum(units) FILTER (WHERE NOT whole_day)",
+        first_day_at_price="min(order_date) FILTER (WHERE NOT whole_day)",
     )
     return derive(
-        periods.join(overall, list(key), "left").join(at_price, list(key), "left"),
+        periods.join(totals, list(key), "left"),
         **{name: f"coalesce({name}, 0)" for name in ("lines", "units", "units_at_price")},
         revenue=money("coalesce(revenue, 0)"),
     )
@@ -52,7 +59,9 @@ def with_sales(periods: DataFrame, key: Sequence[str], sales: DataFrame, today:
 
 def ad_spend(periods: DataFrame, key: Sequence[str], ad_reports: DataFrame, today: date) -> DataFrame:
     """The ``ads_spend`` of each period that has reports."""
-    return _totals(periods, key, product_day_ads(ad_reports), PRODUCT, today, ads_spend=money("sum(ads_spend)"))
+    spans = _spans(periods, key)
+    days = product_day_ads(sieve(ad_reports, "report_date", spans, "first_day", PRODUCT))
+    return summarize(period_join(days, spans, PRODUCT, today), key, ads_spend=money("sum(ads_spend)"))
 
 
 def days_against_price(periods: DataFrame, sales: DataFrame, today: date) -> DataFrame:

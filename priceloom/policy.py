@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 from decimal import Decimal
 
-# Every "_60d" figure covers this many calendar days.
+# The calendar days that a "_60d" figure covers, unless a policy says otherwise.
 WINDOW_DAYS = 60
+# The days of a window are counted as the bits of a long.
+_LONGEST_WINDOW = 64
 
 # Modeled amounts closer than this are treated as equal.
 TOLERANCE = 1e-6
@@ -44,18 +46,26 @@ class Policy:
 
     The dashboard speaks for a whole portfolio and only covers qualified products. The workspace
     examines any single product, so it has no qualification but asks more days of each price.
+    Column names and labels stay the same whatever the window or the benchmark.
     """
 
+    window_days: int = WINDOW_DAYS
     qualifying_days: int = 30
     qualifying_units: int = 40
     dashboard_effective: Steadiness = Steadiness(days=2, units=21, confidence=Decimal("0.5"))
     dashboard_modeling_share: Decimal = Decimal("0.05")
     workspace_effective: Steadiness = Steadiness(days=3, units=10, confidence=Decimal("0.3"))
     workspace_modeling: Steadiness = Steadiness(days=7, units=20, confidence=Decimal("0.5"))
+    # Without a demand curve, better pricing is assumed to be worth this share of revenue.
+    benchmark_share: Decimal = Decimal("0.25")
     # Value products without a demand curve at their margin after ads instead of their unit margin.
     net_margin: bool = False
     ads: AdPolicy = AdPolicy()
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.window_days <= _LONGEST_WINDOW:
+            raise ValueError(f"a window must have 1 to {_LONGEST_WINDOW} days")
+
     def qualifies(self, days: str, units: str) -> str:
         """SQL test of whether there was enough trade in a window to analyse it."""
         return f"({days} >= {self.qualifying_days} AND {units} >= {self.qualifying_units})"

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.jobs.caches import Caches
+from priceloom.analytics import Analytics
 from priceloom.models import budget
 from priceloom.operators import dashboard
-from priceloom.queries.context import TODAY, analytics, figures, output
+from priceloom.queries.context import TODAY, analytics, figures, open_store
+from priceloom.storage.scratch import materialize
 
 
 def trailing_ads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +25,9 @@ def ad_opportunities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """The extra ad spend worth making, from freshly stored product figures and live ad reports."""
-    layer = analytics(spark, data_dir, today)
-    stored = Caches(spark, output(spark, output_dir, "caches")).rebuild("product_opportunities", layer)
-    return layer.ad_opportunities(stored)
+    store = open_store(spark, data_dir, output_dir)
+    layer = Analytics(store.tables(), today, keep=materialize)
+    return layer.ad_opportunities(store.caches.rebuild("product_opportunities", layer))
 
 
 def top_opportunities(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

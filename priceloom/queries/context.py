@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.analytics import Analytics
+from priceloom.jobs.store import Store
 from priceloom.sources.tables import Tables
-from priceloom.storage.scratch import fresh_path
+from priceloom.storage.scratch import fresh_path, materialize
 
 # The reporting date when none is given. It is fixed so that results can be reproduced.
 TODAY = date(2026, 6, 30)
@@ -19,7 +20,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def analytics(spark: SparkSession, data_dir: str, today: date = TODAY) -> Analytics:
     """The analytics layer over the tables in ``data_dir``."""
-    return Analytics(Tables.in_folder(spark, data_dir), today)
+    return Analytics(Tables.in_folder(spark, data_dir), today, keep=materialize)
 
 
 def figures(spark: SparkSession, data_dir: str, today: date = TODAY) -> Analytics:
@@ -27,6 +28,11 @@ def figures(spark: SparkSession, data_dir: str, today: date = TODAY) -> Analytic
     return analytics(spark, data_dir, today).describing()
 
 
+def open_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
+    """The store at ``output_dir``, or else a new one, over the tables in ``data_dir``."""
+    return Store(spark, output_dir or fresh_path(spark, "store"), Tables.in_folder(spark, data_dir))
+
+
 def output(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where to store ``name``."""
     return f"{output_dir}/{name}" if output_dir else fresh_path(spark, name)

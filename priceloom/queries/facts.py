@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.operators import market, orders, timeline
+from priceloom.operators import bridge, market, orders, stock, timeline
 from priceloom.queries.context import TODAY, analytics, figures, read
 
 
@@ -85,8 +85,15 @@ def rolling_product_metrics(spark: SparkSession, data_dir: str, today: date = TO
 
 
 def stockout_gaps(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """The spells in which a product was probably out of stock, and the revenue that they cost."""
-    return timeline.stockout_gaps(figures(spark, data_dir, today).past_sales, today)
+    """Each product's telling spells without sales, their cause, and the revenue that stock-outs cost."""
+    layer = figures(spark, data_dir, today)
+    return stock.stockout_gaps(layer.past_sales, layer.tables["stock_levels"], today)
+
+
+def profit_bridge(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """How much of each product's change in profit over 60 days is due to price, volume and ad spend."""
+    layer = figures(spark, data_dir, today)
+    return bridge.profit_bridge(layer.past_sales, layer.tables["ad_reports"], layer.unit_costs, layer.windows)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

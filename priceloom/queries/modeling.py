@@ -1,5 +1,6 @@
 """Models that test, sharpen or extend the straight demand lines."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,12 @@ from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLANS, RECOMMENDATIONS
 
 
 def _elasticities(layer: Analytics) -> DataFrame:
-    return elasticity.product_elasticities(windows.within(ledger.main_prices(layer.past_sales), layer.windows))
+    return elasticity.product_elasticities(windows.within(ledger.main_prices(layer.recent_sales), layer.windows))
 
 
 def demand_slope_confidence(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How sure each demand line is, by resampling its days, that a higher price sells less."""
-    layer = figures(spark, data_dir, today)
+    layer = figures(spark, data_dir, today).recent
     return demand.demand_slope_confidence(layer.revenue_model, layer.assessed_sales)
 
 
@@ -35,7 +36,7 @@ def demand_curve_backtest(spark: SparkSession, data_dir: str, today: date = TODA
     """How last month's demand lines fared this month against a forecast that ignores price."""
     layer, (cutoff,) = figures(spark, data_dir, today), month_ends(today, 1)
     training_lines = layer.tables["order_lines"].where(f"order_date <= {day(cutoff)}")
-    trained = Analytics(layer.tables.replacing(order_lines=training_lines), cutoff).describing()
+    trained = replace(layer, tables=layer.tables.replacing(order_lines=training_lines), today=cutoff)
     test_days = ledger.main_prices(layer.past_sales.where(f"order_date > {day(cutoff)}"))
     return demand.demand_curve_backtest(trained.revenue_model, test_days)
 
@@ -53,18 +54,18 @@ def marketplace_elasticity(spark: SparkSession, data_dir: str, today: date = TOD
 
 def pooled_price_elasticity(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Elasticities borrowed from similar products, and the opportunity they put in place of the benchmark."""
-    layer = figures(spark, data_dir, today)
+    layer = figures(spark, data_dir, today).recent
     return elasticity.pooled_price_elasticity(layer.revenue_model, _elasticities(layer))
 
 
 def next_price_experiments(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The allowed price that each active plan item would gain most from testing next."""
-    layer = figures(spark, data_dir, today).reading_once()
-    tables = layer.tables
-    products = with_product_costs(layer.products.select(*PRODUCT, "current_price", "units_sold"), layer.unit_costs)
+    layer = figures(spark, data_dir, today)
+    tables, recent = layer.tables, layer.recent
+    products = with_product_costs(recent.products.select(*PRODUCT, "current_price", "units_sold"), layer.unit_costs)
     items = guarded_items(tables[PLANS], tables[ITEMS], products)
     history = (tables[RECOMMENDATIONS], tables[EXPERIMENTS], layer.sales, tables["ad_reports"])
-    return trials.next_price_experiments(items, _elasticities(layer), *history, today)
+    return trials.next_price_experiments(items, _elasticities(recent), *history, today)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

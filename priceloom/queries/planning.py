@@ -4,12 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from priceloom.analytics import Analytics
 from priceloom.functions.calendar import month_ends
-from priceloom.jobs.batches import PricePointHistory, RecommendationHistory
-from priceloom.jobs.plan_store import PlanStore, stage_requests
+from priceloom.jobs.batches import PricePointHistory
+from priceloom.jobs.plan_store import stage_requests
 from priceloom.plans import constraints, experiments, history, recommendations
 from priceloom.plans.requests import conform_requests
-from priceloom.queries.context import TODAY, analytics, figures, output, read
+from priceloom.queries.context import TODAY, analytics, figures, open_store, output, read
 from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLANS, RECOMMENDATIONS
 from priceloom.sources.tables import Tables
 
@@ -22,14 +23,21 @@ def conform_plan_records(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def load_plan_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the requested records that keep the plan tables' rules, and give each request's outcome."""
-    tables = Tables.in_folder(spark, data_dir)
-    return PlanStore(spark, output(spark, output_dir, "plans"), tables).load(tables["plan_inserts"])
+    store = open_store(spark, data_dir, output_dir)
+    return store.plans.load(store.inputs["plan_inserts"])
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the requested plan records with their dependants, and list the rows that are left."""
-    tables = Tables.in_folder(spark, data_dir)
-    return PlanStore(spark, output(spark, output_dir, "plans"), tables).delete(tables["plan_deletions"])
+    store = open_store(spark, data_dir, output_dir)
+    return store.plans.delete(store.inputs["plan_deletions"])
+
+
+def run_pricing_cycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """Merge cost edits, load requests, advise, measure and delete in one store, and list its plan records."""
+    return open_store(spark, data_dir, output_dir).run_cycle(today)
 
 
 def uniqueness_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +75,12 @@ def latest_price_points(
     return store.latest().drop("id")
 
 
-def price_guardrails(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """The range around the current price that each active plan item allows."""
-    layer = figures(spark, data_dir, today)
-    items = recommendations.guarded_items(layer.tables[PLANS], layer.tables[ITEMS], layer.current_prices)
+def price_guardrails(
+    spark: SparkSession, data_dir: str, today: date = TODAY, store_dir: str | None = None
+) -> DataFrame:
+    """The range around the current price that each active plan item allows, by the stored plans if there are any."""
+    plans = open_store(spark, data_dir, store_dir).plans
+    items = recommendations.guarded_items(plans[PLANS], plans[ITEMS], figures(spark, data_dir, today).current_prices)
     return recommendations.price_guardrails(items)
 
 
@@ -78,16 +88,16 @@ def price_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Store and return, per active plan item, the allowed price that serves its goal best, or a hold."""
-    store = RecommendationHistory(spark, output(spark, output_dir, "recommendations"))
-    return store.record(figures(spark, data_dir, today)).drop("id", "asin", "currency_code", "created_at")
+    store = open_store(spark, data_dir, output_dir)
+    return store.plans.advise(Analytics(store.tables(), today))
 
 
 def experiment_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Measure each price experiment's sales, profit and validity, and store them on it."""
-    layer = figures(spark, data_dir, today)
-    return PlanStore(spark, output(spark, output_dir, "plans"), layer.tables).measure_experiments(layer)
+    store = open_store(spark, data_dir, output_dir)
+    return store.plans.measure_experiments(Analytics(store.tables(), today))
 
 
 def experiment_uplift(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.operators import allocation, audits
+from priceloom.operators import allocation, audits, windows
 from priceloom.queries.context import TODAY, analytics, figures, read
 from priceloom.sources.tables import Tables
 
@@ -24,7 +24,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, today: date = TOD
 def ad_spend_reconciliation(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How much reported ad spend is charged to products, and why the rest is not."""
     layer = figures(spark, data_dir, today)
-    days = allocation.selling_days(layer.past_sales)
+    days = allocation.selling_days(windows.recent(layer.past_sales, layer.assessed_windows))
     return audits.ad_spend_reconciliation(layer.tables["ad_reports"], days, layer.assessed_windows)
 
 

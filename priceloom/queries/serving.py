@@ -4,84 +4,95 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.analytics import Analytics, SharedAnalytics
+from priceloom.analytics import Analytics
 from priceloom.functions.calendar import month_ends
 from priceloom.functions.formulas import midnight
-from priceloom.functions.keys import PRODUCT
+from priceloom.functions.keys import DESCRIPTORS, PRODUCT
 from priceloom.jobs import views
 from priceloom.jobs.backfill import backfill_dashboard
-from priceloom.jobs.caches import Caches, refresh_report
-from priceloom.jobs.cost_store import upsert_costs
+from priceloom.jobs.caches import refresh_report, sql_name
+from priceloom.jobs.store import Store
+from priceloom.operators.pages import product_pages
 from priceloom.plans.constraints import ACTIVE
-from priceloom.queries.context import TODAY, analytics, output
+from priceloom.queries.context import TODAY, open_store, output
 from priceloom.sources.schemas import ITEMS
 from priceloom.sources.tables import Tables
 
 
-def _caches(spark: SparkSession, output_dir: str | None) -> Caches:
-    return Caches(spark, output(spark, output_dir, "caches"))
+def _rebuild(name: str, store: Store, today: date, descriptors: tuple[str, ...] = DESCRIPTORS) -> DataFrame:
+    return store.caches.rebuild(name, Analytics(store.tables(), today, descriptors=descriptors))
 
 
 def rebuild_product_opportunities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Replace the stored list of each qualified product's revenue and profit opportunity."""
-    return _caches(spark, output_dir).rebuild("product_opportunities", analytics(spark, data_dir, today))
+    return _rebuild("product_opportunities", open_store(spark, data_dir, output_dir), today)
 
 
 def rebuild_dashboard_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Replace the stored summary of each storefront's opportunities and evidence."""
-    return _caches(spark, output_dir).rebuild("dashboard_summary", analytics(spark, data_dir, today))
+    return _rebuild("dashboard_summary", open_store(spark, data_dir, output_dir), today)
 
 
 def rebuild_price_insights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Replace the stored scores and ranks of every product's recent prices."""
-    return _caches(spark, output_dir).rebuild("price_insights", analytics(spark, data_dir, today))
+    return _rebuild("price_insights", open_store(spark, data_dir, output_dir), today)
 
 
 def rebuild_workspace_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Replace the stored totals, best prices and opportunities of every product."""
-    return _caches(spark, output_dir).rebuild("workspace_summary", analytics(spark, data_dir, today))
+    return _rebuild("workspace_summary", open_store(spark, data_dir, output_dir), today)
 
 
 def rebuild_daily_dynamics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Replace the stored daily series behind every product's chart."""
-    layer = analytics(spark, data_dir, today).describing("currency_code")
-    return _caches(spark, output_dir).rebuild("daily_dynamics", layer)
+    return _rebuild("daily_dynamics", open_store(spark, data_dir, output_dir), today, ("currency_code",))
 
 
 def rebuild_all_caches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Replace all five stored tables in one run, and report their rows and revenue per storefront."""
-    caches = _caches(spark, output_dir)
-    caches.rebuild_all(Tables.in_folder(spark, data_dir), today)
-    return caches.contents()
+    store = open_store(spark, data_dir, output_dir)
+    store.caches.rebuild_all(store.tables(), today)
+    return store.caches.contents()
+
+
+def serve_stored_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """Store the five tables, offer them to SQL by name, and assemble every product's page through those names."""
+    store = open_store(spark, data_dir, output_dir)
+    store.caches.rebuild_all(store.tables(), today)
+    store.caches.publish()
+    return product_pages(lambda name: spark.table(sql_name(name)))
 
 
 def snapshot_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Store the daily series, then serve this month's rows of the products in active plan items."""
-    layer, caches = analytics(spark, data_dir, today), _caches(spark, output_dir)
-    caches.rebuild("daily_dynamics", layer.describing("currency_code"))
-    planned = layer.tables[ITEMS].where(ACTIVE).select(*PRODUCT)
-    return caches.lookup("daily_dynamics", planned, dates=(today.replace(day=1), today))
+    store = open_store(spark, data_dir, output_dir)
+    _rebuild("daily_dynamics", store, today, ("currency_code",))
+    planned = store.plans[ITEMS].where(ACTIVE).select(*PRODUCT)
+    return store.caches.lookup("daily_dynamics", planned, dates=(today.replace(day=1), today))
 
 
 def incremental_opportunity_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
     """Store the product list as of a week ago, then refresh the storefronts with imports since."""
-    inputs, caches = Tables.in_folder(spark, data_dir), _caches(spark, output_dir)
+    store = open_store(spark, data_dir, output_dir)
+    inputs, caches = store.tables(), store.caches
     is_new = f"coalesce(imported_at >= {midnight(today - timedelta(days=6))}, false)"
     earlier = inputs.replacing(order_lines=inputs["order_lines"].where(f"NOT {is_new}"))
     arrivals = inputs["order_lines"].where(is_new)
@@ -100,11 +111,11 @@ def dashboard_history_backfill(
 
 def publish_analytics_views(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Register every report as a SQL view of the session, and count each one's rows and sellers."""
-    views.publish(SharedAnalytics(Tables.in_folder(spark, data_dir), today).prepared())
+    views.publish(Analytics(Tables.in_folder(spark, data_dir), today))
     return views.view_sizes(spark)
 
 
 def upsert_product_costs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store unit costs with the sellers' edits merged in, setting aside edits that name no product."""
-    layer, path = analytics(spark, data_dir), output(spark, output_dir, "costs")
-    return upsert_costs(spark, layer.unit_costs, layer.tables["cost_edits"], path)
+    """Merge the sellers' edits into the stored unit costs, setting aside edits that name no product."""
+    store = open_store(spark, data_dir, output_dir)
+    return store.costs.merge(store.inputs["cost_edits"])

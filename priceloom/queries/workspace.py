@@ -60,5 +60,5 @@ def workspace_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -
 
 def best_price_agreement(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Whether the dashboard and the workspace would move a product's price the same way."""
-    layer = figures(spark, data_dir, today).reading_once()
+    layer = figures(spark, data_dir, today).recent
     return workspace.best_price_agreement(layer.response_model, layer.profit_model)

@@ -12,6 +12,8 @@ _SETTINGS = {
     # One dashboard run generates more classes than the default cache holds, and a stream repeats it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    # Stored tables have a folder per day, and listing each in a task of its own takes longer than reading it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
 }
 _CONCURRENT_JOBS = 8

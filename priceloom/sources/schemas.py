@@ -80,6 +80,14 @@ SCHEMAS: dict[str, tuple[Field, ...]] = {
         Field("ads_spend", "decimal(14,2)"),
         Field("ads_sales_revenue", "decimal(14,2)"),
     ),
+    "stock_levels": (
+        Field("user_id"),
+        Field("marketplace"),
+        Field("sku"),
+        Field("stock_date", "date"),
+        Field("available_units", "int"),
+        Field("is_listed", "boolean"),
+    ),
     "product_costs": _PRODUCT_COSTS,
     "cost_edits": (Field("edit_id", "bigint"), *_PRODUCT_COSTS, Field("edited_at", "timestamp")),
     PLANS: (

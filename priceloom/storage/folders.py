@@ -64,3 +64,7 @@ class Folder:
 
     def remove(self) -> None:
         self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._location)

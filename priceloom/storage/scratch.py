@@ -5,13 +5,14 @@ A written table survives the loss of any executor, cuts lineage, and tells the o
 
 import tempfile
 from collections.abc import Callable
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.storage.folders import Folder
 
-# Computes a frame now and returns it as read back: :func:`materialize` or :meth:`Scratch.keep`.
+# What to do with a frame that is used more than once: :func:`materialize`, :meth:`Scratch.keep` or :func:`lazily`.
 Keep = Callable[[DataFrame], DataFrame]
 
 
@@ -22,18 +23,27 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     if not root:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="priceloom-"))
-        root = context.getCheckpointDir()
+        root = _local_root()
     return f"{root.rstrip('/')}/priceloom-{context.applicationId}/{label}-{uuid4().hex}"
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="priceloom-")
+
+
+def lazily(frame: DataFrame) -> DataFrame:
+    """Store nothing, and compute ``frame`` whenever it is used."""
+    return frame
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and read it back. Its files stay, because a lazy result may depend on them."""
+    """Compute ``frame`` now and read it back. A lazy result may need the files, so they stay until Spark exits."""
     return Scratch(frame.sparkSession).keep(frame)
 
 
 class Scratch:
-    """A new folder for a job's intermediates. As a context manager it is removed when the job ends."""
+    """A new folder for a job's intermediates. It is removed when its ``with`` block ends, or else when Spark exits."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -43,6 +53,7 @@ class Scratch:
         """Compute ``frame`` now and read it back."""
         path = (self._folder / uuid4().hex).path
         frame.write.parquet(path)
+        self._folder.remove_at_exit()
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def __enter__(self) -> "Scratch":

@@ -13,8 +13,6 @@ from priceloom.functions.joins import lookup_join
 from priceloom.session import concurrently
 from priceloom.storage.commits import Commits
 
-_MOST_BUCKETS = 1024
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -25,15 +23,17 @@ class Layout:
 
     @classmethod
     def by_seller(cls, spark: SparkSession, order: Sequence[str]) -> "Layout":
-        """Hash buckets of sellers: ``spark.priceloom.sellerBuckets`` of them, or else one per core."""
-        cores = min(spark.sparkContext.defaultParallelism, _MOST_BUCKETS)
-        buckets = int(spark.conf.get("spark.priceloom.sellerBuckets", str(cores)))
-        return cls(f"pmod(xxhash64(user_id), {buckets})", order)
+        """Hash buckets of sellers, as many as ``spark.priceloom.sellerBuckets`` says."""
+        return cls(_seller_bucket(spark, "spark.priceloom.sellerBuckets", default=16), order)
 
     @classmethod
-    def by_month(cls, column: str, order: Sequence[str]) -> "Layout":
-        """Calendar months, so that new rows leave the settled past alone."""
-        return cls(f"year({column}) * 100 + month({column})", order)
+    def by_day(cls, spark: SparkSession, column: str, order: Sequence[str]) -> "Layout":
+        """Days, each in ``spark.priceloom.bucketsPerDay`` buckets of sellers, so that a late row touches little."""
+        return cls(f"concat({column}, '_', {_seller_bucket(spark, 'spark.priceloom.bucketsPerDay', default=1)})", order)
+
+
+def _seller_bucket(spark: SparkSession, setting: str, default: int) -> str:
+    return f"pmod(xxhash64(user_id), {int(spark.conf.get(setting, str(default)))})"
 
 
 class StoredTable:
@@ -54,10 +54,13 @@ class StoredTable:
         """Names of the partitions that have been written, empty ones included."""
         return sorted(self._commits.current.get("folders", {}))
 
-    @property
-    def last_batch(self) -> int:
-        """The newest streaming batch that the table includes, or -1."""
-        return self._commits.current.get("batch", -1)
+    def note(self, name: str, default: int | str | None = None) -> int | str | None:
+        """The latest value that a write has committed under this name along with its rows."""
+        return self._commits.current.get(name, default)
+
+    def fragmented(self, writes: int) -> list[str]:
+        """The partitions whose rows lie in the files of at least so many ``writes``."""
+        return [name for name, folders in self._commits.current["folders"].items() if len(folders) >= writes]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Names of the partitions that ``rows`` belong in. The layout keeps their number small."""
@@ -75,9 +78,9 @@ class StoredTable:
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
         if not self.exists():
-            self._publish(schema, {}, batch=-1)
+            self._publish(schema, {}, {})
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, batch: int = -1) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, **notes: int | str) -> None:
         """Replace the whole table, or only the named partitions, which must hold all of ``rows``."""
         written = self._write(rows)
         with self._committing:
@@ -87,17 +90,25 @@ class StoredTable:
                 if strays := written.keys() - emptied.keys():
                     raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
                 folders = self._commits.current.get("folders", {}) | emptied
-            self._publish(rows.schema, folders | written, max(batch, self.last_batch))
+            self._publish(rows.schema, folders | written, notes)
+
+    def append(self, rows: DataFrame, replacing: Iterable[str] = (), **notes: int | str) -> None:
+        """Add ``rows`` without rewriting any, except that they supplant those of the partitions ``replacing``."""
+        written = self._write(rows)
+        with self._committing:
+            folders = self._commits.current.get("folders", {}) | {name: [] for name in replacing}
+            extended = {name: [*folders.get(name, []), *new] for name, new in written.items()}
+            self._publish(rows.schema, folders | extended, notes)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, **notes: int | str) -> None:
         """Swap the stored rows whose keys are in ``groups`` for ``rows``; a group may end up with none."""
         touched = self.partitions_of(groups)
         others = lookup_join(self.read(touched), groups, groups.columns, "left_anti")
-        self.replace(rows.unionByName(others), touched)
+        self.replace(rows.unionByName(others), touched, **notes)
 
-    def _publish(self, schema: StructType, folders: dict[str, list[str]], batch: int) -> None:
-        layout = vars(self._layout)
-        self._commits.publish({"schema": schema.jsonValue(), "layout": layout, "folders": folders, "batch": batch})
+    def _publish(self, schema: StructType, folders: dict[str, list[str]], notes: dict[str, int | str]) -> None:
+        state = {"schema": schema.jsonValue(), "layout": vars(self._layout), "folders": folders}
+        self._commits.publish(self._commits.current | notes | state)
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = self._commits.new_folder()
@@ -129,33 +140,37 @@ class TableGroup:
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Give the named tables these rows instead of their present ones."""
-        self._commit(tables, append=False)
+        self.commit(replaced=tables, appended={})
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to the named tables without rewriting their present ones."""
-        typed = {name: rows.to(self[name].schema) if name in self else rows for name, rows in tables.items()}
-        self._commit(typed, append=True)
+        self.commit(replaced={}, appended=tables)
 
-    def _commit(self, tables: Mapping[str, DataFrame], append: bool) -> None:
+    def commit(self, replaced: Mapping[str, DataFrame], appended: Mapping[str, DataFrame]) -> None:
+        """Replace some tables and add to others, all at once."""
+        typed = {name: rows.to(self[name].schema) if name in self else rows for name, rows in appended.items()}
         schemas = dict(self._commits.current.get("schemas", {}))
         folders = dict(self._commits.current.get("folders", {}))
         writes = []
-        for name, rows in tables.items():
+        for name, rows in {**replaced, **typed}.items():
             folder = self._commits.new_folder()
             writes.append(partial(rows.write.parquet, (self._commits.root / folder).path))
             schemas[name] = rows.schema.jsonValue()
-            folders[name] = [*folders.get(name, []), folder] if append else [folder]
+            folders[name] = [*folders.get(name, []), folder] if name in appended else [folder]
         concurrently(self.spark, *writes)
         self._commits.publish({"schemas": schemas, "folders": folders})
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """Data folders of the table or group at ``path`` that are not served.
+    """Data folders of the tables and groups at or under ``path`` that are not served.
 
     Readers may still be using them and a running job may be about to commit one, so removing them
     is left to the owner's retention policy.
     """
     commits = Commits(spark, path)
+    if not commits.current:
+        inner = (commits.root / name for name in commits.root.names() if name not in ("checkpoint", "data"))
+        return [old for folder in inner if not folder.is_file() for old in superseded_folders(spark, folder.path)]
     served = {folder for folders in commits.current.get("folders", {}).values() for folder in folders}
     partly_served = {folder.rpartition("/")[0] for folder in served}
 
@@ -167,4 +182,4 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
             elif folder not in served:
                 yield (commits.root / folder).path
 
-    return list(unserved("data")) if commits.current else []
+    return list(unserved("data"))

@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.analytics import Analytics
+from priceloom.functions.formulas import day
 from priceloom.functions.joins import lookup_join
-from priceloom.functions.keys import PRODUCT, PRODUCT_DAY, STOREFRONT
+from priceloom.functions.keys import PRODUCT, STOREFRONT
 from priceloom.jobs.caches import Caches, storefronts_of
 from priceloom.operators import ads, advertising, ledger
 from priceloom.policy import DEFAULT_POLICY, Policy
@@ -19,22 +20,30 @@ from priceloom.storage.tables import Layout, StoredTable
 from priceloom.streaming.live import LiveTable
 
 _SUMMARY = "dashboard_summary"
+# A bucket of the ledger is compacted once so many batches have added files to it.
+_BATCHES_PER_COMPACTION = 64
 
 
 class LiveDashboardSummary(LiveTable):
-    """The dashboard summary of a stream of order lines. Ads and costs come from ``inputs``."""
+    """The dashboard summary of a stream of order lines. Ads and costs come from ``inputs``.
+
+    Ledger entries add up, so a batch is only appended to its sellers' buckets, and only those are read again.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, inputs: Tables, today: date | None = None, policy: Policy = DEFAULT_POLICY
     ):
-        super().__init__(spark, path, Layout.by_month("order_date", PRODUCT_DAY), today)
+        super().__init__(spark, path, Layout.by_seller(spark, ("order_date", *PRODUCT)), today)
         self._inputs = inputs
         self._policy = policy
         self._caches = Caches(spark, path)
 
     def prepare(self, no_rows: DataFrame) -> None:
         super().prepare(no_rows)
-        self._caches.table(_SUMMARY).create(self._seen_so_far().dashboard_summary().schema)
+        if self._caches.table(_SUMMARY).exists():
+            self._follow_calendar()
+        else:
+            self.rebuild_report()
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return ledger.compact(ledger.entries(batch).drop("asin"))
@@ -42,17 +51,37 @@ class LiveDashboardSummary(LiveTable):
     def combine(self, totals: DataFrame) -> DataFrame:
         return ledger.compact(totals)
 
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        crowded = self.totals.fragmented(_BATCHES_PER_COMPACTION)
+        self.totals.append(self.combine(self.totals.read(crowded).unionByName(changes)), crowded, batch=batch_id)
+
     def rebuild_report(self) -> None:
-        self._caches.rebuild(_SUMMARY, self._seen_so_far())
+        everything = self._seen_in(self.totals.partitions)
+        self._caches.rebuild(_SUMMARY, everything, date=str(everything.today))
 
     def refresh_report(self, changes: DataFrame) -> None:
-        self._caches.refresh(_SUMMARY, self._seen_so_far(), changes)
+        self._follow_calendar()
+        self._caches.refresh(_SUMMARY, self._seen_in(self.totals.partitions_of(changes)), changes)
 
     def read(self) -> DataFrame:
+        """The summary as of the last batch. If the date has moved on since, it is computed from the ledger."""
+        if self._report_date != self.today:
+            return self._seen_in(self.totals.partitions).dashboard_summary()
         return self._caches.table(_SUMMARY).read()
 
-    def _seen_so_far(self) -> Analytics:
-        return Analytics(self._inputs, self.today, self._policy, stored_ledger=self.totals.read())
+    @property
+    def _report_date(self) -> date:
+        return date.fromisoformat(self._caches.table(_SUMMARY).note("date", str(date.min)))
+
+    def _follow_calendar(self) -> None:
+        """Recompute the storefronts whose window a new date moves: those with lines after the earlier date."""
+        reported, today = self._report_date, self.today
+        if reported != today:
+            ahead = self.totals.read().where(f"order_date > {day(min(reported, today))}")
+            self._caches.refresh(_SUMMARY, self._seen_in(self.totals.partitions_of(ahead)), ahead, date=str(today))
+
+    def _seen_in(self, buckets: list[str]) -> Analytics:
+        return Analytics(self._inputs, self.today, self._policy, stored_ledger=self.totals.read(buckets))
 
 
 class LiveAdSignals(LiveTable):
@@ -76,7 +105,7 @@ class LiveAdSignals(LiveTable):
         return ads.report_days(batch)
 
     def combine(self, totals: DataFrame) -> DataFrame:
-        return ads.latest_reports(totals).selectExpr(*totals.columns)
+        return ads.latest_reports(totals, ads.report_windows(totals, self._policy.window_days)).select(totals.columns)
 
     def rebuild_report(self) -> None:
         self._signals.replace(self._classify(self._products, self.totals.read()))
@@ -91,4 +120,5 @@ class LiveAdSignals(LiveTable):
         return self._signals.read()
 
     def _classify(self, products: DataFrame, reports: DataFrame) -> DataFrame:
-        return advertising.ad_signals(products, ads.trailing_ads(reports), self._policy)
+        trailing = ads.trailing_ads(reports, ads.report_windows(reports, self._policy.window_days))
+        return advertising.ad_signals(products, trailing, self._policy)

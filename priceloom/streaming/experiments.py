@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.functions.formulas import money, ratio
+from priceloom.functions.formulas import day, money, ratio
 from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.keys import PRODUCT
 from priceloom.operators import ledger
@@ -14,18 +14,27 @@ from priceloom.storage.tables import Layout
 from priceloom.streaming.live import LiveTable
 
 _TRIAL = ("experiment_id", *PRODUCT, "tested_price")
+_TOTALS = {
+    "orders": "coalesce(sum(orders), 0)",
+    "units": "coalesce(sum(units), 0)",
+    "revenue": money("coalesce(sum(revenue), 0)"),
+    "discounted_lines": "coalesce(sum(discounted_lines), 0)",
+    "first_discount_date": "min(first_discount_date)",
+    "units_at_price": "sum(units_at_price)",
+}
 
 
 class LiveExperimentMonitor(LiveTable):
-    """Sales, discounts and validity of every running, open experiment, from a stream of order lines."""
+    """Sales, discounts and validity of every running, open experiment, from a stream of order lines.
+
+    An experiment's row holds one total for all days up to today, and one for each later day that already
+    has lines. Those count from when their day is ``due``, whether or not a batch arrives then.
+    """
 
     def __init__(self, spark: SparkSession, path: str, experiments: DataFrame, today: date | None = None):
         super().__init__(spark, path, Layout.by_seller(spark, (*PRODUCT, "experiment_id")), today)
-        self._open = derive(experiments.where(OPEN), experiment_id="id")
-
-    @property
-    def _trials(self) -> DataFrame:
-        return with_trial_days(self._open, self.today).selectExpr(*_TRIAL, "price", "first_day", "last_day")
+        open_ended = with_trial_days(derive(experiments.where(OPEN), experiment_id="id"), date.max)
+        self._trials = open_ended.selectExpr(*_TRIAL, "price", "first_day", "last_day")
 
     def prepare(self, no_rows: DataFrame) -> None:
         if not self.totals.exists():
@@ -34,20 +43,17 @@ class LiveExperimentMonitor(LiveTable):
     def reduce(self, batch: DataFrame) -> DataFrame:
         days = days_against_price(self._trials, ledger.sales(ledger.entries(batch)), self.today)
         discounts = {"discounted_lines": "lines_below", "first_discount_date": "if(lines_below > 0, order_date, NULL)"}
-        return self.combine(derive(days, orders="lines", **discounts))
+        return self._gather(derive(days, due="order_date", orders="lines", **discounts))
 
     def combine(self, totals: DataFrame) -> DataFrame:
-        return summarize(
-            totals,
-            _TRIAL,
-            orders="coalesce(sum(orders), 0)",
-            units="coalesce(sum(units), 0)",
-            revenue=money("coalesce(sum(revenue), 0)"),
-            discounted_lines="coalesce(sum(discounted_lines), 0)",
-            first_discount_date="min(first_discount_date)",
-            validity_score=ratio("sum(units_at_price)", "sum(units)"),
-            units_at_price="sum(units_at_price)",
-        )
+        return self._gather(totals.selectExpr(*_TRIAL, "inline_outer(parts)"))
 
     def read(self) -> DataFrame:
-        return self.totals.read().drop("units_at_price")
+        reached = f"filter(parts, part -> part.due IS NULL OR part.due <= {day(self.today)})"
+        totals = summarize(self.totals.read().selectExpr(*_TRIAL, f"inline_outer({reached})"), _TRIAL, **_TOTALS)
+        return derive(totals, validity_score=ratio("units_at_price", "units")).drop("units_at_price")
+
+    def _gather(self, parts: DataFrame) -> DataFrame:
+        settled = derive(parts, due=f"if(due > {day(self.today)}, due, NULL)")
+        merged = summarize(settled, (*_TRIAL, "due"), **_TOTALS)
+        return summarize(merged, _TRIAL, parts=f"collect_list(struct(due, {', '.join(_TOTALS)}))")

@@ -51,6 +51,18 @@ def cost(**values) -> dict:
     return _PRODUCT | {"cogs": 3, "fba_fee": 2, "amazon_fee_percent": 15} | values
 
 
+def edit(**values) -> dict:
+    return _PRODUCT | {"edit_id": next(_ids), "edited_at": at(1)} | values
+
+
+def reading(**values) -> dict:
+    return _PRODUCT | {"stock_date": TODAY, "available_units": 50, "is_listed": True} | values
+
+
+def deletion(**values) -> dict:
+    return {"deletion_id": next(_ids), "requested_at": at(1)} | values
+
+
 def plan(**values) -> dict:
     limits = {"min_price_delta_percent": 10, "max_price_delta_percent": 15}
     state = {"status": "active", "created_at": at(90), "updated_at": at(90)}

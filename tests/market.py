@@ -44,9 +44,19 @@ def write_market(folder: Path, seed: int) -> str:
         product_costs=costs,
         cost_edits=edits + edits[:20],
         **_plan_tables(random, [entry for entry in products if None not in entry[0].values()]),
+        stock_levels=[row for product, _ in products for row in _readings(random, product)],
     )
 
 
+def _readings(random: Random, product: dict) -> list[dict]:
+    withdrawn, rows = random.choice([-9, -9, 2, 75]), []
+    for days in random.choice([range(0), range(-2, 140), range(5, 140), range(0, 200, 3)]):
+        units = random.choice([9, 9, 0, -1])
+        values = {"stock_date": ago(days), "available_units": units, "is_listed": days > withdrawn}
+        rows += [product | _with_gaps(random, values, 0.02) for _ in range(random.choice([1, 1, 2]))]
+    return rows
+
+
 def _with_gaps(random: Random, values: dict, rate: float) -> dict:
     return {name: None if random.random() < rate else value for name, value in values.items()}
 

@@ -1,5 +1,7 @@
 """The command line."""
 
+import pytest
+
 from priceloom.cli import main
 from priceloom.jobs.caches import Caches
 from priceloom.queries.catalog import QUERIES
@@ -23,3 +25,20 @@ def test_run_stores_tables_and_result(spark, market_dir, tmp_path):
 def test_sql_sees_the_views(spark, market_dir, capsys):
     main(["sql", "SELECT count(*) FROM dashboard_summary", "--data", market_dir, "--today", "2026-06-30"])
     assert f"|{defined(market_dir, 'marketplace_summary').num_rows} " in capsys.readouterr().out
+
+
+def test_sql_sees_a_store_alone_and_its_superseded_copies_are_listed(spark, market_dir, tmp_path, capsys):
+    places = ["--data", market_dir, "--output", str(tmp_path)]
+    for _ in range(2):
+        main(["run", "rebuild_daily_dynamics", "--today", "2026-06-30", *places])
+    main(["sql", "SELECT count(*) FROM daily_dynamics_cache", "--store", str(tmp_path)])
+    assert f"|{defined(market_dir, 'daily_dynamics').num_rows} " in capsys.readouterr().out
+    main(["superseded", "--store", str(tmp_path)])
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert folder.startswith(f"{tmp_path}/caches/daily_dynamics/data/")
+
+
+def test_a_query_that_stores_must_be_told_where(market_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "stream_current_price", "--data", market_dir])
+    assert "--output" in capsys.readouterr().err

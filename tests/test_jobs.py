@@ -1,21 +1,28 @@
 """Jobs that store results can be repeated and resumed."""
 
 from datetime import date
+from shutil import rmtree
 
 from priceloom import Tables
 from priceloom.jobs.backfill import backfill_dashboard
 from priceloom.jobs.caches import CACHES, Caches
-from priceloom.jobs.cost_store import REFUSED_EDITS, upsert_costs
+from priceloom.jobs.cost_store import REFUSED_EDITS, CostStore
+from priceloom.jobs.plan_store import ADVICE
+from priceloom.jobs.views import VIEWS
 from priceloom.plans.experiments import MEASUREMENTS
 from priceloom.queries import planning, serving
 from priceloom.queries.context import TODAY, analytics
-from priceloom.sources.schemas import EXPERIMENTS, PLAN_TABLES, PLANS
-from priceloom.storage.tables import StoredTable, TableGroup
-from tests.builders import ad, add_file, ago, daily_lines, keyed, line, write_tables
+from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLAN_TABLES, PLANS, RECOMMENDATIONS
+from priceloom.storage.tables import StoredTable, TableGroup, superseded_folders
+from tests.builders import ad, add_file, ago, cost, daily_lines, edit, experiment, item, keyed, line, plan, write_tables
 from tests.comparison import assert_same_rows, defined
 from tests.failures import stop_before_commit
 
 
+def plan_tables(spark, store):
+    return TableGroup(spark, f"{store}/plans")
+
+
 def test_a_stopped_rebuild_is_completed_by_the_next(spark, market_dir, tmp_path):
     with stop_before_commit(after=2):
         serving.rebuild_all_caches(spark, market_dir, str(tmp_path), today=ago(30))
@@ -82,23 +89,76 @@ def test_price_point_batches_are_kept_once_with_unique_ids(spark, market_dir, tm
     assert history.select("id").dropna().distinct().count() == history.count()
 
 
-def test_recommendations_are_issued_once_a_day_and_holds_are_explained(spark, market_dir, tmp_path):
+def test_recommendations_join_the_stored_ones_once_a_day_and_holds_are_explained(spark, market_dir, tmp_path):
     for _ in range(2):
         advice = planning.price_recommendations(spark, market_dir, str(tmp_path))
-    stored = StoredTable(spark, f"{tmp_path}/recommendations").read()
-    assert stored.count() == stored.select("id").distinct().count() == advice.count()
-    assert stored.select("created_at").distinct().count() == 1
+    stored, given = plan_tables(spark, tmp_path)[RECOMMENDATIONS], Tables.in_folder(spark, market_dir)[RECOMMENDATIONS]
+    assert stored.dtypes == given.dtypes
+    assert stored.count() == stored.select("id").distinct().count() == given.count() + advice.count()
+    assert stored.exceptAll(given).select("created_at").distinct().count() == 1
     assert all(row.reason for row in advice.collect())
 
 
-def test_cost_edits_can_be_applied_again(spark, market_dir, tmp_path):
-    layer = analytics(spark, market_dir)
-    edits = layer.tables["cost_edits"]
-    once = upsert_costs(spark, layer.unit_costs, edits, str(tmp_path))
-    twice = upsert_costs(spark, once, edits, str(tmp_path))
-    assert_same_rows(twice.drop("outcome"), once.drop("outcome"))
-    keyless = edits.subtract(edits.dropna(subset=["user_id", "marketplace", "sku"]))
-    assert_same_rows(TableGroup(spark, str(tmp_path))[REFUSED_EDITS], keyless)
+def test_advice_and_measurements_too_large_for_their_tables_are_set_aside(spark, tmp_path):
+    lines = [line(price="99999999.99", quantity=2**31 - 1), line(quantity=1), line(sku="BOWL")]
+    trials = [experiment(id=1, units=5), experiment(id=2, sku="BOWL")]
+    tables = {PLANS: [plan()], ITEMS: [item(id="dear"), item(id="fine", sku="BOWL")], EXPERIMENTS: trials}
+    data_dir = write_tables(tmp_path / "in", order_lines=lines, **tables)
+    assert planning.price_recommendations(spark, data_dir, str(tmp_path)).count() == 2
+    assert keyed(planning.experiment_results(spark, data_dir, str(tmp_path)), "experiment_id")[1]["units"] == 2**31
+
+    stored = plan_tables(spark, tmp_path)
+    assert list(keyed(stored[RECOMMENDATIONS], "plan_item_id")) == ["fine"]
+    assert list(keyed(stored[ADVICE].where("NOT fits"), "plan_item_id")) == ["dear"]
+    assert {key: row["units"] for key, row in keyed(stored[EXPERIMENTS], "id").items()} == {1: 5, 2: 1}
+
+
+def test_deliveries_of_cost_edits_in_any_order_equal_one_delivery(spark, market_dir, tmp_path):
+    inputs = Tables.in_folder(spark, market_dir)
+    edits = inputs["cost_edits"]
+    even, odd = edits.where("edit_id % 2 = 0"), edits.where("edit_id % 2 = 1")
+    for name, deliveries in {"forward": (even, odd, even), "backward": (odd, even)}.items():
+        for delivery in deliveries:
+            merged = CostStore(spark, f"{tmp_path}/{name}", inputs).merge(delivery)
+        assert_same_rows(merged, defined(market_dir, "upsert_product_costs"))
+        keyless = edits.subtract(edits.dropna(subset=["user_id", "marketplace", "sku"]))
+        assert_same_rows(TableGroup(spark, f"{tmp_path}/{name}")[REFUSED_EDITS], keyless)
+
+
+def test_a_merged_cost_edit_reaches_the_next_rebuild(spark, tmp_path):
+    tables = {"order_lines": [line()], "product_costs": [cost()], "cost_edits": [edit(cogs=7)]}
+    data_dir = write_tables(tmp_path / "in", **tables)
+    assert serving.rebuild_daily_dynamics(spark, data_dir, str(tmp_path)).first().profit == 3.5
+    serving.upsert_product_costs(spark, data_dir, str(tmp_path))
+    assert serving.rebuild_daily_dynamics(spark, data_dir, str(tmp_path)).first().profit == -0.5
+
+
+def test_published_views_follow_their_inputs(spark, tmp_path):
+    session, data_dir = spark.newSession(), write_tables(tmp_path, order_lines=daily_lines(range(45)))
+    serving.publish_analytics_views(session, data_dir)
+    add_file(data_dir, "order_lines", [line(quantity=100)])
+    session.sql("REFRESH TABLE order_economics")
+    for report in VIEWS:
+        assert all(data_dir in file for file in session.table(report.__name__).inputFiles())
+    for view in ("order_economics", "day_price_sales", "workspace_summary", "dashboard_summary"):
+        column = "qualified_revenue_60d" if view == "dashboard_summary" else "revenue"
+        assert session.sql(f"SELECT sum({column}) FROM {view}").first()[0] == 1450
+
+
+def test_stored_tables_answer_sql_without_their_inputs_and_follow_a_rebuild(spark, tmp_path):
+    data_dir, store = write_tables(tmp_path / "in", order_lines=daily_lines(range(45))), f"{tmp_path}/out"
+    serving.rebuild_all_caches(spark, data_dir, store)
+    add_file(data_dir, "order_lines", [line(quantity=100)])
+    session = spark.newSession()
+    Caches.in_store(session, store).publish()
+    assert all(store in file for name in CACHES for file in session.table(f"{name}_cache").inputFiles())
+
+    question = "SELECT sum(qualified_revenue_60d) FROM dashboard_summary_cache"
+    assert session.sql(question).first()[0] == 450
+    serving.rebuild_dashboard_summary(session, data_dir, store)
+    (superseded,) = superseded_folders(spark, store)
+    rmtree(superseded)
+    assert session.sql(question).first()[0] == 1450
 
 
 def test_a_stopped_deletion_changes_nothing_and_a_rerun_changes_nothing_more(spark, market_dir, tmp_path):
@@ -119,5 +179,5 @@ def test_a_stopped_deletion_changes_nothing_and_a_rerun_changes_nothing_more(spa
 def test_measuring_experiments_leaves_their_other_columns(spark, market_dir, tmp_path):
     planning.experiment_results(spark, market_dir, str(tmp_path))
     stored, given = TableGroup(spark, f"{tmp_path}/plans"), Tables.in_folder(spark, market_dir)
-    assert stored[EXPERIMENTS].columns == given[EXPERIMENTS].columns
+    assert stored[EXPERIMENTS].dtypes == given[EXPERIMENTS].dtypes
     assert_same_rows(stored[EXPERIMENTS].drop(*MEASUREMENTS), given[EXPERIMENTS].drop(*MEASUREMENTS))

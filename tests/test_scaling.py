@@ -5,9 +5,11 @@ from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from priceloom.queries.catalog import QUERIES
-from tests.builders import ago, cost, line, write_tables
+from priceloom.queries.context import analytics
+from tests.builders import ad, add_file, ago, cost, daily_lines, line, write_tables
 from tests.comparison import assert_same_rows, defined
 
 # Settings under which a few thousand rows are too many to broadcast or to leave in one task.
@@ -38,34 +40,69 @@ def plan_of(frame, mode="simple"):
     return text.getvalue()
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of all frames that are written, as intermediates or as stored tables."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(self, *arguments, **options):
+        plans.append(plan_of(self._df))
+        write(self, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 @pytest.mark.parametrize(
     ("name", "scans"),
     [
-        ("daily_sales_ads_fact", 2),
-        ("lifetime_price_points", 3),
+        ("daily_sales_ads_fact", 1),
+        ("lifetime_price_points", 1),
         ("demand_curves", 2),
-        ("revenue_opportunities", 3),
-        ("marketplace_summary", 7),
-        ("workspace_summary", 4),
-        ("top_opportunities", 4),
-        ("guardrail_breaches", 2),
+        ("revenue_opportunities", 2),
+        ("rebuild_dashboard_summary", 2),
+        ("rebuild_all_caches", 2),
+        ("workspace_summary", 2),
+        ("top_opportunities", 2),
+        ("profit_bridge", 2),
+        ("guardrail_breaches", 1),
+        ("experiment_results", 1),
+        ("experiment_uplift", 1),
+        ("recommendation_outcomes", 1),
     ],
 )
-def test_core_plans_stay_in_the_jvm_and_force_no_broadcast(spark, market_dir, name, scans):
-    with settings(spark, AS_IF_LARGE):
-        plan = plan_of(QUERIES[name](spark, market_dir))
-    assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Pandas", plan)
-    assert plan.count("FileScan") == scans
+def test_core_plans_stay_in_the_jvm_and_force_no_broadcast(spark, market_dir, written, name, scans):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = "\n".join([plan_of(QUERIES[name](spark, market_dir)), *written])
+    assert not re.search("Broadcast|Cartesian|Python|Pandas", plans)
+    assert plans.count("order_lines.parquet") == scans
+    # Only the sieve of dates, whose size is bounded, is gathered in one task.
+    gathered = re.findall(r"SinglePartition.*\n.*functions=\[(\w+\([a-z_(]+)", plans)
+    assert len(gathered) == plans.count("SinglePartition")
+    assert set(gathered) <= {"partial_min(period_start", "partial_min(first_day", "partial_collect_list(struct(page"}
 
 
 def test_filters_and_column_choices_reach_the_files(spark, market_dir):
     plan = plan_of(QUERIES["demand_curves"](spark, market_dir), "formatted")
-    assert "LessThanOrEqual(order_date,2026-06-30)" in plan
+    assert "LessThanOrEqual(order_date,2026-06-30)" in plan and "GreaterThanOrEqual(order_date," in plan
     assert not re.search("ReadSchema:.*(asin|imported_at)", plan)
     lookup = plan_of(QUERIES["snapshot_lookup"](spark, market_dir), "formatted")
     assert "GreaterThanOrEqual(order_date,2026-06-01)" in lookup
 
 
+def test_the_old_history_of_active_sellers_is_never_shuffled(spark, tmp_path):
+    lines = [*daily_lines(range(-3, 60)), *daily_lines(range(900, 930), user_id="dormant")]
+    data_dir = write_tables(tmp_path, order_lines=lines, ad_reports=[ad()])
+    add_file(data_dir, "order_lines", daily_lines(range(60, 1000)))
+    add_file(data_dir, "ad_reports", [ad(report_date=ago(days)) for days in range(60, 1000)])
+    with settings(spark, AS_IF_LARGE):
+        layer = analytics(spark, data_dir)
+        for rows, count in ((layer.recent_sales, 90), (layer.recent_ads, 1)):
+            # A row knows its file only until it is shuffled.
+            assert rows.count() == rows.where("input_file_name() <> ''").count() == count
+        assert layer.recent.ledger.count() == len(lines)
+
+
 @pytest.mark.parametrize("name", ["order_economics", "window_orders", "sku_pricing_scores", "allocate_ads"])
 def test_the_join_partition_of_a_hot_product_is_split(spark, tmp_path, name):
     sellers = [f"seller{number}" for number in range(400)]

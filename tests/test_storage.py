@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from priceloom.storage.commits import ConcurrentWriteError
+from priceloom.storage.commits import Commits, ConcurrentWriteError
 from priceloom.storage.folders import Folder
-from priceloom.storage.scratch import Scratch, materialize
+from priceloom.storage.scratch import Scratch, fresh_path, materialize
 from priceloom.storage.tables import Layout, StoredTable, TableGroup, superseded_folders
 from tests.comparison import assert_same_rows
 from tests.failures import stop_before_commit
@@ -48,6 +48,22 @@ def test_replacing_groups_rewrites_only_their_partitions(spark, table):
     assert [Path(folder).name for folder in superseded_folders(spark, table.path)] == ["part=1"]
 
 
+def test_appending_rewrites_nothing_until_a_partition_is_compacted(spark, table):
+    files = set(table.read().inputFiles())
+    table.append(spark.range(5, 6), batch=1)
+    assert files < set(table.read().inputFiles())
+    assert table.fragmented(writes=2) == ["1"]
+    table.append(table.read(["1"]).union(spark.range(6, 8)), replacing=["1"])
+    assert (ids(table.read()), table.fragmented(writes=2), table.note("batch")) == ([0, 1, 2, 3, 5, 6, 7], ["0"], 1)
+
+
+def test_the_newest_of_any_number_of_commits_is_found(spark, tmp_path):
+    for number in range(20):
+        commits = Commits(spark, str(tmp_path))
+        assert commits.current.get("made", 0) == number
+        commits.publish({"made": number + 1})
+
+
 def test_rows_outside_the_named_partitions_are_refused(spark, table):
     with pytest.raises(ValueError, match="outside the partitions"):
         table.replace(spark.range(2), ["0"])
@@ -83,7 +99,6 @@ def test_intermediates_go_to_the_checkpoint_folder_and_a_job_removes_only_its_ow
     kept = materialize(spark.range(3))
     with Scratch(spark) as scratch:
         (file,) = scratch.keep(spark.range(0, 3, numPartitions=1)).inputFiles()
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert Path(root).name in file
+    assert str(Path(fresh_path(spark, "other")).parent) in file
     assert not Folder(spark, file).exists()
     assert ids(kept) == [0, 1, 2]
