@@ -4,10 +4,10 @@ import json
 import os
 from functools import cached_property
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -17,8 +17,12 @@ from priceloom.llm.support.ragged import bounds_of, pack, stretches, unpack
 
 _REMEMBERED_WORDS = 200_000
 _WORDS_PER_CALL = 4096
-# Whether a byte can be the last one of a white space character in UTF-8.
-_MAY_END_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+_WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
+# Tests of a byte of UTF-8: is it surely the last of a visible character, an ASCII letter, and so on.
+_ENDS_VISIBLE = ~np.isin(np.arange(256), [character[-1] for character in _WHITE_SPACE])
+_IS_LETTER, _IS_GAP, _IS_MARK = (
+    np.isin(np.arange(256), list(members.encode())) for members in (ascii_letters, " \n", ",.:;!?")
+)
 
 
 def default_tokenizer() -> str:
@@ -29,8 +33,8 @@ def default_tokenizer() -> str:
 class Encoder:
     """Gives exactly the ids of a byte-level BPE tokenizer, followed by ``end_id`` for every text.
 
-    No token reaches across a space that follows a visible character. Texts are cut there, the tokenizer
-    encodes the words not seen before, and the most used words are remembered.
+    Texts are cut into words where no token can reach across, the tokenizer encodes the words not seen before,
+    and the most used words are remembered.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int):
@@ -38,8 +42,10 @@ class Encoder:
         parsed = json.loads(self._definition)
         splitter = parsed.get("pre_tokenizer") or {}
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if not plain or splitter.get("add_prefix_space") or parsed.get("normalizer"):
-            raise ValueError(f"{tokenizer_path} is not a byte-level BPE tokenizer that leaves texts unchanged")
+        specials = (np.frombuffer(token["content"].encode(), np.uint8) for token in parsed["added_tokens"])
+        would_be_cut = any(_token_boundaries(special).any() for special in specials)
+        if not plain or splitter.get("add_prefix_space") or parsed.get("normalizer") or would_be_cut:
+            raise ValueError(f"{tokenizer_path} is not a byte-level BPE tokenizer that can encode word by word")
         self.end_id = end_id
         added = (token["id"] for token in parsed["added_tokens"])
         self.vocabulary_size = 1 + max(end_id, *parsed["model"]["vocab"].values(), *added)
@@ -55,9 +61,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
         data, text_bounds = unpack(texts.cast(pa.large_binary()), np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data == ord(" "))
-        is_cut[spaces] = ~_MAY_END_SPACE[data[spaces - 1]]
+        is_cut = _token_boundaries(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -84,10 +88,11 @@ class Encoder:
 
     def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``words`` and how many each has, which follows from the bytes that each id stands for."""
-        spellings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
+        data, word_bounds = unpack(words, np.uint8)
+        # Each separate piece costs the tokenizer extra, so words stay joined wherever that changes no id.
+        joined = pack(data, word_bounds[~_token_boundaries(data)[word_bounds]]).cast(pa.string()).to_pylist()
+        (encoding,) = self._tokenizer.encode_batch_fast([joined], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, self.dtype)
-        word_bounds = bounds_of(pc.binary_length(words).to_numpy())
         return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds))
 
     def _forget_rare_words(self) -> None:
@@ -111,3 +116,19 @@ class Encoder:
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             sizes[token_id] = len(token.content.encode())
         return sizes
+
+
+def _token_boundaries(data: np.ndarray) -> np.ndarray:
+    """For each position in UTF-8 ``data``, its end too: whether the tokens on either side surely ignore the other.
+
+    That is so between a visible character and a gap, between a letter and a punctuation mark,
+    and between a single line break and a letter.
+    """
+    boundaries = np.zeros(len(data) + 1, bool)
+    places = np.flatnonzero(data[1:] < ord("A")) + 1
+    before, here = data[places - 1], data[places]
+    places = places[(_ENDS_VISIBLE[before] & _IS_GAP[here]) | (_IS_LETTER[before] & _IS_MARK[here])]
+    boundaries[places] = True
+    lines = places[(data[places] == ord("\n")) & (places < len(data) - 1)] + 1
+    boundaries[lines] = _IS_LETTER[data[lines]]
+    return boundaries
