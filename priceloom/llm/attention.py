@@ -7,6 +7,7 @@ connection, lead to a softmax over classes of tokens.
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -60,13 +61,36 @@ class Architecture:
         return flat
 
 
+class _Pass(NamedTuple):
+    """The activations of one forward pass, with a row per predicted position unless they are per window."""
+
+    windows: np.ndarray
+    columns: np.ndarray
+    current: np.ndarray
+    probes: np.ndarray
+    attention: np.ndarray
+    attention_sums: np.ndarray
+    gathered: np.ndarray
+    mixed: np.ndarray
+    hidden: np.ndarray
+    final: np.ndarray
+    odds: np.ndarray
+
+
 class Network:
-    """A network over a flat vector of parameters, which may be updated in place."""
+    """A network over a flat vector of parameters, which may be updated in place.
+
+    Products are grouped so that the large arrays are passed over as seldom as possible: the key projection is
+    folded into the queries, the value projection follows the attention, and both softmaxes are normalised
+    on their narrow side.
+    """
 
     def __init__(self, architecture: Architecture, parameters: np.ndarray):
         self._shape = architecture
-        self._parameters = parameters
         self._parts = architecture.views(parameters)
+        self._gradient = np.zeros_like(parameters)
+        self._grads = architecture.views(self._gradient)
+        self._cells = np.arange(architecture.inputs * architecture.width).reshape(architecture.inputs, -1)
         places = np.arange(architecture.context)
         distances = places[-architecture.stride :, None] - places
         self._visible = (distances >= 0).astype(parameters.dtype)
@@ -74,82 +98,79 @@ class Network:
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each target class, given the inputs up to its position."""
-        odds = self._forward(inputs)["odds"]
-        return np.log(odds[np.arange(targets.size), targets.ravel()] / _row_sums(odds)).reshape(targets.shape)
+        odds, priors, wanted = self._forward(inputs).odds, np.exp(self._parts["output_bias"]), targets.ravel()
+        own = odds.take(self._cells_of(wanted)) * priors.take(wanted)
+        return np.log(own / (odds @ priors)).reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The gradient of the mean cross-entropy over the positions where ``counts`` is true."""
-        shape, parts, seen = self._shape, self._parts, self._forward(inputs)
-        flat = np.zeros_like(self._parameters)
-        grads = shape.views(flat)
-
-        shares = (counts.ravel() / counts.sum()).astype(flat.dtype)
-        logits = seen["odds"]
-        logits *= (shares / _row_sums(logits))[:, None]
-        logits[np.arange(targets.size), targets.ravel()] -= shares
-        grads["output"][:] = seen["final"].T @ logits
-        grads["output_bias"][:] = _row_sums(logits.T)
-        final = logits @ parts["output"].T
-
-        grads["contract"][:] = seen["hidden"].T @ final
-        hidden = final @ parts["contract"].T
-        hidden *= seen["hidden"] > 0
-        grads["expand"][:] = seen["mixed"].T @ hidden
-        mixed = final + hidden @ parts["expand"].T
-
-        # The attention weights were left unnormalised, so their sums divide the incoming gradient instead.
-        gathered = mixed / seen["sums"]
-        windowed = gathered.reshape(len(inputs), shape.stride, shape.width)
-        scores = windowed @ _transposed(seen["values"])
-        scores -= _row_sums(gathered * seen["gathered"]).reshape(len(inputs), shape.stride, 1)
-        scores *= seen["attention"]
-        by_place = _row_sums(scores.reshape(len(inputs), -1).T)
-        grads["distance_bias"][:] = np.bincount(self._distances.ravel(), by_place, shape.context)
-        values = (seen["attention"].mT @ windowed).reshape(-1, shape.width)
-        keys = (scores.mT @ seen["queries"]).reshape(-1, shape.width)
-        queries = (scores @ seen["keys"]).reshape(-1, shape.width)
-        grads["value"][:] = seen["embedded"].T @ values
-        grads["key"][:] = seen["embedded"].T @ keys
-        grads["query"][:] = seen["current"].T @ queries
-
-        embedded = (values @ parts["value"].T + keys @ parts["key"].T).reshape(*inputs.shape, shape.width)
-        embedded[:, -shape.stride :] += (mixed + queries @ parts["query"].T).reshape(windowed.shape)
-        cells = np.arange(shape.inputs * shape.width).reshape(shape.inputs, -1).take(inputs.ravel(), axis=0)
-        np.add.at(grads["embedding"].reshape(-1), cells.ravel(), embedded.ravel())
-        return flat
-
-    def _forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
-        """Every layer's activations. ``odds`` is proportional to the probabilities of the classes."""
+        """The gradient of the mean cross-entropy where ``counts`` is true. The next call overwrites it."""
+        seen = self._forward(inputs)
+        shares = (counts.ravel() / np.count_nonzero(counts)).astype(self._gradient.dtype)
+        final = self._through_softmax(seen, targets.ravel(), shares)
+        windows = self._through_attention(seen, self._through_feed_forward(seen, final))
+        self._grads["embedding"][:] = 0
+        np.add.at(self._grads["embedding"].reshape(-1), self._cells.take(inputs, axis=0).ravel(), windows.ravel())
+        return self._gradient
+
+    def _forward(self, inputs: np.ndarray) -> _Pass:
         shape, parts = self._shape, self._parts
         windows = parts["embedding"].take(inputs, axis=0)
-        embedded, current = windows.reshape(-1, shape.width), windows[:, -shape.stride :].reshape(-1, shape.width)
-        queries = (current @ parts["query"]).reshape(len(inputs), shape.stride, shape.width)
-        keys, values = ((embedded @ parts[name]).reshape(windows.shape) for name in ("key", "value"))
+        columns, current = np.ascontiguousarray(windows.mT), windows[:, -shape.stride :].reshape(-1, shape.width)
+        probes = (current @ (parts["query"] @ parts["key"].T)).reshape(len(inputs), shape.stride, shape.width)
 
-        attention = _exponentiated(queries @ _transposed(keys))
+        attention = _exponentiated(probes @ columns)
         attention *= np.exp(parts["distance_bias"])[self._distances] * self._visible
         sums = _row_sums(attention.reshape(-1, shape.context))[:, None]
-        gathered = (attention @ values).reshape(current.shape) / sums
+        gathered = (attention @ windows).reshape(current.shape)
+        gathered /= sums
+        mixed = gathered @ parts["value"]
+        mixed += current
+
+        hidden = mixed @ parts["expand"]
+        np.clip(hidden, 0, np.inf, out=hidden)
+        final = hidden @ parts["contract"]
+        final += mixed
+        odds = _exponentiated(final @ parts["output"])
+        return _Pass(windows, columns, current, probes, attention, sums, gathered, mixed, hidden, final, odds)
+
+    def _cells_of(self, targets: np.ndarray) -> np.ndarray:
+        return np.arange(0, len(targets) * self._shape.classes, self._shape.classes) + targets
+
+    def _through_softmax(self, seen: _Pass, targets: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Each ``_through`` step fills in its layer's gradients and returns that of the layer's input."""
+        errors, priors = seen.odds, np.exp(self._parts["output_bias"])
+        totals = errors @ priors
+        errors.reshape(-1)[self._cells_of(targets)] -= totals / priors.take(targets)
+        scales = (shares / totals)[:, None]
+        self._grads["output"][:] = (errors.T @ (seen.final * scales)).T * priors
+        self._grads["output_bias"][:] = scales.T @ errors * priors
+        return errors @ (self._parts["output"] * priors).T * scales
+
+    def _through_feed_forward(self, seen: _Pass, final: np.ndarray) -> np.ndarray:
+        hidden = final @ self._parts["contract"].T
+        hidden *= seen.hidden > 0
+        self._grads["contract"][:] = seen.hidden.T @ final
+        self._grads["expand"][:] = seen.mixed.T @ hidden
+        return final + hidden @ self._parts["expand"].T
+
+    def _through_attention(self, seen: _Pass, mixed: np.ndarray) -> np.ndarray:
+        shape, parts, grads = self._shape, self._parts, self._grads
+        grads["value"][:] = seen.gathered.T @ mixed
+        gathered = mixed @ parts["value"].T / seen.attention_sums
+        by_window = gathered.reshape(seen.probes.shape)
+        scores = by_window @ seen.columns
+        scores -= _row_sums(gathered * seen.gathered).reshape(-1, shape.stride, 1)
+        scores *= seen.attention
+        by_place = _row_sums(scores.reshape(len(scores), -1).T)
+        grads["distance_bias"][:] = np.bincount(self._distances.ravel(), by_place, shape.context)
 
-        mixed = current + gathered
-        hidden = np.maximum(mixed @ parts["expand"], 0)
-        final = mixed + hidden @ parts["contract"]
-        logits = final @ parts["output"]
-        logits += parts["output_bias"]
-        return {
-            "embedded": embedded,
-            "current": current,
-            "queries": queries,
-            "keys": keys,
-            "values": values,
-            "attention": attention,
-            "sums": sums,
-            "gathered": gathered,
-            "mixed": mixed,
-            "hidden": hidden,
-            "final": final,
-            "odds": _exponentiated(logits),
-        }
+        probes = (scores @ seen.windows).reshape(-1, shape.width)
+        folded = seen.current.T @ probes
+        grads["query"][:], grads["key"][:] = folded @ parts["key"], folded.T @ parts["query"]
+        windows = seen.attention.mT @ by_window
+        windows += scores.mT @ seen.probes
+        windows[:, -shape.stride :] += (mixed + probes @ (parts["key"] @ parts["query"].T)).reshape(by_window.shape)
+        return windows
 
 
 class Adam:
@@ -174,10 +195,6 @@ def _exponentiated(values: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(values, -_EXPONENT, _EXPONENT, out=values), out=values)
 
 
-def _transposed(windows: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(windows.mT)
-
-
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     """A product with ones, which is several times faster than NumPy's sum over short rows."""
     return matrix @ np.ones(matrix.shape[1], matrix.dtype)
