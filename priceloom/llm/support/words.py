@@ -41,8 +41,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, the same in every task."""
+        return self.distinct_hashes().take(self.codes)
+
+    def distinct_hashes(self) -> np.ndarray:
+        """The hash of each entry of the vocabulary."""
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)[self.codes]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
 
 
 def extended(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
