@@ -3,8 +3,12 @@
 Each stage takes what the one before it kept. ``sf_dir`` is the folder of the tables ``documents``, ``labels`` and
 ``benchmark``. Rows without a ``doc_id`` are left out, further columns pass through all stages but the last,
 and a stage that is given no rows returns none.
+
+    spark-submit corpus_pipeline.py /data/tables /data/windows
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from priceloom.llm.queries import WINDOW_END_ID, benchmark_items, table, trusted
 from priceloom.llm.secret_scan import redact_secrets
 from priceloom.llm.support.cluster import Workspace, stored
 from priceloom.llm.support.subwords import Encoder, default_tokenizer
+from priceloom.session import create_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = workspace.keep(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the input tables")
+    parser.add_argument("windows", help="new Parquet folder for the packed windows")
+    options = parser.parse_args()
+    run(create_session(), options.data).write.parquet(options.windows)
+
+
+if __name__ == "__main__":
+    main()
