@@ -40,10 +40,10 @@ class LiveDashboardSummary(LiveTable):
 
     def prepare(self, no_rows: DataFrame) -> None:
         super().prepare(no_rows)
-        if self._caches.table(_SUMMARY).exists():
+        if (summary := self._caches.table(_SUMMARY)).exists():
             self._follow_calendar()
         else:
-            self.rebuild_report()
+            summary.create(self._seen_in([]).dashboard_summary().schema)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return ledger.compact(ledger.entries(batch).drop("asin"))
