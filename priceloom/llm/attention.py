@@ -7,12 +7,14 @@ connection, lead to a softmax over classes of tokens.
 
 import math
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
 # Exponents are held within this range, which makes a softmax safe without a search for its maximum.
 _EXPONENT = np.float32(30)
+_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
 
 @dataclass(frozen=True)
@@ -27,8 +29,8 @@ class Architecture:
     classes: int = 64
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.context:
-            raise ValueError("the stride must be positive and no longer than the context")
+        if not 0 < self.stride <= self.context or self.width % 2:
+            raise ValueError("the stride must be positive and no longer than the context, and the width even")
 
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
@@ -90,7 +92,7 @@ class Network:
         self._parts = architecture.views(parameters)
         self._gradient = np.zeros_like(parameters)
         self._grads = architecture.views(self._gradient)
-        self._cells = np.arange(architecture.inputs * architecture.width).reshape(architecture.inputs, -1)
+        self._pairs = np.arange(architecture.inputs * architecture.width // 2).reshape(architecture.inputs, -1)
         places = np.arange(architecture.context)
         distances = places[-architecture.stride :, None] - places
         self._visible = (distances >= 0).astype(parameters.dtype)
@@ -109,7 +111,10 @@ class Network:
         final = self._through_softmax(seen, targets.ravel(), shares)
         windows = self._through_attention(seen, self._through_feed_forward(seen, final))
         self._grads["embedding"][:] = 0
-        np.add.at(self._grads["embedding"].reshape(-1), self._cells.take(inputs, axis=0).ravel(), windows.ravel())
+        # Scattering costs per element, so neighbouring values travel as one complex number.
+        pairs = np.promote_types(windows.dtype, np.complex64)
+        target, places = self._grads["embedding"].view(pairs).ravel(), self._pairs.take(inputs, axis=0).ravel()
+        np.add.at(target, places, windows.view(pairs).ravel())
         return self._gradient
 
     def _forward(self, inputs: np.ndarray) -> _Pass:
@@ -127,7 +132,7 @@ class Network:
         mixed += current
 
         hidden = mixed @ parts["expand"]
-        np.clip(hidden, 0, np.inf, out=hidden)
+        hidden.clip(0, np.inf, out=hidden)
         final = hidden @ parts["contract"]
         final += mixed
         odds = _exponentiated(final @ parts["output"])
@@ -184,17 +189,30 @@ class Adam:
     def step(self, gradient: np.ndarray, rate: float) -> None:
         self._steps += 1
         # The floor keeps the averages of idle parameters from fading into the slow subnormal range.
-        gradient = gradient + 1e-15
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate *= math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        self._parameters -= rate * self._mean / (np.sqrt(self._square) + 1e-8)
+        change = gradient + 1e-15
+        self._mean *= _MEAN_DECAY
+        self._mean += change
+        self._square *= _SQUARE_DECAY
+        self._square += np.square(change, out=change)
+
+        # Both are kept as decaying sums. These are the total weights that turn them into averages.
+        weight, square_weight = ((1 - decay**self._steps) / (1 - decay) for decay in (_MEAN_DECAY, _SQUARE_DECAY))
+        np.sqrt(self._square, out=change)
+        change += 1e-8 * math.sqrt(square_weight)
+        np.divide(self._mean, change, out=change)
+        change *= rate * math.sqrt(square_weight) / weight
+        self._parameters -= change
 
 
 def _exponentiated(values: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(values, -_EXPONENT, _EXPONENT, out=values), out=values)
+    return np.exp(values.clip(-_EXPONENT, _EXPONENT, out=values), out=values)
+
+
+@cache
+def _ones(count: int, dtype: np.dtype) -> np.ndarray:
+    return np.ones(count, dtype)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     """A product with ones, which is several times faster than NumPy's sum over short rows."""
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+    return matrix @ _ones(matrix.shape[1], matrix.dtype)

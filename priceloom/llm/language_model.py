@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,9 +118,10 @@ class LanguageModel:
         padded_bounds = bounds_of(per_text * stride + context - stride + 1)
         padded = np.full(padded_bounds[-1], self.end_id, ids.dtype)
         padded[stretches(padded_bounds[:-1] + context - stride + 1, lengths)] = ids
-        spans = np.lib.stride_tricks.sliding_window_view(padded, context + 1)[padded_bounds[rows] + offsets]
-        counts = np.arange(stride) < (lengths[rows] - offsets)[:, None]
-        return self.embedding_of[spans[:, :-1]], self.class_of[spans[:, -stride:]], counts
+        starts = padded_bounds[rows] + offsets
+        inputs = sliding_window_view(self.embedding_of.take(padded), context)[starts]
+        targets = sliding_window_view(self.class_of.take(padded), stride)[starts + context - stride + 1]
+        return inputs, targets, np.arange(stride) < (lengths[rows] - offsets)[:, None]
 
 
 def encode_documents(documents: DataFrame, encoder: Encoder, *columns: str) -> DataFrame:

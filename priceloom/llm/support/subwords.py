@@ -8,6 +8,7 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -23,6 +24,8 @@ _ENDS_VISIBLE = ~np.isin(np.arange(256), [character[-1] for character in _WHITE_
 _IS_LETTER, _IS_GAP, _IS_MARK = (
     np.isin(np.arange(256), list(members.encode())) for members in (ascii_letters, " \n", ",.:;!?")
 )
+# No two-byte character that begins with this byte or a higher one is white space.
+_VISIBLE_LEAD = 0xC3
 
 
 def default_tokenizer() -> str:
@@ -65,26 +68,29 @@ class Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
-        codes = self._look_up(pack(data, cuts))
-        lengths = self._lengths[codes]
-        ids = self._ids[stretches(bounds_of(self._lengths)[codes], lengths)]
+        words = pack(data, cuts).dictionary_encode()
+        places, codes = self._look_up(words.dictionary), words.indices.to_numpy()
+        lengths = self._lengths.take(places).take(codes)
+        ids = self._ids.take(stretches(bounds_of(self._lengths).take(places).take(codes), lengths))
         bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
         self._forget_rare_words()
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The place of each word among the remembered ones, which then include it."""
-        known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        codes, self._words = encoded.indices.to_numpy()[known:], encoded.dictionary
-        starts = range(known, len(self._words), _WORDS_PER_CALL)
-        fresh = [self._tokenize(self._words.slice(start, _WORDS_PER_CALL)) for start in starts]
+        """The place of each of these distinct words among the remembered ones, which then include it."""
+        matches = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        used, places = np.flatnonzero(matches >= 0), np.full(len(words), -1)
+        places[matches[used]] = used
+        self._uses[used] += 1
+
+        unseen = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        fresh = [self._tokenize(unseen.slice(at, _WORDS_PER_CALL)) for at in range(0, len(unseen), _WORDS_PER_CALL)]
+        self._words = pa.concat_arrays([self._words, unseen])
         self._ids = np.concatenate([self._ids, *(ids for ids, _ in fresh)])
         self._lengths = np.concatenate([self._lengths, *(lengths for _, lengths in fresh)])
-        uses = np.bincount(codes, minlength=len(self._words))
-        uses[:known] += self._uses
-        self._uses = uses
-        return codes
+        self._uses = np.concatenate([self._uses, np.ones(len(unseen), int)])
+        return places
 
     def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``words`` and how many each has, which follows from the bytes that each id stands for."""
@@ -127,7 +133,8 @@ def _token_boundaries(data: np.ndarray) -> np.ndarray:
     boundaries = np.zeros(len(data) + 1, bool)
     places = np.flatnonzero(data[1:] < ord("A")) + 1
     before, here = data[places - 1], data[places]
-    places = places[(_ENDS_VISIBLE[before] & _IS_GAP[here]) | (_IS_LETTER[before] & _IS_MARK[here])]
+    after_visible = _ENDS_VISIBLE[before] | (data[places - 2] >= _VISIBLE_LEAD)
+    places = places[(after_visible & _IS_GAP[here]) | (_IS_LETTER[before] & _IS_MARK[here])]
     boundaries[places] = True
     lines = places[(data[places] == ord("\n")) & (places < len(data) - 1)] + 1
     boundaries[lines] = _IS_LETTER[data[lines]]

@@ -44,5 +44,6 @@ def _tokens(batch: pa.Array) -> Keys:
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
-        keys, counts = np.unique(_tokens(block["text"]).keys, return_counts=True)
-        yield pa.record_batch({"key": keys, "frequency": counts})
+        words = Words.of(pc.ascii_lower(block["text"]))
+        counts = np.append(np.bincount(words.codes, minlength=len(words.vocabulary)), len(block))
+        yield pa.record_batch({"key": np.append(words.distinct_hashes(), _END), "frequency": counts}).filter(counts > 0)
