@@ -6,14 +6,17 @@ connection, lead to a softmax over classes of tokens.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
-from typing import NamedTuple
 
 import numpy as np
 
-# Exponents are held within this range, which makes a softmax safe without a search for its maximum.
-_EXPONENT = np.float32(30)
+_BITS_PER_NAT = 1 / math.log(2)
+# A softmax whose total lies in this range is safe without a search for its maximum. Others are clipped to it.
+_LEAST_ODDS, _MOST_ODDS = math.exp(-30), math.exp(30)
+_WINDOWS_PER_GROUP = 32
+_CACHE_LINE = 64
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
 
@@ -63,119 +66,169 @@ class Architecture:
         return flat
 
 
-class _Pass(NamedTuple):
-    """The activations of one forward pass, with a row per predicted position unless they are per window."""
+class _Group:
+    """Room for the activations of a few windows, with a row per predicted position unless they are per window.
 
-    windows: np.ndarray
-    columns: np.ndarray
-    current: np.ndarray
-    probes: np.ndarray
-    attention: np.ndarray
-    attention_sums: np.ndarray
-    gathered: np.ndarray
-    mixed: np.ndarray
-    hidden: np.ndarray
-    final: np.ndarray
-    odds: np.ndarray
+    The backward pass writes each gradient over an activation that it has finished with.
+    """
+
+    def __init__(self, shape: Architecture, count: int, room: Callable[[str, int, int], np.ndarray]):
+        def rows(name: str, columns: int) -> np.ndarray:
+            return room(name, shape.stride, columns)[:count].reshape(-1, columns)
+
+        self.windows, self.spare_windows = (room(name, shape.context, shape.width)[:count] for name in ("in", "out"))
+        self.columns = self.spare_windows.reshape(count, shape.width, shape.context)
+        self.current, self.probes = rows("current", shape.width), rows("probes", shape.width)
+        self.attention, self.sums = rows("attention", shape.context), rows("sums", shape.width)
+        self.gathered, self.mixed = rows("gathered", shape.width), rows("mixed", shape.width)
+        self.hidden, self.final = rows("hidden", shape.hidden), rows("final", shape.width)
+        self.odds, self.spare = rows("odds", shape.classes), rows("spare", shape.width)
+        self.scores, self.spare_scores = rows("scores", shape.context), rows("hidden", shape.context)
+        self.totals, self.first_cells = rows("totals", 1).ravel(), np.arange(0, self.odds.size, shape.classes)
+        self._per_window = (count, shape.stride, -1)
+
+    def by_window(self, rows: np.ndarray) -> np.ndarray:
+        return rows.reshape(self._per_window)
+
+
+class _Weights:
+    """The parameters in the form that the products take, worked out once per batch.
+
+    Exponents are scaled to base 2, and the ``back`` matrices are transposed in memory, since both are faster.
+    """
+
+    def __init__(self, parts: dict[str, np.ndarray], distances: np.ndarray):
+        probe = parts["query"] @ parts["key"].T
+        self.probe, self.output = probe * _BITS_PER_NAT, parts["output"] * _BITS_PER_NAT
+        self.mask = np.exp(parts["distance_bias"])[distances] * (distances >= 0)
+        self.priors = np.exp(parts["output_bias"])
+        matrices = {"probe": probe, "output": parts["output"] * self.priors}
+        matrices |= {name: parts[name] for name in ("value", "expand", "contract")}
+        self.back = {name: matrix.T.copy() for name, matrix in matrices.items()}
 
 
 class Network:
     """A network over a flat vector of parameters, which may be updated in place.
 
-    Products are grouped so that the large arrays are passed over as seldom as possible: the key projection is
-    folded into the queries, the value projection follows the attention, and both softmaxes are normalised
-    on their narrow side.
+    A batch is worked through in groups of windows whose activations fit in the processor's cache, always in the
+    same arrays. The key projection is folded into the queries, the value projection follows the attention,
+    and both softmaxes are normalised on their narrow side.
     """
 
     def __init__(self, architecture: Architecture, parameters: np.ndarray):
         self._shape = architecture
         self._parts = architecture.views(parameters)
-        self._gradient = np.zeros_like(parameters)
+        self._gradient = _aligned(parameters.shape, parameters.dtype)
         self._grads = architecture.views(self._gradient)
         self._pairs = np.arange(architecture.inputs * architecture.width // 2).reshape(architecture.inputs, -1)
         places = np.arange(architecture.context)
-        distances = places[-architecture.stride :, None] - places
-        self._visible = (distances >= 0).astype(parameters.dtype)
-        self._distances = np.maximum(distances, 0)
+        self._distances = places[-architecture.stride :, None] - places
+        self._mask_gradient = np.zeros(self._distances.size, parameters.dtype)
+        room = cache(lambda _, *shape: _aligned((_WINDOWS_PER_GROUP, *shape), parameters.dtype))
+        self._group = cache(lambda count: _Group(architecture, count, room))
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each target class, given the inputs up to its position."""
-        odds, priors, wanted = self._forward(inputs).odds, np.exp(self._parts["output_bias"]), targets.ravel()
-        own = odds.take(self._cells_of(wanted)) * priors.take(wanted)
-        return np.log(own / (odds @ priors)).reshape(targets.shape)
+        weights, chances = _Weights(self._parts, self._distances), np.empty(targets.shape, self._gradient.dtype)
+        for some in _groups(len(inputs)):
+            seen = self._forward(weights, inputs[some])
+            own = seen.odds.take(seen.first_cells + targets[some].ravel())
+            np.divide(np.maximum(own, _LEAST_ODDS), seen.totals, out=chances[some].ravel())
+        return np.log(chances) + self._parts["output_bias"].take(targets)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy where ``counts`` is true. The next call overwrites it."""
-        seen = self._forward(inputs)
-        shares = (counts.ravel() / np.count_nonzero(counts)).astype(self._gradient.dtype)
-        final = self._through_softmax(seen, targets.ravel(), shares)
-        windows = self._through_attention(seen, self._through_feed_forward(seen, final))
-        self._grads["embedding"][:] = 0
-        # Scattering costs per element, so neighbouring values travel as one complex number.
-        pairs = np.promote_types(windows.dtype, np.complex64)
-        target, places = self._grads["embedding"].view(pairs).ravel(), self._pairs.take(inputs, axis=0).ravel()
-        np.add.at(target, places, windows.view(pairs).ravel())
+        parts, grads, weights = self._parts, self._grads, _Weights(self._parts, self._distances)
+        shares = counts.astype(self._gradient.dtype) / int(np.count_nonzero(counts))
+        self._gradient.fill(0)
+        self._mask_gradient.fill(0)
+        for some in _groups(len(inputs)):
+            seen = self._forward(weights, inputs[some])
+            self._through_softmax(weights, seen, targets[some].ravel(), shares[some].ravel())
+            self._through_feed_forward(weights, seen)
+            self._through_attention(weights, seen)
+            self._through_embedding(seen, inputs[some])
+        grads["distance_bias"][:] = np.bincount(np.abs(self._distances).ravel(), self._mask_gradient)
+        grads["output"] *= weights.priors
+        grads["output_bias"] *= weights.priors
+        # So far the query's place has collected the gradient of the folded product of query and key.
+        grads["query"][:], grads["key"][:] = grads["query"] @ parts["key"], grads["query"].T @ parts["query"]
         return self._gradient
 
-    def _forward(self, inputs: np.ndarray) -> _Pass:
-        shape, parts = self._shape, self._parts
-        windows = parts["embedding"].take(inputs, axis=0)
-        columns, current = np.ascontiguousarray(windows.mT), windows[:, -shape.stride :].reshape(-1, shape.width)
-        probes = (current @ (parts["query"] @ parts["key"].T)).reshape(len(inputs), shape.stride, shape.width)
-
-        attention = _exponentiated(probes @ columns)
-        attention *= np.exp(parts["distance_bias"])[self._distances] * self._visible
-        sums = _row_sums(attention.reshape(-1, shape.context))[:, None]
-        gathered = (attention @ windows).reshape(current.shape)
-        gathered /= sums
-        mixed = gathered @ parts["value"]
-        mixed += current
-
-        hidden = mixed @ parts["expand"]
-        hidden.clip(0, np.inf, out=hidden)
-        final = hidden @ parts["contract"]
-        final += mixed
-        odds = _exponentiated(final @ parts["output"])
-        return _Pass(windows, columns, current, probes, attention, sums, gathered, mixed, hidden, final, odds)
-
-    def _cells_of(self, targets: np.ndarray) -> np.ndarray:
-        return np.arange(0, len(targets) * self._shape.classes, self._shape.classes) + targets
-
-    def _through_softmax(self, seen: _Pass, targets: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """Each ``_through`` step fills in its layer's gradients and returns that of the layer's input."""
-        errors, priors = seen.odds, np.exp(self._parts["output_bias"])
-        totals = errors @ priors
-        errors.reshape(-1)[self._cells_of(targets)] -= totals / priors.take(targets)
-        scales = (shares / totals)[:, None]
-        self._grads["output"][:] = (errors.T @ (seen.final * scales)).T * priors
-        self._grads["output_bias"][:] = scales.T @ errors * priors
-        return errors @ (self._parts["output"] * priors).T * scales
-
-    def _through_feed_forward(self, seen: _Pass, final: np.ndarray) -> np.ndarray:
-        hidden = final @ self._parts["contract"].T
-        hidden *= seen.hidden > 0
-        self._grads["contract"][:] = seen.hidden.T @ final
-        self._grads["expand"][:] = seen.mixed.T @ hidden
-        return final + hidden @ self._parts["expand"].T
-
-    def _through_attention(self, seen: _Pass, mixed: np.ndarray) -> np.ndarray:
-        shape, parts, grads = self._shape, self._parts, self._grads
-        grads["value"][:] = seen.gathered.T @ mixed
-        gathered = mixed @ parts["value"].T / seen.attention_sums
-        by_window = gathered.reshape(seen.probes.shape)
-        scores = by_window @ seen.columns
-        scores -= _row_sums(gathered * seen.gathered).reshape(-1, shape.stride, 1)
-        scores *= seen.attention
-        by_place = _row_sums(scores.reshape(len(scores), -1).T)
-        grads["distance_bias"][:] = np.bincount(self._distances.ravel(), by_place, shape.context)
-
-        probes = (scores @ seen.windows).reshape(-1, shape.width)
-        folded = seen.current.T @ probes
-        grads["query"][:], grads["key"][:] = folded @ parts["key"], folded.T @ parts["query"]
-        windows = seen.attention.mT @ by_window
-        windows += scores.mT @ seen.probes
-        windows[:, -shape.stride :] += (mixed + probes @ (parts["key"] @ parts["query"].T)).reshape(by_window.shape)
-        return windows
+    def _forward(self, weights: _Weights, inputs: np.ndarray) -> _Group:
+        seen = self._group(len(inputs))
+        with np.errstate(all="ignore"):
+            self._activate(weights, seen, inputs, np.exp2)
+        if not (_are_moderate(seen.sums[:, 0]) and _are_moderate(seen.totals)):
+            self._activate(weights, seen, inputs, _clipped_exp2)
+        return seen
+
+    def _activate(self, weights: _Weights, seen: _Group, inputs: np.ndarray, exp2: Callable[..., np.ndarray]) -> None:
+        parts = self._parts
+        parts["embedding"].take(inputs, axis=0, out=seen.windows, mode="clip")
+        seen.by_window(seen.current)[:] = seen.windows[:, -self._shape.stride :]
+        seen.columns[:] = seen.windows.mT
+        np.matmul(seen.current, weights.probe, out=seen.probes)
+
+        attention = np.matmul(seen.by_window(seen.probes), seen.columns, out=seen.by_window(seen.attention))
+        exp2(attention, out=attention)
+        attention *= weights.mask
+        np.matmul(attention, seen.windows, out=seen.by_window(seen.gathered))
+        seen.gathered /= _row_sums(seen.attention, out=seen.sums)
+        np.matmul(seen.gathered, parts["value"], out=seen.mixed)
+        seen.mixed += seen.current
+
+        _rectify(np.matmul(seen.mixed, parts["expand"], out=seen.hidden))
+        np.matmul(seen.hidden, parts["contract"], out=seen.final)
+        seen.final += seen.mixed
+        exp2(np.matmul(seen.final, weights.output, out=seen.odds), out=seen.odds)
+        np.matmul(seen.odds, weights.priors, out=seen.totals)
+
+    def _through_softmax(self, weights: _Weights, seen: _Group, targets: np.ndarray, shares: np.ndarray) -> None:
+        """Each ``_through`` step adds to its layer's gradients and replaces the layer's input by its gradient."""
+        errors, totals = seen.odds, seen.totals
+        errors.ravel()[seen.first_cells + targets] -= totals / weights.priors.take(targets)
+        scales = shares / totals
+        seen.spare[:] = scales[:, None]
+        seen.final *= seen.spare
+        self._grads["output"] += seen.final.T @ errors
+        self._grads["output_bias"] += scales @ errors
+        np.matmul(errors, weights.back["output"], out=seen.final)
+        seen.final *= seen.spare
+
+    def _through_feed_forward(self, weights: _Weights, seen: _Group) -> None:
+        self._grads["contract"] += (seen.final.T @ seen.hidden).T
+        is_active = seen.hidden > 0
+        np.matmul(seen.final, weights.back["contract"], out=seen.hidden)
+        seen.hidden *= is_active.view(np.uint8)
+        self._grads["expand"] += seen.mixed.T @ seen.hidden
+        np.matmul(seen.hidden, weights.back["expand"], out=seen.mixed)
+        seen.mixed += seen.final
+
+    def _through_attention(self, weights: _Weights, seen: _Group) -> None:
+        shape, grads = self._shape, self._grads
+        grads["value"] += seen.gathered.T @ seen.mixed
+        gathered = np.matmul(seen.mixed, weights.back["value"], out=seen.final)
+        gathered /= seen.sums
+        scores = np.matmul(seen.by_window(gathered), seen.columns, out=seen.by_window(seen.scores))
+        seen.gathered *= gathered
+        seen.scores -= _row_sums(seen.gathered, out=seen.spare_scores)
+        seen.scores *= seen.attention
+        self._mask_gradient += _filled((len(scores),), 1, scores.dtype) @ scores.reshape(len(scores), -1)
+
+        probes = np.matmul(scores, seen.windows, out=seen.by_window(seen.spare)).reshape(seen.spare.shape)
+        grads["query"] += seen.current.T @ probes
+        seen.mixed += np.matmul(probes, weights.back["probe"], out=seen.current)
+        np.matmul(seen.by_window(seen.attention).mT, seen.by_window(gathered), out=seen.windows)
+        seen.probes *= 1 / _BITS_PER_NAT
+        seen.windows += np.matmul(scores.mT, seen.by_window(seen.probes), out=seen.spare_windows)
+        seen.windows[:, -shape.stride :] += seen.by_window(seen.mixed)
+
+    def _through_embedding(self, seen: _Group, inputs: np.ndarray) -> None:
+        # Scattering costs per element, so neighbouring values travel as one complex number.
+        pairs = np.promote_types(seen.windows.dtype, np.complex64)
+        target, places = self._grads["embedding"].view(pairs).ravel(), self._pairs.take(inputs, axis=0).ravel()
+        np.add.at(target, places, seen.windows.view(pairs).ravel())
 
 
 class Adam:
@@ -183,13 +236,13 @@ class Adam:
 
     def __init__(self, parameters: np.ndarray):
         self._parameters = parameters
-        self._mean, self._square = np.zeros_like(parameters), np.zeros_like(parameters)
+        self._mean, self._square, self._change = (_aligned(parameters.shape, parameters.dtype) for _ in range(3))
         self._steps = 0
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         self._steps += 1
         # The floor keeps the averages of idle parameters from fading into the slow subnormal range.
-        change = gradient + 1e-15
+        change = np.add(gradient, 1e-15, out=self._change)
         self._mean *= _MEAN_DECAY
         self._mean += change
         self._square *= _SQUARE_DECAY
@@ -204,15 +257,37 @@ class Adam:
         self._parameters -= change
 
 
-def _exponentiated(values: np.ndarray) -> np.ndarray:
-    return np.exp(values.clip(-_EXPONENT, _EXPONENT, out=values), out=values)
+def _groups(windows: int) -> Iterator[slice]:
+    return (slice(start, start + _WINDOWS_PER_GROUP) for start in range(0, windows, _WINDOWS_PER_GROUP))
+
+
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that begin on a cache line. NumPy's own arrays need not, and then every vector load straddles two."""
+    size = math.prod(shape) * dtype.itemsize
+    room = np.zeros(size + _CACHE_LINE, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE :][:size].view(dtype).reshape(shape)
 
 
 @cache
-def _ones(count: int, dtype: np.dtype) -> np.ndarray:
-    return np.ones(count, dtype)
+def _filled(shape: tuple[int, ...], value: int, dtype: np.dtype) -> np.ndarray:
+    values = _aligned(shape, dtype)
+    values.fill(value)
+    return values
+
+
+def _clipped_exp2(values: np.ndarray, out: np.ndarray) -> np.ndarray:
+    return np.exp2(values.clip(math.log2(_LEAST_ODDS), math.log2(_MOST_ODDS), out=out), out=out)
+
+
+def _are_moderate(totals: np.ndarray) -> bool:
+    return _LEAST_ODDS <= totals.min() and totals.max() <= _MOST_ODDS
+
+
+def _rectify(values: np.ndarray) -> None:
+    """NumPy vectorises the maximum of two arrays, but not that of an array and a number."""
+    np.maximum(values, _filled(values.shape, 0, values.dtype), out=values)
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """A product with ones, which is several times faster than NumPy's sum over short rows."""
-    return matrix @ _ones(matrix.shape[1], matrix.dtype)
+def _row_sums(matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Each row's sum in every column of ``out``. A product with ones beats summing and spreading short rows."""
+    return np.matmul(matrix, _filled((matrix.shape[1], out.shape[1]), 1, matrix.dtype), out=out)

@@ -62,9 +62,10 @@ class LanguageModel:
         # The frequent tokens have embeddings of their own, and the others share the last quarter.
         shared = max(1, architecture.inputs // 4)
         own = architecture.inputs - shared
-        embedding_of = np.where(ranks < own, ranks, own + ranks % shared)
+        embedding_of = np.where(ranks < own, ranks, own + ranks % shared).astype(np.min_scalar_type(own + shared))
 
         class_of = _frequency_classes(smoothed[order], architecture.classes)[ranks]
+        class_of = class_of.astype(np.min_scalar_type(architecture.classes))
         masses = np.bincount(class_of, smoothed, architecture.classes)
         parameters = architecture.initial_parameters(np.log(masses / masses.sum()))
         log_share = np.log(smoothed / masses[class_of])
@@ -101,9 +102,7 @@ class LanguageModel:
         """The natural log probability of every id of some texts, given what precedes it in its window."""
         network = Network(self.architecture, self.parameters)
         inputs, targets, counts = self.windows(ids, bounds)
-        batches = (slice(start, start + _WINDOWS_PER_BATCH) for start in range(0, len(inputs), _WINDOWS_PER_BATCH))
-        of_class = np.concatenate([network.log_probabilities(inputs[batch], targets[batch]) for batch in batches])
-        return of_class[counts] + self.log_share[ids]
+        return network.log_probabilities(inputs, targets)[counts] + self.log_share.take(ids)
 
     def windows(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Overlapping windows in which every id is a target once: inputs, target classes and which targets count.
@@ -116,8 +115,10 @@ class LanguageModel:
         rows = owners(bounds_of(per_text))
         offsets = stretches(np.zeros_like(per_text), per_text) * stride
         padded_bounds = bounds_of(per_text * stride + context - stride + 1)
+        lead = np.full_like(lengths, context - stride + 1)
+        extents = np.stack([lead, lengths, per_text * stride - lengths], axis=1)
         padded = np.full(padded_bounds[-1], self.end_id, ids.dtype)
-        padded[stretches(padded_bounds[:-1] + context - stride + 1, lengths)] = ids
+        padded[np.tile([False, True, False], len(lengths)).repeat(extents.ravel())] = ids
         starts = padded_bounds[rows] + offsets
         inputs = sliding_window_view(self.embedding_of.take(padded), context)[starts]
         targets = sliding_window_view(self.class_of.take(padded), stride)[starts + context - stride + 1]
@@ -194,7 +195,7 @@ def _learn(
     for block in blocks(batches, "ids"):
         inputs, targets, counts = model.windows(*unpack(block["ids"], model.dtype))
         for batch in np.array_split(random.permutation(len(inputs)), math.ceil(len(inputs) / _WINDOWS_PER_BATCH)):
-            optimiser.step(network.gradient(inputs[batch], targets[batch], counts[batch]), rate)
+            optimiser.step(network.gradient(*(part.take(batch, axis=0) for part in (inputs, targets, counts))), rate)
         tokens += int(counts.sum())
     if tokens:
         yield _cells(parameters, tokens)

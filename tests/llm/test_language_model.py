@@ -65,6 +65,25 @@ def test_the_gradient_is_that_of_finite_differences(model):
     assert Network(TINY, model.parameters).gradient(inputs, targets, counts) == pytest.approx(expected, abs=1e-6)
 
 
+def test_the_gradient_of_a_large_batch_is_the_mean_over_its_windows(model):
+    inputs, targets, counts = model.windows(np.array(Random(1).choices(range(12), k=220)), np.array([0, 100, 220]))
+    network = Network(TINY, model.parameters)
+    alone = [network.gradient(inputs[[at]], targets[[at]], counts[[at]]).copy() for at in range(len(inputs))]
+    expected = np.average(alone, axis=0, weights=counts.sum(axis=1))
+    assert network.gradient(inputs, targets, counts) == pytest.approx(expected)
+
+
+@pytest.mark.filterwarnings("error")
+def test_exponents_beyond_single_precision_give_finite_results(model):
+    parameters = model.parameters.astype(np.float32)
+    TINY.views(parameters)["embedding"] *= 300
+    inputs, targets, counts = model.windows(np.array(Random(2).choices(range(12), k=60)), np.array([0, 60]))
+    network = Network(TINY, parameters)
+    scores = network.log_probabilities(inputs, targets)
+    assert np.isfinite(scores).all() and scores.max() < 1e-5
+    assert np.isfinite(network.gradient(inputs, targets, counts)).all()
+
+
 def test_training_learns_what_only_an_earlier_word_reveals(spark, encoder):
     random, phrases = Random(0), [" cat is small", " dog is loud", " sun is hot", " ice is cold"]
     documents = corpus(spark, ["".join(random.choices(phrases, k=700)) for _ in range(1000)]).coalesce(2)
