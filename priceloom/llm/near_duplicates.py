@@ -16,7 +16,7 @@ from priceloom.functions.components import component_roots
 from priceloom.functions.frames import derive, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.llm.shingle_weights import shared_shingles, weighted_shingles
-from priceloom.llm.support.cluster import Workspace, stored
+from priceloom.llm.support.cluster import Workspace, compactly, stored
 from priceloom.llm.support.documents import only, texts
 from priceloom.llm.support.ragged import bounds_of, pack
 from priceloom.llm.weighted_sampling import band_keys, shared_weight, weighted_samples
@@ -25,6 +25,7 @@ from priceloom.storage.scratch import Keep
 # Sums of weights depend on their order in the last digits, which must not decide a tie with the threshold.
 _SLACK = 1e-9
 _PIVOT_GROWTH = 16
+_MEMBER = ("bucket", "doc_id", "common", "total", "class_id", "pivot")
 
 
 @dataclass(frozen=True)
@@ -116,14 +117,16 @@ def _linked(vectors: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
     typical = summarize(members, ["bucket"], size="count(*)", first="min_by(doc_id, struct(total / common, doc_id))")
     members = derive(lookup_join(members, typical.where("size > 1"), ["bucket"]), pivot="doc_id = first")
     roots = vectors.selectExpr("doc_id AS node", "doc_id AS lesser").where("false")
-    pivots = 1
-    while not (members := keep(members.select("bucket", "doc_id", "common", "total", "class_id", "pivot"))).isEmpty():
-        links = keep(_verified(_pivot_pairs(members, likeness), vectors, likeness))
-        if not links.isEmpty():
-            roots = component_roots(links.unionByName(roots), keep)
+    members, pivots, all_links = keep(members.select(*_MEMBER)), 1, 0
+    while waiting := members.count():
+        links = compactly(keep, waiting)(_verified(_pivot_pairs(members, likeness), vectors, likeness))
+        if found := links.count():
+            all_links += found
+            roots = component_roots(links.unionByName(roots), compactly(keep, all_links))
         left = members.where("NOT pivot").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         pivots *= _PIVOT_GROWTH
         members = _with_next_pivots(derive(left, class_id="coalesce(lesser, doc_id)"), pivots)
+        members = compactly(keep, waiting)(members.select(*_MEMBER))
     return roots
 
 

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.storage.folders import Folder
-from priceloom.storage.scratch import Scratch, fresh_path
+from priceloom.storage.scratch import Keep, Scratch, fresh_path
 
 _PACKAGE = Path(__file__).parents[2]
 # Once a table is written, nothing reads the shuffles that led to it, and they can be as large as the corpus.
@@ -18,6 +18,7 @@ _FRUGAL = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_ROWS_PER_FILE = 1_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -49,6 +50,16 @@ def stored(frame: DataFrame) -> DataFrame:
     return Workspace(frame.sparkSession).keep(frame)
 
 
+def compactly(keep: Keep, rows: int) -> Keep:
+    """``keep`` for narrow tables of about ``rows`` rows, which the corpus's partitioning would cut into tiny files."""
+
+    def keep_compactly(frame: DataFrame) -> DataFrame:
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        return keep(frame.repartition(max(cores, rows // _ROWS_PER_FILE)))
+
+    return keep_compactly
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
