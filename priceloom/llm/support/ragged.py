@@ -51,6 +51,12 @@ def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def unpack(packed: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
-    """The values and bounds that :func:`pack` was given."""
-    values = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
-    return values, bounds_of(pc.binary_length(packed).to_numpy() // values.itemsize)
+    """The values and bounds that :func:`pack` was given. The values may share the memory of ``packed``."""
+    wide, size = packed.cast(pa.large_binary()), np.dtype(dtype).itemsize
+    if isinstance(wide, pa.ChunkedArray):
+        wide = wide.combine_chunks()
+    if not len(wide):
+        return np.zeros(0, dtype), np.zeros(1, np.int64)
+    _, offsets, data = wide.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(wide) + 1, wide.offset * 8)
+    return np.frombuffer(data[offsets[0] : offsets[-1]], dtype), (offsets - offsets[0]) // size

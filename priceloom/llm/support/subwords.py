@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from priceloom.llm.support.cluster import ship_library
-from priceloom.llm.support.ragged import bounds_of, pack, stretches, unpack
+from priceloom.llm.support.ragged import bounds_of, pack, unpack
 
 _REMEMBERED_WORDS = 200_000
 _WORDS_PER_CALL = 4096
@@ -53,8 +53,7 @@ class Encoder:
         added = (token["id"] for token in parsed["added_tokens"])
         self.vocabulary_size = 1 + max(end_id, *parsed["model"]["vocab"].values(), *added)
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-        self._words = pa.array([], pa.binary())
-        self._ids, self._lengths, self._uses = np.zeros(0, self.dtype), np.zeros(0, int), np.zeros(0, int)
+        self._words, self._ids, self._uses = pa.array([], pa.binary()), pa.array([], pa.binary()), np.zeros(0, int)
 
     def broadcast(self, spark: SparkSession) -> Broadcast["Encoder"]:
         """A copy for each Python worker, which keeps its remembered words from task to task."""
@@ -63,16 +62,15 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
-        data, text_bounds = unpack(texts.cast(pa.large_binary()), np.uint8)
+        data, text_bounds = unpack(texts, np.uint8)
         is_cut = _token_boundaries(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         words = pack(data, cuts).dictionary_encode()
-        places, codes = self._look_up(words.dictionary), words.indices.to_numpy()
-        lengths = self._lengths.take(places).take(codes)
-        ids = self._ids.take(stretches(bounds_of(self._lengths).take(places).take(codes), lengths))
-        bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+        places = self._look_up(words.dictionary)
+        ids, word_bounds = unpack(self._ids.take(places).take(words.indices), self.dtype)
+        bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
         self._forget_rare_words()
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
@@ -87,25 +85,23 @@ class Encoder:
         places[places < 0] = len(self._words) + np.arange(len(unseen))
         fresh = [self._tokenize(unseen.slice(at, _WORDS_PER_CALL)) for at in range(0, len(unseen), _WORDS_PER_CALL)]
         self._words = pa.concat_arrays([self._words, unseen])
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in fresh)])
-        self._lengths = np.concatenate([self._lengths, *(lengths for _, lengths in fresh)])
+        self._ids = pa.concat_arrays([self._ids, *fresh])
         self._uses = np.concatenate([self._uses, np.ones(len(unseen), int)])
         return places
 
-    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``words`` and how many each has, which follows from the bytes that each id stands for."""
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Where a word ends follows from the bytes that each id stands for."""
         data, word_bounds = unpack(words, np.uint8)
         # Each separate piece costs the tokenizer extra, so words stay joined wherever that changes no id.
         joined = pack(data, word_bounds[~_token_boundaries(data)[word_bounds]]).cast(pa.string()).to_pylist()
         (encoding,) = self._tokenizer.encode_batch_fast([joined], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, self.dtype)
-        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds))
+        return pack(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds))
 
     def _forget_rare_words(self) -> None:
         if len(self._words) > _REMEMBERED_WORDS * 3 // 2:
             kept = np.sort(np.argpartition(-self._uses, _REMEMBERED_WORDS)[:_REMEMBERED_WORDS])
-            self._ids = self._ids[stretches(bounds_of(self._lengths)[kept], self._lengths[kept])]
-            self._words, self._lengths, self._uses = self._words.take(kept), self._lengths[kept], self._uses[kept]
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -132,10 +128,10 @@ def _token_boundaries(data: np.ndarray) -> np.ndarray:
     """
     boundaries = np.zeros(len(data) + 1, bool)
     places = np.flatnonzero(data[1:] < ord("A")) + 1
-    before, here = data[places - 1], data[places]
-    after_visible = _ENDS_VISIBLE[before] | (data[places - 2] >= _VISIBLE_LEAD)
-    places = places[(after_visible & _IS_GAP[here]) | (_IS_LETTER[before] & _IS_MARK[here])]
-    boundaries[places] = True
-    lines = places[(data[places] == ord("\n")) & (places < len(data) - 1)] + 1
+    before, here = data.take(places - 1), data.take(places)
+    after_visible = _ENDS_VISIBLE.take(before) | (data.take(places - 2) >= _VISIBLE_LEAD)
+    is_sure = (after_visible & _IS_GAP.take(here)) | (_IS_LETTER.take(before) & _IS_MARK.take(here))
+    boundaries[places] = is_sure
+    lines = places[is_sure & (here == ord("\n")) & (places < len(data) - 1)] + 1
     boundaries[lines] = _IS_LETTER[data[lines]]
     return boundaries

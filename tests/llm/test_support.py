@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from priceloom.llm.support import subwords
 from priceloom.llm.support.expressions import running
+from priceloom.llm.support.ragged import pack, unpack
 from priceloom.llm.support.ranges import Ranges
 from priceloom.llm.support.spans import SPANS, replace_spans
 from priceloom.llm.support.words import Words
@@ -72,3 +73,16 @@ def test_ranges_are_even_for_ids_that_are_not(spark):
     assert set(ranges.ends) <= set(ids)
     assert numbers == {value: bisect_left(ranges.ends, value) for value in ids}
     assert np.bincount(list(numbers.values())).max() < 1.2 * len(ids) / ranges.count
+
+
+def test_sequences_unpack_from_slices_chunks_and_empty_arrays():
+    packed = pack(np.arange(6, dtype=np.int32), np.array([0, 2, 2, 5, 6]))
+
+    def unpacked(array):
+        return [part.tolist() for part in unpack(array, np.int32)]
+
+    assert unpacked(packed.slice(1, 2)) == [[2, 3, 4], [0, 0, 3]]
+    assert unpacked(packed.cast(pa.large_binary()).slice(2)) == [[2, 3, 4, 5], [0, 3, 4]]
+    assert unpacked(pa.chunked_array([packed.slice(3), packed.slice(0, 1)])) == [[5, 0, 1], [0, 1, 3]]
+    assert unpacked(pa.array([b"", b""])) == [[], [0, 0, 0]]
+    assert unpacked(packed.slice(2, 0)) == unpacked(pa.chunked_array([], pa.binary())) == [[], [0]]
