@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.frames import summarize
-from priceloom.llm.support.cluster import ship_library
+from priceloom.llm.support.cluster import ship_library, shuffle_partitions
 from priceloom.llm.support.ragged import blocks
 
 REPLICATED_KEYS = 1 << 19
+# A shard of up to so many entries is joined as a hash table. Larger ones are sorted, which can spill to disk.
+_HASHED_SHARD_KEYS = 1 << 20
 _FILTER_SLOTS = 1 << 19
 # Where in a key the three bit numbers of its filter entry are taken from.
 _FILTER_SHIFTS = (40, 46, 52)
@@ -70,6 +72,8 @@ def weight_sums(
     rows = documents.select("doc_id", "text").mapInArrow(
         settle_hot_keys, "doc_id long, key long, settled struct<n_tokens: long, n_known: long, total: double>"
     )
+    if weights.count() <= _HASHED_SHARD_KEYS * shuffle_partitions(spark):
+        cold = cold.hint("shuffle_hash")
     return summarize(
         rows.join(cold, "key", "left"),
         ["doc_id"],
