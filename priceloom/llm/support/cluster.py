@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.storage.folders import Folder
@@ -37,6 +38,12 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(target.path)
 
 
+def shared[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """A copy of ``value``, whose size must not depend on the data, for each Python worker."""
+    ship_library(spark)
+    return spark.sparkContext.broadcast(value)
+
+
 class Workspace(Scratch):
     """Scratch space for corpus-sized intermediates, which frees each step's shuffle files as the step ends."""
 

@@ -60,3 +60,9 @@ def unpack(packed: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.nda
     _, offsets, data = wide.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(wide) + 1, wide.offset * 8)
     return np.frombuffer(data[offsets[0] : offsets[-1]], dtype), (offsets - offsets[0]) // size
+
+
+def gather(entries: pa.Array, indexes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value per sequence of ``indexes``: the ``entries`` that it names, joined."""
+    data, entry_bounds = unpack(entries.take(indexes), np.uint8)
+    return pack(data, entry_bounds[bounds])
