@@ -43,7 +43,7 @@ def weight_sums(
     at most ``replicated``, go to every task, and a Bloom filter stops most keys that have no entry.
     """
     spark = documents.sparkSession
-    is_hot = F.expr(f"frequency >= {_least_replicated_frequency(weights, replicated)}")
+    is_hot = F.expr(f"frequency >= {least_replicated_frequency(weights, replicated)}")
     hot, cold = weights.where(is_hot).select("key", "weight").toArrow(), weights.where(~is_hot).select("key", "weight")
     ship_library(spark)
     shared = spark.sparkContext.broadcast((hot["key"].to_numpy(), hot["weight"].to_numpy(), _bloom_filter(cold)))
@@ -83,7 +83,7 @@ def weight_sums(
     )
 
 
-def _least_replicated_frequency(weights: DataFrame, replicated: int) -> float:
+def least_replicated_frequency(weights: DataFrame, replicated: int) -> float:
     """A frequency that at most ``replicated`` entries reach, from a histogram of at most 256 bars."""
     bars = weights.groupBy(F.floor(4 * F.log2("frequency"))).agg(F.max("frequency"), F.count("*")).collect()
     for _, frequency, entries in sorted(bars, reverse=True):
