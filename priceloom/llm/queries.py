@@ -1,10 +1,13 @@
 """The text operators applied to a folder of tables, with compact results that are easy to compare and store."""
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceloom.llm.alignment import align_documents, link_support
+from priceloom.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents
 from priceloom.llm.decontamination import flag_contaminated, questions_and_answers
 from priceloom.llm.language_model import score_documents
 from priceloom.llm.near_duplicates import duplicate_classes
@@ -13,6 +16,7 @@ from priceloom.llm.personal_data import SEED_RULES, find_personal_data
 from priceloom.llm.quality import classify_quality
 from priceloom.llm.secret_scan import BASE_RULES, find_secrets
 from priceloom.llm.support.expressions import let
+from priceloom.llm.support.pieces import PieceEncoder
 from priceloom.llm.support.subwords import Encoder, default_tokenizer
 from priceloom.llm.token_files import TokenFiles
 from priceloom.llm.word_frequencies import unigram_scores
@@ -99,6 +103,30 @@ def token_file_contents(
     return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, piece_model_path: str | None = None
+) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual those links are."""
+    byte_level = BytePairCodec(tokenizer_path or default_tokenizer(), special_tokens=False)
+    pieces = PieceEncoder(piece_model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    aligned = align_documents(table(spark, data_dir, "documents"), byte_level, pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    supported = link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Encode every document and decode it again, and report digests of its ids and of the text that came back."""
+    codec = BytePairCodec(tokenizer_path or default_tokenizer())
+    encoded = encode_documents(table(spark, data_dir, "documents"), codec)
+    return decode_documents(encoded, codec).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     """Per document: how many ``base`` spans each kind has, their digest, and all spans as ``kind:start:end``."""
 

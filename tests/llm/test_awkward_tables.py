@@ -6,6 +6,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from priceloom.llm.alignment import align_documents, link_support
+from priceloom.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents
 from priceloom.llm.decontamination import flag_contaminated
 from priceloom.llm.fingerprints import fingerprint_documents
 from priceloom.llm.language_model import score_documents
@@ -14,6 +16,7 @@ from priceloom.llm.packing import pack_documents
 from priceloom.llm.personal_data import find_personal_data
 from priceloom.llm.quality import classify_quality
 from priceloom.llm.secret_scan import find_secrets
+from priceloom.llm.support.subwords import default_tokenizer
 from priceloom.llm.token_files import TokenFiles
 from priceloom.llm.word_frequencies import unigram_scores
 from priceloom.storage.scratch import fresh_path
@@ -25,7 +28,21 @@ ROWS += [(None, "no id", "en", "web")]
 CLASHING = "spans ids key queue shard digest keep class_id fingerprint score teaches a.b".split()
 
 ITEM = "SELECT 1 AS item_id, 'a question that is nowhere' AS question, 'no' AS answer"
+
+
+def round_trip(documents, _):
+    codec = BytePairCodec(default_tokenizer())
+    return decode_documents(encode_documents(documents, codec), codec)
+
+
+def supported_links(documents, _):
+    both = (BytePairCodec(default_tokenizer(), special_tokens) for special_tokens in (True, False))
+    return link_support(align_documents(documents, *both))
+
+
 PER_ROW = {
+    "byte_pairs": round_trip,
+    "alignment": supported_links,
     "fingerprints": lambda docs, _: fingerprint_documents(docs),
     "leaks": lambda docs, _: flag_contaminated(docs, docs.sparkSession.sql(ITEM)),
     "personal_data": lambda docs, _: find_personal_data(docs),
