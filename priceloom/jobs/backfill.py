@@ -13,8 +13,9 @@ from priceloom.operators import ledger
 from priceloom.policy import DEFAULT_POLICY, Policy
 from priceloom.session import concurrently
 from priceloom.sources.tables import Tables
+from priceloom.storage.layouts import Layout
 from priceloom.storage.scratch import Scratch
-from priceloom.storage.tables import Layout, StoredTable
+from priceloom.storage.tables import StoredTable
 
 
 def backfill_dashboard(

@@ -14,8 +14,9 @@ from priceloom.functions.ranking import with_ids
 from priceloom.operators.ledger import compact
 from priceloom.plans.history import newest, price_point_records
 from priceloom.session import concurrently
+from priceloom.storage.layouts import Layout
 from priceloom.storage.scratch import Scratch
-from priceloom.storage.tables import Layout, StoredTable
+from priceloom.storage.tables import StoredTable
 
 # Every date owns a range of this many ids, so batches never need to look at one another.
 _IDS_PER_DATE = 10**12

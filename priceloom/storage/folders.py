@@ -23,8 +23,12 @@ class Folder:
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """This path with its file system spelled out, so that it means the same on every machine."""
+        return self._files.makeQualified(self._location).toString()
+
+    def uri(self) -> str:
+        """The :meth:`qualified` path with its special characters escaped."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
     def exists(self) -> bool:

@@ -1,142 +1,199 @@
 """Stored results that can be replaced whole or in part without ever being served half-written."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from functools import partial
-from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceloom.functions.frames import derive
 from priceloom.functions.joins import lookup_join
 from priceloom.session import concurrently
 from priceloom.storage.commits import Commits
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How rows are arranged: a formula with few values picks the folder, and files are sorted."""
-
-    partition: str
-    order: Sequence[str]
-
-    @classmethod
-    def by_seller(cls, spark: SparkSession, order: Sequence[str]) -> "Layout":
-        """Hash buckets of sellers, as many as ``spark.priceloom.sellerBuckets`` says."""
-        return cls(_seller_bucket(spark, "spark.priceloom.sellerBuckets", default=16), order)
-
-    @classmethod
-    def by_day(cls, spark: SparkSession, column: str, order: Sequence[str]) -> "Layout":
-        """Days, each in ``spark.priceloom.bucketsPerDay`` buckets of sellers, so that a late row touches little."""
-        return cls(f"concat({column}, '_', {_seller_bucket(spark, 'spark.priceloom.bucketsPerDay', default=1)})", order)
-
-
-def _seller_bucket(spark: SparkSession, setting: str, default: int) -> str:
-    return f"pmod(xxhash64(user_id), {int(spark.conf.get(setting, str(default)))})"
+from priceloom.storage.folders import Folder
+from priceloom.storage.layouts import WHOLE, Layout
 
 
 class StoredTable:
-    """One partitioned Parquet table. ``layout`` is only needed to create it."""
+    """One Parquet table. ``layout`` is only needed to create it, and ``commits`` are those of its group, if any."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout(), commits: Commits | None = None):
         self.spark = spark
         self.path = path
-        self._commits = Commits(spark, path)
-        self._committing = Lock()
-        self._layout = Layout(**self._commits.current["layout"]) if self.exists() else layout
+        self.root = Folder(spark, path)
+        self._commits = commits or Commits(spark, path)
+        self._name = self.root.path.removeprefix(self._commits.root.path).lstrip("/")
+        self.layout = Layout(**self._state["layout"]) if self.exists() else layout
 
     def exists(self) -> bool:
-        return bool(self._commits.current)
+        return bool(self._state)
+
+    @property
+    def schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        return StructType.fromJson(self._state["schema"])
+
+    @property
+    def version(self) -> int:
+        """How often the table has been changed."""
+        return self._state.get("version", 0)
+
+    @property
+    def folders(self) -> dict[str, list[str]]:
+        """The current folders of each partition, relative to the table's."""
+        return self._state.get("folders", {})
 
     @property
     def partitions(self) -> list[str]:
         """Names of the partitions that have been written, empty ones included."""
-        return sorted(self._commits.current.get("folders", {}))
+        return sorted(self.folders)
 
-    def note(self, name: str, default: int | str | None = None) -> int | str | None:
-        """The latest value that a write has committed under this name along with its rows."""
-        return self._commits.current.get(name, default)
+    def note(self, name: str, default: Any = None) -> Any:
+        """The latest JSON value that a write has committed under this name along with its rows."""
+        return self._state.get("notes", {}).get(name, default)
 
     def fragmented(self, writes: int) -> list[str]:
         """The partitions whose rows lie in the files of at least so many ``writes``."""
-        return [name for name, folders in self._commits.current["folders"].items() if len(folders) >= writes]
+        return [name for name, folders in self.folders.items() if len(folders) >= writes]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Names of the partitions that ``rows`` belong in. The layout keeps their number small."""
-        names = rows.selectExpr(f"string({self._layout.partition})").distinct()
+        names = rows.selectExpr(f"string({self.layout.partition})").distinct()
         return sorted(name for (name,) in names.collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not change the result."""
-        if not self.exists():
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        state = self._commits.current
         wanted = self.partitions if partitions is None else partitions
-        return self._commits.read(state["schema"], [f for p in wanted for f in state["folders"].get(p, [])])
+        folders = [folder for name in wanted for folder in self.folders.get(name, [])]
+        if not self._deletions:
+            return self._scan(self.schema, folders)
+        rows = self._scan(self.schema.add("_epoch", "integer"), folders)
+        is_deleted = F.expr("id = _deleted_id AND coalesce(_epoch, 0) <= _deleted_in")
+        return rows.join(self._tombstones(), is_deleted, "left_anti").drop("_epoch")
 
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
-        if not self.exists():
-            self._publish(schema, {}, {})
+        with self._commits.lock:
+            if not self.exists():
+                self._update(schema=schema.jsonValue(), folders={})
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, **notes: int | str) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, **notes: Any) -> None:
         """Replace the whole table, or only the named partitions, which must hold all of ``rows``."""
-        written = self._write(rows)
-        with self._committing:
-            folders = {}
-            if partitions is not None:
-                emptied = {name: [] for name in partitions}
-                if strays := written.keys() - emptied.keys():
-                    raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
-                folders = self._commits.current.get("folders", {}) | emptied
-            self._publish(rows.schema, folders | written, notes)
-
-    def append(self, rows: DataFrame, replacing: Iterable[str] = (), **notes: int | str) -> None:
+        if partitions is None:
+            folders = {name: [folder] for name, folder in self.layout.write(rows, self.root).items()}
+            with self._commits.lock:
+                self._update(notes, schema=rows.schema.jsonValue(), folders=folders, deletions=[])
+            return
+        written, replaced = self._write(rows), set(partitions)
+        if strays := written.keys() - replaced:
+            raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
+        self._add(rows.schema, written, replaced, notes)
+
+    def append(self, rows: DataFrame, replacing: Iterable[str] = (), **notes: Any) -> None:
         """Add ``rows`` without rewriting any, except that they supplant those of the partitions ``replacing``."""
-        written = self._write(rows)
-        with self._committing:
-            folders = self._commits.current.get("folders", {}) | {name: [] for name in replacing}
-            extended = {name: [*folders.get(name, []), *new] for name, new in written.items()}
-            self._publish(rows.schema, folders | extended, notes)
+        self._add(rows.schema, self._write(rows), replacing, notes)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame, **notes: int | str) -> None:
+    def replace_groups(self, groups: DataFrame, rows: DataFrame, **notes: Any) -> None:
         """Swap the stored rows whose keys are in ``groups`` for ``rows``; a group may end up with none."""
         touched = self.partitions_of(groups)
         others = lookup_join(self.read(touched), groups, groups.columns, "left_anti")
         self.replace(rows.unionByName(others), touched, **notes)
 
-    def _publish(self, schema: StructType, folders: dict[str, list[str]], notes: dict[str, int | str]) -> None:
-        state = {"schema": schema.jsonValue(), "layout": vars(self._layout), "folders": folders}
-        self._commits.publish(self._commits.current | notes | state)
+    def delete(self, ids: DataFrame) -> None:
+        """Remove the rows whose ``id`` is in ``ids`` by writing only a tombstone for each, which readers apply.
+
+        Every deletion ends an epoch. Rows note the epoch they were written in, so a deleted id can be used again.
+        """
+        tombstones = ids.selectExpr("id AS _deleted_id", f"{len(self._deletions)} AS _deleted_in")
+        written = Layout().write(tombstones.to(self._tombstone_schema), self.root)
+        with self._commits.lock:
+            self._update(deletions=[*self._deletions, written[WHOLE]])
+
+    def purge(self, deleted_share: float) -> None:
+        """Rewrite the table without its deleted rows, if they make up at least this share of those on disk."""
+        if self._deletions:
+            on_disk = self._scan(self.schema, [folder for folders in self.folders.values() for folder in folders])
+            if self._tombstones().count() >= deleted_share * on_disk.count():
+                self.replace(self.read())
+
+    def superseded(self) -> list[str]:
+        """The table's data folders that are not served."""
+        served = {*self._deletions, *(folder for folders in self.folders.values() for folder in folders)}
+        partly_served = {folder.rpartition("/")[0] for folder in served}
+
+        def unserved(parent: str) -> Iterator[str]:
+            for name in (self.root / parent).names():
+                folder = f"{parent}/{name}"
+                if folder in partly_served:
+                    yield from unserved(folder)
+                elif folder not in served:
+                    yield (self.root / folder).path
+
+        return list(unserved("data"))
+
+    @property
+    def _state(self) -> dict:
+        return self._commits.current.get(self._name, {})
+
+    @property
+    def _deletions(self) -> list[str]:
+        return self._state.get("deletions", [])
+
+    @property
+    def _tombstone_schema(self) -> StructType:
+        return StructType().add("_deleted_id", self.schema["id"].dataType).add("_deleted_in", "integer")
+
+    def _tombstones(self) -> DataFrame:
+        return self._scan(self._tombstone_schema, self._deletions)
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*((self.root / folder).path for folder in folders))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        epoch = len(self._deletions)
+        return self.layout.write(derive(rows, _epoch=str(epoch)) if epoch else rows, self.root)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = self._commits.new_folder()
-        target = self._commits.root / folder
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        arranged = derive(rows, part=self._layout.partition).hint("rebalance", "part")
-        arranged.sortWithinPartitions("part", *self._layout.order).write.parquet(target.path, partitionBy="part")
-        return {name.removeprefix("part="): [f"{folder}/{name}"] for name in target.names()}
+    def _add(self, schema: StructType, written: dict[str, str], replaced: Iterable[str], notes: dict) -> None:
+        with self._commits.lock:
+            folders = self.folders | {name: [] for name in replaced}
+            folders |= {name: [*folders.get(name, []), folder] for name, folder in written.items()}
+            self._update(notes, schema=schema.jsonValue(), folders=folders)
+
+    def _update(self, notes: dict | None = None, **changes: Any) -> None:
+        noted = self._state.get("notes", {}) | (notes or {})
+        changes |= {"layout": vars(self.layout), "version": self.version + 1, "notes": noted}
+        self._commits.update(self._name, self._state | changes)
 
 
 class TableGroup:
-    """Tables that refer to each other and therefore change together or not at all."""
+    """Tables that belong together, and that can therefore change together or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self._commits = Commits(spark, path)
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._commits.current.get("folders", {})
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._commits.current)
 
     def __getitem__(self, name: str) -> DataFrame:
-        state = self._commits.current
-        return self._commits.read(state["schemas"][name], state["folders"][name])
+        return self.table(name).read()
+
+    def table(self, name: str, layout: Layout = Layout()) -> StoredTable:
+        """One of the tables, which need not exist yet."""
+        return StoredTable(self.spark, (self._commits.root / name).path, layout, self._commits)
+
+    def together(self) -> AbstractContextManager[None]:
+        """A block whose changes to any of the tables are committed at once when it ends."""
+        return self._commits.together()
 
     def create_missing(self, names: Iterable[str], initial: Callable[[str], DataFrame]) -> None:
         """Fill the tables that do not exist yet from ``initial``, and keep those that do."""
-        if missing := {name: initial(name) for name in names if name not in self}:
-            self.replace(missing)
+        self.replace({name: initial(name) for name in names if name not in self})
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Give the named tables these rows instead of their present ones."""
@@ -149,16 +206,12 @@ class TableGroup:
     def commit(self, replaced: Mapping[str, DataFrame], appended: Mapping[str, DataFrame]) -> None:
         """Replace some tables and add to others, all at once."""
         typed = {name: rows.to(self[name].schema) if name in self else rows for name, rows in appended.items()}
-        schemas = dict(self._commits.current.get("schemas", {}))
-        folders = dict(self._commits.current.get("folders", {}))
-        writes = []
-        for name, rows in {**replaced, **typed}.items():
-            folder = self._commits.new_folder()
-            writes.append(partial(rows.write.parquet, (self._commits.root / folder).path))
-            schemas[name] = rows.schema.jsonValue()
-            folders[name] = [*folders.get(name, []), folder] if name in appended else [folder]
-        concurrently(self.spark, *writes)
-        self._commits.publish({"schemas": schemas, "folders": folders})
+        with self.together():
+            concurrently(
+                self.spark,
+                *(partial(self.table(name).replace, rows) for name, rows in replaced.items()),
+                *(partial(self.table(name).append, rows) for name, rows in typed.items()),
+            )
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
@@ -167,19 +220,7 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     Readers may still be using them and a running job may be about to commit one, so removing them
     is left to the owner's retention policy.
     """
-    commits = Commits(spark, path)
-    if not commits.current:
-        inner = (commits.root / name for name in commits.root.names() if name not in ("checkpoint", "data"))
-        return [old for folder in inner if not folder.is_file() for old in superseded_folders(spark, folder.path)]
-    served = {folder for folders in commits.current.get("folders", {}).values() for folder in folders}
-    partly_served = {folder.rpartition("/")[0] for folder in served}
-
-    def unserved(parent: str) -> Iterator[str]:
-        for name in (commits.root / parent).names():
-            folder = f"{parent}/{name}"
-            if folder in partly_served:
-                yield from unserved(folder)
-            elif folder not in served:
-                yield (commits.root / folder).path
-
-    return list(unserved("data"))
+    root, group = Folder(spark, path), TableGroup(spark, path)
+    inner = (root / name for name in root.names() if name not in (*group, "checkpoint", "commits", "data"))
+    deeper = (old for folder in inner if not folder.is_file() for old in superseded_folders(spark, folder.path))
+    return [*(old for name in group for old in group.table(name).superseded()), *deeper]

@@ -16,7 +16,8 @@ from priceloom.jobs.caches import Caches, storefronts_of
 from priceloom.operators import ads, advertising, ledger
 from priceloom.policy import DEFAULT_POLICY, Policy
 from priceloom.sources.tables import Tables
-from priceloom.storage.tables import Layout, StoredTable
+from priceloom.storage.layouts import Layout
+from priceloom.storage.tables import StoredTable
 from priceloom.streaming.live import LiveTable
 
 _SUMMARY = "dashboard_summary"

@@ -10,7 +10,7 @@ from priceloom.functions.keys import PRODUCT
 from priceloom.operators import ledger
 from priceloom.plans.experiments import OPEN, with_trial_days
 from priceloom.plans.periods import days_against_price
-from priceloom.storage.tables import Layout
+from priceloom.storage.layouts import Layout
 from priceloom.streaming.live import LiveTable
 
 _TRIAL = ("experiment_id", *PRODUCT, "tested_price")

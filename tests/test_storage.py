@@ -6,8 +6,9 @@ import pytest
 
 from priceloom.storage.commits import Commits, ConcurrentWriteError
 from priceloom.storage.folders import Folder
+from priceloom.storage.layouts import Layout
 from priceloom.storage.scratch import Scratch, fresh_path, materialize
-from priceloom.storage.tables import Layout, StoredTable, TableGroup, superseded_folders
+from priceloom.storage.tables import StoredTable, TableGroup, superseded_folders
 from tests.comparison import assert_same_rows
 from tests.failures import stop_before_commit
 
@@ -95,6 +96,30 @@ def test_a_group_changes_together(spark, tmp_path):
     assert (ids(group["a"]), ids(group["b"])) == ([0, 5], [0])
 
 
+def test_changes_made_together_are_seen_inside_at_once_and_outside_only_if_all_succeed(spark, tmp_path):
+    group = TableGroup(spark, str(tmp_path))
+    with pytest.raises(ZeroDivisionError), group.together():
+        group.table("a", BY_PARITY).replace(spark.range(2))
+        assert ids(group["a"]) == [0, 1] and "a" not in TableGroup(spark, str(tmp_path))
+        raise ZeroDivisionError
+    assert "a" not in group and "a" not in TableGroup(spark, str(tmp_path))
+
+
+def test_deleted_rows_are_hidden_by_tombstones_and_their_ids_can_be_used_again(spark, table):
+    files = set(table.read().inputFiles())
+    table.delete(spark.range(1, 2))
+    assert ids(table.read()) == [0, 2, 3]
+    table.append(spark.range(1, 2))
+    table.delete(spark.range(2, 3))
+    table.purge(deleted_share=0.5)
+    assert ids(StoredTable(spark, table.path).read()) == [0, 1, 3]
+    assert files < set(table.read().inputFiles()) and not superseded_folders(spark, table.path)
+
+    table.delete(spark.range(1, 2))
+    table.purge(deleted_share=0.5)
+    assert ids(table.read()) == ids(spark.read.parquet(*table.read().inputFiles())) == [0, 3]
+
+
 def test_intermediates_go_to_the_checkpoint_folder_and_a_job_removes_only_its_own(spark):
     kept = materialize(spark.range(3))
     with Scratch(spark) as scratch:
