@@ -1,6 +1,7 @@
 """The stored plan tables and the jobs that change them."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from priceloom.plans.constraints import FOREIGN_KEYS, PlanTables
 from priceloom.plans.recommendations import guarded_items, price_recommendations
 from priceloom.plans.records import declared, record_list, with_fit
 from priceloom.plans.requests import REQUEST_COLUMNS, conform_requests, malformed, records, verdicts
+from priceloom.session import concurrently
 from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLAN_TABLES, PLANS, RECOMMENDATIONS, column_names
 from priceloom.storage.scratch import Scratch
 from priceloom.storage.tables import TableGroup
@@ -30,6 +32,8 @@ REQUESTED_IDS = "requested_ids"
 ADVICE = "advice"
 MEASUREMENTS = "measurements"
 
+# A table is rewritten once half of its rows on disk are deleted, which costs at most one row per deleted one.
+_DELETED_SHARE = 0.5
 # Ids are looked at in blocks of 2 ** 48, which is more than one job can use.
 _ID_BLOCK_BITS = 48
 _LAST_ID_BLOCK = (2**63 - 1) >> _ID_BLOCK_BITS
@@ -76,12 +80,20 @@ class PlanStore:
     def delete(self, plan_deletions: DataFrame) -> DataFrame:
         """Apply deletion requests, taking dependent rows along, and report the rows that are left.
 
+        Only a tombstone is written for each deleted row, and a new row for each experiment that loses its link.
         Cleared links are logged with the request responsible, so repeating requests repeats their report.
         """
-        survivors, cleared = deletion.cascade(self, plan_deletions)
-        if CLEARED_LINKS in self.tables:
-            cleared = stack([self.tables[CLEARED_LINKS], cleared])
-        self.tables.replace(survivors | {CLEARED_LINKS: cleared})
+        self.tables.create_missing(PLAN_TABLES, self._initial.__getitem__)
+        spark = self.tables.spark
+        with Scratch(spark) as scratch, self.tables.together():
+            deleted, unlinked = deletion.cascade(self, plan_deletions, scratch.keep)
+            deleted[EXPERIMENTS] = stack([deleted[EXPERIMENTS], unlinked.select("id")])
+            concurrently(spark, *(partial(self._remove, table, ids) for table, ids in deleted.items()))
+            log, cleared = self.tables.table(CLEARED_LINKS), unlinked.select("id", "recommendation_id", "deletion_id")
+            log.create(cleared.schema)
+            if not unlinked.isEmpty():
+                log.append(cleared)
+                self.tables.table(EXPERIMENTS).append(declared(derive(unlinked, recommendation_id="NULL"), EXPERIMENTS))
         by_these_requests = lookup_join(self.tables[CLEARED_LINKS], plan_deletions, ["deletion_id"], "left_semi")
         return deletion.survivor_report(self, by_these_requests)
 
@@ -120,6 +132,12 @@ class PlanStore:
         )
         return record_list(self, stack([derive(requested, origin="'request'"), derive(advised, origin="'advice'")]))
 
+    def _remove(self, name: str, ids: DataFrame) -> None:
+        if not ids.isEmpty():
+            table = self.tables.table(name)
+            table.delete(ids)
+            table.purge(_DELETED_SHARE)
+
     def _advice(self, analytics: Analytics) -> DataFrame:
         # Items may name products that are not on the dashboard, and these still report their evidence.
         every_product = revenue_model(analytics.recent.assessed_products, analytics.policy)

@@ -7,48 +7,44 @@ from pyspark.sql import DataFrame
 from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.plans.constraints import FOREIGN_KEYS, PlanTables
-from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLAN_TABLES, PLANS, RECOMMENDATIONS, column_names
+from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLAN_TABLES, PLANS, RECOMMENDATIONS
+from priceloom.storage.scratch import Keep
 
 # The column of a deletion request that names a row of each table.
 _REQUEST_COLUMNS = {PLANS: "plan_id", ITEMS: "plan_item_id", RECOMMENDATIONS: "recommendation_id"}
 
 
 class Deletion(NamedTuple):
-    """The rows left in each table, and for each experiment that lost its link the request responsible."""
-
-    survivors: dict[str, DataFrame]
-    cleared_links: DataFrame
+    """The ids that go from each table, and the experiments that stay but lose their recommendation.
 
+    Each row has the ``deletion_id`` of the first request that is responsible.
+    """
 
-def _blame(rows: DataFrame, column: str, causes: DataFrame, mark: str) -> DataFrame:
-    """Where ``column`` is the id in a row of ``causes``, note that row's request in ``mark``."""
-    matched = lookup_join(rows, causes.toDF(column, "cause"), [column], "left")
-    return derive(matched, **{mark: f"least({mark}, cause)"}).drop("cause")
+    deleted: dict[str, DataFrame]
+    unlinked: DataFrame
 
 
-def cascade(stored: PlanTables, plan_deletions: DataFrame) -> Deletion:
-    """Remove the requested rows and their dependants from the plan tables.
+def cascade(stored: PlanTables, plan_deletions: DataFrame, keep: Keep) -> Deletion:
+    """Find the requested rows and their dependants. Only ids and links are read to do so.
 
     A plan takes its items, and an item its recommendations and experiments. An experiment outlives
     its recommendation and only loses the link. An id that names no stored row does nothing.
     """
-    deleted, kept = {}, {}
+    deleted = {}
     for table in PLAN_TABLES:
-        rows = derive(stored[table], deleted_by="bigint(NULL)", cleared_by="bigint(NULL)")
+        causes = {key.column: deleted[key.parent] for key in FOREIGN_KEYS if key.table == table and key.cascades}
         if column := _REQUEST_COLUMNS.get(table):
-            rows = _blame(rows, "id", summarize(plan_deletions, [column], cause="min(deletion_id)"), "deleted_by")
-        for key in FOREIGN_KEYS:
-            if key.table == table:
-                rows = _blame(rows, key.column, deleted[key.parent], "deleted_by" if key.cascades else "cleared_by")
-        deleted[table] = rows.where("deleted_by IS NOT NULL").select("id", "deleted_by")
-        kept[table] = rows.where("deleted_by IS NULL")
-
-    cleared = kept[EXPERIMENTS].where("cleared_by IS NOT NULL")
-    kept[EXPERIMENTS] = derive(kept[EXPERIMENTS], recommendation_id="if(cleared_by IS NULL, recommendation_id, NULL)")
-    return Deletion(
-        {table: rows.selectExpr(*column_names(table)) for table, rows in kept.items()},
-        cleared.selectExpr("id", "recommendation_id", "cleared_by AS deletion_id"),
-    )
+            causes["id"] = summarize(plan_deletions, [column], deletion_id="min(deletion_id)")
+        hit = stack(_naming(stored[table], column, cause) for column, cause in causes.items())
+        deleted[table] = keep(summarize(hit, ["id"], deletion_id="min(deletion_id)"))
+
+    orphaned = _naming(stored[EXPERIMENTS], "recommendation_id", deleted[RECOMMENDATIONS])
+    return Deletion(deleted, keep(orphaned.join(deleted[EXPERIMENTS], "id", "left_anti")))
+
+
+def _naming(rows: DataFrame, column: str, causes: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is the id in a row of ``causes``, with that row's request."""
+    return lookup_join(rows, causes.toDF(column, "deletion_id"), [column])
 
 
 def survivor_report(stored: PlanTables, cleared_links: DataFrame) -> DataFrame:
