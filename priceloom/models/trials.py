@@ -15,7 +15,7 @@ from priceloom.functions.frames import derive, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import PRODUCT
 from priceloom.plans.experiments import MEASUREMENTS, OPEN, trials_and_baselines, with_trial_days
-from priceloom.plans.periods import ad_spend, with_sales
+from priceloom.plans.periods import with_trade
 from priceloom.plans.recommendations import ALLOWED_RANGE
 from priceloom.policy import WINDOW_DAYS
 from priceloom.storage.scratch import materialize
@@ -51,7 +51,7 @@ def _finished_trials(experiments: DataFrame, sales: DataFrame, ad_reports: DataF
     """
     trials = with_trial_days(experiments, today).where(f"days > 0 AND last_day < {day(today)}")
     periods, phase = trials_and_baselines(trials).drop(*MEASUREMENTS), ["id", "baseline"]
-    phases = with_sales(periods, phase, sales, today).join(ad_spend(periods, phase, ad_reports, today), phase, "left")
+    phases = with_trade(periods, phase, sales, ad_reports)
     sign = "if(baseline, -1, 1)"
     ad_shift = ratio(f"sum({sign} * ads_spend)", "sum(abs(ads_spend))")
     compared = summarize(

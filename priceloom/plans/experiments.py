@@ -10,11 +10,18 @@ from priceloom.functions.frames import derive, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import PRODUCT
 from priceloom.operators.costs import profit_before_ads, with_costs
-from priceloom.plans.periods import PERIOD_DAYS, ad_spend, with_sales
+from priceloom.plans.periods import PERIOD_DAYS, with_trade
 
 OPEN = "status = 'running' AND ended_at IS NULL"
 MEASUREMENTS = ("orders", "units", "revenue", "ads_spend", "profit", "discount_contaminated", "validity_score")
 
+_CASTS = {"units": str, "revenue": money, "profit": fine_money}
+# Aggregates over the two periods of a trial.
+_COMPARISON = {
+    **{f"baseline_{name}": f"max(if(baseline, {name}, NULL))" for name in _CASTS},
+    **{f"{name}_uplift": cast(f"sum(if(baseline, -{name}, {name}))") for name, cast in _CASTS.items()},
+}
+
 
 def with_trial_days(experiments: DataFrame, today: date) -> DataFrame:
     """Make each experiment a period: from its start up to the day before its end, or through ``today``."""
@@ -27,13 +34,9 @@ def with_trial_days(experiments: DataFrame, today: date) -> DataFrame:
     )
 
 
-def _measure(
-    periods: DataFrame, key: Sequence[str], sales: DataFrame, ad_reports: DataFrame, costs: DataFrame, today: date
-) -> DataFrame:
-    traded = with_sales(periods.drop(*MEASUREMENTS), key, sales, today)
-    advertised = traded.join(ad_spend(periods, key, ad_reports, today), list(key), "left")
+def _measure(periods: DataFrame, key: Sequence[str], sales: DataFrame, ads: DataFrame, costs: DataFrame) -> DataFrame:
     return derive(
-        derive(with_costs(advertised, costs), ads_spend="coalesce(ads_spend, 0)"),
+        with_costs(with_trade(periods.drop(*MEASUREMENTS), key, sales, ads), costs),
         orders="lines",
         profit=fine_money(f"{profit_before_ads('units', 'revenue')} - ads_spend"),
         discount_contaminated="coalesce(lowest_price < tested_price, false)",
@@ -49,7 +52,7 @@ def experiment_results(
     A trial is contaminated if anything sold below the tested price, and as valid as the share of its
     units that sold at exactly that price.
     """
-    measured = _measure(with_trial_days(experiments, today), ["id"], sales, ad_reports, costs, today)
+    measured = _measure(with_trial_days(experiments, today), ["id"], sales, ad_reports, costs)
     return measured.selectExpr("id AS experiment_id", *PRODUCT, "tested_price", "days", *MEASUREMENTS)
 
 
@@ -83,24 +86,19 @@ def _with_overlaps(trials: DataFrame) -> DataFrame:
     return derive(trials, overlapping="begun - already_over - 1")
 
 
+def with_uplift(trials: DataFrame, sales: DataFrame, ad_reports: DataFrame, costs: DataFrame) -> DataFrame:
+    """Add each trial's baseline and uplift, whether its ``goal_met``, and whether it ``was_undercut`` by a discount."""
+    phases = _measure(trials_and_baselines(trials), ["id", "baseline"], sales, ad_reports, costs)
+    compared = summarize(phases, ["id"], **_COMPARISON, was_undercut="bool_or(discount_contaminated AND NOT baseline)")
+    goal_met = "CASE goal WHEN 'revenue' THEN revenue_uplift > 0 WHEN 'profit' THEN profit_uplift > 0 END"
+    return derive(trials.join(compared, "id"), goal_met=goal_met)
+
+
 def experiment_uplift(
     experiments: DataFrame, sales: DataFrame, ad_reports: DataFrame, costs: DataFrame, today: date
 ) -> DataFrame:
     """Each trial of at least a day against its baseline, and how many other trials muddy the comparison."""
     trials = with_trial_days(experiments, today).where("days > 0")
-    phases = _measure(trials_and_baselines(trials), ["id", "baseline"], sales, ad_reports, costs, today)
-    casts = {"units": str, "revenue": money, "profit": fine_money}
-    figures = {
-        **{f"baseline_{name}": f"max(if(baseline, {name}, NULL))" for name in casts},
-        **{f"{name}_uplift": cast(f"sum(if(baseline, -{name}, {name}))") for name, cast in casts.items()},
-    }
-    compared = _with_overlaps(trials).join(summarize(phases, ["id"], **figures), "id")
-    return compared.selectExpr(
-        "id AS experiment_id",
-        *PRODUCT,
-        "goal",
-        "days",
-        *figures,
-        "overlapping",
-        "CASE goal WHEN 'revenue' THEN revenue_uplift > 0 WHEN 'profit' THEN profit_uplift > 0 END AS goal_met",
-    )
+    overlaps = _with_overlaps(trials).select("id", "overlapping")
+    compared = with_uplift(trials, sales, ad_reports, costs).join(overlaps, "id")
+    return compared.selectExpr("id AS experiment_id", *PRODUCT, "goal", "days", *_COMPARISON, "overlapping", "goal_met")

@@ -1,8 +1,8 @@
 """Measuring a product's trade over periods of days, which may overlap.
 
 A period has a unique ``key``, a product, a ``first_day``, a ``last_day`` and a ``price`` of interest.
-Periods only ever meet totals per day, never order lines, so a period costs as much as its days do.
-Lines from before a product's first period, and of products without one, are dropped as they are read.
+Periods never meet order lines, only totals per day. Lines from before a product's first period, and of
+products without one, are dropped as they are read.
 """
 
 from collections.abc import Sequence
@@ -12,58 +12,63 @@ from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import money, over
 from priceloom.functions.frames import derive, stack, summarize, sums
-from priceloom.functions.joins import period_join, sieve
+from priceloom.functions.joins import period_join
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY
-from priceloom.operators.ads import product_day_ads
+from priceloom.functions.prefixes import half_totals
+from priceloom.functions.sieves import sieve
 from priceloom.operators.ledger import TOTAL_REVENUE, daily_prices
 
 PERIOD_DAYS = "greatest(0, datediff(last_day, first_day) + 1)"
 
 _PRODUCT_PRICE = (*PRODUCT, "price")
-
-
-def _spans(periods: DataFrame, key: Sequence[str]) -> DataFrame:
-    return periods.where("first_day <= last_day").selectExpr(*key, *_PRODUCT_PRICE, "first_day", "last_day")
+# A product has one daily series of all its trade, and one for each price.
+_SERIES = (*PRODUCT, "whole_day", "measured_price")
+_AMOUNTS = ("revenue", "ads_spend")
+_SUMMED = ("lines", "units", *_AMOUNTS)
 
 
 def _measured_twice(rows: DataFrame) -> DataFrame:
-    """Each row once for the ``whole_day`` and once for its own price, so that one join serves both."""
+    """Each row once for the ``whole_day`` and once for its own price, so that one pass serves both."""
     doubled = derive(rows, whole_day="explode(array(true, false))")
     return derive(doubled, measured_price="if(whole_day, 0, price)")
 
 
-def with_sales(periods: DataFrame, key: Sequence[str], sales: DataFrame, today: date) -> DataFrame:
-    """Add each period's lines, units, revenue and lowest price, and how much and when it sold at its price."""
-    spans, match = _spans(periods, key), (*PRODUCT, "whole_day", "measured_price")
+def with_trade(
+    periods: DataFrame, key: Sequence[str], sales: DataFrame, ad_reports: DataFrame | None = None
+) -> DataFrame:
+    """Add each period's lines, units, revenue, ad spend and lowest price, and how much and when it sold at its price.
+
+    A period takes two lookups in a series, however long it is and however many others overlap it.
+    """
+    spans = periods.where("first_day <= last_day").selectExpr(*key, *_PRODUCT_PRICE, "first_day", "last_day")
+    trade = sales.selectExpr(*PRODUCT_DAY, "price", "lines", "units", "0BD AS ads_spend")
+    if ad_reports is not None:
+        trade = stack([trade, ad_reports.selectExpr(*PRODUCT, "report_date AS order_date", "ads_spend")])
+    reach = summarize(spans, PRODUCT, first_day="min(first_day)", last_day="max(last_day)")
+    needed = sieve(reach, PRODUCT, "first_day", "last_day")(trade, "order_date")
     days = summarize(
-        _measured_twice(sieve(sales, "order_date", spans, "first_day", PRODUCT)),
-        (*match, "order_date"),
-        **sums("lines", "units"),
+        _measured_twice(needed),
+        (*_SERIES, "order_date"),
+        **sums("lines", "units", "ads_spend"),
         revenue=TOTAL_REVENUE,
         lowest_price="min(price)",
     )
+    running = sums(*_SUMMED) | {"lowest_price": "min(lowest_price)", "first_sale": "min(order_date)"}
     totals = summarize(
-        period_join(days, _measured_twice(spans), match, today),
+        half_totals(days, _measured_twice(spans), _SERIES, **running),
         key,
-        **{name: f"sum({name}) FILTER (WHERE whole_day)" for name in ("lines", "units", "revenue")},
+        **{name: f"sum({name}) FILTER (WHERE whole_day)" for name in _SUMMED},
         lowest_price="min(lowest_price)",
         units_at_price="sum(units) FILTER (WHERE NOT whole_day)",
-        first_day_at_price="min(order_date) FILTER (WHERE NOT whole_day)",
+        first_day_at_price="min(first_sale) FILTER (WHERE NOT whole_day)",
     )
     return derive(
         periods.join(totals, list(key), "left"),
         **{name: f"coalesce({name}, 0)" for name in ("lines", "units", "units_at_price")},
-        revenue=money("coalesce(revenue, 0)"),
+        **{name: money(f"coalesce({name}, 0)") for name in _AMOUNTS},
     )
 
 
-def ad_spend(periods: DataFrame, key: Sequence[str], ad_reports: DataFrame, today: date) -> DataFrame:
-    """The ``ads_spend`` of each period that has reports."""
-    spans = _spans(periods, key)
-    days = product_day_ads(sieve(ad_reports, "report_date", spans, "first_day", PRODUCT))
-    return summarize(period_join(days, spans, PRODUCT, today), key, ads_spend=money("sum(ads_spend)"))
-
-
 def days_against_price(periods: DataFrame, sales: DataFrame, today: date) -> DataFrame:
     """Each period's selling days, with the day's totals and how much sold at and below the period's price.
 

@@ -13,7 +13,7 @@ from priceloom.operators.orders import valid_orders
 from priceloom.operators.profit import CANDIDATE_PROFIT
 from priceloom.operators.revenue import CANDIDATE_REVENUE
 from priceloom.plans.constraints import ACTIVE
-from priceloom.plans.periods import PERIOD_DAYS, with_sales
+from priceloom.plans.periods import PERIOD_DAYS, with_trade
 from priceloom.policy import TOLERANCE, WINDOW_DAYS
 
 ALLOWED_RANGE = ("min_allowed_price", "max_allowed_price")
@@ -100,7 +100,7 @@ def recommendation_outcomes(recommendations: DataFrame, sales: DataFrame, today:
         last_day=f"least(date_add({issued}, {WINDOW_DAYS}), {day(today)})",
         price="recommended_price",
     )
-    return derive(with_sales(horizons, ["id"], sales, today), days_observed=PERIOD_DAYS).selectExpr(
+    return derive(with_trade(horizons, ["id"], sales), days_observed=PERIOD_DAYS).selectExpr(
         "id AS recommendation_id",
         *PRODUCT,
         "recommended_price",

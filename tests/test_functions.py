@@ -5,13 +5,18 @@ from fractions import Fraction
 from math import floor
 from random import Random
 
+import pytest
+
 from priceloom.functions import curves
 from priceloom.functions.formulas import day, rounded_quotient, utc_date
-from priceloom.functions.frames import derive
+from priceloom.functions.frames import derive, summarize
 from priceloom.functions.joins import period_join
+from priceloom.functions.prefixes import half_totals
 from priceloom.functions.ranking import leaders, running_totals, with_ids
+from priceloom.functions.sieves import covering_ranges, sieve
 from priceloom.queries.context import TODAY
 from tests.comparison import assert_same_rows
+from tests.plans import settings
 
 
 def half_away(value: Fraction) -> int:
@@ -87,14 +92,46 @@ def test_ids_are_unique_and_do_not_depend_on_partitioning(spark):
     assert_same_rows(with_ids(numbered.drop("id").repartition(7), ["name"], after=2**40), numbered)
 
 
-def test_period_join_matches_a_plain_range_join_however_far_the_dates(spark):
-    def scattered(seed):
-        reach = f"element_at(array(40, 400, 9000, 600000), pmod(hash(id, {seed}, 0), 4) + 1)"
-        return f"date_add({day(TODAY)}, hash(id, {seed}) % {reach})"
+def scattered(seed: int) -> str:
+    """A date for each id, some weeks or many centuries from today."""
+    reach = f"element_at(array(40, 400, 9000, 600000), pmod(hash(id, {seed}, 0), 4) + 1)"
+    return f"date_add({day(TODAY)}, hash(id, {seed}) % {reach})"
+
 
+def test_period_join_matches_a_plain_range_join_however_far_the_dates(spark):
     rows = spark.range(400).selectExpr("id AS row", "id % 2 AS key", f"{scattered(1)} AS order_date")
     periods = spark.range(200).selectExpr(
         "id AS period", "id % 3 AS key", f"{scattered(2)} AS first_day", f"{scattered(3)} AS last_day"
     )
     expected = rows.join(periods, "key").where("order_date BETWEEN first_day AND last_day")
     assert_same_rows(period_join(rows, periods, ["key"], TODAY), expected)
+
+
+def test_two_lookups_give_the_totals_of_any_of_many_overlapping_periods(spark):
+    rows = spark.range(900).selectExpr("id % 2 AS key", f"{scattered(1)} AS order_date", "hash(id) % 50 AS units")
+    days = summarize(rows, ("key", "order_date"), units="sum(units)", least="min(units)")
+    last_day = f"if(id % 5 = 0, date_add(first_day, int(id % 3)), {scattered(3)}) AS last_day"
+    periods = spark.range(3000).selectExpr("id AS period", "id % 3 AS key", f"{scattered(2)} AS first_day", last_day)
+    periods, measures = periods.where("first_day <= last_day"), {"units": "sum(units)", "least": "min(least)"}
+
+    halves = half_totals(days, periods, ["key"], **measures)
+    assert halves.count() == periods.count() + periods.where("first_day < last_day").count()
+    pairs = days.join(periods, "key").where("order_date BETWEEN first_day AND last_day")
+    assert_same_rows(summarize(halves, ["period"], **measures).dropna(), summarize(pairs, ["period"], **measures))
+    assert pairs.count() > 20 * halves.count()
+
+
+def test_covering_ranges_leave_out_the_widest_gaps():
+    ranges = [(50, 60), (1, 9), (2, 3), (10, 12), (15, 20), (100, 100)]
+    assert covering_ranges(ranges, most=9) == [(1, 12), (15, 20), (50, 60), (100, 100)]
+    assert covering_ranges(ranges, most=2) == [(1, 60), (100, 100)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_sieve_keeps_every_needed_row_and_few_older_ones(spark, broadcast_limit):
+    needs = spark.range(500).selectExpr("id AS key", f"date_sub({day(TODAY)}, int(id % 90)) AS first_day")
+    rows = spark.range(60_000).selectExpr("id % 600 AS key", f"date_sub({day(TODAY)}, int(id DIV 600)) AS sold")
+    needed = rows.join(needs, "key").where("sold >= first_day").select(*rows.columns)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = sieve(needs, ["key"], "first_day", day(TODAY))(rows, "sold")
+        assert needed.exceptAll(kept).isEmpty() and kept.count() < 1.05 * needed.count()
