@@ -22,8 +22,12 @@ def valid_orders(order_lines: DataFrame) -> DataFrame:
 
 def order_economics(order_lines: DataFrame, costs: DataFrame) -> DataFrame:
     """Revenue, marketplace fee and profit before ads of every valid line."""
-    lines = derive(with_costs(valid_orders(order_lines), costs), revenue=money("price * quantity"))
-    return lines.selectExpr(
+    return line_economics(with_costs(valid_orders(order_lines), costs))
+
+
+def line_economics(costed_lines: DataFrame) -> DataFrame:
+    """:func:`order_economics` of valid lines that already have their costs."""
+    return derive(costed_lines, revenue=money("price * quantity")).selectExpr(
         "id",
         *LISTING,
         "order_date",
