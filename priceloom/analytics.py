@@ -7,7 +7,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from priceloom.functions.formulas import day
+from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import DESCRIPTORS, STOREFRONT
+from priceloom.functions.sieves import Sieve, everything
 from priceloom.operators import (
     ads,
     advertising,
@@ -18,6 +21,7 @@ from priceloom.operators import (
     evidence,
     ledger,
     lifetime,
+    loads,
     orders,
     profit,
     revenue,
@@ -58,10 +62,20 @@ class Analytics:
         """The same figures, with ``keep`` for the intermediates that a report uses more than once."""
         return replace(self, keep=keep)
 
+    def windows_of(self, storefronts: DataFrame) -> "Analytics":
+        """The windowed figures of only these storefronts."""
+        entries, reports, cost_rows = (
+            lookup_join(rows, storefronts, STOREFRONT, "left_semi")
+            for rows in (self.open_entries, self.tables["ad_reports"], self.tables["product_costs"])
+        )
+        theirs = self.tables.replacing(ad_reports=reports, product_costs=cost_rows)
+        stored = self.keep(ledger.compact(entries))
+        return Analytics(theirs, self.today, self.policy, stored, self.descriptors, self.keep)
+
     @cached_property
     def recent(self) -> "RecentAnalytics":
         """The windowed figures from one kept ledger of recent entries, for reports that need several."""
-        entries = self.keep(self._compact(windows.recent(self.ledger, self.assessed_windows)))
+        entries = self.keep(self._compact(self._recent_entries(self.assessed_windows, "last_entry")))
         given = {field.name: getattr(self, field.name) for field in fields(Analytics)} | {"stored_ledger": entries}
         return RecentAnalytics(**given, known_windows=self.assessed_windows)
 
@@ -74,7 +88,12 @@ class Analytics:
     def ledger(self) -> DataFrame:
         """All ledger entries, cancelled and future ones too."""
         entries = ledger.entries(self.tables["order_lines"]) if self.stored_ledger is None else self.stored_ledger
-        return entries.drop(*(name for name in DESCRIPTORS if name not in self.descriptors))
+        return self._described(entries)
+
+    @property
+    def open_entries(self) -> DataFrame:
+        """The entries that may lie in a window or after it, which is all of them until the windows are known."""
+        return self.ledger
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -94,7 +113,7 @@ class Analytics:
     @cached_property
     def assessed_windows(self) -> DataFrame:
         """The windows with whether their storefront qualifies."""
-        return self.keep(windows.assessed_windows(self.sales, self.today, self.policy))
+        return self.keep(windows.assessed_windows(self.ledger, self.today, self.policy))
 
     @cached_property
     def recent_sales(self) -> DataFrame:
@@ -104,7 +123,7 @@ class Analytics:
     @cached_property
     def recent_ads(self) -> DataFrame:
         """The ad reports since the start of the windows and hardly any others, not yet shuffled."""
-        return windows.recent(self.tables["ad_reports"], self.windows, "report_date")
+        return self._sieve(self.windows, day(date.max))(self.tables["ad_reports"], "report_date")
 
     @cached_property
     def window_sales(self) -> DataFrame:
@@ -180,7 +199,8 @@ class Analytics:
     def trailing_ads(self) -> DataFrame:
         """Each product's ad totals over the latest 60 days of reports."""
         reports = self.tables["ad_reports"]
-        return ads.trailing_ads(reports, self.keep(ads.report_windows(reports, self.policy.window_days)))
+        latest = self.keep(ads.report_windows(reports, self.policy.window_days))
+        return ads.trailing_ads(self._sieve(latest)(reports, "report_date"), latest)
 
     def order_economics(self) -> DataFrame:
         return orders.order_economics(self.tables["order_lines"], self.unit_costs)
@@ -192,8 +212,8 @@ class Analytics:
         return contribution.daily_sales_ads_fact(contribution.daily_activity(self.activity))
 
     def sku_ad_contribution(self) -> DataFrame:
-        latest = windows.trailing_windows(self.activity, "report_date", days=self.policy.window_days)
-        return contribution.sku_ad_contribution(self.activity, self.keep(latest))
+        latest = self.keep(windows.trailing_windows(self.activity, "report_date", days=self.policy.window_days))
+        return contribution.sku_ad_contribution(self._sieve(latest)(self.activity, "report_date"), latest)
 
     def orders_with_ads(self) -> DataFrame:
         return lifetime.orders_with_ads(*self._unfiltered())
@@ -255,7 +275,17 @@ class Analytics:
         return advertising.ad_opportunities(self.ad_signals(stored_products), self.policy)
 
     def _since(self, periods: DataFrame) -> DataFrame:
-        return windows.recent(self.past_sales, periods)
+        return ledger.up_to(ledger.sales(self._recent_entries(periods, "period_end")), self.today)
+
+    def _recent_entries(self, periods: DataFrame, last_day: str) -> DataFrame:
+        return self._sieve(periods, last_day)(self.open_entries, "order_date")
+
+    def _sieve(self, periods: DataFrame, last_day: str = "period_end") -> Sieve:
+        # A sieve is fixed when it is made, so reports that follow their inputs go without.
+        return everything if self.keep is lazily else windows.window_sieve(periods, last_day)
+
+    def _described(self, entries: DataFrame) -> DataFrame:
+        return entries.drop(*(name for name in DESCRIPTORS if name not in self.descriptors))
 
     def _compact(self, entries: DataFrame) -> DataFrame:
         return ledger.compact(entries) if self.stored_ledger is None else entries
@@ -264,6 +294,32 @@ class Analytics:
         return self.tables["order_lines"], self.tables["ad_reports"], self.unit_costs
 
 
+@dataclass(frozen=True, kw_only=True)
+class LedgerAnalytics(Analytics):
+    """The layer over an order ledger. Windows come from its daily ``tallies``, and figures from its ``open_lines``.
+
+    A windowed report thus reads the recent lines once and the older ones never.
+    """
+
+    open_lines: DataFrame
+    tallies: DataFrame
+
+    @cached_property
+    def open_entries(self) -> DataFrame:
+        return self._described(ledger.entries(self.open_lines))
+
+    @cached_property
+    def windows(self) -> DataFrame:
+        return self.assessed_windows.select(*STOREFRONT, "period_start", "period_end")
+
+    @cached_property
+    def assessed_windows(self) -> DataFrame:
+        return self.keep(windows.assessed_windows(loads.as_entries(self.tallies), self.today, self.policy))
+
+    def _recent_entries(self, periods: DataFrame, last_day: str) -> DataFrame:
+        return self.open_entries
+
+
 @dataclass(frozen=True, kw_only=True)
 class RecentAnalytics(Analytics):
     """The layer over a stored ledger that has already been cut to ``known_windows`` and what follows them."""
@@ -287,8 +343,8 @@ class RecentAnalytics(Analytics):
         """Each product's gross units, revenue and ad spend. Their window never starts before that of the sales."""
         return contribution.product_actuals(self.ledger, self.recent_ads, self.policy.window_days)
 
-    def _since(self, periods: DataFrame) -> DataFrame:
-        return self.past_sales
+    def _recent_entries(self, periods: DataFrame, last_day: str) -> DataFrame:
+        return self.ledger
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from priceloom.functions.formulas import money, present
 from priceloom.functions.frames import derive, summarize
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY, STOREFRONT
-from priceloom.operators.windows import recent, trailing_windows, within
+from priceloom.operators.windows import trailing_windows, within
 from priceloom.policy import WINDOW_DAYS
 
 AD_MEASURES = ("ads_spend", "impressions", "clicks", "ads_units", "ads_sales_revenue")
@@ -65,7 +65,7 @@ def report_windows(ad_reports: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
 
 def latest_reports(ad_reports: DataFrame, windows: DataFrame) -> DataFrame:
     """The :func:`report_days` inside the :func:`report_windows`."""
-    return within(report_days(recent(ad_reports, windows, "report_date")), windows, "report_date")
+    return within(report_days(ad_reports), windows, "report_date")
 
 
 def trailing_ads(ad_reports: DataFrame, windows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY
 from priceloom.operators.costs import profit_before_ads, with_product_costs
 from priceloom.operators.ledger import daily_totals
-from priceloom.operators.windows import recent, within
+from priceloom.operators.windows import window_sieve, within
 
 _PERIODS = {"before": "order_date < latest_start", "now": "order_date >= latest_start"}
 _MEASURES = {"units": str, "revenue": money, "ads_spend": money}
@@ -23,7 +23,7 @@ def profit_bridge(sales: DataFrame, ad_reports: DataFrame, costs: DataFrame, win
     both = windows.withColumnRenamed("period_start", "latest_start")
     both = derive(both, period_start="date_sub(latest_start, datediff(period_end, latest_start) + 1)")
     spend = ad_reports.where("sku IS NOT NULL").selectExpr(*PRODUCT, "report_date AS order_date", "ads_spend")
-    trade = recent(stack([sales.select(*PRODUCT_DAY, "price", "lines", "units"), spend]), both)
+    trade = window_sieve(both)(stack([sales.select(*PRODUCT_DAY, "price", "lines", "units"), spend]), "order_date")
     figures = {
         f"{measure}_{period}": typed(f"coalesce(sum({measure}) FILTER (WHERE {dated}), 0)")
         for measure, typed in _MEASURES.items()

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import day, day_bit, over, present
 from priceloom.functions.frames import derive, summarize
-from priceloom.functions.joins import lookup_join, sieve
+from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import STOREFRONT
+from priceloom.functions.sieves import Sieve, sieve
 from priceloom.policy import DEFAULT_POLICY, WINDOW_DAYS, Policy
 
 
@@ -24,35 +25,38 @@ def trailing_windows(
     return derive(ends, period_start=f"date_sub(period_end, {days - 1})")
 
 
-def assessed_windows(sales: DataFrame, today: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def assessed_windows(ledger: DataFrame, today: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Sales windows with their ``trading_days`` and whether they hold enough trade to be analysed.
 
     Finding both in one pass lets the verdict travel with the rows, so that product figures need not
-    be computed a second time to be rolled up.
+    be computed a second time to be rolled up. ``last_entry`` is the latest date of any entry, even a cancelled one.
     """
     # Whatever day a window ends on, it holds every sale of the 60 days up to today and none after.
     # Only older days have to be told apart.
     recent = day(today - timedelta(days=policy.window_days - 1))
     stretches = summarize(
-        derive(sales, stretch=f"if(order_date <= {day(today)}, least(order_date, {recent}), NULL)"),
+        derive(ledger, stretch=f"if(NOT cancelled AND order_date <= {day(today)}, least(order_date, {recent}), NULL)"),
         (*STOREFRONT, "stretch"),
-        latest="max(order_date)",
+        last_sale="max(if(cancelled, NULL, order_date))",
+        last_entry="max(order_date)",
         units="sum(units)",
         day_bits=f"bit_or({day_bit('order_date')})",
     )
-    bounded = derive(stretches, period_end=f"least(max(latest) {over(STOREFRONT)}, {day(today)})")
+    selling = derive(stretches, latest=f"max(last_sale) {over(STOREFRONT)}").where("latest IS NOT NULL")
+    bounded = derive(selling, period_end=f"least(latest, {day(today)})")
     totals = summarize(
         derive(bounded, period_start=f"date_sub(period_end, {policy.window_days - 1})"),
         (*STOREFRONT, "period_start", "period_end"),
+        last_entry="max(last_entry)",
         trading_days="bit_count(bit_or(if(stretch >= period_start, day_bits, 0)))",
         units="sum(if(stretch >= period_start, units, 0))",
     )
     return derive(totals, qualified_marketplace=policy.qualifies("trading_days", "units")).drop("units")
 
 
-def recent(rows: DataFrame, windows: DataFrame, column: str = "order_date") -> DataFrame:
-    """The rows from the start of their storefront's window on, and hardly any others. This takes no shuffle."""
-    return sieve(rows, column, windows, "period_start", STOREFRONT)
+def window_sieve(windows: DataFrame, last_day: str = "period_end") -> Sieve:
+    """Keeps the rows from the start of their storefront's stored window to ``last_day``, and few older ones."""
+    return sieve(windows, STOREFRONT, "period_start", last_day)
 
 
 def within(rows: DataFrame, windows: DataFrame, column: str = "order_date") -> DataFrame:

@@ -24,7 +24,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str, today: date = TOD
 def ad_spend_reconciliation(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How much reported ad spend is charged to products, and why the rest is not."""
     layer = figures(spark, data_dir, today)
-    days = allocation.selling_days(windows.recent(layer.past_sales, layer.assessed_windows))
+    days = allocation.selling_days(windows.window_sieve(layer.assessed_windows)(layer.past_sales, "order_date"))
     return audits.ad_spend_reconciliation(layer.tables["ad_reports"], days, layer.assessed_windows)
 
 

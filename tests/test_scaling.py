@@ -1,43 +1,16 @@
 """Properties of the physical plans that decide whether the queries hold up on large, lopsided data."""
 
 import re
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from priceloom import Analytics, Tables
 from priceloom.queries.catalog import QUERIES
-from priceloom.queries.context import analytics
+from priceloom.queries.context import TODAY, analytics
 from tests.builders import ad, add_file, ago, cost, daily_lines, line, write_tables
 from tests.comparison import assert_same_rows, defined
-
-# Settings under which a few thousand rows are too many to broadcast or to leave in one task.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "16",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-}
-
-
-@contextmanager
-def settings(spark, values):
-    earlier = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
-def plan_of(frame, mode="simple"):
-    with redirect_stdout(StringIO()) as text:
-        frame.explain(mode=mode)
-    return text.getvalue()
+from tests.plans import AS_IF_LARGE, plan_of, scans, settings
 
 
 @pytest.fixture
@@ -54,7 +27,7 @@ def written(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("name", "scans"),
+    ("name", "passes"),
     [
         ("daily_sales_ads_fact", 1),
         ("lifetime_price_points", 1),
@@ -71,11 +44,11 @@ def written(monkeypatch):
         ("recommendation_outcomes", 1),
     ],
 )
-def test_core_plans_stay_in_the_jvm_and_force_no_broadcast(spark, market_dir, written, name, scans):
+def test_core_plans_stay_in_the_jvm_and_force_no_broadcast(spark, market_dir, written, name, passes):
     with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}):
         plans = "\n".join([plan_of(QUERIES[name](spark, market_dir)), *written])
     assert not re.search("Broadcast|Cartesian|Python|Pandas", plans)
-    assert plans.count("order_lines.parquet") == scans
+    assert plans.count("order_lines.parquet") == passes
     # Only the sieve of dates, whose size is bounded, is gathered in one task.
     gathered = re.findall(r"SinglePartition.*\n.*functions=\[(\w+\([a-z_(]+)", plans)
     assert len(gathered) == plans.count("SinglePartition")
@@ -103,6 +76,23 @@ def test_the_old_history_of_active_sellers_is_never_shuffled(spark, tmp_path):
         assert layer.recent.ledger.count() == len(lines)
 
 
+@pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["few sellers", "many sellers"])
+def test_a_dormant_seller_opens_the_files_of_their_own_dates_and_none_since(spark, tmp_path, size):
+    data_dir = write_tables(tmp_path, order_lines=daily_lines(range(900, 930), user_id="dormant"))
+    for first in range(0, 1080, 60):
+        add_file(data_dir, "order_lines", daily_lines(range(first, first + 60)))
+    with settings(spark, size):
+        recent = analytics(spark, data_dir).recent_sales
+        assert [scan["rows"] for scan in scans(recent, "order_lines")] == [60 + 30 + 60]
+        assert recent.count() == 60 + 30
+
+
+def test_a_live_view_reads_the_orders_at_most_four_times(spark, market_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(Analytics(Tables.in_folder(spark, market_dir), TODAY).dashboard_summary())
+    assert plan.count("order_lines.parquet") <= 4 and "Subquery" not in plan
+
+
 @pytest.mark.parametrize("name", ["order_economics", "window_orders", "sku_pricing_scores", "allocate_ads"])
 def test_the_join_partition_of_a_hot_product_is_split(spark, tmp_path, name):
     sellers = [f"seller{number}" for number in range(400)]
