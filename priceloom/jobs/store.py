@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from priceloom.analytics import Analytics
 from priceloom.jobs.caches import Caches
 from priceloom.jobs.cost_store import MERGED_COSTS, CostStore
+from priceloom.jobs.order_ledger import OrderLedger
 from priceloom.jobs.plan_store import PlanStore
 from priceloom.policy import DEFAULT_POLICY, Policy
 from priceloom.sources.schemas import PLAN_TABLES
@@ -15,7 +16,7 @@ from priceloom.sources.tables import Tables
 
 
 class Store:
-    """The costs, plans and served tables under ``path``. What has not been stored yet comes from ``inputs``."""
+    """The orders, costs, plans and served tables under ``path``. What is not stored yet comes from ``inputs``."""
 
     def __init__(self, spark: SparkSession, path: str, inputs: Tables):
         self.spark = spark
@@ -23,6 +24,10 @@ class Store:
         self.inputs = inputs
         self.caches = Caches.in_store(spark, path)
 
+    @cached_property
+    def orders(self) -> OrderLedger:
+        return OrderLedger(self.spark, f"{self.path}/orders")
+
     @cached_property
     def costs(self) -> CostStore:
         return CostStore(self.spark, f"{self.path}/costs", self.inputs)
@@ -32,15 +37,22 @@ class Store:
         return PlanStore(self.spark, f"{self.path}/plans", self.inputs)
 
     def tables(self) -> Tables:
-        """The inputs, with the stored costs and plan tables in place of the given ones."""
+        """The inputs, with the stored order lines, costs and plan tables in place of the given ones."""
 
         def load(name: str) -> DataFrame:
+            if name == "order_lines" and self.orders.exists():
+                return self.orders.lines()
             if name == MERGED_COSTS:
                 return self.costs.costs()
             return self.plans[name] if name in PLAN_TABLES else self.inputs[name]
 
         return Tables(load)
 
+    def analytics(self, today: date, policy: Policy = DEFAULT_POLICY) -> Analytics:
+        """The reports over :meth:`tables`. With an order ledger, the windowed ones read no older history."""
+        layer = self.orders.analytics if self.orders.exists() else Analytics
+        return layer(self.tables(), today, policy)
+
     def run_cycle(self, today: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         """Merge cost edits, load requests, advise, measure experiments and delete; then list every plan record.
 
@@ -53,7 +65,7 @@ class Store:
         taken = deletions.selectExpr("recommendation_id AS id")
         self.costs.merge(self.inputs["cost_edits"])
         self.plans.load(requests, taken)
-        analytics = Analytics(self.tables(), today, policy)
+        analytics = self.analytics(today, policy)
         self.plans.advise(analytics, taken)
         self.plans.measure_experiments(analytics)
         self.plans.delete(deletions)

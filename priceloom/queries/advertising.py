@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.analytics import Analytics
 from priceloom.models import budget
 from priceloom.operators import dashboard
 from priceloom.queries.context import TODAY, analytics, figures, open_store
@@ -26,7 +25,7 @@ def ad_opportunities(
 ) -> DataFrame:
     """The extra ad spend worth making, from freshly stored product figures and live ad reports."""
     store = open_store(spark, data_dir, output_dir)
-    layer = Analytics(store.tables(), today, keep=materialize)
+    layer = store.analytics(today).keeping(materialize)
     return layer.ad_opportunities(store.caches.rebuild("product_opportunities", layer))
 
 

@@ -18,8 +18,10 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return Tables.in_folder(spark, data_dir)[table]
 
 
-def analytics(spark: SparkSession, data_dir: str, today: date = TODAY) -> Analytics:
-    """The analytics layer over the tables in ``data_dir``."""
+def analytics(spark: SparkSession, data_dir: str, today: date = TODAY, store_dir: str | None = None) -> Analytics:
+    """The analytics layer over the tables in ``data_dir``, with whatever the store at ``store_dir`` holds instead."""
+    if store_dir:
+        return open_store(spark, data_dir, store_dir).analytics(today).keeping(materialize)
     return Analytics(Tables.in_folder(spark, data_dir), today, keep=materialize)
 
 

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.analytics import Analytics
 from priceloom.functions.calendar import month_ends
 from priceloom.jobs.batches import PricePointHistory
 from priceloom.jobs.plan_store import stage_requests
@@ -89,7 +88,7 @@ def price_recommendations(
 ) -> DataFrame:
     """Store and return, per active plan item, the allowed price that serves its goal best, or a hold."""
     store = open_store(spark, data_dir, output_dir)
-    return store.plans.advise(Analytics(store.tables(), today))
+    return store.plans.advise(store.analytics(today))
 
 
 def experiment_results(
@@ -97,7 +96,7 @@ def experiment_results(
 ) -> DataFrame:
     """Measure each price experiment's sales, profit and validity, and store them on it."""
     store = open_store(spark, data_dir, output_dir)
-    return store.plans.measure_experiments(Analytics(store.tables(), today))
+    return store.plans.measure_experiments(store.analytics(today))
 
 
 def experiment_uplift(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

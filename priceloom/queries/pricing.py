@@ -9,6 +9,7 @@ from priceloom.operators import costs, dashboard, evidence, profit, revenue
 from priceloom.policy import Policy
 from priceloom.queries.context import TODAY, analytics, figures
 from priceloom.sources.tables import Tables
+from priceloom.storage.scratch import materialize
 
 
 def marketplace_metrics(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -58,9 +59,11 @@ def best_revenue_price(spark: SparkSession, data_dir: str, today: date = TODAY)
     return revenue.best_revenue_price(figures(spark, data_dir, today).revenue_model)
 
 
-def revenue_opportunities(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def revenue_opportunities(
+    spark: SparkSession, data_dir: str, today: date = TODAY, store_dir: str | None = None
+) -> DataFrame:
     """The revenue that better pricing would add to each qualified product."""
-    return analytics(spark, data_dir, today).revenue_opportunities()
+    return analytics(spark, data_dir, today, store_dir).revenue_opportunities()
 
 
 def current_profit_after_ads(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -73,25 +76,31 @@ def best_profit_price(spark: SparkSession, data_dir: str, today: date = TODAY) -
     return profit.best_profit_price(figures(spark, data_dir, today).profit_model)
 
 
-def profit_opportunities(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def profit_opportunities(
+    spark: SparkSession, data_dir: str, today: date = TODAY, store_dir: str | None = None
+) -> DataFrame:
     """The profit that better pricing would add to each qualified product."""
-    return analytics(spark, data_dir, today).profit_opportunities()
+    return analytics(spark, data_dir, today, store_dir).profit_opportunities()
 
 
 def profit_opportunities_net_margin(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Profit opportunities with unmodeled products valued at their margin after ads."""
-    layer = Analytics(Tables.in_folder(spark, data_dir), today, Policy(net_margin=True))
+    layer = Analytics(Tables.in_folder(spark, data_dir), today, Policy(net_margin=True), keep=materialize)
     return layer.profit_opportunities()
 
 
-def product_opportunities(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def product_opportunities(
+    spark: SparkSession, data_dir: str, today: date = TODAY, store_dir: str | None = None
+) -> DataFrame:
     """The dashboard's product list, computed live."""
-    return analytics(spark, data_dir, today).product_opportunities()
+    return analytics(spark, data_dir, today, store_dir).product_opportunities()
 
 
-def marketplace_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def marketplace_summary(
+    spark: SparkSession, data_dir: str, today: date = TODAY, store_dir: str | None = None
+) -> DataFrame:
     """The dashboard's summary of each storefront, computed live."""
-    return analytics(spark, data_dir, today).dashboard_summary()
+    return analytics(spark, data_dir, today, store_dir).dashboard_summary()
 
 
 def cost_edit_impact(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

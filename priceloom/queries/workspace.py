@@ -53,9 +53,11 @@ def workspace_best_prices(spark: SparkSession, data_dir: str, today: date = TODA
     return workspace.workspace_best_prices(figures(spark, data_dir, today).response_model)
 
 
-def workspace_summary(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def workspace_summary(
+    spark: SparkSession, data_dir: str, today: date = TODAY, store_dir: str | None = None
+) -> DataFrame:
     """Each product's totals, best prices and opportunities, computed live."""
-    return analytics(spark, data_dir, today).workspace_summary()
+    return analytics(spark, data_dir, today, store_dir).workspace_summary()
 
 
 def best_price_agreement(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
