@@ -57,8 +57,8 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         Caches.in_store(spark, options.store).publish()
     if options.data:
         inputs = Tables.in_folder(spark, options.data)
-        current = Store(spark, options.store, inputs).tables() if options.store else inputs
-        views.publish(Analytics(current, options.today))
+        store = Store(spark, options.store, inputs) if options.store else None
+        views.publish(store.analytics(options.today) if store else Analytics(inputs, options.today))
     return spark.sql(options.statement)
 
 
@@ -77,7 +77,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:<34}{inspect.getdoc(query).splitlines()[0]}")
     elif options.command == "superseded":
-        for folder in superseded_folders(create_session(), options.store):
+        spark = create_session()
+        # A job that stopped right after its commit has left the published names on the copy before.
+        Caches.in_store(spark, options.store).follow()
+        for folder in superseded_folders(spark, options.store):
             print(folder)
     else:
         result = (_ask if options.command == "sql" else _run)(create_session(), options)

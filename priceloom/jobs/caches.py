@@ -1,7 +1,6 @@
 """The five stored tables that the dashboard and the workspace are served from."""
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -13,12 +12,13 @@ from priceloom.functions.formulas import day, money, present
 from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY, STOREFRONT
-from priceloom.operators.ledger import compact
-from priceloom.policy import DEFAULT_POLICY, Policy
+from priceloom.functions.skipping import with_keys
+from priceloom.operators.pages import product_pages
 from priceloom.session import concurrently
-from priceloom.sources.tables import Tables
+from priceloom.storage.catalog import ServedNames
+from priceloom.storage.layouts import Layout
 from priceloom.storage.scratch import Scratch
-from priceloom.storage.tables import Layout, StoredTable
+from priceloom.storage.tables import StoredTable, TableGroup
 
 
 class _Cache(NamedTuple):
@@ -34,8 +34,8 @@ CACHES = {
     "workspace_summary": _Cache(Analytics.workspace_summary, PRODUCT),
     "daily_dynamics": _Cache(Analytics.daily_dynamics, PRODUCT_DAY),
 }
-# The session setting that remembers whose tables are published.
-_PUBLISHED = "spark.priceloom.publishedCaches"
+# Files are sorted by key, so their statistics lead to a seller. A SKU may occur in any row group of several sellers.
+_LOOKUP_KEYS = ("user_id", "sku")
 
 
 def sql_name(name: str) -> str:
@@ -55,31 +55,52 @@ class Caches:
         return cls(spark, f"{store}/caches")
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", Layout.by_seller(self.spark, CACHES[name].key))
+        """One of the tables, as of the latest commit."""
+        return _member(TableGroup(self.spark, self.folder), name)
 
-    def publish(self) -> None:
-        """Let the session's SQL query each stored table by its :func:`sql_name`, which needs no inputs.
+    def publish(self, database: str = "default") -> None:
+        """Let SQL query each table that is stored by its :func:`sql_name` in ``database``, which needs no inputs.
 
-        The names follow this session's rebuilds and refreshes. To see those of another, publish again.
+        The names are in the shared catalog. Every session sees them, and whichever session rebuilds or refreshes
+        the tables moves them on to the new copies.
         """
-        self.spark.conf.set(_PUBLISHED, self.folder)
+        names, tables = ServedNames(self.spark, self.folder), self._stored()
+        if tables:
+            names.switch_to(tables)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         for name in CACHES:
-            if (table := self.table(name)).exists():
-                self._serve(name, table)
+            view = f"{database}.{sql_name(name)}"
+            if name in tables:
+                names.define(view, name, tables[name].schema.names)
             else:
-                self.spark.catalog.dropTempView(sql_name(name))
+                self.spark.sql(f"DROP VIEW IF EXISTS {view}")
+
+    def follow(self) -> None:
+        """Move the published names, if there are any, on to the latest commit. Every job here ends with this."""
+        names = ServedNames(self.spark, self.folder)
+        if names.exist():
+            names.switch_to(self._stored())
 
     def rebuild(self, name: str, analytics: Analytics, **notes: str) -> DataFrame:
         """Replace one table whole and return it as read back."""
+        table = self.table(name)
         with Scratch(self.spark) as scratch:
-            return self._replace(name, analytics.keeping(scratch.keep), **notes)
+            table.replace(CACHES[name].report(analytics.keeping(scratch.keep)), **notes)
+        self.follow()
+        return table.read()
 
-    def rebuild_all(self, inputs: Tables, today: date, policy: Policy = DEFAULT_POLICY) -> None:
-        """Replace all five tables, computing what they share once."""
-        inputs.check(*CORE_INPUTS)
-        with Scratch(self.spark) as scratch:
-            analytics = SharedAnalytics.of(Analytics(inputs, today, policy, keep=scratch.keep))
-            concurrently(self.spark, *(partial(self._replace, name, analytics) for name in CACHES))
+    def rebuild_all(self, analytics: Analytics) -> None:
+        """Replace all five tables in one commit, computing what they share once."""
+        analytics.tables.check(*CORE_INPUTS)
+        group = TableGroup(self.spark, self.folder)
+        with Scratch(self.spark) as scratch, group.together():
+            shared = SharedAnalytics.of(analytics.keeping(scratch.keep))
+
+            def store(name: str) -> None:
+                _member(group, name).replace(CACHES[name].report(shared))
+
+            concurrently(self.spark, *(partial(store, name) for name in CACHES))
+        self.follow()
 
     def refresh(self, name: str, analytics: Analytics, changes: DataFrame, **notes: str) -> DataFrame:
         """Recompute only the storefronts that occur in ``changes`` and return the table as read back.
@@ -89,25 +110,33 @@ class Caches:
         table = self.table(name)
         with Scratch(self.spark) as scratch:
             touched = scratch.keep(storefronts_of(changes))
-            entries, ads, costs = (
-                lookup_join(rows, touched, STOREFRONT, "left_semi")
-                for rows in (analytics.ledger, analytics.tables["ad_reports"], analytics.tables["product_costs"])
-            )
-            theirs = analytics.tables.replacing(ad_reports=ads, product_costs=costs)
-            narrowed = replace(analytics, tables=theirs, stored_ledger=scratch.keep(compact(entries)))
-            table.replace_groups(touched, CACHES[name].report(narrowed.keeping(scratch.keep)), **notes)
-        return self._serve(name, table)
+            narrowed = analytics.keeping(scratch.keep).windows_of(touched)
+            table.replace_groups(touched, CACHES[name].report(narrowed), **notes)
+        self.follow()
+        return table.read()
 
     def lookup(self, name: str, keys: DataFrame, dates: tuple[date, date] | None = None) -> DataFrame:
         """The stored rows of the sellers, storefronts or products in ``keys``, optionally between two dates.
 
-        Only the requested sellers' buckets are opened, and the dates are pushed down to the files.
+        Only the requested sellers' buckets are opened. Unless very many keys are asked for, only the row groups
+        that hold one are read.
         """
         table = self.table(name)
         rows = table.read(table.partitions_of(keys))
         if dates:
             rows = rows.where(f"order_date BETWEEN {day(dates[0])} AND {day(dates[1])}")
-        return lookup_join(rows, keys.distinct(), keys.columns, "left_semi").selectExpr(*rows.columns)
+        return with_keys(rows, keys)
+
+    def pages(self, products: DataFrame) -> DataFrame:
+        """The :func:`product_pages` of some products, looked up in all five tables as of one commit."""
+        tables = self._stored()
+
+        def looked_up(name: str) -> DataFrame:
+            keys = products.select(*(column for column in PRODUCT if column in CACHES[name].key))
+            return with_keys(tables[name].read(tables[name].partitions_of(keys)), keys)
+
+        found = concurrently(self.spark, *(partial(looked_up, name) for name in CACHES))
+        return product_pages(dict(zip(CACHES, found, strict=True)).__getitem__)
 
     def contents(self) -> DataFrame:
         """Rows and revenue per stored table and storefront."""
@@ -117,16 +146,14 @@ class Caches:
         )
         return summarize(rows, ("table_name", *STOREFRONT), row_count="count(*)", revenue=money("sum(revenue)"))
 
-    def _replace(self, name: str, analytics: Analytics, **notes: str) -> DataFrame:
-        table = self.table(name)
-        table.replace(CACHES[name].report(analytics), **notes)
-        return self._serve(name, table)
-
-    def _serve(self, name: str, table: StoredTable) -> DataFrame:
-        rows = table.read()
-        if self.spark.conf.get(_PUBLISHED, None) == self.folder:
-            rows.createOrReplaceTempView(sql_name(name))
-        return rows
+    def _stored(self) -> dict[str, StoredTable]:
+        group = TableGroup(self.spark, self.folder)
+        return {name: group.table(name) for name in CACHES if name in group}
+
+
+def _member(group: TableGroup, name: str) -> StoredTable:
+    key = CACHES[name].key
+    return group.table(name, Layout.by_seller(group.spark, key, [column for column in _LOOKUP_KEYS if column in key]))
 
 
 def storefronts_of(rows: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from priceloom.sources.tables import Tables
 
 
 def _rebuild(name: str, store: Store, today: date, descriptors: tuple[str, ...] = DESCRIPTORS) -> DataFrame:
-    return store.caches.rebuild(name, Analytics(store.tables(), today, descriptors=descriptors))
+    return store.caches.rebuild(name, store.analytics(today).describing(*descriptors))
 
 
 def rebuild_product_opportunities(
@@ -63,7 +63,7 @@ def rebuild_all_caches(
 ) -> DataFrame:
     """Replace all five stored tables in one run, and report their rows and revenue per storefront."""
     store = open_store(spark, data_dir, output_dir)
-    store.caches.rebuild_all(store.tables(), today)
+    store.caches.rebuild_all(store.analytics(today))
     return store.caches.contents()
 
 
@@ -72,7 +72,7 @@ def serve_stored_tables(
 ) -> DataFrame:
     """Store the five tables, offer them to SQL by name, and assemble every product's page through those names."""
     store = open_store(spark, data_dir, output_dir)
-    store.caches.rebuild_all(store.tables(), today)
+    store.caches.rebuild_all(store.analytics(today))
     store.caches.publish()
     return product_pages(lambda name: spark.table(sql_name(name)))
 
@@ -87,6 +87,15 @@ def snapshot_lookup(
     return store.caches.lookup("daily_dynamics", planned, dates=(today.replace(day=1), today))
 
 
+def planned_product_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """Store the five tables, then assemble by key lookups the pages of the products in active plan items."""
+    store = open_store(spark, data_dir, output_dir)
+    store.caches.rebuild_all(store.analytics(today))
+    return store.caches.pages(store.plans[ITEMS].where(ACTIVE))
+
+
 def incremental_opportunity_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:

@@ -14,9 +14,25 @@ from priceloom.queries import planning, serving
 from priceloom.queries.context import TODAY, analytics
 from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLAN_TABLES, PLANS, RECOMMENDATIONS
 from priceloom.storage.tables import StoredTable, TableGroup, superseded_folders
-from tests.builders import ad, add_file, ago, cost, daily_lines, edit, experiment, item, keyed, line, plan, write_tables
+from tests.builders import (
+    ad,
+    add_file,
+    ago,
+    cost,
+    daily_lines,
+    deletion,
+    edit,
+    experiment,
+    item,
+    keyed,
+    line,
+    plan,
+    recommendation,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, defined
 from tests.failures import stop_before_commit
+from tests.plans import rows_on_disk
 
 
 def plan_tables(spark, store):
@@ -24,8 +40,9 @@ def plan_tables(spark, store):
 
 
 def test_a_stopped_rebuild_is_completed_by_the_next(spark, market_dir, tmp_path):
-    with stop_before_commit(after=2):
+    with stop_before_commit():
         serving.rebuild_all_caches(spark, market_dir, str(tmp_path), today=ago(30))
+    assert not any(Caches(spark, f"{tmp_path}/caches").table(name).exists() for name in CACHES)
     serving.rebuild_all_caches(spark, market_dir, str(tmp_path))
     for name in CACHES:
         stored = Caches(spark, f"{tmp_path}/caches").table(name).read()
@@ -176,6 +193,21 @@ def test_a_stopped_deletion_changes_nothing_and_a_rerun_changes_nothing_more(spa
         assert store[table].drop("recommendation_id").exceptAll(inputs[table].drop("recommendation_id")).isEmpty()
 
 
+def test_a_deletion_writes_as_many_rows_as_it_deletes_and_none_if_there_are_none(spark, tmp_path):
+    tables = {
+        PLANS: [plan(id=f"plan{number}") for number in range(100)],
+        ITEMS: [item(id=f"item{number}", plan_id=f"plan{number % 100}") for number in range(300)],
+        RECOMMENDATIONS: [recommendation(id=number, plan_item_id=f"item{number % 300}") for number in range(600)],
+        EXPERIMENTS: [experiment(id=number, recommendation_id=number) for number in range(50)],
+    }
+    store, sizes = f"{tmp_path}/out", []
+    for number, requests in enumerate([[], [deletion(plan_id="plan7")], [deletion(plan_id="plan7")]]):
+        data_dir = write_tables(tmp_path / str(number), plan_deletions=requests, **tables)
+        sizes.append((planning.cascade_delete(spark, data_dir, store).count(), rows_on_disk(store)))
+    # The plan takes 3 items and 6 recommendations. An unlinked experiment costs a tombstone, a row and a log entry.
+    assert sizes == [(1050, 1050), (1040, 1050 + 10 + 3), (1040, 1050 + 10 + 3)]
+
+
 def test_measuring_experiments_leaves_their_other_columns(spark, market_dir, tmp_path):
     planning.experiment_results(spark, market_dir, str(tmp_path))
     stored, given = TableGroup(spark, f"{tmp_path}/plans"), Tables.in_folder(spark, market_dir)
