@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from priceloom.queries import (
     advertising,
     facts,
+    ledgers,
     modeling,
     planning,
     pricing,
@@ -17,7 +18,7 @@ from priceloom.queries import (
     workspace,
 )
 
-MODULES = (facts, pricing, workspace, advertising, serving, planning, quality, streams, modeling)
+MODULES = (facts, pricing, workspace, advertising, ledgers, serving, planning, quality, streams, modeling)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
