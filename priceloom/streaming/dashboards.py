@@ -18,14 +18,12 @@ from priceloom.policy import DEFAULT_POLICY, Policy
 from priceloom.sources.tables import Tables
 from priceloom.storage.layouts import Layout
 from priceloom.storage.tables import StoredTable
-from priceloom.streaming.live import LiveTable
+from priceloom.streaming.live import LiveSums, LiveTable
 
 _SUMMARY = "dashboard_summary"
-# A bucket of the ledger is compacted once so many batches have added files to it.
-_BATCHES_PER_COMPACTION = 64
 
 
-class LiveDashboardSummary(LiveTable):
+class LiveDashboardSummary(LiveSums):
     """The dashboard summary of a stream of order lines. Ads and costs come from ``inputs``.
 
     Ledger entries add up, so a batch is only appended to its sellers' buckets, and only those are read again.
@@ -52,10 +50,6 @@ class LiveDashboardSummary(LiveTable):
     def combine(self, totals: DataFrame) -> DataFrame:
         return ledger.compact(totals)
 
-    def merge(self, changes: DataFrame, batch_id: int) -> None:
-        crowded = self.totals.fragmented(_BATCHES_PER_COMPACTION)
-        self.totals.append(self.combine(self.totals.read(crowded).unionByName(changes)), crowded, batch=batch_id)
-
     def rebuild_report(self) -> None:
         everything = self._seen_in(self.totals.partitions)
         self._caches.rebuild(_SUMMARY, everything, date=str(everything.today))
