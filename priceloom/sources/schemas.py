@@ -50,23 +50,24 @@ _PRODUCT_COSTS = (
     Field("fba_fee", PRICE),
     Field("amazon_fee_percent", "decimal(5,2)"),
 )
+_ORDER_LINE = (
+    Field("user_id"),
+    Field("seller_connection_id"),
+    Field("marketplace"),
+    Field("marketplace_id"),
+    Field("sku"),
+    Field("asin"),
+    Field("order_date", "date"),
+    Field("price", PRICE),
+    Field("quantity", "int"),
+    Field("currency_code"),
+    Field("order_status"),
+    Field("imported_at", "timestamp"),
+)
 
 SCHEMAS: dict[str, tuple[Field, ...]] = {
-    "order_lines": (
-        Field("id", "bigint"),
-        Field("user_id"),
-        Field("seller_connection_id"),
-        Field("marketplace"),
-        Field("marketplace_id"),
-        Field("sku"),
-        Field("asin"),
-        Field("order_date", "date"),
-        Field("price", PRICE),
-        Field("quantity", "int"),
-        Field("currency_code"),
-        Field("order_status"),
-        Field("imported_at", "timestamp"),
-    ),
+    "order_lines": (Field("id", "bigint"), *_ORDER_LINE),
+    "order_changes": (Field("id", "bigint"), Field("version", "bigint"), Field("removed", "boolean"), *_ORDER_LINE),
     "ad_reports": (
         Field("user_id"),
         Field("seller_connection_id"),
