@@ -320,6 +320,25 @@ class LedgerAnalytics(Analytics):
         return self.open_entries
 
 
+@dataclass(frozen=True, kw_only=True)
+class SlidingAnalytics(Analytics):
+    """The layer over the ``demand`` at each price that a sliding window has kept, in place of summing the days."""
+
+    demand: DataFrame
+
+    @cached_property
+    def price_points(self) -> DataFrame:
+        return evidence.flagged(self.demand, self.policy)
+
+    @cached_property
+    def assessed_products(self) -> DataFrame:
+        return self.products
+
+    @cached_property
+    def measured_prices(self) -> DataFrame:
+        return workspace.after_ads(self.demand.where("price > 0"), self.unit_costs, self.policy)
+
+
 @dataclass(frozen=True, kw_only=True)
 class RecentAnalytics(Analytics):
     """The layer over a stored ledger that has already been cut to ``known_windows`` and what follows them."""

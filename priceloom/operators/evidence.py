@@ -42,35 +42,53 @@ DEMAND_MOMENTS = ("days_seen", "units", "unit_squares")
 CURRENT_PRICE = "max_by(price, if(price > 0, struct(last_sale_date, price), NULL))"
 
 
-def demand_at_prices(days: DataFrame, **more: str) -> DataFrame:
-    """Reduce one row per product, day and price to one per product and price, partitioned by product.
+def price_variants(days: DataFrame, **more: str) -> DataFrame:
+    """Sum one row per product, day and price over its days. The formulas in ``more`` are summed as well.
 
-    The formulas in ``more`` are summed as well. Descriptors are part of the key while the rows are
-    many, which keeps that aggregation a hash aggregation.
+    Descriptors are part of the key while the rows are many, which keeps this a hash aggregation.
     """
     terms = {"lines": "lines", "units": "units", "unit_squares": square("units"), "days_seen": "1"} | more
-    price, texts = (*PRODUCT, "price"), carried(days)
-    variants = summarize(
+    return summarize(
         days,
-        (*price, *texts),
+        (*PRODUCT, "price", *carried(days)),
         **{name: f"sum({term})" for name, term in terms.items()},
         day_bits=f"bit_or({day_bit('order_date')})",
         last_sale_date="max(order_date)",
     )
+
+
+def demand_at_prices(variants: DataFrame, *more: str) -> DataFrame:
+    """Reduce :func:`price_variants` and their ``more`` sums to a row per product and price, partitioned by product."""
     prices = summarize(
         variants.repartition(*PRODUCT),
-        price,
-        **texts,
-        **sums(*terms),
+        (*PRODUCT, "price"),
+        **carried(variants),
+        **sums("lines", *DEMAND_MOMENTS, *more),
         day_bits="bit_or(day_bits)",
         last_sale_date="max(last_sale_date)",
     )
-    return derive(
-        prices,
-        revenue=REVENUE,
-        daily_units=ratio("units", "days_seen"),
-        daily_revenue=ratio(REVENUE, "days_seen"),
-    )
+    return with_daily_means(prices)
+
+
+def with_daily_means(prices: DataFrame) -> DataFrame:
+    """Add each price's revenue, and its units and revenue per selling day."""
+    means = {"daily_units": ratio("units", "days_seen"), "daily_revenue": ratio(REVENUE, "days_seen")}
+    return derive(prices, revenue=REVENUE, **means)
+
+
+def is_effective(policy: Policy) -> str:
+    """Whether a price is positive and sold steadily."""
+    return f"(price > 0 AND {is_steady(*DEMAND_MOMENTS, policy.dashboard_effective)})"
+
+
+def has_share(policy: Policy) -> str:
+    """Whether a price sold enough of its product's ``priced_units`` to be modeled, if it is effective."""
+    return f"(priced_units > 0 AND units >= {policy.dashboard_modeling_share} * priced_units)"
+
+
+def modeling_points(prices: DataFrame) -> str:
+    """The aggregate for the ``points`` that the dashboard fits a curve to."""
+    return collect_points(prices, "days_seen", "units", "revenue", "daily_units", "daily_revenue")
 
 
 def price_points(window_sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -82,16 +100,20 @@ def price_points(window_sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     price = ("price", *PRODUCT)
     entries = window_sales.repartition(*price)
     days = summarize(entries, (*price, "order_date"), **carried(entries), **sums("lines", "units"))
+    return flagged(demand_at_prices(price_variants(days)), policy)
+
+
+def flagged(demand: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The :func:`price_points` of a :func:`demand_at_prices`."""
     shared = derive(
-        demand_at_prices(days),
+        demand,
         priced_units=f"nullif(sum(if(price > 0, units, 0)) {over(PRODUCT)}, 0)",
         priced_revenue=f"sum(if(price > 0, revenue, 0)) {over(PRODUCT)}",
     )
     return derive(
         shared,
-        is_effective_price_point=f"price > 0 AND {is_steady(*DEMAND_MOMENTS, policy.dashboard_effective)}",
-        is_modeling_price_point=f"""is_effective_price_point AND priced_units > 0
-                                    AND units >= {policy.dashboard_modeling_share} * priced_units""",
+        is_effective_price_point=is_effective(policy),
+        is_modeling_price_point=f"is_effective_price_point AND {has_share(policy)}",
     )
 
 
@@ -114,7 +136,7 @@ def scored_products(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
         max_price="max(if(price > 0, price, NULL))",
         effective_price_points="count_if(is_effective_price_point)",
         modeling_price_points="count_if(is_modeling_price_point)",
-        points=collect_points(prices, "days_seen", "units", "revenue", "daily_units", "daily_revenue"),
+        points=modeling_points(prices),
     )
     return derive(
         derive(products, days_with_data="bigint(bit_count(day_bits))"),

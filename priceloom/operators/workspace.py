@@ -21,10 +21,16 @@ from priceloom.functions.frames import carried, derive, summarize, sums
 from priceloom.functions.keys import PRODUCT, PRODUCT_HEADER
 from priceloom.operators.ads import AD_MEASURES
 from priceloom.operators.costs import profit_before_ads, with_product_costs
-from priceloom.operators.evidence import CURRENT_PRICE, DEMAND_MOMENTS, demand_at_prices
+from priceloom.operators.evidence import CURRENT_PRICE, DEMAND_MOMENTS, demand_at_prices, price_variants
 from priceloom.operators.windows import within
 from priceloom.policy import DEFAULT_POLICY, Policy
 
+# What is summed of each allocated ad figure: itself, and its size.
+AD_TERMS = {
+    **{f"{name}_total": f"{name}_allocated" for name in AD_MEASURES},
+    **{f"{name}_turnover": f"abs({name}_allocated)" for name in AD_MEASURES},
+}
+
 # Labels by the number of modeling prices and by the number of all prices.
 _EVIDENCE_LABELS = {2: "Limited", 3: "Strong"}
 _ACTIVITY_LABELS = {3: "Medium", 7: "High"}
@@ -66,11 +72,11 @@ def _net(total: str, turnover: str) -> str:
 
 def measured_prices(allocated: DataFrame, costs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per product and price with its totals, daily means and flags, grouped by product."""
-    prices = demand_at_prices(
-        allocated,
-        **{f"{name}_total": f"{name}_allocated" for name in AD_MEASURES},
-        **{f"{name}_turnover": f"abs({name}_allocated)" for name in AD_MEASURES},
-    )
+    return after_ads(demand_at_prices(price_variants(allocated, **AD_TERMS), *AD_TERMS), costs, policy)
+
+
+def after_ads(prices: DataFrame, costs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The :func:`measured_prices` of the demand at positive prices, with its sums of :data:`AD_TERMS`."""
     return derive(
         with_product_costs(prices, costs),
         **{name: _net(f"{name}_total", f"{name}_turnover") for name in AD_MEASURES},
