@@ -25,18 +25,11 @@ BEST_REVENUE = (
 _CURVE_OUTLINE = ("demand_slope", "min_modeling_price", "max_modeling_price")
 
 
-def revenue_model(products: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Extend scored products over assessed windows with curve, ``candidates`` and opportunity.
-
-    Only a product that is on the dashboard and has two modeling prices gets a curve; for the others
-    its columns are null.
-    """
-    qualified = derive(products, points=f"if({ON_DASHBOARD} AND modeling_price_points >= 2, points, NULL)")
+def with_best_price(products: DataFrame) -> DataFrame:
+    """Add the curve through a row's ``points``, its ``candidates``, and the one that brings the most revenue."""
     # Decimal quotients keep equal daily revenues equal, so that the higher price wins their tie.
     takings = "transform(points, p -> struct(p.revenue / int(p.days_seen) AS per_day, p.price AS price))"
-    fitted = derive(
-        curves.fit_lines(qualified, demand="daily_units"), best_observed_price=f"array_max({takings}).price"
-    )
+    fitted = derive(curves.fit_lines(products, demand="daily_units"), best_observed_price=f"array_max({takings}).price")
     units = f"greatest(0D, {curves.fitted('demand', 'price')})"
     listed = derive(
         curves.with_grid(fitted, "best_observed_price"),
@@ -44,20 +37,32 @@ def revenue_model(products: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
             units=(units, "p.daily_units"), revenue=(f"double(price) * {units}", "p.daily_revenue")
         ),
     )
-    modeled = "points IS NOT NULL"
     return derive(
         derive(listed, c=curves.winner("candidates", CANDIDATE_REVENUE)),
-        current_revenue_60d="revenue",
         best_revenue_candidate_type="c.type",
         best_revenue_price="c.price",
         best_revenue_expected_units_60d=CANDIDATE_UNITS,
         best_modeled_revenue_60d=CANDIDATE_REVENUE,
+    ).drop("c")
+
+
+def revenue_model(products: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Extend scored products over assessed windows with curve, ``candidates`` and opportunity.
+
+    Only a product that is on the dashboard and has two modeling prices gets a curve; for the others
+    its columns are null.
+    """
+    qualified = derive(products, points=f"if({ON_DASHBOARD} AND modeling_price_points >= 2, points, NULL)")
+    modeled = "points IS NOT NULL"
+    return derive(
+        with_best_price(qualified),
+        current_revenue_60d="revenue",
         revenue_opportunity_method=f"if({modeled}, 'model_based', 'benchmark_25pct')",
         revenue_opportunity_status=f"if({modeled}, 'model_based', 'benchmark_estimate')",
-        raw_revenue_opportunity_60d=f"""if({modeled}, greatest(0D, {CANDIDATE_REVENUE} - double(revenue)),
+        raw_revenue_opportunity_60d=f"""if({modeled}, greatest(0D, best_modeled_revenue_60d - double(revenue)),
                                            double({policy.benchmark_share} * revenue))""",
         revenue_opportunity_60d=f"raw_revenue_opportunity_60d * if({modeled}, 1, benchmark_confidence)",
-    ).drop("c")
+    )
 
 
 def demand_curves(model: DataFrame) -> DataFrame:

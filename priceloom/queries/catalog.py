@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from priceloom.queries import (
     advertising,
+    daily,
     facts,
     ledgers,
     modeling,
@@ -18,7 +19,7 @@ from priceloom.queries import (
     workspace,
 )
 
-MODULES = (facts, pricing, workspace, advertising, ledgers, serving, planning, quality, streams, modeling)
+MODULES = (facts, pricing, workspace, advertising, ledgers, serving, daily, planning, quality, streams, modeling)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
