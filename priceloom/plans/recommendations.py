@@ -91,8 +91,8 @@ def price_recommendations(guarded: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_outcomes(recommendations: DataFrame, sales: DataFrame, today: date) -> DataFrame:
-    """Whether each recommended price was taken up in the 60 days after it, and what was really earned."""
+def with_outcomes(recommendations: DataFrame, sales: DataFrame, today: date) -> DataFrame:
+    """The recommendations that name a price, with their product's trade in the 60 days after them."""
     issued = utc_date("created_at")
     horizons = derive(
         recommendations.where("recommended_price IS NOT NULL"),
@@ -100,7 +100,12 @@ def recommendation_outcomes(recommendations: DataFrame, sales: DataFrame, today:
         last_day=f"least(date_add({issued}, {WINDOW_DAYS}), {day(today)})",
         price="recommended_price",
     )
-    return derive(with_trade(horizons, ["id"], sales), days_observed=PERIOD_DAYS).selectExpr(
+    return with_trade(horizons, ["id"], sales)
+
+
+def recommendation_outcomes(recommendations: DataFrame, sales: DataFrame, today: date) -> DataFrame:
+    """Whether each recommended price was taken up in the 60 days after it, and what was really earned."""
+    return derive(with_outcomes(recommendations, sales, today), days_observed=PERIOD_DAYS).selectExpr(
         "id AS recommendation_id",
         *PRODUCT,
         "recommended_price",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from priceloom.functions.calendar import month_ends
 from priceloom.jobs.batches import PricePointHistory
 from priceloom.jobs.plan_store import stage_requests
-from priceloom.plans import constraints, experiments, history, recommendations
+from priceloom.plans import constraints, experiments, history, recommendations, scorecard
 from priceloom.plans.requests import conform_requests
 from priceloom.queries.context import TODAY, analytics, figures, open_store, output, read
 from priceloom.sources.schemas import EXPERIMENTS, ITEMS, PLANS, RECOMMENDATIONS
@@ -116,3 +116,11 @@ def guardrail_breaches(spark: SparkSession, data_dir: str, today: date = TODAY)
     """The lines sold outside the price range of the accepted advice then in force."""
     tables = Tables.in_folder(spark, data_dir)
     return recommendations.guardrail_breaches(tables["order_lines"], tables[RECOMMENDATIONS], today)
+
+
+def plan_scorecard(
+    spark: SparkSession, data_dir: str, today: date = TODAY, store_dir: str | None = None
+) -> DataFrame:
+    """How many of each plan's items were advised, repriced and tested, and what their latest trials gained."""
+    layer = analytics(spark, data_dir, today, store_dir).describing()
+    return scorecard.plan_scorecard(layer.tables, layer.sales, layer.tables["ad_reports"], layer.unit_costs, today)
