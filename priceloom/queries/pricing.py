@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.analytics import Analytics
+from priceloom.models import portfolio
 from priceloom.operators import costs, dashboard, evidence, profit, revenue
 from priceloom.policy import Policy
 from priceloom.queries.context import TODAY, analytics, figures
@@ -124,3 +125,10 @@ def opportunity_breakdown(spark: SparkSession, data_dir: str, today: date = TODA
 def break_even_prices(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The least price at which each qualified product pays for itself, and whether it does so now."""
     return profit.break_even_prices(figures(spark, data_dir, today).profit_model)
+
+
+def portfolio_prices(
+    spark: SparkSession, data_dir: str, today: date = TODAY, store_dir: str | None = None
+) -> DataFrame:
+    """The prices that together bring a storefront the most profit without lowering its revenue."""
+    return portfolio.portfolio_prices(analytics(spark, data_dir, today, store_dir).describing().profit_model)
