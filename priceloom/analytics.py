@@ -1,8 +1,9 @@
 """The analytics layer: every report, wired to one set of inputs, one date and one policy."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
 from datetime import date
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -122,8 +123,8 @@ class Analytics:
 
     @cached_property
     def recent_ads(self) -> DataFrame:
-        """The ad reports since the start of the windows and hardly any others, not yet shuffled."""
-        return self._sieve(self.windows, day(date.max))(self.tables["ad_reports"], "report_date")
+        """The ad reports inside the windows and hardly any older ones, not yet shuffled."""
+        return self._sieve(self.windows)(self.tables["ad_reports"], "report_date")
 
     @cached_property
     def window_sales(self) -> DataFrame:
@@ -282,7 +283,11 @@ class Analytics:
 
     def _sieve(self, periods: DataFrame, last_day: str = "period_end") -> Sieve:
         # A sieve is fixed when it is made, so reports that follow their inputs go without.
-        return everything if self.keep is lazily else windows.window_sieve(periods, last_day)
+        return everything if self.keep is lazily else self._made_sieves(periods, last_day)
+
+    @cached_property
+    def _made_sieves(self) -> Callable[[DataFrame, str], Sieve]:
+        return cache(windows.window_sieve)
 
     def _described(self, entries: DataFrame) -> DataFrame:
         return entries.drop(*(name for name in DESCRIPTORS if name not in self.descriptors))
@@ -360,7 +365,8 @@ class RecentAnalytics(Analytics):
     @cached_property
     def actuals(self) -> DataFrame:
         """Each product's gross units, revenue and ad spend. Their window never starts before that of the sales."""
-        return contribution.product_actuals(self.ledger, self.recent_ads, self.policy.window_days)
+        reports = self._sieve(self.windows, day(date.max))(self.tables["ad_reports"], "report_date")
+        return contribution.product_actuals(self.ledger, reports, self.policy.window_days)
 
     def _recent_entries(self, periods: DataFrame, last_day: str) -> DataFrame:
         return self.ledger

@@ -184,4 +184,5 @@ def _imported_on(names: list[str]) -> str:
     listed = f"coalesce(string({loads.LOAD_DATE}), '') IN ({', '.join(map(repr, names))})"
     if "" in names:
         return listed
-    return f"{listed} AND imported_at >= {midnight(date.fromisoformat(min(names)))} AND NOT {_imported_after(max(names))}"
+    earliest = midnight(date.fromisoformat(min(names)))
+    return f"{listed} AND imported_at >= {earliest} AND NOT {_imported_after(max(names))}"

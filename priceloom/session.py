@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A product's row is small but takes much work, so even a megabyte of them is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # One dashboard run generates more classes than the default cache holds, and a stream repeats it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
