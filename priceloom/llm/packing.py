@@ -1,15 +1,15 @@
 """Packing documents into training windows that each hold the same mixture of sources.
 
 Every source has a queue of tokens. The queues are served by deficit round-robin (Shreedhar and Varghese, 1996):
-each turn adds a quantum to a queue's deficit, the queue sends that many whole tokens, and the fraction that is
+each cycle adds a quantum to a queue's deficit, the queue sends that many whole tokens, and the fraction that is
 left carries over. The stream of sent tokens is cut into windows, so only the very last one has padding.
 
-The deficits at any point of the stream follow from the queues' lengths alone. Each task starts from them and
-packs one segment of windows, exactly as a single pass over all documents would.
+A queue's deficit is always its quanta so far less the tokens it has sent, whatever the other queues do. Each task
+therefore serves one segment of cycles with the deficits that a single pass would have carried there, and nothing
+has to list the sources, of which there may be any number.
 """
 
-from bisect import bisect_right
-from collections import deque
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,20 +20,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.functions.formulas import over
+from priceloom.functions.frames import derive, stack, summarize
+from priceloom.functions.ranking import running_totals
 from priceloom.llm.support.cluster import shuffle_partitions, stored
 from priceloom.llm.support.documents import texts
-from priceloom.llm.support.ragged import blocks, pack, runs, stretches, unpack
+from priceloom.llm.support.ragged import blocks, bounds_of, owners, pack, runs, stretches, unpack
 from priceloom.llm.support.subwords import Encoder
 
-# Deficits are whole numbers of this fraction of a token, so that every task arrives at the same ones.
-_TOKEN = 1 << 48
-# With the number of queues, this bounds the table of where each input partition begins in each queue.
-_MOST_PARTITIONS = 1 << 15
+# Quanta and deficits are whole numbers of this fraction of a token.
+_PARTS = 1 << 40
 _PIECE = ("doc_id", "source", "start", "length", "doc_tokens", "offset")
 _WINDOWS = """sequence_id long, n_tokens long, ids binary, pieces array<struct<
     doc_id: long, source: string, start: long, length: long, doc_tokens: long, offset: long>>"""
-_QUEUED = "doc_id long, source string, part int, queue int, place long, doc_tokens long, ids binary"
-_ROUTED = "segment long, doc_id long, source string, queue int, place long, doc_tokens long, start long, ids binary"
+_QUEUED = "doc_id long, source string, part int, queue long, place long, doc_tokens long, ids binary"
+_ROUTED = """segment long, doc_id long, source string, queue long, quantum double, doc_tokens long,
+    place long, start long, ids binary"""
 
 
 @dataclass(frozen=True)
@@ -41,63 +43,37 @@ class Packing:
     """The shape of the windows and of the work.
 
     One cycle over all queues sends ``cycle_windows`` windows' worth of tokens. At 1 every window has the target
-    mixture to within a token or two per source; more gives longer pieces and the mixture over that many windows.
-    The ``max_queues`` sources with the most documents have queues of their own, and the others share one.
+    mixture to within a few tokens per source; more gives longer pieces and the mixture over that many windows.
     """
 
     window: int = 2048
     pad_id: int = 0
     cycle_windows: int = 1
-    max_queues: int = 64
     segment_windows: int = 256
 
 
+def opening_deficits(queues: np.ndarray) -> np.ndarray:
+    """Each queue starts with its own fraction of a token, so that small sources do not all send in one cycle."""
+    return queues % _PARTS / _PARTS
+
+
+def sending_cycles(places: np.ndarray, quanta: np.ndarray, deficits: np.ndarray) -> np.ndarray:
+    """The first cycle, from 0, in which a queue that opened with ``deficits`` can pay for the token at ``places``."""
+    return np.ceil((places + 1 - deficits) / quanta).astype(np.int64) - 1
+
+
 @dataclass(frozen=True)
-class RoundRobin:
-    """Deficit round-robin over queues of the given ``lengths``, which can start at any point of its stream."""
+class _Pace:
+    """The tokens and the quantum of each source with a given share, and last those of all others together."""
 
     lengths: Sequence[int]
-    quanta: Sequence[int]
-
-    @classmethod
-    def of(cls, lengths: Sequence[int], shares: Sequence[float], cycle_tokens: int) -> "RoundRobin":
-        total = sum(shares) or 1
-        return cls(lengths, [max(1, int(share / total * cycle_tokens * _TOKEN)) for share in shares])
-
-    def sent(self, cycles: int) -> list[int]:
-        """What each queue has sent after so many whole cycles."""
-        return [min(length, cycles * quantum // _TOKEN) for length, quantum in zip(self.lengths, self.quanta)]
-
-    def position(self, queue: int, place: int) -> int:
-        """Where in the stream the token at ``place`` in ``queue`` goes."""
-        cycle = ((place + 1) * _TOKEN - 1) // self.quanta[queue]
-        return sum(self.sent(cycle + 1)[:queue]) + place + sum(self.sent(cycle)[queue + 1 :])
-
-    def turns(self, start: int, stop: int) -> Iterator[tuple[int, int]]:
-        """The queue and the number of tokens of each turn, for positions ``start`` to ``stop`` of the stream."""
-        cycle = self._cycle_at(start)
-        sent = self.sent(cycle)
-        deficits = [cycle * quantum % _TOKEN for quantum in self.quanta]
-        active = deque(queue for queue, length in enumerate(self.lengths) if sent[queue] < length)
-        position = sum(sent)
-        while active and position < stop:
-            queue = active.popleft()
-            allowed, deficits[queue] = divmod(deficits[queue] + self.quanta[queue], _TOKEN)
-            waiting = self.lengths[queue] - sent[queue]
-            count = min(allowed, waiting) if active else waiting
-            if (inside := min(position + count, stop) - max(position, start)) > 0:
-                yield queue, inside
-            position += count
-            sent[queue] += count
-            if count < waiting:
-                active.append(queue)
-
-    def _cycle_at(self, position: int) -> int:
-        low, high = 0, max(length * _TOKEN // quantum + 1 for length, quantum in zip(self.lengths, self.quanta))
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if sum(self.sent(middle)) <= position else (low, middle)
-        return low
+    quanta: Sequence[float]
+    segment_tokens: int
+
+    def segments(self, cycles: np.ndarray) -> np.ndarray:
+        """Groups of consecutive cycles that send about ``segment_tokens`` each."""
+        sent = sum(np.minimum(length, cycles * quantum) for length, quantum in zip(self.lengths, self.quanta))
+        return (sent / self.segment_tokens).astype(np.int64)
 
 
 def pack_documents(
@@ -112,52 +88,53 @@ def pack_documents(
     ``ids`` holds little-endian unsigned 32-bit integers. The last window is padded unless its length is a power
     of two. A piece is ``length`` tokens from ``start`` in a document of ``doc_tokens``, placed at ``offset``.
     A queue holds its documents in input order. Every row is packed, repeated ones too; an empty text
-    is just the end id, and a null source joins the shared queue.
+    is just the end id, and a null source is a source of its own.
     """
-    spark, shares = documents.sparkSession, dict(shares or {})
-    rows = texts(documents, "source").withColumn("source", F.col("source").cast("string"))
-    sources = _queued_sources(rows, shares, packing.max_queues)
-    own_queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    numbered = rows.coalesce(_MOST_PARTITIONS).withColumns(
-        {"part": F.spark_partition_id(), "queue": F.coalesce(own_queue, F.lit(0)).cast("int")}
-    )
-    queued = stored(numbered.mapInArrow(partial(_enqueue, encoder.broadcast(spark), len(sources) + 1), _QUEUED))
-
-    totals = queued.groupBy("part", "queue").agg(F.sum("doc_tokens").alias("tokens")).toArrow()
-    parts = totals["part"].to_numpy()
-    sizes = np.zeros((parts.max(initial=0) + 1, len(sources) + 1), np.int64)
-    sizes[parts, totals["queue"].to_numpy()] = totals["tokens"].to_numpy()
-    lengths = sizes.sum(axis=0).tolist()
-    targets = _target_shares(lengths, [None, *map(shares.get, sources)])
-    schedule = RoundRobin.of(lengths, targets, packing.window * packing.cycle_windows)
-
-    beginnings = spark.sparkContext.broadcast(sizes.cumsum(axis=0) - sizes)
-    segment_tokens = packing.window * packing.segment_windows
-    routed = queued.mapInArrow(partial(_route, schedule, beginnings, segment_tokens, encoder.dtype), _ROUTED)
-    tasks = shuffle_partitions(spark)
-    spread = routed.withColumn("task", (F.col("segment") % tasks).cast("int")).repartitionById(tasks, "task")
-    dtype = encoder.dtype
-    return spread.groupBy("task", "segment").applyInArrow(lambda own: _fill(schedule, packing, dtype, own), _WINDOWS)
-
-
-def _queued_sources(rows: DataFrame, shares: Mapping[str, float], most: int) -> list[str]:
-    """The sources of queues 1 and up. Queue 0 is shared by all others."""
-    counts = rows.where("source IS NOT NULL").groupBy("source").count()
-    largest = counts.orderBy(F.desc("count"), "source").limit(most).collect()
-    return sorted({*shares, *(source for source, _ in largest)})
-
-
-def _target_shares(lengths: Sequence[int], given: Sequence[float | None]) -> list[float]:
-    named = [share for share in given if share is not None]
-    rest, unnamed = 1 - sum(named), sum(length for length, share in zip(lengths, given) if share is None)
-    if min(named, default=1) <= 0 or rest < -1e-9 or (unnamed and rest < 1e-9):
+    spark = documents.sparkSession
+    rows = derive(texts(documents, "source"), source="string(source)", part="spark_partition_id()")
+    encode = partial(_enqueue, encoder.broadcast(spark))
+    queued = stored(derive(rows, queue="xxhash64(source)").mapInArrow(encode, _QUEUED))
+    queues, pace = _schedule(queued, dict(shares or {}), packing)
+    placed = derive(queued.join(queues, ["part", "queue"]), place="place + beginning")
+
+    lengths = placed.drop("ids").mapInArrow(partial(_measure, pace), "segment long, tokens long")
+    sizes = derive(summarize(lengths, ["segment"], tokens="sum(tokens)"), stream="0")
+    ends = running_totals(sizes, ["stream"], ["segment"], tokens="tokens")
+    routed = placed.mapInArrow(partial(_route, pace, encoder.dtype), _ROUTED)
+    addressed = stack([routed, ends.selectExpr("segment", "running_tokens - tokens AS position")])
+
+    tasks, dtype = shuffle_partitions(spark), encoder.dtype
+    spread = derive(addressed, task=f"int(segment % {tasks})").repartitionById(tasks, "task")
+    windows = spread.groupBy("task", "segment").applyInArrow(lambda own: _fill(packing, dtype, own), _WINDOWS)
+    is_whole = F.col("n_tokens") == packing.window
+    joined = windows.where(~is_whole).groupBy("sequence_id").applyInArrow(lambda own: _join(packing, own), _WINDOWS)
+    return windows.where(is_whole).union(joined)
+
+
+def _schedule(queued: DataFrame, shares: dict[str, float], packing: Packing) -> tuple[DataFrame, _Pace]:
+    """Per input ``part`` and ``queue``: where its tokens have their ``beginning``, and the queue's ``quantum``."""
+    given = F.array_position(F.lit(list(shares)).cast("array<string>"), F.col("source"))
+    grouped = queued.withColumn("group", F.when(given > 0, given - 1).otherwise(len(shares)).cast("int"))
+    parts = summarize(grouped, ("part", "queue", "group"), tokens="sum(doc_tokens)")
+    totals = dict(summarize(parts, ["group"], tokens="sum(tokens)").collect())
+    lengths, rest = [totals.get(group, 0) for group in range(len(shares) + 1)], 1 - sum(shares.values())
+    if min(shares.values(), default=1) <= 0 or rest < -1e-9 or (lengths[-1] and rest < 1e-9):
         raise ValueError("shares must be positive, add up to at most 1, and leave room for sources they omit")
-    return [rest * length / max(unnamed, 1) if share is None else share for length, share in zip(lengths, given)]
+
+    quanta = [share * packing.window * packing.cycle_windows for share in (*shares.values(), max(rest, 0))]
+    per_token = ", ".join(f"{quantum / max(length, 1)}D" for quantum, length in zip(quanta, lengths, strict=True))
+    queues = parts.selectExpr(
+        "part",
+        "queue",
+        f"sum(tokens) {over(['queue'], 'part')} - tokens AS beginning",
+        f"ceil(array({per_token})[group] * sum(tokens) {over(['queue'])} * {_PARTS}) / {_PARTS} AS quantum",
+    )
+    return stored(queues), _Pace(lengths, quanta, packing.window * packing.segment_windows)
 
 
-def _enqueue(encoder: Broadcast[Encoder], queues: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _enqueue(encoder: Broadcast[Encoder], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Encode one partition, and give each document its ``place`` within that partition's part of its queue."""
-    filled = [0] * queues
+    filled = Counter()
     for block in blocks(batches, "text"):
         ids, bounds = encoder.value.encode(block["text"])
         places = []
@@ -168,71 +145,84 @@ def _enqueue(encoder: Broadcast[Encoder], queues: int, batches: Iterator[pa.Reco
         yield pa.record_batch(carried | {"place": places, "doc_tokens": np.diff(bounds), "ids": pack(ids, bounds)})
 
 
-def _route(
-    schedule: RoundRobin,
-    beginnings: Broadcast[np.ndarray],
-    segment_tokens: int,
-    dtype: np.dtype,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Address each document to its segment of the stream, in several parts if it reaches into further ones."""
+def _split(pace: _Pace, documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut documents where they pass into another segment: each part's row and segment, and the parts' bounds."""
+    places, quanta, lengths = (documents[name].to_numpy() for name in ("place", "quantum", "doc_tokens"))
+    deficits, bounds = opening_deficits(documents["queue"].to_numpy()), bounds_of(lengths)
+
+    def segments(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return pace.segments(sending_cycles(places[rows] + starts, quanta[rows], deficits[rows]))
 
-    def segment_of(queue: int, place: int) -> int:
-        return schedule.position(queue, place) // segment_tokens
+    every, cuts = np.arange(len(lengths)), [bounds]
+    for row in np.flatnonzero(segments(every, 0) < segments(every, lengths - 1)):
+        cuts.append(bounds[row] + runs(segments(row, np.arange(lengths[row]))))
+    cuts = np.unique(np.concatenate(cuts))
+    rows = np.searchsorted(bounds, cuts[:-1], side="right") - 1
+    return rows, segments(rows, cuts[:-1] - bounds[rows]), cuts
 
+
+def _measure(pace: _Pace, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, segments, cuts = _split(pace, batch)
+        yield pa.record_batch({"segment": segments, "tokens": np.diff(cuts)})
+
+
+def _route(pace: _Pace, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Address each document to its segment, in several parts if it reaches into further ones."""
     for block in blocks(batches, "ids"):
-        ids, bounds = unpack(block["ids"], dtype)
-        queues = block["queue"].to_numpy()
-        firsts = beginnings.value[block["part"].to_numpy(), queues] + block["place"].to_numpy()
-        parts = []
-        for row, (queue, first, length) in enumerate(zip(queues.tolist(), firsts.tolist(), np.diff(bounds).tolist())):
-            left, last = range(first, first + length), segment_of(queue, first + length - 1)
-            while (segment := segment_of(queue, left.start)) < last:
-                parts.append((row, segment, left.start - first))
-                left = left[bisect_right(left, segment, key=partial(segment_of, queue)) :]
-            parts.append((row, last, left.start - first))
-        rows, segments, starts = np.array(parts).T
-        carried = {name: block[name].take(rows) for name in ("doc_id", "source", "queue")}
-        placed = {"place": firsts[rows] + starts, "doc_tokens": np.diff(bounds)[rows], "start": starts}
-        cut = pack(ids, np.append(bounds[rows] + starts, len(ids)))
-        yield pa.record_batch({"segment": segments} | carried | placed | {"ids": cut})
-
-
-def _fill(schedule: RoundRobin, packing: Packing, dtype: np.dtype, documents: pa.Table) -> pa.Table:
-    """Serve the queues of one segment, and cut what they send into windows and pieces."""
-    documents = documents.sort_by([("queue", "ascending"), ("place", "ascending")])
-    ids, bounds = unpack(documents["ids"], dtype)
-    first_window = documents["segment"][0].as_py() * packing.segment_windows
-    heads = bounds[np.searchsorted(documents["queue"].to_numpy(), range(len(schedule.lengths)))].tolist()
-    turns = []
-    for queue, count in schedule.turns(first_window * packing.window, first_window * packing.window + len(ids)):
-        turns.append((heads[queue], count))
-        heads[queue] += count
-    order = stretches(*np.array(turns).T)
+        (ids, bounds), (rows, segments, cuts) = unpack(block["ids"], dtype), _split(pace, block)
+        starts = cuts[:-1] - bounds[rows]
+        carried = {name: block[name].take(rows) for name in ("doc_id", "source", "queue", "quantum", "doc_tokens")}
+        placed = {"place": block["place"].to_numpy()[rows] + starts, "start": starts, "ids": pack(ids, cuts)}
+        yield pa.record_batch({"segment": segments} | carried | placed)
 
+
+def _fill(packing: Packing, dtype: np.dtype, segment: pa.Table) -> pa.Table:
+    """Serve the queues of one segment, and cut what they send into windows, of which two may be incomplete."""
+    (position,) = segment["position"].drop_null().to_pylist()
+    documents = segment.filter(segment["position"].is_null()).sort_by([("queue", "ascending"), ("place", "ascending")])
+    ids, bounds = unpack(documents["ids"], dtype)
+    holders, deficits = owners(bounds), opening_deficits(documents["queue"].to_numpy())
+    places = stretches(documents["place"].to_numpy(), np.diff(bounds))
+    cycles = sending_cycles(places, documents["quantum"].to_numpy()[holders], deficits[holders])
+    turns = np.union1d(runs(cycles), bounds)
+    served = np.argsort(cycles[turns[:-1]], kind="stable")
+    order = stretches(turns[served], np.diff(turns)[served])
+
+    edges = np.union1d(0, np.arange(-position % packing.window, len(ids), packing.window))
     begins_document = np.zeros(len(ids), bool)
     begins_document[bounds[:-1]] = True
     begins_piece = begins_document[order]
     begins_piece[1:] |= np.diff(order) != 1
-    begins_piece[:: packing.window] = True
-    positions = np.flatnonzero(begins_piece)
-    rows = np.searchsorted(bounds, order[positions], side="right") - 1
+    begins_piece[edges] = True
+    firsts = np.flatnonzero(begins_piece)
+    rows = holders[order[firsts]]
     doc_id, source, doc_tokens = (
         documents[name].combine_chunks().take(rows) for name in ("doc_id", "source", "doc_tokens")
     )
-    start = documents["start"].to_numpy()[rows] + order[positions] - bounds[rows]
-    length = np.diff(positions, append=len(ids))
-    pieces = pa.StructArray.from_arrays([doc_id, source, start, length, doc_tokens, positions % packing.window], _PIECE)
-
-    edges = np.arange(0, len(ids), packing.window)
-    sizes = np.diff(edges, append=len(ids))
-    padding = 0 if int(sizes[-1]).bit_count() == 1 else packing.window - sizes[-1]
-    stream = np.pad(ids[order].astype("<u4"), (0, padding), constant_values=packing.pad_id)
+    start = documents["start"].to_numpy()[rows] + order[firsts] - bounds[rows]
+    length, (window, offset) = np.diff(firsts, append=len(ids)), np.divmod(position + firsts, packing.window)
+    pieces = pa.StructArray.from_arrays([doc_id, source, start, length, doc_tokens, offset], _PIECE)
     return pa.table(
         {
-            "sequence_id": first_window + np.arange(len(edges)),
-            "n_tokens": sizes,
-            "ids": pack(stream, np.append(edges, len(stream))),
-            "pieces": pa.ListArray.from_arrays(runs(positions // packing.window).astype(np.int32), pieces),
+            "sequence_id": (position + edges) // packing.window,
+            "n_tokens": np.diff(edges, append=len(ids)),
+            "ids": pack(ids[order].astype("<u4"), np.append(edges, len(ids))),
+            "pieces": pa.ListArray.from_arrays(runs(window).astype(np.int32), pieces),
         }
     )
+
+
+def _join(packing: Packing, fragments: pa.Table) -> pa.Table:
+    """Put together a window that several segments have filled. If it is still short, it is the last and is padded."""
+    window, *others = sorted(fragments.to_pylist(), key=lambda fragment: fragment["pieces"][0]["offset"])
+    for fragment in others:
+        last, first = window["pieces"][-1], fragment["pieces"][0]
+        follows = first["start"] == last["start"] + last["length"]
+        if follows and all(first[name] == last[name] for name in ("doc_id", "source")):
+            last["length"] += fragment["pieces"].pop(0)["length"]
+        for name in ("n_tokens", "ids", "pieces"):
+            window[name] += fragment[name]
+    if window["n_tokens"].bit_count() > 1:
+        window["ids"] += np.full(packing.window - window["n_tokens"], packing.pad_id, "<u4").tobytes()
+    return pa.Table.from_pylist([window], fragments.schema)

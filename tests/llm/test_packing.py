@@ -10,14 +10,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from priceloom.llm.packing import Packing, RoundRobin, pack_documents
+from priceloom.llm.packing import Packing, pack_documents, sending_cycles
 from priceloom.llm.queries import packed_pieces
 from tests.llm.corpora import AWKWARD_TEXTS, SCHEMA, corpus, prose
 
 
-def served_in_one_pass(lengths, quanta):
+def served_in_one_pass(lengths, quanta, deficits):
     """The queue of every token of the stream."""
-    waiting, deficits, stream = list(lengths), [0] * len(lengths), []
+    waiting, deficits, stream = list(lengths), list(deficits), []
     while any(waiting):
         for queue, quantum in enumerate(quanta):
             deficits[queue] += quantum
@@ -28,15 +28,13 @@ def served_in_one_pass(lengths, quanta):
     return stream
 
 
-@given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 9)), min_size=1, max_size=5), st.integers(1, 12))
-def test_any_segment_of_the_schedule_continues_the_deficits_before_it(queues, segment):
-    lengths, shares = zip(*queues, strict=True)
-    schedule = RoundRobin.of(lengths, shares, cycle_tokens=8)
-    whole = RoundRobin.of([1], [1], cycle_tokens=1).quanta[0]
-    expected = served_in_one_pass(lengths, [Fraction(quantum, whole) for quantum in schedule.quanta])
-    turns = [turn for start in range(0, len(expected), segment) for turn in schedule.turns(start, start + segment)]
-    assert [queue for queue, count in turns for _ in range(count)] == expected
-    assert all(schedule.position(queue, expected[:at].count(queue)) == at for at, queue in enumerate(expected))
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 300), st.integers(0, 63)), min_size=1, max_size=5))
+def test_each_tokens_own_cycle_gives_the_order_of_carrying_all_deficits_along(queues):
+    lengths, quanta, deficits = np.array(queues).T
+    expected = served_in_one_pass(lengths, *([Fraction(int(n), 64) for n in parts] for parts in (quanta, deficits)))
+    owners, places = np.repeat(range(len(queues)), lengths), np.concatenate(list(map(np.arange, lengths)))
+    cycles = sending_cycles(places, quanta[owners] / 64, deficits[owners] / 64)
+    assert owners[np.argsort(cycles, kind="stable")].tolist() == expected
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +51,7 @@ def mixtures(windows):
 
 def test_every_id_is_packed_once_and_segments_change_nothing(spark, encoder, plain_ids, rows):
     documents = spark.createDataFrame(rows, SCHEMA)
-    in_segments, at_once = (Packing(100, max_queues=3, segment_windows=size) for size in (3, 10**6))
+    in_segments, at_once = (Packing(100, segment_windows=size) for size in (3, 10**6))
     windows = sorted(pack_documents(documents, encoder, packing=in_segments).collect())
     assert windows == sorted(pack_documents(documents.coalesce(1), encoder, packing=at_once).collect())
     assert [window.sequence_id for window in windows] == list(range(len(windows)))
@@ -76,6 +74,22 @@ def test_every_window_mirrors_the_corpus(spark, encoder, rows):
     assert all(abs(mix[source] - 256 * totals[source] / totals.total()) < 4 for mix in full for source in totals)
 
 
+def test_each_of_a_thousand_sources_keeps_to_its_running_target(spark, encoder):
+    random = Random(1)
+    rows = [(number, prose(random, random.randrange(5, 60)), "en", f"site{number % 1000}") for number in range(2000)]
+    windows = pack_documents(spark.createDataFrame(rows, SCHEMA), encoder, packing=Packing(segment_windows=8))
+    pieces = windows.selectExpr("sequence_id", "inline(pieces)").toPandas()
+    sent = pieces.pivot_table("length", "sequence_id", "source", "sum", fill_value=0).cumsum().to_numpy()
+    assert sent.shape[0] > 50 and sent.shape[1] == 1000
+    assert np.abs(sent - np.outer(sent.sum(axis=1), sent[-1] / sent[-1].sum())).max() < 6
+
+
+def test_one_source_is_cut_only_at_the_ends_of_windows(spark, encoder):
+    documents = corpus(spark, [prose(Random(2), 2000)])
+    windows = pack_documents(documents, encoder, {"web": 0.037}, Packing(100, segment_windows=1)).collect()
+    assert len(windows) > 20 and {len(window.pieces) for window in windows} == {1}
+
+
 def test_given_shares_hold_until_a_source_runs_out(spark, encoder, rows):
     documents = spark.createDataFrame(rows, SCHEMA)
     windows = pack_documents(documents, encoder, {"books": 0.6}, Packing(200)).collect()
