@@ -3,7 +3,7 @@
 Well-formed addresses and numbers are the seeds. The words next to them become patterns, such as
 ``call me _``. Patterns and identifiers form a graph, and confidence flows back and forth through it: a pattern
 is as good as the identifiers it holds, and an unknown identifier as good as its best pattern (Agichtein and
-Gravano, "Snowball", 2000). What one pass discovers supports new patterns in the next.
+Gravano, "Snowball", 2000). What one pass discovers supports new patterns in the next, until nothing changes.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.frames import derive, summarize
+from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.llm.support.cluster import Workspace, stored
 from priceloom.llm.support.documents import texts
@@ -21,6 +21,8 @@ from priceloom.llm.support.spans import Rule, cut, in_order, no_spans, replace_s
 from priceloom.storage.scratch import Keep
 
 _CONTEXT_CHARS = 48
+# Confidences are whole numbers up to this, so that their sums are exact and they can rise only so often.
+_CERTAIN = 1000
 
 
 def _digits(match: Column) -> Column:
@@ -68,7 +70,6 @@ class Bootstrap:
     min_confidence: float = 0.8
     unknown_weight: float = 0.2
     doubt: float = 1.0
-    passes: int = 3
 
 
 def find_personal_data(
@@ -142,23 +143,25 @@ def _patterns(before: Column, after: Column) -> Column:
 
 
 def _discover(mentions: DataFrame, bootstrap: Bootstrap, keep: Keep) -> DataFrame:
-    """``value``, ``kind`` and ``confidence`` of the unknown identifiers that trusted patterns hold."""
+    """``value``, ``kind`` and ``confidence`` of the unknown identifiers that trusted patterns hold.
+
+    An identifier keeps the best standing that it has had. The passes therefore come to an end by themselves,
+    however many steps lie between a seed and the last identifier.
+    """
     uses = mentions.selectExpr("value", "if(is_seed, kind, NULL) AS seed_kind", "explode(patterns) AS pattern")
     edges = keep(uses.distinct())
-    unknown = edges.where("seed_kind IS NULL").select("pattern", "value")
-    seeded = edges.where("seed_kind IS NOT NULL").selectExpr("pattern", "seed_kind AS kind", "1D AS confidence")
+    unknown, seeded = edges.where("seed_kind IS NULL").select("pattern", "value"), edges.where("seed_kind IS NOT NULL")
+    seeded = seeded.selectExpr("pattern", "seed_kind AS kind", f"{_CERTAIN}L AS confidence")
 
-    discovered = unknown.selectExpr("value", "'' AS kind", "0D AS confidence").where("false")
-    count = 0
-    for _ in range(bootstrap.passes):
+    discovered = unknown.selectExpr("value", "'' AS kind", "0L AS confidence").where("false")
+    while True:
         guessed = lookup_join(unknown, discovered, ["value"], "left").drop("value")
-        trusted = _trusted_patterns(seeded.unionByName(guessed), bootstrap)
-        best = summarize(lookup_join(unknown, trusted, ["pattern"]), ["value"], best="max(struct(confidence, kind))")
-        discovered = keep(best.select("value", "best.kind", "best.confidence"))
-        before, count = count, discovered.count()
-        if count == before:
-            break
-    return discovered
+        offers = lookup_join(unknown, _trusted_patterns(seeded.unionByName(guessed), bootstrap), ["pattern"])
+        both = stack([derive(offers, is_old="false"), derive(discovered, is_old="true")])
+        best = keep(summarize(both, ["value"], best="max(struct(confidence, kind, is_old))").select("value", "best.*"))
+        discovered = best.drop("is_old")
+        if best.where("NOT is_old").isEmpty():
+            return discovered
 
 
 def _trusted_patterns(evidence: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -168,6 +171,7 @@ def _trusted_patterns(evidence: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """
     by_kind = summarize(evidence, ["pattern", "kind"], support="coalesce(sum(confidence), 0)", held="count(*)")
     totals = summarize(by_kind, ["pattern"], best="max(struct(support, kind))", known="sum(support)", held="sum(held)")
-    against = f"known + {bootstrap.unknown_weight}D * (held - known) + {bootstrap.doubt}D"
-    scored = derive(totals, confidence=f"best.support / ({against})")
-    return scored.where(F.col("confidence") >= bootstrap.min_confidence).select("pattern", "best.kind", "confidence")
+    against = f"known + {bootstrap.unknown_weight}D * ({_CERTAIN} * held - known) + {_CERTAIN * bootstrap.doubt}D"
+    scored = derive(totals, confidence=f"floor({_CERTAIN} * best.support / ({against}))")
+    trusted = scored.where(F.col("confidence") >= _CERTAIN * bootstrap.min_confidence)
+    return trusted.select("pattern", "best.kind", "confidence")

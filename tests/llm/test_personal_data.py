@@ -1,6 +1,7 @@
 """Personal data is found by form and by context. All addresses and numbers are made up for the tests."""
 
 import re
+from collections import Counter
 from hashlib import sha256
 from random import Random
 
@@ -59,10 +60,40 @@ def test_patterns_of_seeds_find_unseen_identifiers_and_these_find_more(spark):
     local = [f"555-01{number:02d}" for number in range(12)]
     texts = [*seeds, *(f"😀 Please ring {number}" for number in local), *(f"Fax to {number}" for number in local)]
     texts += ["Fax to (030) 7946 0000", "Invoice 2024-0117 is due", "Please ring twice"]
-    assert discoveries(spark, texts, passes=1) == {(number, "likely_phone") for number in local}
+    without_second_context = [text for text in texts if not text.startswith("Fax to 555")]
+    assert discoveries(spark, without_second_context) == {(number, "likely_phone") for number in local}
     assert discoveries(spark, texts) == {(number, "likely_phone") for number in [*local, "(030) 7946 0000"]}
 
 
+def plain_bootstrap(held: dict[str, set[str]], seeds: dict[str, str], policy: Bootstrap) -> set[tuple[str, str]]:
+    """The discoveries from the identifiers that each pattern holds, with confidences in thousandths."""
+    known, before = {value: (1000, kind) for value, kind in seeds.items()}, None
+    while known != before:
+        before = dict(known)
+        for values in held.values():
+            support = Counter()
+            for confidence, kind in (before[value] for value in values & before.keys()):
+                support[kind] += confidence
+            unknown = 1000 * len(values) - support.total()
+            best, kind = max(((total, kind) for kind, total in support.items()), default=(0, ""))
+            confidence = int(1000 * best / (support.total() + policy.unknown_weight * unknown + 1000 * policy.doubt))
+            if confidence >= 1000 * policy.min_confidence:
+                known |= {value: max(known.get(value, (0, "")), (confidence, kind)) for value in values}
+    return {(value, f"likely_{kind}") for value, (_, kind) in known.items() if value not in seeds}
+
+
+def test_a_chain_of_six_patterns_is_followed_to_its_end_as_a_plain_bootstrap_does(spark):
+    seeds = {f"+1 555 010 {n:04d}": "phone" for n in range(30)} | {f"10.0.0.{n}": "ip" for n in range(30)}
+    phones, addresses = ({value for value in seeds if seeds[value] == kind} for kind in ("phone", "ip"))
+    groups = [phones, *({f"55{step}-01{n:02d}" for n in range(30)} for step in range(6))]
+    held = {word: groups[step] | groups[step + 1] for step, word in enumerate("ring fax dial page text call".split())}
+    held |= {"host": addresses | {"node-0042"}, "see": phones | addresses | {"1999-2024"}}
+    held["room"] = {"555-0100", "12-345"}
+    found = discoveries(spark, [f"{word} {value}" for word, values in held.items() for value in values])
+    assert found == plain_bootstrap(held, seeds, Bootstrap())
+    assert found == {("node-0042", "likely_ip"), *((value, "likely_phone") for group in groups[1:] for value in group)}
+
+
 def test_neither_copies_nor_a_context_of_mixed_kinds_earn_trust(spark):
     copies = ["Write to ann@example.org"] * 50 + ["Write to room 123456"] + ["Write to 99-1234"]
     mixed = [f"See the {value}" for n in range(20) for value in (f"u{n}@example.org", f"10.0.0.{n}")]
