@@ -16,6 +16,7 @@ from priceloom.llm.support.ranges import Ranges
 from priceloom.storage.scratch import Keep
 
 _QUOTE_MARKS = r"^(?:[ \t]*+>)*+"
+_INDENT = r"(?<![^\r\n])([ \t]*+)"
 # How mail programs introduce a quote in English, French, German and Spanish.
 _ATTRIBUTION = r"(?:^|\s)(?:wrote|writes|said|a écrit|schrieb.{0,200}|escribió) ?:\s*$"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n[ \t]*+\n"
@@ -36,6 +37,9 @@ def build_conversations(messages: DataFrame, min_share: float = 0.3) -> DataFram
     most quoted characters, the later one on a tie, provided it has ``min_share`` of that quote level. If the
     first level finds none, as when that message is lost, deeper levels are tried.
 
+    A line of the writer's own that begins with ``>`` must be :func:`escaped`. A quote without letters or digits
+    is matched by its other characters, and a blank one links to nothing. Texts lose their outer white space.
+
     A null text is empty and a null role is shown as ``user``. Rows without an id are left out,
     and of rows with the same id the one with the greatest text and role counts.
     """
@@ -49,6 +53,11 @@ def build_conversations(messages: DataFrame, min_share: float = 0.3) -> DataFram
         return stored(turns.select(*place, "role", "text", chat.alias("chat")))
 
 
+def escaped(text: Column) -> Column:
+    """``text`` with a backslash, as in Markdown, before each line's ``>`` that would otherwise start a quote."""
+    return F.regexp_replace(text, rf"{_INDENT}(?=\\*+>)", r"$0\\")
+
+
 def quote_blocks(text: Column) -> Column:
     """The runs of lines at one quote level, as structs of ``level`` and ``text``. Level 0 is the writer's own."""
 
@@ -58,7 +67,9 @@ def quote_blocks(text: Column) -> Column:
 
     def without_attributions(lines: Column) -> Column:
         def stays(own: Column, at: Column) -> Column:
-            following = F.get(lines, at + F.when(F.trim(F.get(lines, at + 1)["text"]) == "", 2).otherwise(1))
+            next_line = F.get(lines, at + 1)
+            is_gap = (F.trim(next_line["text"]) == "") & (next_line["level"] <= own["level"])
+            following = F.get(lines, at + F.when(is_gap, 2).otherwise(1))
             return ~((F.coalesce(following["level"], F.lit(0)) > own["level"]) & own["text"].rlike(_ATTRIBUTION))
 
         return F.filter(lines, stays)
@@ -79,7 +90,7 @@ def quote_blocks(text: Column) -> Column:
 
 
 def _passages(block: Column) -> Column:
-    """The ``level``, hash and ``size`` of a block's sentences, of which only letters and digits count."""
+    """The ``level``, hash and ``size`` of a block's sentences, of which only letters and digits count if any."""
 
     def passage(sentence: Column) -> Column:
         hashed, size = F.xxhash64(sentence).alias("passage"), F.length(sentence).alias("size")
@@ -87,12 +98,15 @@ def _passages(block: Column) -> Column:
 
     sentences = F.split(F.lower(block["text"]), _SENTENCE_BREAK)
     bare = F.transform(sentences, lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", ""))
-    return F.transform(F.array_distinct(F.array_remove(bare, "")), passage)
+    signs = F.array(F.regexp_replace(block["text"], r"\s+", ""))
+    spelled = F.when(block["text"].rlike(r"[\p{L}\p{N}]"), bare).otherwise(signs)
+    return F.transform(F.array_distinct(F.array_remove(spelled, "")), passage)
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
     def parse(blocks: Column) -> Column:
         own = F.array_join(F.filter(blocks, lambda block: block["level"] == 0)["text"], "\n")
+        own = F.regexp_replace(own, rf"{_INDENT}\\(?=\\*+>)", "$1")
         passages = F.flatten(F.transform(blocks, _passages))
         return F.struct(F.btrim(own, F.lit(" \t\n")).alias("text"), passages.alias("passages"))
 

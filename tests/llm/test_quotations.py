@@ -1,11 +1,13 @@
 """Conversations are rebuilt from quotes. All messages are made up for the tests."""
 
 import textwrap
+from collections import Counter, defaultdict
+from itertools import groupby
 from random import Random
 
 from pyspark.sql import functions as F
 
-from priceloom.llm.quotations import build_conversations, quote_blocks
+from priceloom.llm.quotations import build_conversations, escaped, quote_blocks
 from tests.builders import keyed
 from tests.llm.corpora import AWKWARD_TEXTS, prose
 
@@ -72,6 +74,46 @@ def test_a_quote_of_a_repeated_text_goes_to_its_latest_earlier_use(spark):
     assert links == {number: max(o for o in originals if o < number) for number in range(6, 80, 7)}
 
 
+def test_wordless_and_blank_quotes_and_lines_that_only_look_like_quotes(spark):
+    code = ">>> 1 + 1\n2\n  > indented\n\\> already escaped"
+    (written,) = spark.range(1).select(escaped(F.lit(code))).first()
+    texts = ["???", written, "Ann wrote:\n> ? ??\nWhat?", textwrap.indent(written, "> "), "Ann wrote:\n>\nHello."]
+    found = [(row["parent_id"], row["text"]) for _, row in sorted(rebuilt(spark, texts).items())]
+    assert found == [(None, "???"), (None, code), (0, "What?"), (1, ""), (None, "Hello.")]
+
+
+def plain_parents(texts):
+    """Each message's parent, from reading the messages one by one and remembering who last said each sentence."""
+    last_said, parents = {}, []
+    for number, text in enumerate(texts):
+        votes, own = defaultdict(Counter), set()
+        for level, lines in groupby(text.split("\n"), lambda line: line.count(">")):
+            block = " ".join(line.lstrip("> ") for line in lines).lower()
+            sentences = {"".join(filter(str.isalnum, sentence)) for sentence in block.split(". ")} - {""}
+            for sentence in sentences:
+                votes[level][last_said.get(sentence)] += len(sentence)
+            own |= set() if level else sentences
+        best = {level: max(((size, by) for by, size in votes[level].items() if by), default=(0, 0)) for level in votes}
+        linked = [level for level in sorted(votes) if level and best[level][0] >= 0.3 * votes[level].total()]
+        parents.append(best[linked[0]][1] - 1 if linked else None)
+        last_said |= dict.fromkeys(own, number + 1)
+    return parents
+
+
+def test_jumbled_quotes_get_the_parents_that_a_plain_reader_finds(spark):
+    random = Random(2)
+    sentences = [prose(random, random.randint(1, 10)) for _ in range(250)]
+
+    def jumbled_line():
+        said = " ".join(random.choices(sentences, k=random.randint(1, 2)))
+        return random.choice(["", "", "> ", ">", "> > ", ">>> "]) + random.choice([said, said.upper()])
+
+    texts = ["\n".join(jumbled_line() for _ in range(random.randint(1, 7))) for _ in range(300)]
+    expected = plain_parents(texts)
+    assert 30 < expected.count(None) < 150
+    assert [row["parent_id"] for _, row in sorted(rebuilt(spark, texts).items())] == expected
+
+
 def test_awkward_messages(spark):
     rows = [(number, None, text) for number, text in enumerate([*AWKWARD_TEXTS, ">" * 20_000, "> one"])]
     rows += [(None, "user", "no id"), (3, "user", "one"), (3, "user", "one"), (3, "user", "less")]
