@@ -1,8 +1,8 @@
 """From raw documents to packed training windows: quality, near duplicates, benchmark leaks, secrets, packing.
 
 Each stage takes what the one before it kept. ``sf_dir`` is the folder of the tables ``documents``, ``labels`` and
-``benchmark``. Rows without a ``doc_id`` are left out, further columns pass through all stages but the last,
-and a stage that is given no rows returns none.
+``benchmark``. In every stage, texts of any length are processed whole, rows without a ``doc_id`` are left out,
+and no rows give no rows. Further columns, whatever their names, pass through all stages but the last.
 
     spark-submit corpus_pipeline.py /data/tables /data/windows
 """
@@ -24,27 +24,43 @@ from priceloom.session import create_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null and blank texts, and those too unlike the documents labelled as good."""
+    """Drop null and blank texts, and those too unlike the documents labelled as good.
+
+    Rows that share an id stay or go together, and a very long text is judged by all its words.
+    """
     return keep_quality(docs, trusted_documents(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of repeated rows, copies and near duplicates, keep one row with the least id."""
+    """Of each group of repeated rows, copies and near duplicates, keep one row with the least id.
+
+    Null and blank texts are copies of each other, and a very long text is compared by all its shingles.
+    """
     return drop_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give away a benchmark item. Null and empty texts stay."""
+    """Drop the documents that give away a benchmark item anywhere in their text, however long it is.
+
+    Null and empty texts stay, and rows that share an id stay or go together.
+    """
     return drop_contaminated(docs, benchmark_items(spark, sf_dir))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret with a placeholder and count ``n_chars`` anew. A null text stays null, and has none."""
+    """Replace each secret with a placeholder and count ``n_chars`` anew.
+
+    Every row stays, repeated ones too. A null text stays null, and a very long one is scanned to its end.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all tokens into windows of 2048 that each mirror the mixture of sources."""
+    """Pack all tokens into windows of 2048 that each mirror the mixture of sources.
+
+    A null or empty text is just its end id, a very long one spans many windows, repeated rows are each packed,
+    and a null source is a source of its own.
+    """
     return pack_documents(docs, Encoder(default_tokenizer(), WINDOW_END_ID))
 
 
