@@ -60,6 +60,27 @@ def test_the_windows_hold_exactly_the_cleaned_texts(spark, data_dir, texts, plai
     assert unpacked == {number: plain_ids(text) for number, text in cleaned.items()}
 
 
+@pytest.mark.parametrize(
+    ("name", "left"),
+    [
+        ("near_duplicates", [0, 2, 3]),
+        ("decontamination", [0, 1, 2, 2]),
+        ("secrets", [0, 1, 2, 2, 3]),
+        ("packing", [0, 1, 2, 2, 3]),
+    ],
+)
+def test_later_stages_take_the_awkward_rows_that_earlier_ones_would_remove(spark, data_dir, texts, name, left):
+    long_text = " ".join(texts[number] for number in (LONG, LEAK, SECRET))
+    rows = [(0, None), (1, ""), (2, texts[0]), (2, texts[0]), (3, long_text), (None, texts[1])]
+    documents = spark.createDataFrame([(*row, None, None) for row in rows], SCHEMA)
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents, data_dir)
+    if name == "packing":
+        result = result.select(F.inline("pieces")).where("start = 0")
+    if name == "secrets":
+        assert result.where("text IS NULL OR text LIKE '%[SECRET]'").count() == 2
+    assert sorted(row.doc_id for row in result.collect()) == left
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_without_rows_returns_none(spark, data_dir, name, stage):
     assert stage(spark, spark.read.parquet(f"{data_dir}/documents.parquet").limit(0), data_dir).collect() == []
