@@ -10,7 +10,7 @@ batch of anchors however many rows share a label or a vector.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -29,6 +29,8 @@ from priceloom.storage.scratch import Keep
 _LONG = np.iinfo(np.int64)
 # Up to this product of two norms, their vectors' score surely fits a long.
 _GREATEST_REACH = 2.0**62
+# A table with fewer blocks than tasks is cut into smaller ones, down to this size.
+_LEAST_BLOCK_ROWS = 256
 _TILE = ("batch", "block")
 _FOUND = ("anchor_id", "window", "vec_id", "score")
 
@@ -100,6 +102,8 @@ class AngleIndex:
         ship_library(quantized.sparkSession)
         size = quantized.count()
         keep = compactly(keep, size)
+        per_task = max(_LEAST_BLOCK_ROWS, size // shuffle_partitions(quantized.sparkSession) + 1)
+        mining = replace(mining, block_rows=min(mining.block_rows, per_task))
         thinned = quantized.where(f"pmod(xxhash64(vec_id), {max(1, size // mining.fitted_rows)}) = 0")
         sample = thinned.orderBy(F.xxhash64("vec_id")).limit(mining.fitted_rows).select("vector").toArrow()
         directions = angles.fit_directions(angles.as_matrix(sample["vector"]), mining.directions)
