@@ -1,6 +1,6 @@
 """Applying the ranked merges of a BPE vocabulary to many independent fragments."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -8,50 +8,67 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from priceloom.llm.support.ragged import owners, runs, stretches
+from priceloom.llm.support.ragged import bounds_of
 
 _ABSORBED = -1
-# A fragment takes up to one round per symbol. Beyond this length a heap gives the same tokens sooner.
-_LONGEST_IN_ROUNDS = 128
+# A cell holds a token in its low half, and in its high half the rank of the rule that joins it to the next.
+_TOKEN = (1 << 32) - 1
+_NO_RULE = (1 << 31) - 1
+# A fragment takes up to one step per symbol. Beyond this length a heap gives the same tokens sooner.
+_LONGEST_IN_STEPS = 128
 
 
 class Merges:
     """Rules ``(left, right, merged)`` over token ids. The earliest rule applies first, and leftmost first."""
 
     def __init__(self, rules: Sequence[tuple[int, int, int]]):
-        left, right, self._merged = np.array(rules, np.int64).reshape(-1, 3).T
+        left, right, self._merged = np.array(rules, np.int64).reshape(-1, 3).T.copy()
         self._pairs = pd.Index(left << 32 | right)
-        made_by = {merged: rank for rank, (_, _, merged) in enumerate(rules)}
-        premature = (made_by.get(part, -1) >= rank for rank, rule in enumerate(rules) for part in rule[:2])
-        if any(premature) or not self._pairs.is_unique:
-            raise ValueError("every merge must be listed once, and after those that make its parts")
+        if not self._pairs.is_unique:
+            raise ValueError("every merge must be listed once")
 
     def apply(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens that each fragment of ``symbols`` merges into, and their bounds."""
-        tokens, lengths = symbols.astype(np.int64), np.diff(bounds)
-        is_long = lengths > _LONGEST_IN_ROUNDS
+        tokens, lengths = np.full(len(symbols), _ABSORBED), np.diff(bounds)
+        is_long = lengths > _LONGEST_IN_STEPS
         for start, stop in zip(bounds[:-1][is_long], bounds[1:][is_long], strict=True):
-            tokens[start:stop] = self._merge_by_heap(tokens[start:stop].tolist())
-        places = stretches(bounds[:-1][~is_long], lengths[~is_long])
-        self._merge_in_rounds(tokens, places, owners(bounds)[places])
-        kept = np.flatnonzero(tokens != _ABSORBED)
-        return tokens[kept].astype(symbols.dtype), np.searchsorted(kept, bounds)
+            tokens[start:stop] = self._merge_by_heap(symbols[start:stop].tolist())
 
-    def _merge_in_rounds(self, tokens: np.ndarray, places: np.ndarray, fragments: np.ndarray) -> None:
-        """In each round every fragment applies its own earliest rule, and those that have none drop out."""
-        no_rule = len(self._pairs)
-        while len(places):
-            live, bounds = tokens[places], runs(fragments)
-            ranks = np.append(self._pairs.get_indexer(live[:-1] << 32 | live[1:]), no_rule)
-            ranks[ranks < 0] = no_rule
-            ranks[bounds[1:] - 1] = no_rule
-            earliest = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), np.diff(bounds))
-            goes_on = earliest < no_rule
-            lefts = _without_overlaps(np.flatnonzero(goes_on & (ranks == earliest)))
-            tokens[places[lefts]] = self._merged[ranks[lefts]]
-            tokens[places[lefts + 1]] = _ABSORBED
-            goes_on[lefts + 1] = False
-            places, fragments = places[goes_on], fragments[goes_on]
+        cells = symbols.astype(np.int64)
+        cells[:-1] = self._cells(cells[:-1], cells[1:])
+        cells[bounds[1:] - 1] |= _NO_RULE << 32
+        for starts, rows in self._merge_in_steps(cells, bounds[:-1][~is_long], lengths[~is_long]):
+            tokens[starts[:, None] + np.arange(rows.shape[1])] = rows & _TOKEN
+        kept = tokens != _ABSORBED
+        return tokens[kept].astype(symbols.dtype), bounds_of(kept)[bounds]
+
+    def _cells(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        ranks = self._pairs.get_indexer(lefts << 32 | rights & _TOKEN) & _NO_RULE
+        return ranks << 32 | lefts & _TOKEN
+
+    def _merge_in_steps(self, cells: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """The starts and cells of finished fragments, for one number of tokens after another.
+
+        Fragments of one length are the rows of a table. A step merges one pair in each row, after which
+        they are as long as the next shorter fragments, and those join the table.
+        """
+        table, live = cells[:0], starts[:0]
+        for width in range(lengths.max(initial=0), 0, -1):
+            joining = starts[lengths == width]
+            table, live = np.append(table, cells[joining[:, None] + np.arange(width)]), np.append(live, joining)
+            columns = table.reshape(-1, width).argmin(axis=1)
+            lefts = np.arange(0, len(table), width) + columns
+            ranks = table[lefts] >> 32
+            goes_on = ranks != _NO_RULE
+            yield live[~goes_on], table.reshape(-1, width)[~goes_on]
+
+            stays = np.repeat(goes_on, width)
+            stays[lefts[goes_on] + 1] = False
+            table, live, columns = table[stays], live[goes_on], columns[goes_on]
+            merged = np.arange(len(live)) * (width - 1) + columns
+            table[merged] = _NO_RULE << 32 | self._merged[ranks[goes_on]]
+            changed = np.append(merged[columns > 0] - 1, merged[columns < width - 2])
+            table[changed] = self._cells(table[changed], table[changed + 1])
 
     def _merge_by_heap(self, tokens: list[int]) -> list[int]:
         """One fragment, in n log n steps, with a mark in the place of every absorbed symbol."""
@@ -75,10 +92,3 @@ class Merges:
     @cached_property
     def _rank_of(self) -> dict[tuple[int, int], int]:
         return {divmod(pair, 1 << 32): rank for rank, pair in enumerate(self._pairs.tolist())}
-
-
-def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
-    """Of pairs that begin at consecutive places, as in ``aaaa``, every second one."""
-    numbers = np.arange(len(lefts))
-    chains = runs(lefts - numbers)
-    return lefts[(numbers - np.repeat(chains[:-1], np.diff(chains))) % 2 == 0]
