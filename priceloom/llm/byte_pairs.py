@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.llm.merges import Merges
@@ -114,6 +114,24 @@ class BytePairCodec:
         return pc.coalesce(self._whole_ids.take(pc.index_in(fragments, self._whole_texts)), merged)
 
 
+class DocumentEncoder:
+    """A codec's ids, followed by ``end_id`` for every text. It can stand wherever an ``Encoder`` is asked for."""
+
+    def __init__(self, codec: BytePairCodec, end_id: int):
+        self._codec = codec
+        self.end_id = end_id
+        self.vocabulary_size = max(len(codec.spellings), end_id + 1)
+        self.dtype = np.dtype("<u2") if self.vocabulary_size <= 1 << 16 else ID
+
+    def broadcast(self, spark: SparkSession) -> Broadcast["DocumentEncoder"]:
+        return shared(spark, self)
+
+    def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and their bounds."""
+        ids, bounds = self._codec.encode(strings)
+        return np.insert(ids.astype(self.dtype), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+
+
 def encode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids``, an array, of every row, repeated ones too.
 

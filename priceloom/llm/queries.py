@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.llm.alignment import align_documents, link_support
-from priceloom.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents
+from priceloom.llm.byte_pairs import BytePairCodec, DocumentEncoder, decode_documents, encode_documents
 from priceloom.llm.decontamination import flag_contaminated, questions_and_answers
 from priceloom.llm.language_model import score_documents
 from priceloom.llm.near_duplicates import duplicate_classes
@@ -40,6 +40,11 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions_and_answers(table(spark, data_dir, "benchmark"))
 
 
+def window_encoder(tokenizer_path: str | None = None) -> DocumentEncoder:
+    """What encodes the documents of packed windows."""
+    return DocumentEncoder(BytePairCodec(tokenizer_path or default_tokenizer()), WINDOW_END_ID)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document gives away benchmark items, and which."""
     return flag_contaminated(table(spark, data_dir, "documents"), benchmark_items(spark, data_dir))
@@ -80,8 +85,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_path: st
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in windows that mirror the corpus's mixture of sources."""
-    encoder = Encoder(tokenizer_path or default_tokenizer(), WINDOW_END_ID)
-    windows = pack_documents(table(spark, data_dir, "documents"), encoder)
+    windows = pack_documents(table(spark, data_dir, "documents"), window_encoder(tokenizer_path))
 
     def with_checksums(ids: Column) -> Column:
         def checked(piece: Column) -> Column:

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from priceloom.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents
+from priceloom.llm.byte_pairs import BytePairCodec, DocumentEncoder, decode_documents, encode_documents
 from priceloom.llm.merges import Merges
 from priceloom.llm.queries import byte_pair_round_trip
 from priceloom.llm.support.subwords import default_tokenizer
@@ -120,8 +120,20 @@ def test_tokenizers_with_further_rules_are_refused(tmp_path):
     for path in (tmp_path / "lower.json", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")):
         with pytest.raises(ValueError, match="not a plain byte-level"):
             BytePairCodec(str(path))
-    with pytest.raises(ValueError, match="after those that make its parts"):
-        Merges([(3, 0, 4), (0, 1, 3)])
+    with pytest.raises(ValueError, match="listed once"):
+        Merges([(0, 1, 2), (0, 1, 3)])
+
+
+@pytest.mark.parametrize("repeats", [2, 200])
+def test_a_rule_that_comes_before_the_one_for_its_part_applies_as_soon_as_it_can(repeats):
+    tokens, _ = Merges([(2, 0, 3), (0, 1, 2)]).apply(np.array([0, 1] * repeats), np.array([0, 2 * repeats]))
+    assert tokens.tolist() == [3, 1] * (repeats // 2)
+
+
+def test_the_document_encoder_gives_the_ids_of_the_library_with_an_end(codec, plain_ids):
+    texts = [text or "" for text in AWKWARD_TEXTS]
+    ids, bounds = DocumentEncoder(codec, end_id=1).encode(pa.array(texts))
+    assert [ids[start:stop].tolist() for start, stop in pairwise(bounds)] == list(map(plain_ids, texts))
 
 
 def test_the_digests_of_the_sample_documents(spark, sample_dir, library):
