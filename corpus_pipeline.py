@@ -16,10 +16,9 @@ from priceloom.llm.decontamination import drop_contaminated
 from priceloom.llm.near_duplicates import drop_duplicates
 from priceloom.llm.packing import pack_documents
 from priceloom.llm.quality import keep_quality
-from priceloom.llm.queries import WINDOW_END_ID, benchmark_items, table, trusted_documents
+from priceloom.llm.queries import benchmark_items, table, trusted_documents, window_encoder
 from priceloom.llm.secret_scan import redact_secrets
 from priceloom.llm.support.cluster import Workspace, stored
-from priceloom.llm.support.subwords import Encoder, default_tokenizer
 from priceloom.session import create_session
 
 
@@ -61,7 +60,7 @@ def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     A null or empty text is just its end id, a very long one spans many windows, repeated rows are each packed,
     and a null source is a source of its own.
     """
-    return pack_documents(docs, Encoder(default_tokenizer(), WINDOW_END_ID))
+    return pack_documents(docs, window_encoder())
 
 
 STAGES = [
