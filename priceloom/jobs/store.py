@@ -57,12 +57,14 @@ class Store:
         """Merge cost edits, load requests, advise, measure experiments and delete; then list every plan record.
 
         Each stage commits on its own, reads what the earlier ones stored, and does nothing twice. A cycle that
-        was stopped anywhere can therefore simply be run again.
+        was stopped anywhere can therefore simply be run again. A store with an order ledger first loads the imports.
         """
         self.inputs.check("order_lines", "ad_reports", "cost_edits", "plan_inserts", "plan_deletions")
         requests, deletions = self.inputs["plan_inserts"], self.inputs["plan_deletions"]
         # These deletions were written before today's ids existed, so they must not hit one by accident.
         taken = deletions.selectExpr("recommendation_id AS id")
+        if self.orders.exists():
+            self.orders.load(self.inputs["order_lines"], max(today, self.orders.today))
         self.costs.merge(self.inputs["cost_edits"])
         self.plans.load(requests, taken)
         analytics = self.analytics(today, policy)

@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Stored tables have a folder per day, and listing each in a task of its own takes longer than reading it.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Spark describes the whole plan again after every stage, which for these wide plans takes noticeable time.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 _CONCURRENT_JOBS = 8

@@ -20,6 +20,8 @@ _ENTERED_COPIES = 8
 
 def enter(table: StoredTable) -> str:
     """Enter the present folders of a partitioned table, with its buckets, and return the entry's name."""
+    if table.has_tombstones:
+        raise ValueError(f"purge {table.path} first, or the catalog would serve its deleted rows")
     spark, layout, identity = table.spark, table.layout, _digest(table.root.qualified())
     own_name = f"copy_{identity}_{table.version:012d}_{_digest(table.schema.json(), table.folders)}"
     name, keys = f"{DATABASE}.{own_name}", ", ".join(layout.order)

@@ -52,6 +52,11 @@ class StoredTable:
         """Names of the partitions that have been written, empty ones included."""
         return sorted(self.folders)
 
+    @property
+    def has_tombstones(self) -> bool:
+        """Whether the folders hold deleted rows, which only :meth:`read` leaves out."""
+        return bool(self._deletions)
+
     def note(self, name: str, default: Any = None) -> Any:
         """The latest JSON value that a write has committed under this name along with its rows."""
         return self._state.get("notes", {}).get(name, default)

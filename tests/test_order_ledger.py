@@ -7,9 +7,10 @@ import pytest
 
 from priceloom import Policy, Store, Tables
 from priceloom.jobs.order_ledger import OrderLedger
-from priceloom.queries import advertising, ledgers, pricing, serving
+from priceloom.queries import advertising, ledgers, planning, pricing, serving
 from priceloom.queries.context import TODAY, analytics, read
-from tests.builders import ago, at, cost, daily_lines, keyed, line, read_rows, rows_of, write_tables
+from priceloom.sources.schemas import EXPERIMENTS
+from tests.builders import ago, at, cost, daily_lines, experiment, keyed, line, read_rows, rows_of, write_tables
 from tests.comparison import assert_same_rows, defined
 from tests.failures import stop_before_commit
 from tests.plans import rows_on_disk
@@ -127,6 +128,12 @@ def test_a_line_that_misses_its_load_is_kept_without_changing_the_log(load):
     assert (last["loaded_lines"], last["ledger_lines"], last["window_lines"], last["entered_lines"]) == (1, 5, 5, 1)
 
 
+def test_the_daily_cycle_loads_its_imports_and_measures_over_the_whole_ledger(spark, load, tmp_path):
+    load(imported_daily(range(1, 5)), ago(1))
+    data_dir = write_tables(tmp_path / "today", order_lines=imported_daily(range(1)), **{EXPERIMENTS: [experiment()]})
+    assert planning.run_pricing_cycle(spark, data_dir, f"{tmp_path}/store").first().units == 5
+
+
 def test_windows_follow_the_calendar_forward_and_other_dates_use_all_lines(spark, load, tmp_path):
     lines = daily_lines(range(-2, 100), quantity=2)
     load(lines, ago(5))

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from priceloom.storage import catalog
 from priceloom.storage.commits import Commits, ConcurrentWriteError
 from priceloom.storage.folders import Folder
 from priceloom.storage.layouts import Layout
@@ -114,6 +115,8 @@ def test_deleted_rows_are_hidden_by_tombstones_and_their_ids_can_be_used_again(s
     table.purge(deleted_share=0.5)
     assert ids(StoredTable(spark, table.path).read()) == [0, 1, 3]
     assert files < set(table.read().inputFiles()) and not superseded_folders(spark, table.path)
+    with pytest.raises(ValueError, match="deleted rows"):
+        catalog.enter(table)
 
     table.delete(spark.range(1, 2))
     table.purge(deleted_share=0.5)
