@@ -19,15 +19,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.joins import lookup_join
-from priceloom.llm.support.cluster import Workspace, ship_library, stored
-from priceloom.llm.support.documents import only, texts
-from priceloom.llm.support.ragged import blocks, bounds_of, owners, stretches
+from priceloom.llm.support.cluster import Workspace, ship_library, shuffle_partitions, stored
+from priceloom.llm.support.documents import texts, without
+from priceloom.llm.support.ragged import blocks, bounds_of, owners, pack, stretches, unpack
 from priceloom.llm.support.words import Words, ngram_keys
 from priceloom.llm.wand import BlockMaxIndex
+from priceloom.storage.scratch import Keep
 
 _TERM_WORDS = 2
 # The integer weight that stands for an entry's whole BM25 score against itself.
 _WHOLE = 1 << 24
+# Terms share so many slots in the table of their greatest weights, which takes 16 MB.
+_CEILING_SLOTS = 1 << 22
+# A shard is built once for about so many bytes of word hashes.
+_BATCH_BYTES = 64 << 20
 _LEAK = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -49,9 +54,11 @@ class LeakPolicy:
 
     A word of an item is repeated if it lies in a run of ``run_words`` that the document has too. The question,
     the answer or the two together leak when ``min_overlap`` of their words, and at least ``min_words``, are
-    repeated. A shorter item must be repeated whole, and one shorter than a run is no evidence at all.
+    repeated. A shorter item must be repeated whole, and one shorter than a run is no evidence at all;
+    :func:`untestable_items` lists those.
 
-    An index holds about ``index_chars`` of items at most. More items take further passes over the documents.
+    An index holds about ``index_chars`` of items at most. A single index is sent to every task. More items are
+    indexed in shards on the executors, and the documents that may reach the threshold are sent to those.
     """
 
     entry_words: int = 32
@@ -63,6 +70,14 @@ class LeakPolicy:
     min_words: int = 10
     index_chars: int = 4_000_000
 
+    @property
+    def least_item_words(self) -> int:
+        return max(self.run_words, _TERM_WORDS)
+
+    @property
+    def threshold(self) -> int:
+        return max(1, int(self.min_score * _WHOLE))
+
 
 def questions_and_answers(items: DataFrame) -> DataFrame:
     """Split the ``text`` of items: the answer follows the last question mark, or else is the last sentence."""
@@ -81,21 +96,30 @@ def find_leaks(documents: DataFrame, items: DataFrame, policy: LeakPolicy = Leak
     """
     spark = documents.sparkSession
     ship_library(spark)
-    parts = ("coalesce(question, '') AS question", "coalesce(answer, '') AS answer")
-    items = items.where("item_id IS NOT NULL").selectExpr("bigint(item_id) AS item_id", *parts).distinct()
+    items = _identified(items)
     (chars,) = items.selectExpr("coalesce(sum(length(question) + length(answer)), 0)").first()
     shards = chars // policy.index_chars + 1
     items = derive(items, item="xxhash64(item_id, question, answer)", shard=f"pmod(item, {shards})")
-
-    passes = []
     with Workspace(spark) as workspace:
         items = workspace.keep(items.repartition(shards))
         postings = workspace.keep(_postings(items, policy))
-        for shard in range(shards):
-            own_items, own_postings = (frame.where(F.col("shard") == shard).toArrow() for frame in (items, postings))
-            searcher = spark.sparkContext.broadcast(_Searcher(own_items, own_postings, policy))
-            passes.append(texts(documents).mapInArrow(partial(_search, searcher), from_arrow_schema(_LEAK)))
-    return stack(passes)
+        if shards > 1:
+            return stored(_search_shards(texts(documents), items, postings, shards, policy, workspace.keep))
+        searcher = spark.sparkContext.broadcast(_Searcher(items.toArrow(), postings.toArrow(), policy))
+    return texts(documents).mapInArrow(partial(_search, searcher), from_arrow_schema(_LEAK))
+
+
+def untestable_items(items: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
+    """The items with too few words for any document to count as giving them away."""
+
+    def too_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.array([sum(map(len, parts)) for parts in _item_words(pa.table(batch))])
+            yield batch.filter(sizes < policy.least_item_words)
+
+    ship_library(items.sparkSession)
+    rows = _identified(items)
+    return rows.mapInArrow(too_short, rows.schema)
 
 
 def flag_contaminated(documents: DataFrame, items: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
@@ -113,7 +137,12 @@ def flag_contaminated(documents: DataFrame, items: DataFrame, policy: LeakPolicy
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
     """The rows of ``documents`` that :func:`flag_contaminated` finds clean."""
-    return only(documents, flag_contaminated(documents, items, policy).where("NOT contaminated"))
+    return without(documents, stored(find_leaks(documents, items, policy).select("doc_id").distinct()))
+
+
+def _identified(items: DataFrame) -> DataFrame:
+    parts = ("coalesce(question, '') AS question", "coalesce(answer, '') AS answer")
+    return items.where("item_id IS NOT NULL").selectExpr("bigint(item_id) AS item_id", *parts).distinct()
 
 
 def _words(batch: pa.Array) -> Words:
@@ -131,7 +160,7 @@ def _entry_terms(policy: LeakPolicy, batches: Iterator[pa.RecordBatch]) -> Itera
         rows, entries = [], []
         for row, parts in enumerate(_item_words(pa.table(batch))):
             whole = np.concatenate(parts)
-            if len(whole) < max(policy.run_words, _TERM_WORDS):
+            if len(whole) < policy.least_item_words:
                 continue
             for words in (whole, *(part for part in parts if policy.min_words <= len(part) < len(whole))):
                 for entry in np.array_split(words, math.ceil(len(words) / policy.entry_words)):
@@ -172,31 +201,26 @@ class _Searcher:
         self._item_of = entries >> 32
         self._index = BlockMaxIndex(postings["term"].to_numpy(), numbers, postings["weight"].to_numpy())
 
-    def leaks(self, block: pa.RecordBatch) -> Iterator[tuple]:
-        words = _words(block["text"])
-        hashes = words.hashes()
-        for (row, item), score in self._retrieve(hashes, words.bounds).items():
+    def leaks(self, doc_ids: pa.Array, hashes: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+        """The leaks of some documents, given as the hashes of their words."""
+        found = []
+        for (row, item), score in self._retrieve(hashes, bounds).items():
             parts = self._words[item]
-            repeated = [self._repeated(part, hashes[words.bounds[row] : words.bounds[row + 1]]) for part in parts]
+            repeated = [self._repeated(part, hashes[bounds[row] : bounds[row + 1]]) for part in parts]
             if self._is_leak(repeated, [len(part) for part in parts]):
                 overlaps = (count / len(part) if len(part) else None for count, part in zip(repeated, parts))
-                yield block["doc_id"][row].as_py(), self._item_ids[item], min(1.0, score / _WHOLE), *overlaps
+                found.append((doc_ids[row].as_py(), self._item_ids[item], min(1.0, score / _WHOLE), *overlaps))
+        return pa.RecordBatch.from_pylist([dict(zip(_LEAK.names, leak, strict=True)) for leak in found], _LEAK)
 
     def _retrieve(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], int]:
         """The best score of each text and item for which some passage reaches the threshold."""
-        stride = self._policy.entry_words
-        terms = np.maximum(np.diff(bounds) - _TERM_WORDS + 1, 0)
-        passages = bounds_of(np.maximum(terms // stride, 1))
-        rows = owners(passages)
-        offsets = (np.arange(len(rows)) - passages[rows]) * stride
-        starts, lengths = bounds[rows] + offsets, np.minimum(2 * stride, terms[rows] - offsets)
-
+        rows, starts, stops = _passages(bounds, self._policy)
         numbers = self._index.numbers(ngram_keys(hashes, _TERM_WORDS))
         indexed = np.flatnonzero(numbers >= 0)
         firsts = np.searchsorted(indexed, starts)
-        counts = np.searchsorted(indexed, starts + lengths) - firsts
-        threshold = max(1, int(self._policy.min_score * _WHOLE))
-        hits = self._index.search(owners(bounds_of(counts)), numbers[indexed[stretches(firsts, counts)]], threshold)
+        counts = np.searchsorted(indexed, stops) - firsts
+        asked = numbers[indexed[stretches(firsts, counts)]]
+        hits = self._index.search(owners(bounds_of(counts)), asked, self._policy.threshold)
         passage, entry, score = hits[np.argsort(hits[:, 2])].T
         return dict(zip(zip(rows[passage].tolist(), self._item_of[entry].tolist()), score.tolist()))
 
@@ -215,7 +239,53 @@ class _Searcher:
         return enough or sum(repeated) == sum(sizes)
 
 
+def _passages(bounds: np.ndarray, policy: LeakPolicy) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each passage's text, and where its terms start and stop."""
+    stride, terms = policy.entry_words, np.maximum(np.diff(bounds) - _TERM_WORDS + 1, 0)
+    passages = bounds_of(np.maximum(terms // stride, terms > 0))
+    rows = owners(passages)
+    offsets = (np.arange(len(rows)) - passages[rows]) * stride
+    return rows, bounds[rows] + offsets, bounds[rows] + np.minimum(offsets + 2 * stride, terms[rows])
+
+
 def _search(searcher: Broadcast[_Searcher], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "text"):
-        leaks = [dict(zip(_LEAK.names, leak, strict=True)) for leak in searcher.value.leaks(block)]
-        yield pa.RecordBatch.from_pylist(leaks, _LEAK)
+        words = _words(block["text"])
+        yield searcher.value.leaks(block["doc_id"], words.hashes(), words.bounds)
+
+
+def _search_shards(
+    rows: DataFrame, items: DataFrame, postings: DataFrame, shards: int, policy: LeakPolicy, keep: Keep
+) -> DataFrame:
+    """Read the texts once, drop those that no shard could retrieve, and take the rest to each shard in batches."""
+    spark, ceilings = rows.sparkSession, np.zeros(_CEILING_SLOTS, np.int32)
+    slots = derive(postings, slot=f"int(pmod(term, {_CEILING_SLOTS}))")
+    heaviest = summarize(slots, ["slot"], weight="int(max(weight))").toArrow()
+    ceilings[heaviest["slot"].to_numpy()] = heaviest["weight"].to_numpy()
+    sift = partial(_suspects, spark.sparkContext.broadcast(ceilings), policy)
+    suspects = keep(rows.mapInArrow(sift, "doc_id long, words binary"))
+
+    (batches,) = suspects.selectExpr(f"coalesce(sum(length(words)), 0) DIV {_BATCH_BYTES} + 1").first()
+    asking = derive(suspects, batch=f"pmod(xxhash64(doc_id), {batches})", shard=f"explode(sequence(0L, {shards - 1}))")
+    indexed = derive(stack([items, postings]), batch=f"explode(sequence(0L, {batches - 1}))")
+
+    def search(documents: pa.Table, shard: pa.Table) -> pa.Table:
+        searcher = _Searcher(shard.filter(shard["term"].is_null()), shard.filter(shard["term"].is_valid()), policy)
+        some = blocks(documents.to_batches(), "words")
+        return pa.Table.from_batches([searcher.leaks(b["doc_id"], *unpack(b["words"], np.int64)) for b in some], _LEAK)
+
+    tasks, tile = shuffle_partitions(spark), ("batch", "shard")
+    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (asking, indexed))
+    return left.cogroup(right).applyInArrow(search, from_arrow_schema(_LEAK))
+
+
+def _suspects(
+    ceilings: Broadcast[np.ndarray], policy: LeakPolicy, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The word hashes of the texts with a passage whose terms, each at its greatest weight, reach the threshold."""
+    for block in blocks(batches, "text"):
+        words = _words(block["text"])
+        hashes, (rows, starts, stops) = words.hashes(), _passages(words.bounds, policy)
+        reach = bounds_of(ceilings.value[ngram_keys(hashes, _TERM_WORDS) % _CEILING_SLOTS])
+        kept = np.unique(rows[reach[stops] - reach[starts] >= policy.threshold])
+        yield pa.record_batch({"doc_id": block["doc_id"], "words": pack(hashes, words.bounds)}).take(kept)

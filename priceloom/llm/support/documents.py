@@ -15,5 +15,11 @@ def only(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return documents.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*_quoted(documents))
 
 
+def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``documents``, unchanged, that have a ``doc_id`` which is not in ``dropped``."""
+    identified = documents.where(F.col("doc_id").isNotNull())
+    return identified.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*_quoted(documents))
+
+
 def _quoted(frame: DataFrame) -> list[str]:
     return [f"`{name.replace('`', '``')}`" for name in frame.columns]

@@ -1,17 +1,27 @@
 """Leaked test items are retrieved and verified. All items are made up for the tests."""
 
+import math
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from priceloom.llm.decontamination import LeakPolicy, find_leaks, flag_contaminated, questions_and_answers
+from priceloom.llm.decontamination import (
+    LeakPolicy,
+    find_leaks,
+    flag_contaminated,
+    questions_and_answers,
+    untestable_items,
+)
 from priceloom.llm.queries import benchmark_leaks
 from priceloom.llm.wand import BlockMaxIndex
 from tests.builders import keyed, read_rows
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import corpus, prose
+from tests.llm.corpora import SCHEMA, corpus, prose, words
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -68,6 +78,49 @@ def test_an_item_is_found_at_any_offset_and_with_the_index_in_shards(spark):
     assert_same_rows(find_leaks(documents, items, LeakPolicy(index_chars=4000)), leaks)
 
 
+def plain_scores(items: list[str], texts: list[str]) -> dict[tuple[int, int], float]:
+    """For each text and item of one entry, the best share of the item's BM25 weight that a passage holds."""
+    entries, documents = ([list(pairwise(text.split())) for text in some] for some in (items, texts))
+    holders, mean_length = Counter(term for entry in entries for term in set(entry)), np.mean(list(map(len, entries)))
+    scores = {}
+    for item, entry in enumerate(entries):
+        damping, weights = 1.2 * (0.25 + 0.75 * len(entry) / mean_length), Counter()
+        for term, uses in Counter(entry).items():
+            rarity = math.log(1 + (len(entries) - holders[term] + 0.5) / (holders[term] + 0.5))
+            weights[term] = rarity * uses * 2.2 / (uses + damping)
+        for number, terms in enumerate(documents):
+            passages = (set(terms[start : start + 64]) for start in range(0, len(terms) + 1, 32))
+            scores[number, item] = max(sum(weights[term] for term in passage) for passage in passages) / weights.total()
+    return scores
+
+
+@pytest.mark.parametrize("index_chars", [10**6, 500])
+def test_scores_are_those_of_plain_bm25_and_any_number_of_shards_reads_the_texts_once(spark, index_chars):
+    random = Random(2)
+    items = [words(random, random.randrange(16, 33)) for _ in range(50)]
+    partial_copies = (item[: random.randrange(len(item) * 3 // 4, len(item) + 1)] for item in items)
+    lists = [words(random, random.randrange(150)) + copy + words(random, 40) for copy in (*partial_copies, [], [])]
+    items, texts = list(map(" ".join, items)), [*map(" ".join, lists), "", "one", ""]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    documents = corpus(spark, texts).mapInArrow(counted, SCHEMA)
+    asked = spark.createDataFrame([(number, item, "") for number, item in enumerate(items)], ITEMS)
+    leaks = find_leaks(documents, asked, LeakPolicy(index_chars=index_chars)).collect()
+    expected = {(number, number): plain_scores(items, texts[number : number + 1])[0, number] for number in range(50)}
+    assert {(leak.doc_id, leak.item_id): leak.score for leak in leaks} == pytest.approx(expected, abs=1e-5)
+    assert reads.value == len(texts) and len(set(expected.values())) > 30
+
+
+def test_items_too_short_to_be_evidence_are_listed(spark):
+    items = spark.createDataFrame([(1, "Is it?", "Yes"), (2, None, None), (3, "Is it so?", "Yes")], ITEMS)
+    assert sorted(row.item_id for row in untestable_items(items).collect()) == [1, 2]
+
+
 def test_items_are_split_into_question_and_answer(spark):
     texts = ["Why? Is it so? It is. Truly.", "One. Two! Three.\n", "Just 3.5 words", None]
     items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
