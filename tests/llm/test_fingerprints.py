@@ -4,6 +4,7 @@ from random import Random
 from statistics import mean
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from priceloom.llm.fingerprints import Sketch, as_hex, fingerprint_documents
@@ -51,3 +52,35 @@ def test_case_and_spacing_do_not_matter_and_blank_texts_agree(spark):
 def test_a_shape_that_does_not_pack_is_refused():
     with pytest.raises(ValueError, match="powers of two"):
         Sketch(bins=100)
+
+
+def chained_hash(*parts: bytes) -> int:
+    """Spark's ``xxhash64`` of several values, without a sign."""
+    state = 42
+    for part in parts:
+        state = xxhash.xxh64_intdigest(part, state)
+    return state
+
+
+def plain_fingerprint(text: str) -> str:
+    """The default fingerprint, from a dictionary of bins and one hexadecimal digit for each."""
+
+    def little(number: int, size: int = 4) -> bytes:
+        return number.to_bytes(size, "little")
+
+    split, least, digits = text.lower().encode().split(), {}, ""
+    for first in range(max(len(split) - 4, 1)):
+        hashed = chained_hash(*split[first : first + 5], little(0)) >> 1
+        least[hashed >> 55] = min(hashed, least.get(hashed >> 55, hashed))
+    for own in range(256):
+        draws = [chained_hash(little(own), little(draw)) % 256 for draw in range(8)]
+        draws.append(min(least, key=lambda other: chained_hash(little(own), little(other, 8)) ^ 1 << 63))
+        lender = next(other for other in draws if other in least)
+        digits += f"{least.get(own, chained_hash(little(least[lender], 8), little(own))) % 16:x}"
+    return digits
+
+
+def test_bins_borrowing_and_packed_bits_equal_a_plain_version(spark):
+    texts = [*AWKWARD_TEXTS, *(" ".join(words(Random(size), size)) for size in (5, 6, 30, 300, 3000))]
+    found = fingerprint_documents(corpus(spark, texts)).select("doc_id", as_hex(F.col("fingerprint"))).collect()
+    assert [digits for _, digits in sorted(found)] == [plain_fingerprint(text or "") for text in texts]
