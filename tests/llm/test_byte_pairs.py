@@ -25,8 +25,8 @@ from tests.llm.corpora import AWKWARD_TEXTS, corpus, prose
 
 # Pieces that meet at every kind of boundary: contractions, gaps, scripts, digits and parts of a special token.
 PIECES = [
-    *"' s t re ve m ll d S a the ing 1 42 ! . é 日 😀 ² ٣ ́ ‍ <| endoftext |> <|endoftext|>".split(" "),
-    *" \n\t\r\x00\x1c\x85\xa0 ᠎﻿",
+    *"' s t re ve m ll d S a the ing 1 42 ! . é 日 😀 ² ٣ \u0301 \u200d <| endoftext |> <|endoftext|>".split(" "),
+    *" \n\t\r\x00\x1c\x85\xa0\u2003\u180e\ufeff",
 ]
 BATCHES = st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join) | st.text(), max_size=6)
 
@@ -108,7 +108,7 @@ def test_awkward_documents_make_the_round_trip(spark, codec, library):
 def test_broken_bytes_and_missing_ids_have_a_defined_result(spark, codec):
     # The text is corrupted on purpose: a lone byte 0xFF between two letters.
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
-    assert decode_documents(encode_documents(broken, codec), codec).first().text == "a�b"
+    assert decode_documents(encode_documents(broken, codec), codec).first().text == "a\ufffdb"
     sequences = spark.createDataFrame([(None,), ([],), ([64, None, -1, 2**40, 65],)], "ids array<long>")
     decoded = decode_documents(sequences.withColumn("text", F.lit(7)), codec)
     assert [row.text for row in decoded.collect()] == ["", "", "ab"]
