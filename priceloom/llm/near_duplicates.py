@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from priceloom.functions.components import component_roots
 from priceloom.functions.frames import derive, summarize
 from priceloom.functions.joins import lookup_join
+from priceloom.llm.passages import passage_vectors, shared_passages
 from priceloom.llm.shingle_weights import shared_shingles, weighted_shingles
 from priceloom.llm.support.cluster import Workspace, compactly, stored
 from priceloom.llm.support.documents import only, texts
@@ -108,35 +109,56 @@ def _sketched(vectors: DataFrame, likeness: Likeness) -> DataFrame:
 def _linked(vectors: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
     """For each ``node`` that near duplicates connect to a ``lesser`` id, the least such id.
 
-    The classes are those that comparing all pairs in every bucket would give, but pairs are never listed. First
-    each bucket compares its most typical text with the others, which settles nearly all buckets. Then some texts
-    outside the bucket's largest class, ever more of them, are compared with those in other classes and leave
-    the bucket. A bucket is done when what is left of it is in one class.
+    No link that comparing all pairs in every bucket would find is lost. First each bucket compares its most
+    typical text with the others, which settles nearly all buckets. A bucket is done when what is left of it is in
+    one class. The texts of the other buckets are regrouped by their rarest passages.
     """
     members = vectors.selectExpr("explode(buckets) AS bucket", "doc_id", "common", "total", "doc_id AS class_id")
     typical = summarize(members, ["bucket"], size="count(*)", first="min_by(doc_id, struct(total / common, doc_id))")
     members = derive(lookup_join(members, typical.where("size > 1"), ["bucket"]), pivot="doc_id = first")
+    members = keep(members.select(*_MEMBER))
     roots = vectors.selectExpr("doc_id AS node", "doc_id AS lesser").where("false")
-    members, pivots, all_links = keep(members.select(*_MEMBER)), 1, 0
+    roots = _merged(roots, members, vectors, likeness, keep)
+
+    waiting = keep(_with_next_pivots(members.where("NOT pivot"), roots, pivots=0).select("doc_id").distinct())
+    if waiting.isEmpty():
+        return roots
+    return _linked_by_passages(keep(shared_passages(keep(only(vectors, waiting)))), roots, likeness, keep)
+
+
+def _linked_by_passages(passages: DataFrame, roots: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
+    """``roots`` with all links between the texts of ``passages``.
+
+    A text is in the bucket of each passage that can be the first that it shares with a near duplicate. Some texts
+    outside a bucket's largest class, ever more of them, are compared with those in other classes and leave it.
+    """
+    leading = passages.where(likeness.reached("common", "total", "common")).withColumnRenamed("passage", "bucket")
+    vectors, pivots = keep(passage_vectors(passages)), _PIVOT_GROWTH
+    members = keep(_with_next_pivots(leading, roots, pivots))
     while waiting := members.count():
-        links = compactly(keep, waiting)(_verified(_pivot_pairs(members, likeness), vectors, likeness))
-        if found := links.count():
-            all_links += found
-            roots = component_roots(links.unionByName(roots), compactly(keep, all_links))
-        left = members.where("NOT pivot").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        roots = _merged(roots, members, vectors, likeness, keep)
         pivots *= _PIVOT_GROWTH
-        members = _with_next_pivots(derive(left, class_id="coalesce(lesser, doc_id)"), pivots)
-        members = compactly(keep, waiting)(members.select(*_MEMBER))
+        members = compactly(keep, waiting)(_with_next_pivots(members.where("NOT pivot"), roots, pivots))
+    return roots
+
+
+def _merged(roots: DataFrame, members: DataFrame, vectors: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
+    """``roots`` with the links that the pivots among the stored ``members`` have in their buckets."""
+    links = compactly(keep, members.count())(_verified(_pivot_pairs(members, likeness), vectors, likeness))
+    if found := links.count():
+        return component_roots(links.unionByName(roots), compactly(keep, found + roots.count()))
     return roots
 
 
-def _with_next_pivots(members: DataFrame, pivots: int) -> DataFrame:
+def _with_next_pivots(members: DataFrame, roots: DataFrame, pivots: int) -> DataFrame:
     """The members of buckets with several classes; about ``pivots`` of those outside the largest are marked."""
+    rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = derive(rooted, class_id="coalesce(lesser, doc_id)")
     classes = summarize(members, ["bucket", "class_id"], size="count(*)")
     buckets = summarize(classes, ["bucket"], largest="max(struct(size, class_id))", outside="sum(size) - max(size)")
     mixed = lookup_join(members, buckets.where("outside > 0"), ["bucket"])
     lot = f"(pmod(xxhash64(doc_id, {pivots}), {2**40}) / {2**40})"
-    return derive(mixed, pivot=f"class_id != largest.class_id AND {lot} * outside < {pivots}")
+    return derive(mixed, pivot=f"class_id != largest.class_id AND {lot} * outside < {pivots}").select(*_MEMBER)
 
 
 def _pivot_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:

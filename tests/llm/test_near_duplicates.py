@@ -8,22 +8,33 @@ from random import Random
 import numpy as np
 import pytest
 
+from priceloom.llm import near_duplicates
 from priceloom.llm.near_duplicates import Likeness, duplicate_classes
+from priceloom.llm.queries import near_duplicate_classes
 from priceloom.llm.weighted_sampling import weighted_samples
+from tests.builders import read_rows
 from tests.llm.corpora import AWKWARD_TEXTS, corpus, words
 
 
-def all_pairs_classes(texts, threshold=0.8):
-    texts = [text or "" for text in texts]
+def plain_vectors(texts):
     split = {text: [word.decode().lower() for word in text.encode().split()] for text in texts}
     uses = {t: Counter(tuple(w[at : at + 5]) for at in range(max(1, len(w) - 4))) for t, w in split.items()}
     holders = Counter(shingle for shingles in uses.values() for shingle in shingles)
     rarity = {shingle: 1 + math.log((1 + len(uses)) / (1 + count)) for shingle, count in holders.items()}
-    vectors = {text: Counter({s: n * rarity[s] for s, n in shingles.items()}) for text, shingles in uses.items()}
+    return {text: Counter({s: n * rarity[s] for s, n in shingles.items()}) for text, shingles in uses.items()}
+
+
+def are_alike(one, other, threshold=0.8):
+    shared = (one & other).total()
+    return shared >= threshold * (one.total() + other.total() - shared)
+
+
+def all_pairs_classes(texts):
+    texts = [text or "" for text in texts]
+    vectors = plain_vectors(texts)
     classes = {text: texts.index(text) for text in vectors}
     for one, other in combinations(vectors, 2):
-        shared = (vectors[one] & vectors[other]).total()
-        if shared >= threshold * (vectors[one].total() + vectors[other].total() - shared):
+        if are_alike(vectors[one], vectors[other]):
             merged = {classes[one], classes[other]}
             classes = {text: min(merged) if label in merged else label for text, label in classes.items()}
     return [classes[text] for text in texts]
@@ -74,6 +85,40 @@ def test_no_link_is_lost_in_buckets_full_of_texts_that_just_miss_each_other(spar
     assert found_classes(spark, texts, bands=40, band_samples=3) == expected
 
 
+def filled_templates(count):
+    """One template with four slots. About ten texts use each filling, and every tenth text has a near copy."""
+    random = Random(3)
+    parts, texts = [words(random, 60) for _ in range(4)], []
+    fillings = [[words(random, 2) for _ in range(count // 10)] for _ in parts]
+    for number in range(count):
+        text = " ".join(word for part, slot in zip(parts, fillings) for word in part + random.choice(slot))
+        texts += [text] if number % 10 else [text, f"{text} again"]
+    return texts
+
+
+def test_twice_as_many_filled_templates_take_about_twice_the_comparisons(spark, monkeypatch):
+    verified, compared = near_duplicates._verified, []
+
+    def counted(pairs, *others):
+        compared[-1] += pairs.count()
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    for texts in map(filled_templates, (150, 300)):
+        compared.append(0)
+        assert found_classes(spark, texts) == all_pairs_classes(texts)
+    assert compared[1] < 2.5 * compared[0] and compared[1] < 20 * len(texts)
+
+
+def test_sample_documents_are_in_the_class_of_every_text_like_them(spark, sample_dir):
+    texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
+    classes = {row.doc_id: row.class_id for row in near_duplicate_classes(spark, sample_dir).collect()}
+    vectors = plain_vectors(texts.values())
+    pairs = [(one, other) for one in texts if one % 10 == 0 for other in texts if texts[one] != texts[other]]
+    links = [(one, other) for one, other in pairs if are_alike(vectors[texts[one]], vectors[texts[other]])]
+    assert links and all(classes[one] == classes[other] for one, other in links)
+
+
 def test_shared_boilerplate_weighs_less_than_content(spark):
     random = Random(2)
     boilerplate = " ".join(words(random, 100))
