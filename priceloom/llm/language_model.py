@@ -1,13 +1,14 @@
 """Scoring texts with a causal self-attention model that Spark trains on the corpus.
 
-Training is one pass over all training tokens, in a few phases. In each phase, every task runs Adam on its part
-of that phase's documents, and Spark averages the results (McMahan et al., 2017). The network predicts a
+Training is one pass over all training tokens, in phases that double in size. A phase's documents are dealt to
+replicas by a hash of their ids, each replica runs Adam on its own, and Spark averages the results (McMahan et al.,
+2017). The model therefore depends on the rows alone, not on their order or partitioning. The network predicts a
 token's frequency class, and corpus counts give its share of that class (Goodman, 2001), so probabilities
 over the whole vocabulary add up to one without a softmax over it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -19,9 +20,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.frames import summarize
+from priceloom.functions.frames import derive, summarize
 from priceloom.llm.attention import Adam, Architecture, Network
-from priceloom.llm.support.cluster import Workspace, stored
+from priceloom.llm.support.cluster import Workspace, shuffle_partitions, stored
 from priceloom.llm.support.documents import texts
 from priceloom.llm.support.ragged import blocks, bounds_of, owners, pack, stretches, unpack
 from priceloom.llm.support.subwords import Encoder
@@ -34,11 +35,26 @@ _SMOOTHING = 0.1
 
 @dataclass(frozen=True)
 class Training:
-    """Each phase takes twice the documents of the one before, at ``decay`` times its learning rate."""
+    """Each phase takes twice the documents of the one before, and the rate falls from ``rate`` to ``last_rate``.
+
+    A replica learns from up to about ``replica_tokens`` tokens. A large corpus gets more than ``phases`` phases,
+    so that the first has a single replica and those that are averaged always start from a trained network.
+    With ``phases`` at 0, only the tokens are counted.
+    """
 
     phases: int = 4
     rate: float = 0.02
-    decay: float = 0.6
+    last_rate: float = 0.004
+    replica_tokens: int = 2_000_000
+
+    def schedule(self, tokens: float) -> list[tuple[int, float]]:
+        """The number of replicas and the learning rate of each phase, for a corpus of ``tokens`` tokens."""
+        if not (self.phases and tokens):
+            return []
+        phases = max(self.phases, math.ceil(tokens / self.replica_tokens).bit_length())
+        first = tokens / self.replica_tokens / (2**phases - 1)
+        rates = np.geomspace(self.rate, self.last_rate, phases).tolist()
+        return [(math.ceil(first * 2**phase), rate) for phase, rate in enumerate(rates)]
 
 
 @dataclass(frozen=True)
@@ -84,13 +100,15 @@ class LanguageModel:
         counts = _gathered(tallies, "sum(value)", np.zeros(encoder.vocabulary_size))
         model = cls.untrained(counts, encoder, architecture)
 
-        lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**training.phases - 1)) + 1
-        for phase in range(training.phases):
-            shared = encoded.sparkSession.sparkContext.broadcast(model)
-            learn = partial(_learn, shared, training.rate * training.decay**phase)
-            replicas = encoded.where(F.shiftright(lot, phase) == 1).select("ids").mapInArrow(learn, _CELLS)
-            mean = _gathered(replicas, "sum(value * tokens) / sum(tokens)", model.parameters)
-            model = replace(model, parameters=mean)
+        spark, schedule = encoded.sparkSession, training.schedule(counts.sum())
+        for phase, (replicas, rate) in enumerate(schedule):
+            tasks = min(replicas, shuffle_partitions(spark))
+            drawn = encoded.where(f"shiftright(pmod(xxhash64(doc_id), {2 ** len(schedule) - 1}) + 1, {phase}) = 1")
+            dealt = drawn.selectExpr("doc_id", "ids", f"pmod(xxhash64(doc_id, 'replica'), {replicas}) AS replica")
+            spread = derive(dealt, task=f"int(replica % {tasks})").repartitionById(tasks, "task")
+            learn = _learner(spark.sparkContext.broadcast(model), rate)
+            learned = spread.groupBy("task", "replica").applyInArrow(learn, _CELLS)
+            model = replace(model, parameters=_gathered(learned, "sum(value * tokens) / sum(tokens)", model.parameters))
         return model
 
     def score(self, encoded: DataFrame) -> DataFrame:
@@ -186,19 +204,20 @@ def _tally(vocabulary_size: int, dtype: np.dtype, batches: Iterator[pa.RecordBat
     yield _cells(counts, counts.sum()).filter(counts > 0)
 
 
-def _learn(
-    shared: Broadcast[LanguageModel], rate: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    model, tokens, random = shared.value, 0, np.random.default_rng(0)
-    parameters = model.parameters.copy()
-    network, optimiser = Network(model.architecture, parameters), Adam(parameters)
-    for block in blocks(batches, "ids"):
-        inputs, targets, counts = model.windows(*unpack(block["ids"], model.dtype))
-        for batch in np.array_split(random.permutation(len(inputs)), math.ceil(len(inputs) / _WINDOWS_PER_BATCH)):
+def _learner(shared: Broadcast[LanguageModel], rate: float) -> Callable[[pa.Table], pa.Table]:
+    """What trains one replica: a pass over its documents' windows, in an order that their ids and texts fix."""
+
+    def learn(documents: pa.Table) -> pa.Table:
+        model, ordered = shared.value, documents.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+        parameters = model.parameters.copy()
+        network, optimiser = Network(model.architecture, parameters), Adam(parameters)
+        inputs, targets, counts = model.windows(*unpack(ordered["ids"], model.dtype))
+        shuffled = np.random.default_rng(0).permutation(len(inputs))
+        for batch in np.array_split(shuffled, math.ceil(len(inputs) / _WINDOWS_PER_BATCH)):
             optimiser.step(network.gradient(*(part.take(batch, axis=0) for part in (inputs, targets, counts))), rate)
-        tokens += int(counts.sum())
-    if tokens:
-        yield _cells(parameters, tokens)
+        return pa.table(_cells(parameters, int(counts.sum())))
+
+    return learn
 
 
 def _score(shared: Broadcast[LanguageModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

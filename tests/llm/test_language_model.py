@@ -15,6 +15,7 @@ from priceloom.llm.language_model import LanguageModel, Training, score_document
 from priceloom.llm.queries import language_model_scores
 from tests.builders import keyed
 from tests.llm.corpora import AWKWARD_TEXTS, corpus, prose
+from tests.plans import settings
 
 TINY = Architecture(context=5, stride=3, width=4, hidden=6, inputs=8, classes=5)
 
@@ -86,7 +87,7 @@ def test_exponents_beyond_single_precision_give_finite_results(model):
 
 def test_training_learns_what_only_an_earlier_word_reveals(spark, encoder):
     random, phrases = Random(0), [" cat is small", " dog is loud", " sun is hot", " ice is cold"]
-    documents = corpus(spark, ["".join(random.choices(phrases, k=700)) for _ in range(1000)]).coalesce(2)
+    documents = corpus(spark, ["".join(random.choices(phrases, k=700)) for _ in range(1000)])
 
     def held_out_bits_per_phrase(training):
         scores = score_documents(documents, F.col("doc_id") >= 20, encoder, training=training).where("doc_id < 20")
@@ -97,6 +98,27 @@ def test_training_learns_what_only_an_earlier_word_reveals(spark, encoder):
     assert 1.9 < held_out_bits_per_phrase(Training()) < 3
 
 
+def test_scores_do_not_depend_on_how_the_input_or_the_shuffles_are_split(spark, encoder):
+    random, training = Random(1), Training(phases=2, replica_tokens=20_000)
+    documents = corpus(spark, [prose(random, 100) for _ in range(300)])
+
+    def scores(partitions, shuffles):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(shuffles)}):
+            scored = score_documents(documents.repartition(partitions), F.lit(True), encoder, training=training)
+            return {row.doc_id: row.score for row in scored.collect()}
+
+    whole = scores(1, 1)
+    assert scores(4, 4) == pytest.approx(whole) and scores(64, 3) == pytest.approx(whole)
+
+
+@pytest.mark.parametrize("tokens", [1, 3e7, 3.1e7, 4e13])
+def test_replicas_stay_small_and_begin_as_one_for_any_corpus(tokens):
+    replicas, rates = zip(*Training().schedule(tokens))
+    shares = 2 ** np.arange(len(replicas)) / (2 ** len(replicas) - 1)
+    assert replicas[0] == 1 and (tokens * shares / replicas).max() <= Training().replica_tokens
+    assert (rates[0], rates[-1]) == pytest.approx((Training().rate, Training().last_rate))
+
+
 def test_word_frequency_scores_follow_their_formula(spark, tmp_path):
     random = Random(0)
     texts = [*(prose(random, 50) for _ in range(40)), "É é\x0bA\x1ca", *AWKWARD_TEXTS]
