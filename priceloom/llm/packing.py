@@ -87,11 +87,12 @@ def pack_documents(
 
     ``ids`` holds little-endian unsigned 32-bit integers. The last window is padded unless its length is a power
     of two. A piece is ``length`` tokens from ``start`` in a document of ``doc_tokens``, placed at ``offset``.
-    A queue holds its documents in input order. Every row is packed, repeated ones too; an empty text
+    A queue holds its documents shuffled by a hash of their ids, so the windows do not depend on the order or the
+    partitioning of the input. Every row is packed, and those that share an id go by their text. An empty text
     is just the end id, and a null source is a source of its own.
     """
-    spark = documents.sparkSession
-    rows = derive(texts(documents, "source"), source="string(source)", part="spark_partition_id()")
+    spark, tasks, dtype = documents.sparkSession, shuffle_partitions(documents.sparkSession), encoder.dtype
+    rows = _shuffled(derive(texts(documents, "source"), source="string(source)"), tasks)
     encode = partial(_enqueue, encoder.broadcast(spark))
     queued = stored(derive(rows, queue="xxhash64(source)").mapInArrow(encode, _QUEUED))
     queues, pace = _schedule(queued, dict(shares or {}), packing)
@@ -103,7 +104,6 @@ def pack_documents(
     routed = placed.mapInArrow(partial(_route, pace, encoder.dtype), _ROUTED)
     addressed = stack([routed, ends.selectExpr("segment", "running_tokens - tokens AS position")])
 
-    tasks, dtype = shuffle_partitions(spark), encoder.dtype
     spread = derive(addressed, task=f"int(segment % {tasks})").repartitionById(tasks, "task")
     windows = spread.groupBy("task", "segment").applyInArrow(lambda own: _fill(packing, dtype, own), _WINDOWS)
     is_whole = F.col("n_tokens") == packing.window
@@ -111,8 +111,15 @@ def pack_documents(
     return windows.where(is_whole).union(joined)
 
 
+def _shuffled(rows: DataFrame, parts: int) -> DataFrame:
+    """The rows in the order of their ids' hashes. Each ``part`` is an equal range of those, and one partition."""
+    lot = "shiftrightunsigned(xxhash64(doc_id), 32)"
+    dealt = derive(rows, part=f"int(shiftright({lot} * {parts}, 32))").repartitionById(parts, "part")
+    return dealt.sortWithinPartitions(F.expr(lot), "doc_id", "text")
+
+
 def _schedule(queued: DataFrame, shares: dict[str, float], packing: Packing) -> tuple[DataFrame, _Pace]:
-    """Per input ``part`` and ``queue``: where its tokens have their ``beginning``, and the queue's ``quantum``."""
+    """Per ``part`` and ``queue``: where its tokens have their ``beginning``, and the queue's ``quantum``."""
     given = F.array_position(F.lit(list(shares)).cast("array<string>"), F.col("source"))
     grouped = queued.withColumn("group", F.when(given > 0, given - 1).otherwise(len(shares)).cast("int"))
     parts = summarize(grouped, ("part", "queue", "group"), tokens="sum(doc_tokens)")

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from priceloom.llm.packing import Packing, pack_documents, sending_cycles
 from priceloom.llm.queries import packed_pieces
 from tests.llm.corpora import AWKWARD_TEXTS, SCHEMA, corpus, prose
+from tests.plans import settings
 
 
 def served_in_one_pass(lengths, quanta, deficits):
@@ -68,6 +69,14 @@ def test_every_id_is_packed_once_and_segments_change_nothing(spark, encoder, pla
     assert unpacked == {number: plain_ids(text) for number, text, _, _ in rows}
 
 
+def test_the_windows_do_not_depend_on_the_order_or_partitioning_of_the_input(spark, encoder, rows):
+    tied = [*rows, (7, "one text", "en", "web"), (7, "another", "en", "web")]
+    windows = sorted(pack_documents(spark.createDataFrame(tied, SCHEMA), encoder).collect())
+    with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        turned = spark.createDataFrame(tied[::-1], SCHEMA).repartition(3)
+        assert sorted(pack_documents(turned, encoder).collect()) == windows
+
+
 def test_every_window_mirrors_the_corpus(spark, encoder, rows):
     *full, last = mixtures(pack_documents(spark.createDataFrame(rows, SCHEMA), encoder, packing=Packing(256)).collect())
     totals = sum(full, last)
