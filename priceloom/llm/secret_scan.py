@@ -1,7 +1,7 @@
 """Finding and redacting credentials, in built-in functions only.
 
 A rule is tried only on the documents that a trigram index cannot rule out. A rule without a mandatory
-trigram is tried on all of them.
+trigram is tried on all of them. Only the candidates' texts take part in a join, and the others are never shuffled.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.llm.support.documents import texts
+from priceloom.llm.support.cluster import stored
+from priceloom.llm.support.documents import sifted, texts
 from priceloom.llm.support.expressions import let
 from priceloom.llm.support.spans import Rule, in_order, no_spans, replace_spans
 from priceloom.llm.trigrams import candidates, trigram_postings, trigram_query
@@ -58,7 +59,9 @@ def _with_spans(rows: DataFrame, rules: Sequence[Rule], postings: DataFrame | No
     if queries:
         if postings is None:
             postings = trigram_postings(rows, set().union(*(query.trigrams() for query in queries.values())))
-        rows = rows.join(candidates(postings, queries), "doc_id", "left")
+        chosen = stored(candidates(postings, queries))
+        suspects, others = sifted(rows, chosen)
+        rows = suspects.join(chosen, "doc_id", "left").unionByName(others, allowMissingColumns=True)
 
     def verified(name: str, rule: Rule) -> Column:
         spans = rule.spans(F.col("text"))

@@ -3,6 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.functions.frames import summarize
+from priceloom.llm.support.cluster import stored
+
+# A Bloom filter of ids has a slot of 64 bits for every four of them, up to 32 MB. An id sets three bits of one slot.
+_IDS_PER_SLOT, _MOST_SLOTS = 4, 1 << 22
+_HASH = "xxhash64(bigint(doc_id))"
+_BITS = " | ".join(f"shiftleft(1L, int(shiftright({_HASH}, {shift}) & 63))" for shift in (40, 46, 52))
+
 
 def texts(documents: DataFrame, *columns: str) -> DataFrame:
     """``doc_id``, ``text`` and ``columns`` of the rows that have an id. A null text becomes empty."""
@@ -17,8 +25,24 @@ def only(documents: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``documents``, unchanged, that have a ``doc_id`` which is not in ``dropped``."""
-    identified = documents.where(F.col("doc_id").isNotNull())
-    return identified.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*_quoted(documents))
+    ids = stored(dropped.select("doc_id"))
+    suspects, others = sifted(documents.where(F.col("doc_id").isNotNull()), ids)
+    return others.union(suspects.join(ids, "doc_id", "left_anti").select(*_quoted(documents)))
+
+
+def sifted(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` may be in the stored table ``ids``, and those whose ``doc_id`` surely is not.
+
+    A Bloom filter of bounded size tells them apart as they are read, so only the first need to be joined.
+    Beyond some tens of millions of ids it fills up, and ever more rows count among the first.
+    """
+    slots = min(_MOST_SLOTS, ids.count() // _IDS_PER_SLOT + 1)
+    slot = f"int(pmod({_HASH}, {slots}))"
+    blank = documents.sparkSession.range(slots).selectExpr("int(id) AS slot", "0L AS bits")
+    filled = summarize(blank.union(ids.selectExpr(slot, _BITS)), ["slot"], bits="bit_or(bits)")
+    table = stored(filled.selectExpr("sort_array(collect_list(struct(slot, bits))).bits AS slots"))
+    passes = table.scalar()[F.expr(slot)].bitwiseAND(F.expr(_BITS)).eqNullSafe(F.expr(_BITS))
+    return documents.where(passes), documents.where(~passes)
 
 
 def _quoted(frame: DataFrame) -> list[str]:
