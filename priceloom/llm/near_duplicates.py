@@ -120,10 +120,10 @@ def _linked(vectors: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
     roots = vectors.selectExpr("doc_id AS node", "doc_id AS lesser").where("false")
     roots = _merged(roots, members, vectors, likeness, keep)
 
-    waiting = keep(_with_next_pivots(members.where("NOT pivot"), roots, pivots=0).select("doc_id").distinct())
-    if waiting.isEmpty():
+    unsettled = keep(only(vectors, _with_next_pivots(members.where("NOT pivot"), roots, likeness, pivots=0)))
+    if unsettled.isEmpty():
         return roots
-    return _linked_by_passages(keep(shared_passages(keep(only(vectors, waiting)))), roots, likeness, keep)
+    return _linked_by_passages(keep(shared_passages(unsettled)), roots, likeness, keep)
 
 
 def _linked_by_passages(passages: DataFrame, roots: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
@@ -134,11 +134,11 @@ def _linked_by_passages(passages: DataFrame, roots: DataFrame, likeness: Likenes
     """
     leading = passages.where(likeness.reached("common", "total", "common")).withColumnRenamed("passage", "bucket")
     vectors, pivots = keep(passage_vectors(passages)), _PIVOT_GROWTH
-    members = keep(_with_next_pivots(leading, roots, pivots))
+    members = keep(_with_next_pivots(leading, roots, likeness, pivots))
     while waiting := members.count():
         roots = _merged(roots, members, vectors, likeness, keep)
         pivots *= _PIVOT_GROWTH
-        members = compactly(keep, waiting)(_with_next_pivots(members.where("NOT pivot"), roots, pivots))
+        members = compactly(keep, waiting)(_with_next_pivots(members.where("NOT pivot"), roots, likeness, pivots))
     return roots
 
 
@@ -150,13 +150,22 @@ def _merged(roots: DataFrame, members: DataFrame, vectors: DataFrame, likeness:
     return roots
 
 
-def _with_next_pivots(members: DataFrame, roots: DataFrame, pivots: int) -> DataFrame:
-    """The members of buckets with several classes; about ``pivots`` of those outside the largest are marked."""
+def _with_next_pivots(members: DataFrame, roots: DataFrame, likeness: Likeness, pivots: int) -> DataFrame:
+    """The members of buckets with several classes; about ``pivots`` of those outside the largest are marked.
+
+    A text that has too little in common even for the lightest text of its bucket can match none, and leaves.
+    """
     rooted = members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = derive(rooted, class_id="coalesce(lesser, doc_id)")
-    classes = summarize(members, ["bucket", "class_id"], size="count(*)")
-    buckets = summarize(classes, ["bucket"], largest="max(struct(size, class_id))", outside="sum(size) - max(size)")
+    buckets = summarize(
+        summarize(members, ["bucket", "class_id"], size="count(*)", lightest="min(total)"),
+        ["bucket"],
+        largest="max(struct(size, class_id))",
+        outside="sum(size) - max(size)",
+        lightest="min(lightest)",
+    )
     mixed = lookup_join(members, buckets.where("outside > 0"), ["bucket"])
+    mixed = mixed.where(likeness.reached("common", "total", "lightest"))
     lot = f"(pmod(xxhash64(doc_id, {pivots}), {2**40}) / {2**40})"
     return derive(mixed, pivot=f"class_id != largest.class_id AND {lot} * outside < {pivots}").select(*_MEMBER)
 

@@ -28,7 +28,7 @@ def shared_passages(vectors: DataFrame) -> DataFrame:
     packed = vectors.select("doc_id", "total", "shingles", "weights")
     uses = packed.mapInArrow(_unpacked, "doc_id long, total double, shingle long, weight double")
     signed = summarize(uses, ["shingle"], holders="count(*)", passage="bit_xor(xxhash64(doc_id, weight))")
-    named = lookup_join(uses, signed.where("holders > 1"), ["shingle"])
+    named = lookup_join(uses, signed.where("holders > 1"), ["shingle"]).repartition("doc_id")
     passages = summarize(named, ["doc_id", "total", "holders", "passage"], weight="sum(weight)")
     from_last = over(["doc_id"], "holders DESC, passage", "ROWS UNBOUNDED PRECEDING")
     return derive(passages, common=f"sum(weight) {from_last}").drop("holders")
