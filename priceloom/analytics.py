@@ -54,6 +54,8 @@ class Analytics:
     # The descriptive text to carry along. It is most of what is read and shuffled.
     descriptors: tuple[str, ...] = DESCRIPTORS
     keep: Keep = lazily
+    # The ad reports from the start of each storefront's windows on, where these are stored apart from older ones.
+    open_reports: DataFrame | None = None
 
     def describing(self, *descriptors: str) -> Self:
         """The same figures with only these descriptors, for reports that show no others."""
@@ -67,7 +69,7 @@ class Analytics:
         """The windowed figures of only these storefronts."""
         entries, reports, cost_rows = (
             lookup_join(rows, storefronts, STOREFRONT, "left_semi")
-            for rows in (self.open_entries, self.tables["ad_reports"], self.tables["product_costs"])
+            for rows in (self.open_entries, self.window_reports, self.tables["product_costs"])
         )
         theirs = self.tables.replacing(ad_reports=reports, product_costs=cost_rows)
         stored = self.keep(ledger.compact(entries))
@@ -96,6 +98,11 @@ class Analytics:
         """The entries that may lie in a window or after it, which is all of them until the windows are known."""
         return self.ledger
 
+    @property
+    def window_reports(self) -> DataFrame:
+        """The ad reports that may lie in a window or after it."""
+        return self.tables["ad_reports"] if self.open_reports is None else self.open_reports
+
     @cached_property
     def sales(self) -> DataFrame:
         """The entries that were not cancelled."""
@@ -124,7 +131,7 @@ class Analytics:
     @cached_property
     def recent_ads(self) -> DataFrame:
         """The ad reports inside the windows and hardly any older ones, not yet shuffled."""
-        return self._sieve(self.windows)(self.tables["ad_reports"], "report_date")
+        return self._sieve(self.windows)(self.window_reports, "report_date")
 
     @cached_property
     def window_sales(self) -> DataFrame:
@@ -199,7 +206,7 @@ class Analytics:
     @cached_property
     def trailing_ads(self) -> DataFrame:
         """Each product's ad totals over the latest 60 days of reports."""
-        reports = self.tables["ad_reports"]
+        reports = self.window_reports
         latest = self.keep(ads.report_windows(reports, self.policy.window_days))
         return ads.trailing_ads(self._sieve(latest)(reports, "report_date"), latest)
 
@@ -365,7 +372,7 @@ class RecentAnalytics(Analytics):
     @cached_property
     def actuals(self) -> DataFrame:
         """Each product's gross units, revenue and ad spend. Their window never starts before that of the sales."""
-        reports = self._sieve(self.windows, day(date.max))(self.tables["ad_reports"], "report_date")
+        reports = self._sieve(self.windows, day(date.max))(self.window_reports, "report_date")
         return contribution.product_actuals(self.ledger, reports, self.policy.window_days)
 
     def _recent_entries(self, periods: DataFrame, last_day: str) -> DataFrame:

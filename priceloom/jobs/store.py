@@ -1,11 +1,13 @@
 """Everything that is stored in one folder, and the daily cycle that keeps it current."""
 
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.analytics import Analytics
+from priceloom.analytics import Analytics, LedgerAnalytics
+from priceloom.jobs.ad_ledger import AdLedger
 from priceloom.jobs.caches import Caches
 from priceloom.jobs.cost_store import MERGED_COSTS, CostStore
 from priceloom.jobs.order_ledger import OrderLedger
@@ -16,7 +18,7 @@ from priceloom.sources.tables import Tables
 
 
 class Store:
-    """The orders, costs, plans and served tables under ``path``. What is not stored yet comes from ``inputs``."""
+    """The orders, ads, costs, plans and served tables under ``path``. What is not stored comes from ``inputs``."""
 
     def __init__(self, spark: SparkSession, path: str, inputs: Tables):
         self.spark = spark
@@ -28,6 +30,10 @@ class Store:
     def orders(self) -> OrderLedger:
         return OrderLedger(self.spark, f"{self.path}/orders")
 
+    @cached_property
+    def ads(self) -> AdLedger:
+        return AdLedger(self.spark, f"{self.path}/ads")
+
     @cached_property
     def costs(self) -> CostStore:
         return CostStore(self.spark, f"{self.path}/costs", self.inputs)
@@ -37,11 +43,13 @@ class Store:
         return PlanStore(self.spark, f"{self.path}/plans", self.inputs)
 
     def tables(self) -> Tables:
-        """The inputs, with the stored order lines, costs and plan tables in place of the given ones."""
+        """The inputs, with the stored order lines, ad reports, costs and plan tables in place of the given ones."""
 
         def load(name: str) -> DataFrame:
             if name == "order_lines" and self.orders.exists():
                 return self.orders.lines()
+            if name == "ad_reports" and self.ads.exists():
+                return self.ads.reports()
             if name == MERGED_COSTS:
                 return self.costs.costs()
             return self.plans[name] if name in PLAN_TABLES else self.inputs[name]
@@ -49,15 +57,23 @@ class Store:
         return Tables(load)
 
     def analytics(self, today: date, policy: Policy = DEFAULT_POLICY) -> Analytics:
-        """The reports over :meth:`tables`. With an order ledger, the windowed ones read no older history."""
-        layer = self.orders.analytics if self.orders.exists() else Analytics
-        return layer(self.tables(), today, policy)
+        """The reports over :meth:`tables`. With ledgers, the windowed ones read no older history."""
+        layer = (self.orders.analytics if self.orders.exists() else Analytics)(self.tables(), today, policy)
+        # Windows that need no closed lines need no closed reports either.
+        if isinstance(layer, LedgerAnalytics) and self.ads.exists():
+            return replace(layer, open_reports=self.ads.open_reports())
+        return layer
+
+    def load_ledgers(self, today: date) -> None:
+        """Load the order lines of ``inputs``, and then its ad reports, which the new sales windows may close."""
+        self.orders.load(self.inputs["order_lines"], today)
+        self.ads.load(self.inputs["ad_reports"], self.orders.windows())
 
     def run_cycle(self, today: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         """Merge cost edits, load requests, advise, measure experiments and delete; then list every plan record.
 
         Each stage commits on its own, reads what the earlier ones stored, and does nothing twice. A cycle that
-        was stopped anywhere can therefore simply be run again. A store with an order ledger first loads the imports.
+        was stopped anywhere can therefore simply be run again. A store with ledgers first loads the imports.
         """
         self.inputs.check("order_lines", "ad_reports", "cost_edits", "plan_inserts", "plan_deletions")
         requests, deletions = self.inputs["plan_inserts"], self.inputs["plan_deletions"]
@@ -65,6 +81,8 @@ class Store:
         taken = deletions.selectExpr("recommendation_id AS id")
         if self.orders.exists():
             self.orders.load(self.inputs["order_lines"], max(today, self.orders.today))
+        if self.ads.exists():
+            self.ads.load(self.inputs["ad_reports"], self.orders.windows())
         self.costs.merge(self.inputs["cost_edits"])
         self.plans.load(requests, taken)
         analytics = self.analytics(today, policy)

@@ -1,4 +1,4 @@
-"""Order lines stored for repeated use, and the reports served from them. The same ``output_dir`` carries on."""
+"""Orders and ads stored for repeated use, and the reports served from them. The same ``output_dir`` carries on."""
 
 from datetime import date
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from priceloom.jobs.bucketed_orders import BucketedOrders
 from priceloom.operators.costs import unit_costs
 from priceloom.queries.context import TODAY, open_store
+from priceloom.storage.scratch import materialize
 
 
 def load_order_ledger(
@@ -36,6 +37,32 @@ def rebuild_from_ledger(
     return store.caches.contents()
 
 
+def load_ad_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY) -> DataFrame:
+    """Load orders and ad reports into their ledgers, replacing restated days, and report each storefront's ads."""
+    store = open_store(spark, data_dir, output_dir)
+    store.load_ledgers(today)
+    return store.ads.contents()
+
+
+def ledger_trailing_ads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """Load both ledgers, then total each product's latest 60 days of ads without the older reports."""
+    store = open_store(spark, data_dir, output_dir)
+    store.load_ledgers(today)
+    return store.ads.trailing_ads()
+
+
+def ledger_ad_opportunities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """Load both ledgers, then size the extra ad spend worth making from their open lines and reports alone."""
+    store = open_store(spark, data_dir, output_dir)
+    store.load_ledgers(today)
+    layer = store.analytics(today).keeping(materialize)
+    return layer.ad_opportunities(store.caches.rebuild("product_opportunities", layer))
+
+
 def bucketed_order_economics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = TODAY
 ) -> DataFrame:
