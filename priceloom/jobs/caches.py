@@ -115,6 +115,19 @@ class Caches:
         self.follow()
         return table.read()
 
+    def refresh_all(self, analytics: Analytics, changes: DataFrame) -> None:
+        """:meth:`refresh` all five tables in one commit, computing what they share once."""
+        group = TableGroup(self.spark, self.folder)
+        with Scratch(self.spark) as scratch, group.together():
+            touched = scratch.keep(storefronts_of(changes))
+            shared = SharedAnalytics.of(analytics.keeping(scratch.keep).windows_of(touched))
+
+            def store(name: str) -> None:
+                _member(group, name).replace_groups(touched, CACHES[name].report(shared))
+
+            concurrently(self.spark, *(partial(store, name) for name in CACHES))
+        self.follow()
+
     def lookup(self, name: str, keys: DataFrame, dates: tuple[date, date] | None = None) -> DataFrame:
         """The stored rows of the sellers, storefronts or products in ``keys``, optionally between two dates.
 
