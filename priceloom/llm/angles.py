@@ -30,6 +30,14 @@ def inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left[..., :width] @ right[..., :width].T
 
 
+def exact_type(reach: float) -> type[np.number]:
+    """The fastest type that multiplies whole vectors exactly, if the product of their norms is at most ``reach``.
+
+    No partial sum of an inner product exceeds that product, and floats hold small whole numbers without rounding.
+    """
+    return next((kind for kind in (np.float32, np.float64) if reach <= 2 ** np.finfo(kind).nmant), np.int64)
+
+
 def fit_directions(sample: np.ndarray, count: int) -> np.ndarray:
     """Unit vectors in the middle of the sample's clusters, by spherical k-means from a farthest-first start.
 

@@ -147,7 +147,8 @@ def search_tile(probes: pa.Table, rows: pa.Table, count: int, among_kin: bool) -
     """Search one block of rows for one batch of anchors."""
     rows, found = rows.sort_by("vec_id"), []
     ids, positions, norms = (rows[name].to_numpy() for name in ("vec_id", "position", "norm"))
-    vectors, row_angles = angles.as_matrix(rows["vector"]), angles.as_matrix(rows["angles"]).T.copy()
+    exact = angles.exact_type(probes["norm"].to_numpy().max(initial=0) * norms.max(initial=0))
+    vectors, row_angles = angles.as_matrix(rows["vector"]).astype(exact), angles.as_matrix(rows["angles"]).T.copy()
     for anchor in probes.to_pylist():
         is_kin = (anchor["first_kin"] <= positions) & (positions <= anchor["last_kin"])
         is_eligible = (is_kin == among_kin) & (ids != anchor["anchor_id"]) & (anchor["norm"] * norms <= _GREATEST_REACH)
@@ -156,7 +157,8 @@ def search_tile(probes: pa.Table, rows: pa.Table, count: int, among_kin: bool) -
         overlaps = np.any([(least <= high) & (most >= low) for low, high in windows], axis=0)
 
         survivors = np.flatnonzero(is_eligible & overlaps)
-        scores = angles.inner(vectors.take(survivors, axis=0), np.array(anchor["vector"], np.int64))
+        surviving = vectors if len(survivors) == len(vectors) else vectors.take(survivors, axis=0)
+        scores = angles.inner(surviving, np.array(anchor["vector"], exact)).astype(np.int64)
         for window, (low, high) in enumerate(windows):
             inside = np.flatnonzero((low <= scores) & (scores <= high))
             best = inside[_highest(scores[inside], count)]

@@ -98,3 +98,16 @@ def test_clustered_rows_are_mostly_ruled_out_unscored_and_far_blocks_are_not_vis
     monkeypatch.setattr(angles, "inner", lambda left, right: scored.append(len(left)) or inner(left, right))
     search_tile(probes.toArrow(), index.rows.toArrow(), 3, among_kin=False)
     assert len(scored) == 10 and sum(scored) < 0.01 * 10 * 1200
+
+
+@pytest.mark.parametrize(("size", "kind"), [(2**10, np.float32), (2**12, np.float64), (2**27, np.int64)])
+def test_scores_that_differ_by_one_are_told_apart_at_every_size(size, kind):
+    vectors = np.array([[size + 1, size - 1, last] for last in range(8)])
+    norms, measured = angles.measure(vectors, np.eye(3))
+    assert angles.exact_type(norms.max() ** 2) is kind
+    described = {"vector": vectors.tolist(), "norm": norms, "angles": measured.tolist()}
+    rows = pa.table({"vec_id": range(8), "position": range(8)} | described)
+    base = 2 * size**2 + 2
+    anchor = {"anchor_id": 1, "first_kin": 1, "last_kin": 1, "windows": [{"low": 0, "high": base + 5}]}
+    found = search_tile(pa.Table.from_pylist([rows.to_pylist()[1] | anchor]), rows, 3, among_kin=False)
+    assert (found["vec_id"].to_pylist(), found["score"].to_pylist()) == ([5, 4, 3], [base + 5, base + 4, base + 3])
