@@ -1,7 +1,7 @@
 """Near-duplicate documents by the weighted Jaccard similarity of their TF-IDF shingles.
 
 Texts are sketched by improved consistent weighted sampling, and those that agree in a band of the sketch are
-compared exactly. Rare shingles weigh most, so shared boilerplate does not make two texts duplicates.
+compared exactly. Widespread shingles weigh less, so shared boilerplate does not make two texts duplicates.
 """
 
 from collections.abc import Iterator

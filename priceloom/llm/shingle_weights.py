@@ -20,6 +20,8 @@ from priceloom.llm.support.words import Words, framed, ngram_keys
 
 # A shard gets the shingles of about so many characters, which bounds the memory of the task that sifts it.
 _SHARD_CHARS = 8_000_000
+# A shingle counts as boilerplate, and weighs less, once more than one text in so many has it.
+_BOILERPLATE_ONE_IN = 100
 _FIELDS = {"doc_id": np.int64, "shingle": np.int64, "uses": np.int32, "role": np.int8}
 # What a packed entry is: a shingle that may be one text's own, one known to be shared, or a text's shingle count.
 _UNDECIDED, _SHARED, _TOTAL = range(3)
@@ -44,11 +46,14 @@ def shared_shingles(documents: DataFrame, chars: int, shingle_words: int) -> Dat
 def weighted_shingles(shared: DataFrame, texts: int) -> DataFrame:
     """Per ``doc_id``: its shared ``shingles``, their ``weights``, their sum ``common``, and the ``total`` weight.
 
-    A shingle weighs its uses times 1 + ln((1 + texts) / (1 + the texts that have it)).
+    A shingle weighs its uses times 1 + ln((1 + texts) / (1 + the texts that have it)), where the latter are at
+    least a hundredth of all. Otherwise every further near copy would make what its group shares lighter against
+    the edits, and a large group would fall apart.
     """
 
     def rarity(holders: str) -> str:
-        return f"(1 + ln({texts + 1}D / ({holders} + 1)))"
+        least = texts // _BOILERPLATE_ONE_IN
+        return f"(1 + ln({texts + 1}D / (if({holders} < {least}, {least}, {holders}) + 1)))"
 
     uses = shared.where("shingle IS NOT NULL")
     counted = lookup_join(uses, summarize(uses, ["shingle"], holders="count(*)"), ["shingle"])

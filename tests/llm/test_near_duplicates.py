@@ -20,7 +20,7 @@ def plain_vectors(texts):
     split = {text: [word.decode().lower() for word in text.encode().split()] for text in texts}
     uses = {t: Counter(tuple(w[at : at + 5]) for at in range(max(1, len(w) - 4))) for t, w in split.items()}
     holders = Counter(shingle for shingles in uses.values() for shingle in shingles)
-    rarity = {shingle: 1 + math.log((1 + len(uses)) / (1 + count)) for shingle, count in holders.items()}
+    rarity = {s: 1 + math.log((1 + len(uses)) / (1 + max(n, len(uses) // 100))) for s, n in holders.items()}
     return {text: Counter({s: n * rarity[s] for s, n in shingles.items()}) for text, shingles in uses.items()}
 
 
@@ -124,3 +124,17 @@ def test_shared_boilerplate_weighs_less_than_content(spark):
     boilerplate = " ".join(words(random, 100))
     texts = [f"{boilerplate} {' '.join(words(random, 9))}" for _ in range(100)]
     assert found_classes(spark, texts) == list(range(100))
+
+
+def test_a_near_copy_is_found_in_a_large_group_as_it_is_in_a_pair(spark):
+    random = Random(4)
+
+    def group(copies):
+        """A text and copies with four words changed, each with 176 of its 196 shingles."""
+        original = words(random, 200)
+        changes = [range(random.randrange(5, 45), 195, 50) for _ in range(copies)]
+        lists = [[f"edit{n}" if at in own else w for at, w in enumerate(original)] for n, own in enumerate(changes)]
+        return [" ".join(text) for text in (original, *lists)]
+
+    texts = [*group(1), *group(60), *(f"note {number}" for number in range(6500))]
+    assert found_classes(spark, texts) == [0] * 2 + [2] * 61 + list(range(63, len(texts)))
