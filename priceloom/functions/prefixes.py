@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import over
 from priceloom.functions.frames import derive, stack, summarize
-from priceloom.functions.joins import lookup_join
+from priceloom.functions.joins import lookup_join, never_broadcast
 
 
 def half_totals(days: DataFrame, periods: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -27,12 +27,13 @@ def half_totals(days: DataFrame, periods: DataFrame, keys: Sequence[str], **aggr
     halves = _placed(derive(cut, _end="explode(array_distinct(array(first_day, last_day)))"), "_end")
 
     levels = summarize(cut, (*keys, "_level"), first_day="min(first_day)", last_day="max(last_day)")
-    counted = _placed(lookup_join(days, levels, keys).where("order_date BETWEEN first_day AND last_day"), "order_date")
+    near = lookup_join(days, never_broadcast(levels), keys)
+    counted = _placed(near.where("order_date BETWEEN first_day AND last_day"), "order_date")
     # Each distinct end is sorted in among the days, where the running totals reach it.
     merged = stack([counted, halves.select(*edge).distinct()])
     running = (f"{formula} {over(side, '_outward')} AS {name}" for name, formula in aggregates.items())
     reached = merged.selectExpr(*edge, "order_date IS NULL AS _is_end", *running).where("_is_end")
-    return lookup_join(halves, reached, edge).select(*periods.columns, *aggregates)
+    return lookup_join(halves, never_broadcast(reached), edge).select(*periods.columns, *aggregates)
 
 
 def _number(column: str) -> str:

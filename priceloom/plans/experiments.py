@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import day, fine_money, money, over, ratio, utc_date
 from priceloom.functions.frames import derive, summarize
-from priceloom.functions.joins import lookup_join
+from priceloom.functions.joins import lookup_join, never_broadcast
 from priceloom.functions.keys import PRODUCT
 from priceloom.operators.costs import profit_before_ads, with_costs
 from priceloom.plans.periods import PERIOD_DAYS, with_trade
@@ -36,7 +36,7 @@ def with_trial_days(experiments: DataFrame, today: date) -> DataFrame:
 
 def _measure(periods: DataFrame, key: Sequence[str], sales: DataFrame, ads: DataFrame, costs: DataFrame) -> DataFrame:
     return derive(
-        with_costs(with_trade(periods.drop(*MEASUREMENTS), key, sales, ads), costs),
+        with_costs(with_trade(periods.drop(*MEASUREMENTS), key, sales, ads), never_broadcast(costs)),
         orders="lines",
         profit=fine_money(f"{profit_before_ads('units', 'revenue')} - ads_spend"),
         discount_contaminated="coalesce(lowest_price < tested_price, false)",
@@ -82,7 +82,8 @@ def _with_overlaps(trials: DataFrame) -> DataFrame:
     so_far = over(PRODUCT, "edge")
     counts = derive(days, begun=f"sum(beginning) {so_far}", already_over=f"sum(ending) {so_far} - ending")
     for edge, count in (("last_day", "begun"), ("first_day", "already_over")):
-        trials = lookup_join(trials, counts.selectExpr(*PRODUCT, f"edge AS {edge}", count), (*PRODUCT, edge))
+        at_edge = counts.selectExpr(*PRODUCT, f"edge AS {edge}", count)
+        trials = lookup_join(trials, never_broadcast(at_edge), (*PRODUCT, edge))
     return derive(trials, overlapping="begun - already_over - 1")
 
 
@@ -91,7 +92,7 @@ def with_uplift(trials: DataFrame, sales: DataFrame, ad_reports: DataFrame, cost
     phases = _measure(trials_and_baselines(trials), ["id", "baseline"], sales, ad_reports, costs)
     compared = summarize(phases, ["id"], **_COMPARISON, was_undercut="bool_or(discount_contaminated AND NOT baseline)")
     goal_met = "CASE goal WHEN 'revenue' THEN revenue_uplift > 0 WHEN 'profit' THEN profit_uplift > 0 END"
-    return derive(trials.join(compared, "id"), goal_met=goal_met)
+    return derive(trials.join(never_broadcast(compared), "id"), goal_met=goal_met)
 
 
 def experiment_uplift(
@@ -100,5 +101,5 @@ def experiment_uplift(
     """Each trial of at least a day against its baseline, and how many other trials muddy the comparison."""
     trials = with_trial_days(experiments, today).where("days > 0")
     overlaps = _with_overlaps(trials).select("id", "overlapping")
-    compared = with_uplift(trials, sales, ad_reports, costs).join(overlaps, "id")
+    compared = with_uplift(trials, sales, ad_reports, costs).join(never_broadcast(overlaps), "id")
     return compared.selectExpr("id AS experiment_id", *PRODUCT, "goal", "days", *_COMPARISON, "overlapping", "goal_met")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import money, over
 from priceloom.functions.frames import derive, stack, summarize, sums
-from priceloom.functions.joins import period_join
+from priceloom.functions.joins import never_broadcast, period_join
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY
 from priceloom.functions.prefixes import half_totals
 from priceloom.functions.sieves import sieve
@@ -63,7 +63,7 @@ def with_trade(
         first_day_at_price="min(first_sale) FILTER (WHERE NOT whole_day)",
     )
     return derive(
-        periods.join(totals, list(key), "left"),
+        periods.join(never_broadcast(totals), list(key), "left"),
         **{name: f"coalesce({name}, 0)" for name in ("lines", "units", "units_at_price")},
         **{name: money(f"coalesce({name}, 0)") for name in _AMOUNTS},
     )
