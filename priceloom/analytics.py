@@ -388,21 +388,30 @@ class SharedAnalytics(RecentAnalytics):
         """Compute all shared intermediates now, with the ``keep`` of ``analytics``."""
         shared = cls(**{field.name: getattr(analytics.recent, field.name) for field in fields(cls)})
         spark = shared.ledger.sparkSession
-        concurrently(spark, lambda: shared.assessed_sales, lambda: shared.actuals)
+        concurrently(spark, lambda: shared.charged_days, lambda: shared.actuals)
         concurrently(spark, lambda: shared.assessed_products, lambda: shared.measured_prices)
         return shared
 
     @cached_property
-    def assessed_sales(self) -> DataFrame:
-        return self.keep(super().assessed_sales)
+    def charged_days(self) -> DataFrame:
+        """The assessed sales per product, day and price, with each day's ads."""
+        return self.keep(allocation.charged_days(self.assessed_sales, ads.product_day_ads(self.recent_ads)))
 
     @cached_property
-    def window_sales(self) -> DataFrame:
-        return self.assessed_sales
+    def priced_days(self) -> DataFrame:
+        return self.charged_days.where("price > 0")
+
+    @cached_property
+    def allocated_days(self) -> DataFrame:
+        return allocation.with_shares(self.priced_days)
+
+    @cached_property
+    def price_points(self) -> DataFrame:
+        return evidence.daily_price_points(self.charged_days, self.policy)
 
     @cached_property
     def assessed_products(self) -> DataFrame:
-        return self.keep(super().assessed_products)
+        return self.keep(evidence.scored_products(self.price_points, self.policy))
 
     @cached_property
     def products(self) -> DataFrame:
@@ -415,3 +424,6 @@ class SharedAnalytics(RecentAnalytics):
     @cached_property
     def measured_prices(self) -> DataFrame:
         return self.keep(super().measured_prices)
+
+    def daily_dynamics(self) -> DataFrame:
+        return allocation.charged_dynamics(self.charged_days, self.unit_costs)

@@ -32,7 +32,7 @@ CACHES = {
     "dashboard_summary": _Cache(Analytics.dashboard_summary, STOREFRONT, "qualified_revenue_60d"),
     "price_insights": _Cache(Analytics.price_insights, (*PRODUCT, "price")),
     "workspace_summary": _Cache(Analytics.workspace_summary, PRODUCT),
-    "daily_dynamics": _Cache(Analytics.daily_dynamics, PRODUCT_DAY),
+    "daily_dynamics": _Cache(lambda layer: layer.daily_dynamics(), PRODUCT_DAY),
 }
 # Files are sorted by key, so their statistics lead to a seller. A SKU may occur in any row group of several sellers.
 _LOOKUP_KEYS = ("user_id", "sku")

@@ -7,10 +7,10 @@ positive revenue reach no price.
 from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import over, positive_ratio, ratio
-from priceloom.functions.frames import carried, derive, summarize, sums
-from priceloom.functions.keys import LISTING, PRODUCT_DAY
+from priceloom.functions.frames import carried, derive, stack, summarize, sums
+from priceloom.functions.keys import LISTING, PRODUCT, PRODUCT_DAY
 from priceloom.operators.ads import AD_MEASURES, with_daily_ads
-from priceloom.operators.costs import profit_before_ads, with_costs
+from priceloom.operators.costs import profit_before_ads, with_costs, with_product_costs
 from priceloom.operators.ledger import REVENUE, daily_totals
 
 
@@ -24,9 +24,29 @@ def priced_days(window_sales: DataFrame) -> DataFrame:
 def allocate(days: DataFrame, ad_reports: DataFrame) -> DataFrame:
     """Add the whole ``daily_`` ad figures and each price's ``_allocated`` part to :func:`priced_days`."""
     shared = derive(days, day_revenue=f"sum(revenue) {over(PRODUCT_DAY)}")
+    return with_shares(with_daily_ads(shared, ad_reports))
+
+
+def charged_days(compact_sales: DataFrame, daily_ads: DataFrame) -> DataFrame:
+    """One row per product, day and price, positive or not, with the ``day_revenue`` and the ``daily_`` ad figures.
+
+    Sales and ads meet in one shuffle, which leaves each product's rows together for whatever sums them next.
+    """
+    rows = stack([compact_sales, daily_ads]).repartition(*PRODUCT)
+    totals = summarize(rows, (*PRODUCT_DAY, "price"), **carried(rows), **sums("lines", "units", *AD_MEASURES))
+    charged = derive(
+        derive(totals, revenue=REVENUE),
+        day_revenue=f"sum(if(price > 0, revenue, NULL)) {over(PRODUCT_DAY)}",
+        **{f"daily_{name}": f"coalesce(max({name}) {over(PRODUCT_DAY)}, 0)" for name in AD_MEASURES},
+    )
+    return charged.where("price IS NOT NULL").drop(*AD_MEASURES)
+
+
+def with_shares(days: DataFrame) -> DataFrame:
+    """Add each price's ``_allocated`` part of the ``daily_`` ad figures."""
     return derive(
-        with_daily_ads(shared, ad_reports),
-        share=positive_ratio("revenue", "day_revenue"),
+        days,
+        share=f"if(price > 0, {positive_ratio('revenue', 'day_revenue')}, NULL)",
         **{f"{name}_allocated": f"coalesce(double(daily_{name}) * share, 0)" for name in AD_MEASURES},
     )
 
@@ -69,8 +89,18 @@ def daily_dynamics(days: DataFrame, ad_reports: DataFrame, costs: DataFrame) ->
 
     A day's shares add up to one, so the spend is charged whole instead of being split and summed.
     """
-    charged = derive(with_daily_ads(days, ad_reports), spend="if(revenue > 0, daily_ads_spend, 0)")
-    return with_costs(charged, costs).selectExpr(
+    return _dynamics(with_costs(with_daily_ads(days, ad_reports), costs))
+
+
+def charged_dynamics(charged: DataFrame, costs: DataFrame) -> DataFrame:
+    """The :func:`daily_dynamics` of :func:`charged_days`, which have their ads already."""
+    priced = charged.where("price > 0").repartition(*PRODUCT)
+    days = daily_totals(priced, **carried(priced), daily_ads_spend="max(daily_ads_spend)")
+    return _dynamics(with_product_costs(days, costs))
+
+
+def _dynamics(costed_days: DataFrame) -> DataFrame:
+    return derive(costed_days, spend="if(revenue > 0, daily_ads_spend, 0)").selectExpr(
         *PRODUCT_DAY,
         "currency_code",
         "revenue",

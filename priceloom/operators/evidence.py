@@ -100,6 +100,11 @@ def price_points(window_sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     price = ("price", *PRODUCT)
     entries = window_sales.repartition(*price)
     days = summarize(entries, (*price, "order_date"), **carried(entries), **sums("lines", "units"))
+    return daily_price_points(days, policy)
+
+
+def daily_price_points(days: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The :func:`price_points` of sales that have one row per product, day and price."""
     return flagged(demand_at_prices(price_variants(days)), policy)
 
 

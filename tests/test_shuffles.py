@@ -39,3 +39,8 @@ def test_trials_and_their_periods_are_never_broadcast(spark, market_dir):
     joins = re.findall("BroadcastHashJoin.*", plan_of(QUERIES["experiment_uplift"](spark, market_dir)))
     # Only the sieve may be, since its size is measured first.
     assert all("LeftSemi" in join for join in joins)
+
+
+def test_the_five_tables_scatter_the_days_of_a_product_only_to_compact_them(spark, data_dir, written):
+    QUERIES["rebuild_all_caches"](spark, data_dir)
+    assert shuffles(written, "order_date") == 1
