@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.analytics import Analytics
+from priceloom.analytics import Analytics, SharedAnalytics
 from priceloom.functions.frames import stack, summarize
+from priceloom.storage.scratch import Scratch, Workspace, frugally
 
 # Each report is published under its own name.
 VIEWS = (
@@ -38,10 +39,29 @@ def publish(analytics: Analytics) -> None:
         report(analytics).createOrReplaceTempView(report.__name__)
 
 
+def publish_and_count(spark: SparkSession, analytics: Analytics) -> DataFrame:
+    """:func:`publish` the reports and return their :func:`view_sizes`.
+
+    While they are counted, the views read what they have in common from one stored copy instead of each working
+    it out from the order lines. Afterwards they follow their inputs.
+    """
+    try:
+        with frugally(spark), Scratch(spark) as scratch:
+            publish(SharedAnalytics.of(analytics.keeping(scratch.keep)))
+            return view_sizes(spark)
+    finally:
+        publish(analytics)
+
+
 def view_sizes(spark: SparkSession) -> DataFrame:
-    """Rows and distinct sellers of each published view, with zeros for an empty one."""
-    names = [report.__name__ for report in VIEWS]
-    rows = [spark.sql(f"SELECT '{name}' AS view_name, user_id, 1L AS n FROM {name}") for name in names]
-    listed = spark.sql(f"SELECT explode(array({', '.join(map(repr, names))})) AS view_name, 0L AS n")
-    sellers = summarize(stack([*rows, listed]), ("view_name", "user_id"), n="sum(n)")
-    return summarize(sellers, ["view_name"], row_count="sum(n)", users="count(user_id)")
+    """Rows and distinct sellers of each published view, with zeros for an empty one.
+
+    The views are counted now, one after the other, so the disks only ever hold the shuffles of one.
+    """
+    workspace = Workspace(spark)
+    return stack(workspace.keep(_size(spark, report.__name__)) for report in VIEWS)
+
+
+def _size(spark: SparkSession, name: str) -> DataFrame:
+    sellers = summarize(spark.table(name), ["user_id"], n="count(*)")
+    return sellers.selectExpr(f"'{name}' AS view_name", "coalesce(sum(n), 0) AS row_count", "count(user_id) AS users")

@@ -2,8 +2,6 @@
 
 import io
 import zipfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -11,14 +9,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.storage.folders import Folder
-from priceloom.storage.scratch import Keep, Scratch, fresh_path
+from priceloom.storage.scratch import Keep, Workspace, fresh_path
 
 _PACKAGE = Path(__file__).parents[2]
-# Once a table is written, nothing reads the shuffles that led to it, and they can be as large as the corpus.
-_FRUGAL = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
 _ROWS_PER_FILE = 1_000_000
 
 
@@ -44,14 +37,6 @@ def shared[T](spark: SparkSession, value: T) -> Broadcast[T]:
     return spark.sparkContext.broadcast(value)
 
 
-class Workspace(Scratch):
-    """Scratch space for corpus-sized intermediates, which frees each step's shuffle files as the step ends."""
-
-    def keep(self, frame: DataFrame) -> DataFrame:
-        with _settings(frame.sparkSession, _FRUGAL):
-            return super().keep(frame)
-
-
 def stored(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and read it back, so that it outlives the workspace it was computed from."""
     return Workspace(frame.sparkSession).keep(frame)
@@ -65,15 +50,3 @@ def compactly(keep: Keep, rows: int) -> Keep:
         return keep(frame.repartition(max(cores, rows // _ROWS_PER_FILE)))
 
     return keep_compactly
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

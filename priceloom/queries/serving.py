@@ -120,8 +120,7 @@ def dashboard_history_backfill(
 
 def publish_analytics_views(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Register every report as a SQL view of the session, and count each one's rows and sellers."""
-    views.publish(Analytics(Tables.in_folder(spark, data_dir), today))
-    return views.view_sizes(spark)
+    return views.publish_and_count(spark, Analytics(Tables.in_folder(spark, data_dir), today))
 
 
 def upsert_product_costs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -44,3 +44,9 @@ def test_trials_and_their_periods_are_never_broadcast(spark, market_dir):
 def test_the_five_tables_scatter_the_days_of_a_product_only_to_compact_them(spark, data_dir, written):
     QUERIES["rebuild_all_caches"](spark, data_dir)
     assert shuffles(written, "order_date") == 1
+
+
+def test_views_are_counted_one_at_a_time_and_share_their_windows(spark, data_dir, written):
+    sizes = QUERIES["publish_analytics_views"](spark, data_dir)
+    passes = [plan.count("order_lines.parquet") for plan in (plan_of(sizes), *written)]
+    assert max(passes) <= 2 and sum(passes) <= 10
