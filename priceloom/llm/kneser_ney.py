@@ -22,6 +22,7 @@ from priceloom.llm.support.documents import texts
 from priceloom.llm.support.ragged import blocks, bounds_of, owners, stretches
 from priceloom.llm.support.weights import REPLICATED_KEYS, Keys, weight_sums
 from priceloom.llm.support.words import Words, framed, ngram_keys
+from priceloom.storage.scratch import Keep
 
 # Stand-ins for the hashes of the marks before and after a text.
 _BEGIN, _END = 0x1B873593CC9E2D51, 0x7FB5D329728EA185
@@ -38,8 +39,8 @@ class KneserNey:
     unknown_log_probability: float
 
     @classmethod
-    def train(cls, documents: DataFrame, order: int = 3) -> "KneserNey":
-        """Estimate the model from all of ``documents``. Without any, every text has probability 1."""
+    def train(cls, documents: DataFrame, order: int = 3, keep: Keep = stored) -> "KneserNey":
+        """Estimate the model from all of ``documents``, and ``keep`` it. Without any, every text has probability 1."""
         ship_library(documents.sparkSession)
         schema = ", ".join(f"{name} long" for name in _columns(order))
         ngrams = texts(documents).select("text").mapInArrow(partial(_training_ngrams, order), schema)
@@ -58,7 +59,7 @@ class KneserNey:
             levels = [derive(counts[1], lower=f"{unknown}D", probability=f"{own} + lower")]
             for size in range(2, order + 1):
                 levels.append(workspace.keep(_interpolated(counts[size], size, spectra[size], levels[-1])))
-            return cls(order, stored(_weights(levels)), math.log(unknown))
+            return cls(order, keep(_weights(levels)), math.log(unknown))
 
     def perplexity(self, documents: DataFrame, replicated: int = REPLICATED_KEYS) -> DataFrame:
         """``doc_id``, ``n_tokens`` and ``perplexity``. Rows that share an id are scored as one document."""

@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.frames import derive, summarize
+from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.llm.kneser_ney import KneserNey
 from priceloom.llm.support.cluster import stored
 from priceloom.llm.support.documents import only, texts
+from priceloom.storage.scratch import Keep, Workspace
 
 # Quantiles are exact over log perplexities rounded up to this many steps per unit, so their state is bounded.
 _STEPS = 200
@@ -19,14 +20,13 @@ _STEPS = 200
 class QualityPolicy:
     """What the model learns from, and where each language draws the line.
 
-    The model is fitted on about half of the trusted documents, picked by a hash of their ids, and on at most
-    ``training_documents`` of them. All other trusted documents show what perplexity good text has when the
-    model has not seen it. A language's limit is their ``quantile``, times ``margin``. A language with fewer
-    than ``min_examples`` of them takes the quantile of all languages together.
+    The model is fitted on all trusted documents. To show what perplexity good text has when a model has not seen
+    it, they are also dealt into two halves by a hash of their ids, and each half is scored by a model of the other.
+    A language's limit is the ``quantile`` of those scores, times ``margin``. A language with fewer than
+    ``min_examples`` of them takes the quantile of all languages together.
     """
 
     order: int = 3
-    training_documents: int = 2000
     quantile: float = 0.95
     margin: float = 2.0
     min_examples: int = 20
@@ -37,17 +37,17 @@ def classify_quality(documents: DataFrame, trusted: DataFrame, policy: QualityPo
 
     ``documents`` also has ``lang``, and ``trusted`` lists the ``doc_id`` of those known to be good. A perplexity
     equal to the threshold is kept. A text without a token is never kept. A null language is a language of its
-    own. If no trusted document is left to set a threshold, it is null and all other texts are kept.
+    own. Unless both halves have a trusted document, the threshold is null and all other texts are kept.
     Rows that share an id are judged together, in the least of their languages.
     """
     rows = texts(documents, "lang")
     languages = summarize(rows, ["doc_id"], lang="min(lang)")
-    examples = only(languages, trusted).selectExpr("doc_id", "xxhash64(doc_id) AS lot")
-    training = stored(examples.where("lot < 0").orderBy("lot", "doc_id").limit(policy.training_documents))
-    model = KneserNey.train(only(rows, F.broadcast(training)), policy.order)
+    with Workspace(documents.sparkSession) as workspace:
+        examples = workspace.keep(only(rows, trusted).select("doc_id", "text"))
+        unseen = stored(_cross_scored(examples, policy.order, workspace.keep).join(languages, "doc_id"))
+        scored = stored(_scored(rows, examples, policy.order, workspace.keep).join(languages, "doc_id"))
 
-    scored = derive(stored(model.perplexity(rows).join(languages, "doc_id")), language="array(lang)")
-    unseen = only(scored, trusted).join(F.broadcast(training), "doc_id", "left_anti").where("n_tokens > 1")
+    scored, unseen = (derive(frame, language="array(lang)") for frame in (scored, unseen.where("n_tokens > 1")))
     step = f"ceil(ln(perplexity) * {_STEPS})"
     threshold = f"exp(percentile_disc({policy.quantile}) WITHIN GROUP (ORDER BY {step}) / {_STEPS}) * {policy.margin}"
     fallback = F.lit(unseen.selectExpr(threshold).first()[0]).cast("double")
@@ -61,3 +61,17 @@ def classify_quality(documents: DataFrame, trusted: DataFrame, policy: QualityPo
 def keep_quality(documents: DataFrame, trusted: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
     """The rows of ``documents`` that :func:`classify_quality` keeps."""
     return only(documents, classify_quality(documents, trusted, policy).where("keep"))
+
+
+def _scored(documents: DataFrame, examples: DataFrame, order: int, keep: Keep) -> DataFrame:
+    """The perplexities of ``documents`` under a model of ``examples``, which takes up room only until then."""
+    with Workspace(documents.sparkSession) as workspace:
+        return keep(KneserNey.train(examples, order, workspace.keep).perplexity(documents))
+
+
+def _cross_scored(examples: DataFrame, order: int, keep: Keep) -> DataFrame:
+    """The perplexity of each example under a model of the half that it is not in, if that has any."""
+    halves = examples.where("xxhash64(doc_id) < 0"), examples.where("xxhash64(doc_id) >= 0")
+    if any(half.isEmpty() for half in halves):
+        return examples.selectExpr("doc_id", "0L AS n_tokens", "1D AS perplexity").limit(0)
+    return stack(_scored(half, other, order, keep) for half, other in (halves, halves[::-1]))

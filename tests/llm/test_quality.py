@@ -82,3 +82,11 @@ def test_labels_that_the_classifier_never_saw_are_predicted(spark, sample_dir):
     verdicts = classify_quality(table(spark, sample_dir, "documents"), trusted).join(held_out, "doc_id")
     kept = dict(verdicts.selectExpr("quality", "int(keep) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.95 and kept[0] < 0.25
+
+
+def test_the_model_learns_from_every_trusted_document(spark):
+    documents = corpus(spark, [f"word{number} follows" for number in range(4500)] + ["stranger follows"])
+    *known, stranger = sorted(classify_quality(documents, spark.range(4500).toDF("doc_id")).collect())
+    plain = PlainKneserNey([f"word{number} follows" for number in range(4500)], 3)
+    assert [row.perplexity for row in known] == pytest.approx([plain.perplexity("word0 follows")] * 4500)
+    assert stranger.perplexity == pytest.approx(plain.perplexity("stranger follows"))
