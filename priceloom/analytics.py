@@ -66,14 +66,17 @@ class Analytics:
         return replace(self, keep=keep)
 
     def windows_of(self, storefronts: DataFrame) -> "Analytics":
-        """The windowed figures of only these storefronts."""
+        """The windowed figures of only these storefronts, whose older entries are neither compacted nor kept."""
         entries, reports, cost_rows = (
             lookup_join(rows, storefronts, STOREFRONT, "left_semi")
             for rows in (self.open_entries, self.window_reports, self.tables["product_costs"])
         )
         theirs = self.tables.replacing(ad_reports=reports, product_costs=cost_rows)
-        stored = self.keep(ledger.compact(entries))
-        return Analytics(theirs, self.today, self.policy, stored, self.descriptors, self.keep)
+        known = self.keep(windows.assessed_windows(entries, self.today, self.policy))
+        recent = self._compact(self._recent_entries(known, "last_entry"))
+        stored = self.keep(lookup_join(recent, storefronts, STOREFRONT, "left_semi"))
+        described = (self.today, self.policy, stored, self.descriptors, self.keep)
+        return RecentAnalytics(theirs, *described, known_windows=known)
 
     @cached_property
     def recent(self) -> "RecentAnalytics":

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from priceloom.jobs.caches import Caches, storefronts_of
 from priceloom.queries.catalog import QUERIES
+from priceloom.queries.context import TODAY, analytics
 from tests.builders import ad, daily_lines, write_tables
 from tests.plans import plan_of, settings
 
@@ -50,3 +52,8 @@ def test_views_are_counted_one_at_a_time_and_share_their_windows(spark, data_dir
     sizes = QUERIES["publish_analytics_views"](spark, data_dir)
     passes = [plan.count("order_lines.parquet") for plan in (plan_of(sizes), *written)]
     assert max(passes) <= 2 and sum(passes) <= 10
+
+
+def test_a_refresh_keeps_only_the_windows_of_its_storefronts(spark, data_dir):
+    layer = analytics(spark, data_dir)
+    assert layer.windows_of(storefronts_of(layer.ledger)).ledger.count() == 60
