@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from priceloom import Tables
 from priceloom.jobs.caches import Caches, storefronts_of
 from priceloom.queries.catalog import QUERIES
 from priceloom.queries.context import TODAY, analytics
+from priceloom.streaming.served import LiveServedTables
 from tests.builders import ad, daily_lines, write_tables
 from tests.plans import plan_of, settings
 
@@ -57,3 +59,14 @@ def test_views_are_counted_one_at_a_time_and_share_their_windows(spark, data_dir
 def test_a_refresh_keeps_only_the_windows_of_its_storefronts(spark, data_dir):
     layer = analytics(spark, data_dir)
     assert layer.windows_of(storefronts_of(layer.ledger)).ledger.count() == 60
+
+
+def test_a_batch_of_changes_is_reduced_once_and_the_stored_sales_are_netted_by_product(spark, tmp_path, written):
+    caches = Caches(spark, f"{tmp_path}/caches")
+    for batch in range(2):
+        written.clear()
+        inputs = Tables.in_folder(spark, write_tables(tmp_path / str(batch), order_changes=daily_lines(range(5))))
+        LiveServedTables(f"{tmp_path}/live", caches, inputs, TODAY).apply(inputs["order_changes"])
+    assert "".join(written).count("Generate stack") == 1
+    (netting,) = (plan for plan in written if "live/totals" in plan)
+    assert shuffles([netting], "order_date") == 0
