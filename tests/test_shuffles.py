@@ -70,3 +70,7 @@ def test_a_batch_of_changes_is_reduced_once_and_the_stored_sales_are_netted_by_p
     assert "".join(written).count("Generate stack") == 1
     (netting,) = (plan for plan in written if "live/totals" in plan)
     assert shuffles([netting], "order_date") == 0
+
+
+def test_daily_sales_and_ads_are_scattered_by_date_only_to_compact_them(spark, data_dir):
+    assert shuffles([plan_of(QUERIES["daily_sales_ads_fact"](spark, data_dir))], "report_date") == 1
