@@ -42,7 +42,7 @@ def backfill_dashboard(
     )
     entries = ledger.entries(inputs["order_lines"], f"CASE {imported_by} END AS known_on")
     with Scratch(spark) as scratch:
-        known = scratch.keep(ledger.compact(entries.where("known_on IS NOT NULL").drop("asin")))
+        known = scratch.keep(ledger.clustered(ledger.compact(entries.where("known_on IS NOT NULL").drop("asin"))))
 
         def store(as_of: date) -> None:
             ads = inputs["ad_reports"].where(f"report_date <= {day(as_of)}")

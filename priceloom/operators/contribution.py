@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from priceloom.functions.formulas import money, present, rounded_quotient
 from priceloom.functions.frames import derive, stack, summarize, sums
 from priceloom.functions.keys import PRODUCT, STOREFRONT
-from priceloom.operators.ads import product_day_ads
 from priceloom.operators.orders import COMPLETE
 from priceloom.operators.windows import trailing_windows, within
 from priceloom.policy import WINDOW_DAYS
@@ -117,10 +116,10 @@ def sku_ad_contribution(rows: DataFrame, windows: DataFrame) -> DataFrame:
 
 def product_actuals(compact_ledger: DataFrame, ad_reports: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """The gross units, revenue and spend of :func:`sku_ad_contribution` per product, without its text."""
-    ads = ad_reports.where(COUNTED_AD)
-    dates = compact_ledger.select(*STOREFRONT, "order_date").union(ads.select(*STOREFRONT, "report_date"))
+    ads = ad_reports.where(COUNTED_AD).selectExpr(*PRODUCT, "report_date AS order_date", "ads_spend")
+    both = stack([compact_ledger, ads])
     return summarize(
-        within(stack([compact_ledger, product_day_ads(ads)]), trailing_windows(dates, days=days)),
+        within(both, trailing_windows(both, days=days)),
         PRODUCT,
         gross_units=_total("units"),
         gross_revenue=money(_total("price * units")),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import day, money
 from priceloom.functions.frames import summarize, sums
-from priceloom.functions.keys import DESCRIPTORS, PRODUCT_DAY
+from priceloom.functions.keys import DESCRIPTORS, PRODUCT, PRODUCT_DAY
 from priceloom.operators.orders import CANCELLED, COMPLETE, PLACED
 
 _MEASURES = ("lines", "units")
@@ -51,6 +51,14 @@ def compact(ledger: DataFrame) -> DataFrame:
     return summarize(ledger, [name for name in ledger.columns if name not in _MEASURES], **sums(*_MEASURES))
 
 
+def clustered(compacted: DataFrame) -> DataFrame:
+    """Put each product's entries side by side, for a ledger that is stored and then read several times.
+
+    Sums then shrink before they are shuffled, and the repeated keys of whatever is shuffled compress away.
+    """
+    return compacted.repartition(*PRODUCT).sortWithinPartitions(*PRODUCT, "price", "order_date")
+
+
 def daily_prices(ledger: DataFrame) -> DataFrame:
     """Lines and units per product, day and price."""
     return summarize(ledger, (*PRODUCT_DAY, "price"), **sums(*_MEASURES))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from priceloom import Tables
+from priceloom.jobs.backfill import backfill_dashboard
 from priceloom.jobs.caches import Caches, storefronts_of
 from priceloom.queries.catalog import QUERIES
 from priceloom.queries.context import TODAY, analytics
@@ -74,3 +75,9 @@ def test_a_batch_of_changes_is_reduced_once_and_the_stored_sales_are_netted_by_p
 
 def test_daily_sales_and_ads_are_scattered_by_date_only_to_compact_them(spark, data_dir):
     assert shuffles([plan_of(QUERIES["daily_sales_ads_fact"](spark, data_dir))], "report_date") == 1
+
+
+def test_a_backfill_stores_its_ledger_by_product_and_never_shuffles_ads_by_day(spark, data_dir, written):
+    backfill_dashboard(spark, Tables.in_folder(spark, data_dir), f"{data_dir}/history", [TODAY])
+    (ledger,) = (plan for plan in written if "order_lines.parquet" in plan)
+    assert "Sort [user_id" in ledger and shuffles(written, "report_date") == 0
