@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.analytics import SlidingAnalytics
 from priceloom.functions.formulas import day
-from priceloom.functions.frames import derive, stack, summarize, sums
+from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.joins import lookup_join
-from priceloom.functions.keys import DESCRIPTORS, PRODUCT, PRODUCT_DAY, STOREFRONT
+from priceloom.functions.keys import PRODUCT, PRODUCT_DAY, STOREFRONT
 from priceloom.operators import ledger, moments
 from priceloom.operators.ads import AD_MEASURES, product_day_ads
-from priceloom.operators.windows import trailing_windows
+from priceloom.operators.windows import trailing_windows, window_sieve
 from priceloom.policy import DEFAULT_POLICY, Policy
 from priceloom.session import concurrently
 from priceloom.sources.tables import Tables
@@ -56,17 +56,20 @@ class SlidingWindow:
             raise ValueError(f"the window has reached {self.through} and cannot move back to {through}")
         spark = self.tables.spark
         with Scratch(spark) as scratch, self.tables.together():
+            unseen = self._unseen_sales(inputs["order_lines"], through)
+            latest = summarize(unseen, STOREFRONT, order_date="max(order_date)", imported="max(imported)")
             arrivals, ads = concurrently(
                 spark,
-                partial(scratch.keep, self._unseen_sales(inputs["order_lines"], through)),
+                partial(scratch.keep, latest),
                 partial(scratch.keep, self._ad_changes(inputs["ad_reports"], through)),
             )
             (imported,) = arrivals.selectExpr(f"greatest(max(imported), {self._imported}L)").first()
 
             ends = [derive(self._windows.read(), order_date="period_end")] if self.through else []
             windows = scratch.keep(trailing_windows(stack([arrivals, *ends]), days=self.policy.window_days))
-            sales, ads = (_not_before(rows, windows) for rows in (arrivals.drop("imported"), ads))
-            slid = self._slid(sales, ads, windows, scratch.keep) if self.through else _moments_of(sales, ads)
+            recent = ledger.compact(window_sieve(windows)(unseen.drop("imported"), "order_date"))
+            sales, ads = (_not_before(rows, windows) for rows in (scratch.keep(recent), ads))
+            slid = self._slid(sales, ads, windows, scratch.keep) if self.through else moments.moments_of(sales, ads)
             notes = {"through": str(through), "imported": imported, "days": self.policy.window_days}
             concurrently(
                 spark,
@@ -90,9 +93,7 @@ class SlidingWindow:
         lines = order_lines.where(f"order_date <= {day(through)}")
         if self.through:
             lines = lines.where(f"order_date > {day(self.through)} OR imported_at > timestamp_micros({self._imported})")
-        sales = ledger.sales(ledger.entries(lines, "unix_micros(imported_at) AS imported"))
-        entry = (*PRODUCT_DAY, "price", *DESCRIPTORS)
-        return summarize(sales, entry, **sums("lines", "units"), imported="max(imported)")
+        return ledger.sales(ledger.entries(lines, "unix_micros(imported_at) AS imported"))
 
     def _ad_changes(self, ad_reports: DataFrame, through: date) -> DataFrame:
         """What the reports of the new and the restated days add to the stored figures."""
@@ -121,15 +122,11 @@ class SlidingWindow:
 
         held = (partial(affected, table.read(days)) for table in (self._sales, self._ads))
         old_sales, old_ads = concurrently(self.tables.spark, *held)
-        entering = _moments_of(stack([_not_before(old_sales, windows), sales]), stack([old_ads, ads]))
-        return moments.slide(self._moments.read(), entering, leaving=_moments_of(old_sales, old_ads))
+        entering = moments.moments_of(stack([_not_before(old_sales, windows), sales]), stack([old_ads, ads]))
+        return moments.slide(self._moments.read(), entering, leaving=moments.moments_of(old_sales, old_ads))
 
 
 def _not_before(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """The rows that are in their storefront's window or may yet come into one."""
     placed = lookup_join(rows, windows, STOREFRONT, "left")
     return placed.where("coalesce(order_date >= period_start, true)").select(rows.columns)
-
-
-def _moments_of(sales: DataFrame, daily_ads: DataFrame) -> DataFrame:
-    return moments.moments_of(sales, derive(daily_ads, report_date="order_date", asin="string(NULL)"))

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from priceloom.functions.formulas import day_bit, over, square
 from priceloom.functions.frames import carried, derive, stack, summarize, sums
 from priceloom.functions.joins import lookup_join
-from priceloom.functions.keys import PRODUCT, PRODUCT_DAY, STOREFRONT
-from priceloom.operators.allocation import allocate, priced_days
+from priceloom.functions.keys import PRODUCT, STOREFRONT
+from priceloom.operators.allocation import charged_days, with_shares
 from priceloom.operators.evidence import demand_at_prices
 from priceloom.operators.workspace import AD_TERMS
 from priceloom.policy import Policy
@@ -23,11 +23,9 @@ _TERMS = {"lines": "lines", "units": "units", "unit_squares": square("units"), "
 }
 
 
-def moments_of(sales: DataFrame, ad_reports: DataFrame) -> DataFrame:
+def moments_of(sales: DataFrame, daily_ads: DataFrame) -> DataFrame:
     """The moments per product, price and descriptors of some days. A product's day must be given whole."""
-    unpriced = sales.where("price <= 0")
-    free = summarize(unpriced, (*PRODUCT_DAY, "price"), **carried(unpriced), **sums("lines", "units"))
-    days = stack([allocate(priced_days(sales), ad_reports), free])
+    days = with_shares(charged_days(sales, daily_ads))
     return _summed(derive(days, **_TERMS, day_bits=day_bit("order_date")))
 
 

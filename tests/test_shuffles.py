@@ -7,8 +7,10 @@ import pytest
 from priceloom import Tables
 from priceloom.jobs.backfill import backfill_dashboard
 from priceloom.jobs.caches import Caches, storefronts_of
+from priceloom.jobs.sliding_window import SlidingWindow
 from priceloom.queries.catalog import QUERIES
 from priceloom.queries.context import TODAY, analytics
+from priceloom.storage.scratch import Scratch
 from priceloom.streaming.served import LiveServedTables
 from tests.builders import ad, daily_lines, write_tables
 from tests.plans import plan_of, settings
@@ -81,3 +83,16 @@ def test_a_backfill_stores_its_ledger_by_product_and_never_shuffles_ads_by_day(s
     backfill_dashboard(spark, Tables.in_folder(spark, data_dir), f"{data_dir}/history", [TODAY])
     (ledger,) = (plan for plan in written if "order_lines.parquet" in plan)
     assert "Sort [user_id" in ledger and shuffles(written, "report_date") == 0
+
+
+def test_a_new_sliding_window_stores_no_older_days_on_the_way(spark, data_dir, monkeypatch):
+    sizes, keep = [], Scratch.keep
+
+    def counting(self, frame):
+        kept = keep(self, frame)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", counting)
+    SlidingWindow(spark, f"{data_dir}/window").advance(Tables.in_folder(spark, data_dir), TODAY)
+    assert max(sizes) == 60
