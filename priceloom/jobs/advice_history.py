@@ -57,7 +57,7 @@ class AdviceHistory:
     def _past(self, inputs: Tables, through: date, keep: Keep) -> DataFrame:
         def all_spells() -> DataFrame:
             sales = ledger.up_to(ledger.sales(ledger.entries(inputs["order_lines"])), through)
-            days = advice.past_advice(keep(ledger.daily_prices(sales)), through, self._window.policy)
+            days = advice.past_advice(keep(ledger.clustered(ledger.daily_prices(sales))), through, self._window.policy)
             return keep(advice.spells(days, through))
 
         spells, _ = concurrently(self.spark, all_spells, lambda: self._window.advance(inputs, through))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import day, over, square
-from priceloom.functions.frames import derive, summarize
+from priceloom.functions.frames import by_product, derive, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY, STOREFRONT
 from priceloom.operators import evidence
@@ -22,8 +22,9 @@ def past_advice(daily_prices: DataFrame, through: date, policy: Policy) -> DataF
 
     ``daily_prices`` are the units per product, day and price up to ``through``. No window is summed anew: the
     moments of all of them come from one pass over the days. A window only moves when its storefront sells, so
-    curves are fitted on those days alone.
+    curves are fitted on those days alone. All running sums of a product are taken after one shuffle.
     """
+    daily_prices = by_product(daily_prices)
     demand = {"days_seen": "1", "units": "units", "unit_squares": square("units")}
     prices = sliding_sums(daily_prices, (*PRODUCT, "price"), policy.window_days, **demand)
     steady = _each_day(prices.where(evidence.is_effective(policy)), through)

@@ -8,6 +8,7 @@ from priceloom import Tables
 from priceloom.jobs.backfill import backfill_dashboard
 from priceloom.jobs.caches import Caches, storefronts_of
 from priceloom.jobs.sliding_window import SlidingWindow
+from priceloom.operators.advice import past_advice
 from priceloom.queries.catalog import QUERIES
 from priceloom.queries.context import TODAY, analytics
 from priceloom.storage.scratch import Scratch
@@ -96,3 +97,9 @@ def test_a_new_sliding_window_stores_no_older_days_on_the_way(spark, data_dir, m
     monkeypatch.setattr(Scratch, "keep", counting)
     SlidingWindow(spark, f"{data_dir}/window").advance(Tables.in_folder(spark, data_dir), TODAY)
     assert max(sizes) == 60
+
+
+def test_the_running_sums_of_past_advice_need_no_shuffles_of_their_own(spark, data_dir):
+    layer = analytics(spark, data_dir)
+    advice = past_advice(layer.keep(layer.sales), TODAY, layer.policy)
+    assert shuffles([plan_of(advice)], "first_day|price") == 0
