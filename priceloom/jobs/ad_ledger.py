@@ -127,7 +127,8 @@ class AdLedger:
             return lookup_join(derive(reports, day=_DAY), chosen, ["day"])
 
         kept = [of_days(self._read(outdated), "NOT is_changed")] if outdated else []
-        moving = stack([of_days(delivered, "is_changed"), *kept])
+        changed = of_days(delivered, "is_changed") if self.exists() else _first_delivery(delivered, days)
+        moving = stack([changed, *kept])
         self._reports.append(moving.select(*column_names("ad_reports"), "is_open"), outdated)
 
     def _shelve_receipts(self, days: DataFrame, outdated: list[str]) -> None:
@@ -136,6 +137,13 @@ class AdLedger:
         self._receipts.append(moving.select(*REPORT_DAY, "receipt", "is_open"), outdated)
 
 
+def _first_delivery(reports: DataFrame, days: DataFrame) -> DataFrame:
+    """Add ``is_open`` to reports that are all new. That takes one date per storefront, not a row per day."""
+    starts = summarize(days.where("is_open"), STOREFRONT, first_open="min(report_date)")
+    placed = lookup_join(reports, starts, STOREFRONT, "left")
+    return derive(placed, is_open="coalesce(report_date >= first_open, false)")
+
+
 def _open_partitions(table: StoredTable) -> list[str]:
     return [name for name in table.partitions if name.startswith(_OPEN)]
 

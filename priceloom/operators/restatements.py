@@ -29,6 +29,8 @@ def receipts(ad_reports: DataFrame) -> DataFrame:
 def compared(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """Each day's new ``receipt``, its ``earlier`` one, and whether it ``is_changed`` and ``was_open``."""
     both = stack([offered, stored.selectExpr(*REPORT_DAY, "receipt AS earlier", "is_open AS was_open")])
+    # A storefront has a row or two per date. Together they need no further shuffle to find its latest.
+    both = both.repartition(*STOREFRONT)
     days = summarize(both, REPORT_DAY, offered="max(receipt)", earlier="max(earlier)", was_open="max(was_open)")
     return derive(days, receipt="coalesce(offered, earlier)", is_changed="NOT receipt <=> earlier").drop("offered")
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from priceloom import Tables
+from priceloom.jobs.ad_ledger import AdLedger
 from priceloom.jobs.backfill import backfill_dashboard
 from priceloom.jobs.caches import Caches, storefronts_of
 from priceloom.jobs.sliding_window import SlidingWindow
@@ -103,3 +104,10 @@ def test_the_running_sums_of_past_advice_need_no_shuffles_of_their_own(spark, da
     layer = analytics(spark, data_dir)
     advice = past_advice(layer.keep(layer.sales), TODAY, layer.policy)
     assert shuffles([plan_of(advice)], "first_day|price") == 0
+
+
+def test_a_first_delivery_of_ads_is_not_joined_day_by_day(spark, data_dir, written):
+    layer = analytics(spark, data_dir)
+    ledger = AdLedger(spark, f"{data_dir}/ads")
+    ledger.load(layer.tables["ad_reports"], layer.windows)
+    assert ledger.open_reports().count() == 1 and not re.search(r"Join .*\bday#", "".join(written))
