@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.analytics import Analytics
 from priceloom.functions.formulas import midnight, utc_date
+from priceloom.functions.frames import derive
 from priceloom.functions.keys import PRODUCT
 from priceloom.functions.ranking import with_ids
 from priceloom.operators.ledger import compact
@@ -40,8 +41,10 @@ class PricePointHistory:
     def record_dates(self, analytics: Analytics, dates: Iterable[date]) -> None:
         """Store the batches of several dates from one reading of the order lines."""
         spark = self.table.spark
+        # The history shows neither cancelled lines nor these texts, which are much of what would be shuffled.
+        sales = derive(analytics.sales, cancelled="false", seller_connection_id="''", marketplace_id="''")
         with Scratch(spark) as scratch:
-            shared = replace(analytics, stored_ledger=scratch.keep(compact(analytics.ledger)), keep=scratch.keep)
+            shared = replace(analytics, stored_ledger=scratch.keep(compact(sales)), keep=scratch.keep)
             concurrently(spark, *(partial(self.record, replace(shared, today=today)) for today in dates))
 
     def latest(self) -> DataFrame:

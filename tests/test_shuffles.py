@@ -111,3 +111,9 @@ def test_a_first_delivery_of_ads_is_not_joined_day_by_day(spark, data_dir, writt
     ledger = AdLedger(spark, f"{data_dir}/ads")
     ledger.load(layer.tables["ad_reports"], layer.windows)
     assert ledger.open_reports().count() == 1 and not re.search(r"Join .*\bday#", "".join(written))
+
+
+def test_the_price_point_history_reads_no_text_that_it_does_not_show(spark, data_dir, written):
+    QUERIES["latest_price_points"](spark, data_dir)
+    (ledger,) = (plan for plan in written if "order_lines.parquet" in plan)
+    assert not re.search("ReadSchema:.*(seller_connection_id|marketplace_id)", ledger)
