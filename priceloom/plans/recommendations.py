@@ -131,8 +131,9 @@ def guardrail_breaches(order_lines: DataFrame, recommendations: DataFrame, today
     )
     successor = f"lead(first_day) {over(PRODUCT, 'first_day')}"
     terms = derive(daily, last_day=f"coalesce(date_sub({successor}, 1), {day(date.max)})")
+    # A product has at most one term a day, so a task can hash its share of them and let the lines pass unsorted.
     checked = derive(
-        period_join(valid_orders(order_lines).where("price > 0"), terms, PRODUCT, today),
+        period_join(valid_orders(order_lines).where("price > 0"), terms.hint("shuffle_hash"), PRODUCT, today),
         side="""CASE WHEN price < advice.min_allowed_price THEN 'below'
                      WHEN price > advice.max_allowed_price THEN 'above' END""",
         allowed_price="if(side = 'below', advice.min_allowed_price, advice.max_allowed_price)",

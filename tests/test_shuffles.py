@@ -117,3 +117,8 @@ def test_the_price_point_history_reads_no_text_that_it_does_not_show(spark, data
     QUERIES["latest_price_points"](spark, data_dir)
     (ledger,) = (plan for plan in written if "order_lines.parquet" in plan)
     assert not re.search("ReadSchema:.*(seller_connection_id|marketplace_id)", ledger)
+
+
+def test_order_lines_meet_their_guardrails_unsorted(spark, market_dir):
+    plan = plan_of(QUERIES["guardrail_breaches"](spark, market_dir))
+    assert re.findall(r"\w+Join", plan) == ["ShuffledHashJoin"]
