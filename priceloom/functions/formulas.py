@@ -54,12 +54,17 @@ def rounded_quotient(dividend: str, divisor: str, places: int, digits: int = 24)
     """The exact quotient rounded half away from zero, null when the divisor is zero.
 
     A decimal quotient is already rounded, and rounding twice can cross a half. Truncating to one more
-    place than is wanted cannot.
+    place than is wanted cannot. That is slow, so doubles settle the quotients that are nowhere near a half.
     """
     scale = places + 1
-    scaled, divisor = f"(CAST({dividend} AS DECIMAL(30, 6)) * {10**scale})", f"nullif({divisor}, 0)"
-    truncated = f"({scaled} - {scaled} % {divisor}) / {divisor}"
-    return f"CAST({truncated} * 1E-{scale}BD AS DECIMAL({digits}, {places}))"
+    dividend, divisor = f"CAST({dividend} AS DECIMAL(30, 6))", f"nullif({divisor}, 0)"
+    scaled = f"({dividend} * {10**scale})"
+    exact = f"({scaled} - {scaled} % {divisor}) / {divisor} * 1E-{scale}BD"
+    # Below 1e11, the estimate is off by less than 1e-4.
+    estimate = f"(double({dividend}) * {10**places} / double({divisor}))"
+    is_doubtful = f"abs({estimate}) >= 1e11 OR abs({estimate} - rint({estimate})) > 0.499D"
+    result = f"DECIMAL({digits}, {places})"
+    return f"if({is_doubtful}, CAST({exact} AS {result}), CAST(bigint(rint({estimate})) * 1E-{places}BD AS {result}))"
 
 
 def day(value: date) -> str:

@@ -16,7 +16,7 @@ from priceloom.functions.ranking import leaders, running_totals, with_ids
 from priceloom.functions.sieves import covering_ranges, sieve
 from priceloom.queries.context import TODAY
 from tests.comparison import assert_same_rows
-from tests.plans import settings
+from tests.plans import plan_of, settings
 
 
 def half_away(value: Fraction) -> int:
@@ -135,3 +135,11 @@ def test_a_sieve_keeps_every_needed_row_and_few_older_ones(spark, broadcast_limi
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         kept = sieve(needs, ["key"], "first_day", day(TODAY))(rows, "sold")
         assert needed.exceptAll(kept).isEmpty() and kept.count() < 1.05 * needed.count()
+
+
+def test_doubles_settle_quotients_without_changing_any_on_or_near_a_half(spark):
+    numbers = spark.range(60_000).selectExpr("(id DIV 600 - 50) * 0.01 + (id % 3 - 1) * 0.000001 AS a", "id % 200 AS b")
+    frame = numbers.selectExpr("a", "b", f"{rounded_quotient('a', 'b', places=4)} AS quotient")
+    assert "rint" in plan_of(frame)
+    for a, b, quotient in frame.collect():
+        assert quotient == (Decimal(half_away(Fraction(a) / b * 10_000)) / 10_000 if b else None)
