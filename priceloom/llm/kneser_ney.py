@@ -1,33 +1,48 @@
-"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), kept as a Spark table.
+"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), spread over Spark's tasks.
 
-In back-off form, each longer n-gram that the model knows multiplies a word's probability by a fixed gain, and
-each known context multiplies it by a fixed back-off weight. The log probability of a text is therefore a plain
-sum over its n-grams, and scoring a corpus is one join on n-gram keys and one sum per document.
+A table of all n-grams would be several times as large as the text, so the model keeps its examples instead. Their
+n-grams and those to be scored are shuffled to the same shards, and are counted there. Training only gathers what no
+shard can know on its own: the discounts, the counts of single words, and what follows the hubs that span shards.
+
+Examples have a ``fold`` from 1 up. Model 0 learns from all of them, and model ``n`` from all but those of fold ``n``.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from priceloom.functions.frames import derive, stack, summarize
+from priceloom.functions.frames import derive, stack, summarize, sums
 from priceloom.functions.joins import lookup_join
-from priceloom.llm.support.cluster import Workspace, ship_library, stored
+from priceloom.llm.ngram_shards import (
+    ABOUT_HUBS,
+    SHARD_TOKENS,
+    CommonWords,
+    Shards,
+    by_shard,
+    details,
+    estimated_tokens,
+)
+from priceloom.llm.support.cluster import Workspace, shared, stored
 from priceloom.llm.support.documents import texts
-from priceloom.llm.support.ragged import blocks, bounds_of, owners, stretches
-from priceloom.llm.support.weights import REPLICATED_KEYS, Keys, weight_sums
-from priceloom.llm.support.words import Words, framed, ngram_keys
+from priceloom.llm.support.ragged import bounds_of
+from priceloom.llm.support.weights import REPLICATED_KEYS, least_replicated_frequency
+from priceloom.llm.support.words import extended
 from priceloom.storage.scratch import Keep
 
-# Stand-ins for the hashes of the marks before and after a text.
-_BEGIN, _END = 0x1B873593CC9E2D51, 0x7FB5D329728EA185
 # Discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
+# A spectrum tells how many n-grams were seen once, twice, three times, four times and more often.
+_OFTEN = 5
+# A row either sums tokens of a document, or is one whose probability is ``own + share`` times that of its ``word``.
+_SCORES = "doc_id long, model long, n_tokens long, total double, word long, own double, share double"
 
 
 @dataclass(frozen=True)
@@ -35,77 +50,105 @@ class KneserNey:
     """A trained model. Its tokens are words, with their case, and runs of punctuation; one more ends each text."""
 
     order: int
-    weights: DataFrame
-    unknown_log_probability: float
+    examples: DataFrame
+    common: CommonWords
+    # Per ``word``, its ``frequency`` and its ``probabilities`` without a context, one for each model.
+    vocabulary: DataFrame
+    # The counts of each ``word`` after a ``previous`` one that is a hub.
+    followers: DataFrame
+    # By size of n-gram, model and count up to 3.
+    discounts: dict[int, np.ndarray]
+    unknown_probabilities: list[float]
 
     @classmethod
     def train(cls, documents: DataFrame, order: int = 3, keep: Keep = stored) -> "KneserNey":
         """Estimate the model from all of ``documents``, and ``keep`` it. Without any, every text has probability 1."""
-        ship_library(documents.sparkSession)
-        schema = ", ".join(f"{name} long" for name in _columns(order))
-        ngrams = texts(documents).select("text").mapInArrow(partial(_training_ngrams, order), schema)
-        with Workspace(documents.sparkSession) as workspace:
-            # The highest order counts occurrences. Each lower one counts the distinct words seen before it.
-            counts = {}
-            for size in range(order, 0, -1):
-                ngrams = counts[size] = workspace.keep(summarize(ngrams, _columns(size), seen="count(*)"))
-            spectra = _spectra(counts)
-
-            words, total = sum(spectra[1]), counts[1].agg(F.sum("seen")).first()[0]
-            discounts = _discounts(spectra[1])
-            spared = sum(discounts[min(place, 2)] * entries for place, entries in enumerate(spectra[1]))
-            unknown = spared / total / (words + 1) if words else 1.0
-            own = f"(seen - {_discount(spectra[1])}) / {total or 1}"
-            levels = [derive(counts[1], lower=f"{unknown}D", probability=f"{own} + lower")]
-            for size in range(2, order + 1):
-                levels.append(workspace.keep(_interpolated(counts[size], size, spectra[size], levels[-1])))
-            return cls(order, keep(_weights(levels)), math.log(unknown))
+        return _trained(keep(derive(texts(documents), fold="1")), order, 1, keep)
 
     def perplexity(self, documents: DataFrame, replicated: int = REPLICATED_KEYS) -> DataFrame:
-        """``doc_id``, ``n_tokens`` and ``perplexity``. Rows that share an id are scored as one document."""
-        sums = weight_sums(texts(documents), partial(_scoring_keys, self.order), self.weights, replicated)
-        per_token = F.col("total") / F.col("n_tokens") + self.unknown_log_probability
-        return sums.select("doc_id", "n_tokens", F.exp(-per_token).alias("perplexity"))
+        """``doc_id``, ``n_tokens`` and ``perplexity``. Rows that share an id are scored as one document.
+
+        Up to ``replicated`` words of the vocabulary go to every task, and the others are joined.
+        """
+        both = stack([self.examples, derive(texts(documents), fold="0")])
+        return _perplexities(self, both, False, replicated).drop("model")
+
+
+def cross_perplexities(documents: DataFrame, folds: int, order: int, replicated: int = REPLICATED_KEYS) -> DataFrame:
+    """``doc_id``, ``model``, ``n_tokens`` and ``perplexity`` of texts whose ``fold`` is 0 unless they are examples.
+
+    Every document is scored by model 0, and every example also by the model that has not seen its fold.
+    ``documents`` is read several times.
+    """
+    with Workspace(documents.sparkSession) as workspace:
+        trained = _trained(documents.where("fold > 0"), order, 1 + folds, workspace.keep)
+        return _perplexities(trained, documents, True, replicated)
 
 
-def _tokens(order: int, batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token hashes with marks around each text, where each text's first token is, and how many it has."""
-    words = Words.of(batch).respaced(r"[^\pL\pN\pM]+", r" \0 ")
-    hashes, bounds = framed(words, [_BEGIN] * (order - 1), [_END])
-    return hashes, bounds[:-1] + order - 1, np.diff(words.bounds) + 1
+def _trained(examples: DataFrame, order: int, models: int, keep: Keep) -> KneserNey:
+    spark, tokens, seen = examples.sparkSession, estimated_tokens(examples), [f"seen{n}" for n in range(models)]
+    shards = Shards.of(order, CommonWords.of(examples, tokens), tokens, spark.sparkContext.defaultParallelism)
+    key, tally = ["size", "word", "previous"], partial(_tallies, shared(spark, shards), seen)
+    schema = ", ".join(f"{name} long" for name in key + seen)
+    with Workspace(spark) as workspace:
+        slices = (shards.shuffled(number, examples).mapInArrow(tally, schema) for number in range(shards.slices))
+        tallies = stack(workspace.keep(summarize(rows, key, **sums(*seen))) for rows in slices)
+        followers = keep(summarize(tallies.where("size = 2"), ["word", "previous"], **sums(*seen)))
+        continued = derive(followers, **{name: f"least({name}, 1)" for name in seen})
+        words = keep(summarize(stack([tallies.where("size = 1"), continued]), ["word"], **sums(*seen)))
+        spectra = _spectra(stack([derive(words, size="1L"), derive(followers, size="2L")]), tallies, order, seen)
 
+    discounts = {size: np.array([[0, *_discounts(own)] for own in spectra[size]]) for size in range(1, order + 1)}
+    unknown, formulas = [], []
+    totals = words.selectExpr(*(f"coalesce(sum({name}), 0)" for name in seen)).first()
+    for name, total, spectrum, discount in zip(seen, totals, spectra[1], discounts[1].tolist()):
+        spared = sum(discount[min(count, 3)] * entries for count, entries in enumerate(spectrum, start=1))
+        unknown.append(spared / total / (sum(spectrum) + 1) if total else 1.0)
+        formulas.append(f"({name} - {_array(discount)}[int(least({name}, 3))]) / {total or 1} + {unknown[-1]}D")
+    vocabulary = words.selectExpr("word", "seen0 AS frequency", f"array({', '.join(formulas)}) AS probabilities")
+    return KneserNey(order, examples, shards.common, vocabulary, followers, discounts, unknown)
 
-def _columns(size: int) -> list[str]:
-    """The keys of an n-gram's endings of each size, and of their contexts."""
-    return [*(f"gram{n}" for n in range(1, size + 1)), *(f"context{n}" for n in range(2, size + 1))]
 
+def _perplexities(model: KneserNey, documents: DataFrame, scores_examples: bool, replicated: int) -> DataFrame:
+    """The stored perplexities of ``documents``, which include the examples. Each slice frees its room for the next."""
+    spark, common, unknown = documents.sparkSession, model.common, model.unknown_probabilities
+    sizes, hub_rows = model.followers.groupBy("previous").count().toArrow(), np.zeros(len(common.hub_shares))
+    hub_rows[common.hub_numbers(sizes["previous"].to_numpy())] = sizes["count"].to_numpy()
+    cores = spark.sparkContext.defaultParallelism
+    shards = Shards.of(model.order, common, estimated_tokens(documents), cores, hub_rows)
 
-def _training_ngrams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "text"):
-        hashes, firsts, lengths = _tokens(order, block["text"])
-        ends = stretches(firsts, lengths)
-        keys = {size: ngram_keys(hashes, size) for size in range(1, order + 1)}
-        grams = [keys[size][ends - size + 1] for size in range(1, order + 1)]
-        contexts = [keys[size][ends - size] for size in range(1, order)]
-        yield pa.record_batch(grams + contexts, _columns(order))
+    least = least_replicated_frequency(model.vocabulary, replicated)
+    hot = model.vocabulary.where(f"frequency >= {least}").drop("frequency").toArrow()
+    cold = model.vocabulary.where(f"frequency < {least}")
+    table = np.append(hot["probabilities"].combine_chunks().flatten().to_numpy(), unknown).reshape(-1, len(unknown))
+    scorer = _Scorer(shards, model.discounts, hot["word"].to_numpy(), table.T.copy(), not least, scores_examples)
+    score = partial(_scores, shared(spark, scorer))
+    alone = f"coalesce(probabilities, {_array(unknown)})[int(model)]"
 
+    def summed(rows: Iterable[DataFrame]) -> DataFrame:
+        return summarize(stack(rows), ["doc_id", "model"], **sums("n_tokens", "total"))
 
-def _scoring_keys(order: int, batch: pa.Array) -> Keys:
-    """All n-grams that end at a token, and the contexts of the first token."""
-    hashes, firsts, lengths = _tokens(order, batch)
-    keys, holders = [], []
-    for size in range(1, order + 1):
-        opening = int(size < order)
-        keys.append(ngram_keys(hashes, size)[stretches(firsts - opening - size + 1, lengths + opening)])
-        holders.append(owners(bounds_of(lengths + opening)))
-    return Keys(np.concatenate(keys), np.concatenate(holders), lengths)
+    def of_slice(number: int, keep: Keep) -> DataFrame:
+        with Workspace(spark) as room:
+            rows = room.keep(shards.shuffled(number, documents, model.followers).mapInArrow(score, _SCORES))
+            joined = lookup_join(rows.where("word IS NOT NULL"), cold, ["word"], "left")
+            return keep(summed([rows.where("word IS NULL"), derive(joined, total=f"ln(own + share * {alone})")]))
 
+    with Workspace(spark) as workspace:
+        totals = summed(of_slice(number, workspace.keep) for number in range(shards.slices))
+        return stored(totals.selectExpr("doc_id", "model", "n_tokens", "exp(-total / n_tokens) AS perplexity"))
 
-def _spectra(counts: dict[int, DataFrame]) -> dict[int, list[int]]:
-    """Per order, how many n-grams were seen once, twice, three times, four times and more often."""
-    capped = stack(frame.selectExpr(f"{size} AS size", "least(seen, 5) AS seen") for size, frame in counts.items())
-    tally = {(size, seen): entries for size, seen, entries in capped.groupBy("size", "seen").count().collect()}
-    return {size: [tally.get((size, seen), 0) for seen in range(1, 6)] for size in counts}
+
+def _spectra(counts: DataFrame, tallies: DataFrame, order: int, seen: list[str]) -> list[list[list[int]]]:
+    """The spectra by size and model, of the n-grams with stored ``counts`` and of those that shards have tallied."""
+    by_model = f"posexplode(array({', '.join(seen)})) AS (model, seen)"
+    listed = derive(counts.selectExpr("size", by_model), times=f"least(seen, {_OFTEN})", entries="1L")
+    tallied = derive(tallies.where("size < 0").selectExpr("-size AS size", "word AS times", by_model), entries="seen")
+    totals = summarize(stack([listed, tallied]), ["size", "model", "times"], **sums("entries"))
+    spectra = np.zeros((order + 1, len(seen), _OFTEN + 1), np.int64)
+    for size, model, times, entries in totals.collect():
+        spectra[size, model, times] = entries
+    return spectra[:, :, 1:].tolist()
 
 
 def _discounts(spectrum: Sequence[int]) -> Sequence[float]:
@@ -116,28 +159,169 @@ def _discounts(spectrum: Sequence[int]) -> Sequence[float]:
     return estimates if min(estimates) > 0 else _USUAL_DISCOUNTS
 
 
-def _discount(spectrum: Sequence[int]) -> str:
-    once, twice, more = _discounts(spectrum)
-    return f"CASE seen WHEN 1 THEN {once}D WHEN 2 THEN {twice}D ELSE {more}D END"
+def _array(values: Iterable[float]) -> str:
+    return f"array({', '.join(f'{value}D' for value in values)})"
+
+
+class _Counts(NamedTuple):
+    """N-grams as a row for each of their ``words``, the last first, and a row of counts for each model."""
+
+    words: np.ndarray
+    seen: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: Iterable["_Counts"]) -> "_Counts":
+        return cls(*(np.concatenate(arrays, axis=1) for arrays in zip(*parts)))
+
+    def merged(self) -> "_Counts":
+        codes, keys = pd.factorize(reduce(extended, self.words))
+        places = np.empty(len(keys), int)
+        places[codes] = np.arange(len(codes))
+        return _Counts(self.words.take(places, axis=1), _totals(codes, self.seen).astype(np.int64))
+
+    def continued(self) -> "_Counts":
+        """The next lower order, which counts the distinct words seen before each of its n-grams."""
+        return _Counts(self.words[:-1], self.seen > 0).merged()
+
+    def where(self, holds: np.ndarray) -> "_Counts":
+        return _Counts(*(rows.compress(holds, axis=1) for rows in self))
+
+
+def _totals(codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.stack([np.bincount(codes, row) for row in rows])
+
+
+def _orders(shards: Shards, models: int, lots: Iterable[tuple[int, pa.RecordBatch]]) -> list[_Counts]:
+    """A shard's counts from the highest order down to pairs of words. Repeated n-grams are merged as they come."""
+    held, room = [_Counts(np.zeros((shards.order, 0), np.int64), np.zeros((models, 0), bool))], SHARD_TOKENS
+    for fold, packs in lots:
+        words = shards.ngrams(packs)
+        held.append(_Counts(words, np.repeat(np.arange(models)[:, None] != fold, words.shape[1], axis=1)))
+        room -= words.shape[1]
+        if room < 0:
+            held = [_Counts.joined(held).merged()]
+            room = SHARD_TOKENS + held[0].words.shape[1]
+    orders = [_Counts.joined(held).merged()]
+    while len(orders[-1].words) > 2:
+        orders.append(orders[-1].continued())
+    return orders
+
+
+def _tallies(plan: Broadcast[Shards], seen: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's counts of single words and of those after hubs. Negative sizes stand for the spectra of the rest."""
+
+    def rows(size: int, counts: _Counts) -> pa.RecordBatch:
+        word = counts.words[0]
+        key = [np.full_like(word, size), word, counts.words[1] if size == 2 else np.zeros_like(word)]
+        return pa.record_batch([*key, *counts.seen], ["size", "word", "previous", *seen])
+
+    shards = plan.value
+    for lots in by_shard(batches):
+        *higher, lowest = _orders(shards, len(seen), lots)
+        if shards.order == 1:
+            yield rows(1, lowest)
+            continue
+        follows_hub = shards.common.hub_numbers(lowest.words[1]) >= 0
+        whole = lowest.where(~follows_hub)
+        yield rows(2, lowest.where(follows_hub))
+        yield rows(1, whole.continued())
+        for counts in (*higher, whole):
+            spectra = np.stack([np.bincount(np.minimum(row, _OFTEN), minlength=_OFTEN + 1) for row in counts.seen])
+            yield rows(-len(counts.words), _Counts(np.arange(_OFTEN + 1)[None], spectra))
+
+
+class _Level:
+    """For each model, the ``own`` probability of one order's n-grams and the ``backoff`` of their contexts.
+
+    The last entries are those of an n-gram or context that was never seen.
+    """
+
+    def __init__(self, counts: _Counts, discounts: np.ndarray):
+        codes, contexts = pd.factorize(reduce(extended, counts.words[1:]))
+        self.ngrams, self.contexts = pd.Index(reduce(extended, counts.words)), pd.Index(contexts)
+        self.own, self.backoff = [], []
+        for seen, discount in zip(counts.seen, discounts):
+            spared, total = discount.take(seen, mode="clip"), np.bincount(codes, seen)
+            divisor = np.maximum(total, 1)
+            self.own.append(np.append((seen - spared) / divisor.take(codes), 0))
+            self.backoff.append(np.append(np.where(total > 0, np.bincount(codes, spared) / divisor, 1), 1))
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """What every task knows. Each model's ``probabilities`` are those of the ``words``, and then of an unknown one."""
+
+    shards: Shards
+    discounts: dict[int, np.ndarray]
+    words: np.ndarray
+    probabilities: np.ndarray
+    has_all_words: bool
+    scores_examples: bool
+
+    def levels(self, examples: list[tuple[int, pa.RecordBatch]], about_hubs: list[pa.RecordBatch]) -> list[_Level]:
+        """A shard's part of the models, from the highest order down to pairs of words."""
+        if self.shards.order == 1:
+            return []
+        models = len(self.probabilities)
+        *higher, pairs = _orders(self.shards, models, examples)
+        followers = (_Counts(*np.split(details(packs, 2 + models), [2])) for packs in about_hubs)
+        pairs = _Counts.joined([pairs.where(self.shards.common.hub_numbers(pairs.words[1]) < 0), *followers])
+        return [_Level(counts, self.discounts[len(counts.words)]) for counts in (*higher, pairs)]
+
+    def to_score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[_Level], int, pa.RecordBatch]]:
+        """The packs to score with their shard's levels. Only the examples are held, and the others stream past."""
+        for lots in by_shard(batches):
+            about_hubs, examples, others = [], [], []
+            for fold, packs in lots:
+                if fold == ABOUT_HUBS:
+                    about_hubs.append(packs)
+                elif fold:
+                    examples.append((fold, packs))
+                else:
+                    others = chain([(fold, packs)], lots)
+                    break
+            levels = self.levels(examples, about_hubs)
+            for lot in chain(examples if self.scores_examples else [], others):
+                yield levels, *lot
+
+
+def _scores(known: Broadcast[_Scorer], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    scorer, vocabulary, settled = known.value, pd.Index(known.value.words), []
+    for levels, fold, packs in scorer.to_score(batches):
+        words, (doc_ids, lengths) = scorer.shards.ngrams(packs), details(packs)
+        mixtures = {model: (np.zeros(words.shape[1]), np.ones(words.shape[1])) for model in {0, fold}}
+        for size, level in zip(range(len(words), 1, -1), levels):
+            ngrams = level.ngrams.get_indexer(reduce(extended, words[:size]))
+            contexts = level.contexts.get_indexer(reduce(extended, words[1:size]))
+            for model, (own, share) in mixtures.items():
+                own += share * level.own[model].take(ngrams)
+                share *= level.backoff[model].take(contexts)
+
+        places = vocabulary.get_indexer(words[0])
+        pending = np.flatnonzero((places < 0) & (not scorer.has_all_words))
+        holders = doc_ids.repeat(lengths)[pending]
+        for model, (own, share) in mixtures.items():
+            logs = np.log(own + share * scorer.probabilities[model].take(places))
+            logs[pending] = 0
+            totals = np.add.reduceat(logs, bounds_of(lengths)[:-1])
+            settled.append(_rows(doc_ids, model, n_tokens=lengths, total=totals))
+            yield _rows(holders, model, word=words[0, pending], own=own[pending], share=share[pending])
+        if sum(map(len, settled)) > SHARD_TOKENS:
+            yield _per_document(settled)
+            settled = []
+    if settled:
+        yield _per_document(settled)
 
 
-def _interpolated(counts: DataFrame, size: int, spectrum: Sequence[int], below: DataFrame) -> DataFrame:
-    """One order's n-grams with their ``probability``, and the part of it that the ``lower`` orders give."""
-    context, shorter = f"context{size}", f"gram{size - 1}"
-    discounted = derive(counts, discount=_discount(spectrum))
-    contexts = summarize(discounted, [context], total="sum(seen)", backoff="sum(discount) / sum(seen)")
-    joined = lookup_join(discounted, contexts, [context])
-    joined = lookup_join(joined, below.selectExpr(shorter, "probability AS shorter_probability"), [shorter])
-    mixed = derive(joined, lower="backoff * shorter_probability", probability="(seen - discount) / total + lower")
-    return mixed.select(f"gram{size}", context, "seen", "backoff", "lower", "probability")
+def _per_document(scores: list[pa.RecordBatch]) -> pa.RecordBatch:
+    groups = pa.Table.from_batches(scores).group_by(["doc_id", "model"], use_threads=False)
+    summed = groups.aggregate([("n_tokens", "sum"), ("total", "sum")])
+    doc_ids, models, tokens, totals = (summed[name].to_numpy() for name in (*groups.keys, "n_tokens_sum", "total_sum"))
+    return _rows(doc_ids, models, n_tokens=tokens, total=totals)
 
 
-def _weights(levels: Sequence[DataFrame]) -> DataFrame:
-    """Per ``key``: the log of its gain as an n-gram plus the log of its back-off as a context."""
-    roles = []
-    for size, level in enumerate(levels, start=1):
-        roles.append(level.selectExpr(f"gram{size} AS key", "ln(probability / lower) AS gain", "seen"))
-        if size > 1:
-            roles.append(level.selectExpr(f"context{size} AS key", "ln(backoff) AS cost", "seen"))
-    cost = "coalesce(max(cost), 0)" if len(levels) > 1 else "0"
-    return summarize(stack(roles), ["key"], weight=f"coalesce(max(gain), 0) + {cost}", frequency="sum(seen)")
+def _rows(doc_ids: np.ndarray, models: np.ndarray | int, **columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of scores, with nulls in the columns that are not given."""
+    longs, doubles = pa.nulls(len(doc_ids), pa.int64()), pa.nulls(len(doc_ids), pa.float64())
+    missing = {"n_tokens": longs, "total": doubles, "word": longs, "own": doubles, "share": doubles}
+    return pa.record_batch({"doc_id": doc_ids, "model": np.full(len(doc_ids), models)} | missing | columns)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.joins import lookup_join
-from priceloom.llm.kneser_ney import KneserNey
+from priceloom.llm.kneser_ney import cross_perplexities
 from priceloom.llm.support.cluster import stored
-from priceloom.llm.support.documents import only, texts
+from priceloom.llm.support.documents import only, sifted, texts
 from priceloom.storage.scratch import Keep, Workspace
 
 # Quantiles are exact over log perplexities rounded up to this many steps per unit, so their state is bounded.
@@ -43,11 +43,11 @@ def classify_quality(documents: DataFrame, trusted: DataFrame, policy: QualityPo
     rows = texts(documents, "lang")
     languages = summarize(rows, ["doc_id"], lang="min(lang)")
     with Workspace(documents.sparkSession) as workspace:
-        examples = workspace.keep(only(rows, trusted).select("doc_id", "text"))
-        unseen = stored(_cross_scored(examples, policy.order, workspace.keep).join(languages, "doc_id"))
-        scored = stored(_scored(rows, examples, policy.order, workspace.keep).join(languages, "doc_id"))
+        scores = cross_perplexities(_with_halves(texts(documents), trusted, workspace.keep), 2, policy.order)
+    scores = derive(stored(scores.join(languages, "doc_id")), language="array(lang)")
 
-    scored, unseen = (derive(frame, language="array(lang)") for frame in (scored, unseen.where("n_tokens > 1")))
+    (has_both_halves,) = scores.selectExpr("count_if(model = 1) > 0 AND count_if(model = 2) > 0").first()
+    scored, unseen = scores.where("model = 0"), scores.where(f"model > 0 AND n_tokens > 1 AND {has_both_halves}")
     step = f"ceil(ln(perplexity) * {_STEPS})"
     threshold = f"exp(percentile_disc({policy.quantile}) WITHIN GROUP (ORDER BY {step}) / {_STEPS}) * {policy.margin}"
     fallback = F.lit(unseen.selectExpr(threshold).first()[0]).cast("double")
@@ -63,15 +63,12 @@ def keep_quality(documents: DataFrame, trusted: DataFrame, policy: QualityPolicy
     return only(documents, classify_quality(documents, trusted, policy).where("keep"))
 
 
-def _scored(documents: DataFrame, examples: DataFrame, order: int, keep: Keep) -> DataFrame:
-    """The perplexities of ``documents`` under a model of ``examples``, which takes up room only until then."""
-    with Workspace(documents.sparkSession) as workspace:
-        return keep(KneserNey.train(examples, order, workspace.keep).perplexity(documents))
-
+def _with_halves(rows: DataFrame, trusted: DataFrame, keep: Keep) -> DataFrame:
+    """The texts with a ``fold``: 1 or 2 for the two halves of the trusted ones, and 0 for the others.
 
-def _cross_scored(examples: DataFrame, order: int, keep: Keep) -> DataFrame:
-    """The perplexity of each example under a model of the half that it is not in, if that has any."""
-    halves = examples.where("xxhash64(doc_id) < 0"), examples.where("xxhash64(doc_id) >= 0")
-    if any(half.isEmpty() for half in halves):
-        return examples.selectExpr("doc_id", "0L AS n_tokens", "1D AS perplexity").limit(0)
-    return stack(_scored(half, other, order, keep) for half, other in (halves, halves[::-1]))
+    Hardly any of the others are joined or kept, and reading the result shuffles nothing.
+    """
+    ids = keep(trusted.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct())
+    suspects, others = sifted(rows, ids)
+    halves = suspects.join(derive(ids, fold="if(xxhash64(doc_id) < 0, 1, 2)"), "doc_id", "left")
+    return stack([keep(derive(halves, fold="coalesce(fold, 0)")), derive(others, fold="0")])

@@ -64,7 +64,14 @@ def ngram_keys(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def framed(words: Words, before: list[int], after: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes and their bounds, with the given marks before and after every text."""
-    count = len(words.bounds) - 1
-    places = np.repeat(np.stack([words.bounds[:-1], words.bounds[1:]], 1), [len(before), len(after)], axis=1)
-    hashes = np.insert(words.hashes(), places.ravel(), np.tile(np.array(before + after, np.int64), count))
-    return hashes, words.bounds + np.arange(count + 1) * (len(before) + len(after))
+    return with_marks(words.hashes(), words.bounds, before, after)
+
+
+def with_marks(
+    hashes: np.ndarray, bounds: np.ndarray, before: list[int], after: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`framed` for tokens that are hashed already."""
+    count = len(bounds) - 1
+    places = np.repeat(np.stack([bounds[:-1], bounds[1:]], 1), [len(before), len(after)], axis=1)
+    marked = np.insert(hashes, places.ravel(), np.tile(np.array(before + after, np.int64), count))
+    return marked, bounds + np.arange(count + 1) * (len(before) + len(after))

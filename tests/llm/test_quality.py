@@ -5,13 +5,17 @@ import re
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from priceloom.llm.kneser_ney import KneserNey
+from priceloom.llm.kneser_ney import KneserNey, cross_perplexities
 from priceloom.llm.quality import QualityPolicy, classify_quality
 from priceloom.llm.queries import table, trusted_documents
+from priceloom.llm.support.tokens import token_hashes
+from priceloom.llm.support.words import Words
+from priceloom.storage.scratch import Scratch
 from tests.builders import keyed
-from tests.llm.corpora import SCHEMA, corpus, prose
+from tests.llm.corpora import AWKWARD_TEXTS, SCHEMA, WORDS, corpus, prose
 
 
 class PlainKneserNey:
@@ -90,3 +94,39 @@ def test_the_model_learns_from_every_trusted_document(spark):
     plain = PlainKneserNey([f"word{number} follows" for number in range(4500)], 3)
     assert [row.perplexity for row in known] == pytest.approx([plain.perplexity("word0 follows")] * 4500)
     assert stranger.perplexity == pytest.approx(plain.perplexity("stranger follows"))
+
+
+def test_no_table_of_all_ngrams_is_stored(spark, monkeypatch):
+    random, sizes, keep = Random(0), [], Scratch.keep
+
+    def counting(self, frame):
+        kept = keep(self, frame)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", counting)
+    documents = corpus(spark, [" ".join(random.choices(WORDS, k=1000)) for _ in range(20)])
+    classify_quality(documents, spark.range(20).toDF("doc_id"))
+    assert max(sizes) < 2 * len(WORDS)
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_models_without_each_fold_equal_the_recursion_when_worked_out_in_slices(spark, monkeypatch, order):
+    monkeypatch.setattr("priceloom.llm.ngram_shards._TASK_TOKENS", 200)
+    random = Random(order)
+    rows = [(number, prose(random, 40 * (number > 2)), number % 3) for number in range(27)]
+    expected = {}
+    for model in range(3):
+        plain = PlainKneserNey([text for _, text, fold in rows if fold not in (0, model)], order)
+        expected |= {(number, model): plain.perplexity(text) for number, text, fold in rows if model in (0, fold)}
+
+    found = cross_perplexities(spark.createDataFrame(rows, "doc_id long, text string, fold int"), 2, order, 50)
+    assert {(row.doc_id, row.model): row.perplexity for row in found.collect()} == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("texts", [[""], [*AWKWARD_TEXTS[1:], "a", "b_2 \x00\x00 e\u0301…\x1f", "12345678abcdefgh"]])
+def test_tokens_have_equal_hashes_only_if_they_are_equal(texts):
+    batch = pa.array(texts + [text[8:] + text[:8] for text in texts])
+    words, (hashes, bounds) = Words.of(batch).respaced(r"[^\pL\pN\pM]+", r" \0 "), token_hashes(batch)
+    assert list(bounds) == list(words.bounds)
+    assert len(set(zip(hashes, words.codes))) == len(set(hashes)) == len(set(words.codes))
