@@ -13,6 +13,7 @@ from priceloom.operators.advice import past_advice
 from priceloom.queries.catalog import QUERIES
 from priceloom.queries.context import TODAY, analytics
 from priceloom.storage.scratch import Scratch
+from priceloom.streaming.changes import LiveOrderLines
 from priceloom.streaming.served import LiveServedTables
 from tests.builders import ad, daily_lines, write_tables
 from tests.plans import plan_of, settings
@@ -122,3 +123,17 @@ def test_the_price_point_history_reads_no_text_that_it_does_not_show(spark, data
 def test_order_lines_meet_their_guardrails_unsorted(spark, market_dir):
     plan = plan_of(QUERIES["guardrail_breaches"](spark, market_dir))
     assert re.findall(r"\w+Join", plan) == ["ShuffledHashJoin"]
+
+
+def test_a_large_batch_meets_the_stored_lines_in_one_shuffle(spark, tmp_path, written, monkeypatch):
+    monkeypatch.setattr("priceloom.streaming.changes._LOOKED_UP_CHANGES", 2)
+    lines = daily_lines(range(5), version=2)
+    edits = [{"version": 3, "quantity": 7}, {"version": 1, "quantity": 9}, {"version": 2, "removed": True}]
+    for number, batch in enumerate([lines, [row | edit for row, edit in zip(lines, edits)]]):
+        written.clear()
+        layer = analytics(spark, write_tables(tmp_path / str(number), order_changes=batch))
+        live = LiveOrderLines(spark, f"{tmp_path}/live", layer.unit_costs)
+        live.apply(layer.tables["order_changes"])
+    (meeting,) = (plan for plan in written if "live/lines" in plan)
+    assert meeting.count("Exchange") == 1 and shuffles([plan_of(live.read())], "order_date") == 0
+    assert sorted(row.units for row in live.read().collect()) == [1, 1, 1, 7]
