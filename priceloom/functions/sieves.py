@@ -19,6 +19,7 @@ _BYTES_PER_KEY = 64
 _SLOTS_PER_KEY = 32
 _PAGE_SLOTS = 1 << 9
 _LEAST_PAGES, _MOST_PAGES = 1 << 3, 1 << 14
+_EARLIEST = -(1 << 31)
 
 
 def everything(rows: DataFrame, column: str) -> DataFrame:
@@ -57,6 +58,21 @@ def sieve(needs: DataFrame, keys: Sequence[str], first_day: str, last_day: str)
     return keep
 
 
+def may_have_started(starts: DataFrame, keys: Sequence[str], first_day: str, column: str) -> Column:
+    """Whether a row's ``column`` may have reached the ``first_day`` of its key in the stored table ``starts``.
+
+    That holds for all rows that have, and for a few older ones. A null ``first_day`` is before every date,
+    and a key that is not in ``starts`` has the latest of them.
+    """
+    dated = starts.selectExpr(*keys, f"coalesce(unix_date({first_day}), {_EARLIEST}) AS _start")
+    calendar = dict(dated.groupBy("_start").count().collect())
+    latest, day = max(calendar, default=_EARLIEST), F.unix_date(column)
+    if len(calendar) <= 1:
+        return day >= latest
+    earlier = _slot_start(dated.where(f"_start < {latest}"), keys, sum(calendar.values()) - calendar[latest])
+    return day >= F.coalesce(earlier, F.lit(latest))
+
+
 def covering_ranges(ranges: Iterable[tuple[int, int]], most: int) -> list[tuple[int, int]]:
     """At most ``most`` disjoint ranges that cover the given ones and leave out the widest gaps between them."""
     merged = []

@@ -11,13 +11,14 @@ from datetime import date, timedelta
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from priceloom.analytics import Analytics, LedgerAnalytics
 from priceloom.functions.formulas import day, midnight
 from priceloom.functions.frames import derive, stack, summarize
-from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import PRODUCT_DAY, STOREFRONT
+from priceloom.functions.sieves import may_have_started
 from priceloom.operators import loads, orders
 from priceloom.policy import DEFAULT_POLICY, WINDOW_DAYS, Policy
 from priceloom.session import concurrently
@@ -111,7 +112,8 @@ class OrderLedger:
             earlier = [derive(self._tables[_TALLIES], is_stored="true", is_logged="false")] if self.exists() else []
             tallies = stack([derive(arrivals, is_stored="false", is_logged=is_logged), *earlier])
             self._tables.table(_WINDOWS).replace(loads.standings(tallies, today, WINDOW_DAYS))
-            judged = self._with_state(tallies)
+            is_open = self._is_open()
+            judged = tallies.withColumn("is_open", is_open)
             stale = self._stale_days(judged.where("is_stored")) if earlier else []
 
             for name, receipt in received.items():
@@ -119,7 +121,7 @@ class OrderLedger:
                 receipts[name] = _Receipt(before.lines + receipt.lines, before.checksum ^ receipt.checksum)
             concurrently(
                 spark,
-                partial(self._shelve, fresh, stale, today=str(today), receipts=receipts),
+                partial(self._shelve, fresh, stale, is_open, today=str(today), receipts=receipts),
                 partial(self._tables.table(_TALLIES).replace, _of_open_partitions(judged, stale)),
                 partial(self._tables.table(_LOG).append, loads.load_log(tallies, today, WINDOW_DAYS)),
             )
@@ -142,22 +144,23 @@ class OrderLedger:
         stragglers = lines.where(theirs).join(self.lines().where(theirs), "id", "left_anti")
         return stack([lines.where(is_later), stragglers])
 
-    def _with_state(self, rows: DataFrame) -> DataFrame:
-        """Add whether lines or tallies are open. Those of a storefront without a window may yet be in its first."""
-        starts = self.windows().select(*STOREFRONT, "period_start")
-        is_open = f"{orders.PLACED} AND coalesce(order_date >= period_start, true)"
-        return derive(lookup_join(rows, starts, STOREFRONT, "left"), is_open=is_open)
+    def _is_open(self) -> Column:
+        """Whether a line or tally stays open. Those of a storefront without a window may yet be in its first.
+
+        A few closed lines pass for open and wait with the stale ones, which spares all lines a join to the windows.
+        """
+        return F.expr(orders.PLACED) & may_have_started(self.windows(), STOREFRONT, "period_start", "order_date")
 
     def _stale_days(self, tallies: DataFrame) -> list[date]:
         dated = tallies.where("order_date IS NOT NULL")
         days = summarize(dated, ["order_date"], lines="sum(lines)", closed="sum(if(is_open, 0, lines))")
         return [row.order_date for row in days.where(f"closed > {self._stale_share} * lines").collect()]
 
-    def _shelve(self, fresh: DataFrame, stale: list[date], **notes: object) -> None:
+    def _shelve(self, fresh: DataFrame, stale: list[date], is_open: Column, **notes: object) -> None:
         """Write the new lines, and those of the stale days, to where they now belong."""
         rewritten = [f"{_OPEN}{stale_day}" for stale_day in stale]
         lines = stack([fresh, self._read(rewritten)]) if rewritten else fresh
-        self._lines.append(self._with_state(lines).select(*column_names("order_lines"), "is_open"), rewritten, **notes)
+        self._lines.append(lines.select(*column_names("order_lines"), is_open.alias("is_open")), rewritten, **notes)
 
 
 def _of_open_partitions(tallies: DataFrame, stale: list[date]) -> DataFrame:

@@ -8,6 +8,7 @@ from priceloom import Tables
 from priceloom.jobs.ad_ledger import AdLedger
 from priceloom.jobs.backfill import backfill_dashboard
 from priceloom.jobs.caches import Caches, storefronts_of
+from priceloom.jobs.order_ledger import OrderLedger
 from priceloom.jobs.sliding_window import SlidingWindow
 from priceloom.operators.advice import past_advice
 from priceloom.queries.catalog import QUERIES
@@ -16,7 +17,7 @@ from priceloom.storage.scratch import Scratch
 from priceloom.streaming.changes import LiveOrderLines
 from priceloom.streaming.served import LiveServedTables
 from tests.builders import ad, daily_lines, write_tables
-from tests.plans import plan_of, settings
+from tests.plans import AS_IF_LARGE, plan_of, settings
 
 
 @pytest.fixture
@@ -137,3 +138,14 @@ def test_a_large_batch_meets_the_stored_lines_in_one_shuffle(spark, tmp_path, wr
     (meeting,) = (plan for plan in written if "live/lines" in plan)
     assert meeting.count("Exchange") == 1 and shuffles([plan_of(live.read())], "order_date") == 0
     assert sorted(row.units for row in live.read().collect()) == [1, 1, 1, 7]
+
+
+def test_order_lines_are_shelved_without_a_join(spark, tmp_path, written):
+    lines = daily_lines(range(70)) + daily_lines(range(100, 200, 50), user_id="dormant")
+    lines += daily_lines(range(300, 303), user_id="unsold", order_status="Cancelled")
+    inputs = Tables.in_folder(spark, write_tables(tmp_path / "in", order_lines=lines))
+    ledger = OrderLedger(spark, f"{tmp_path}/orders")
+    with settings(spark, AS_IF_LARGE):
+        ledger.load(inputs["order_lines"], TODAY)
+    assert "Join" not in "".join(written)
+    assert (ledger.open_lines().count(), ledger.lines().count()) == (60 + 2 + 3, len(lines))
