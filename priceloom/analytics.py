@@ -81,7 +81,9 @@ class Analytics:
     @cached_property
     def recent(self) -> "RecentAnalytics":
         """The windowed figures from one kept ledger of recent entries, for reports that need several."""
-        entries = self.keep(self._compact(self._recent_entries(self.assessed_windows, "last_entry")))
+        compacted = self._compact(self._recent_entries(self.assessed_windows, "last_entry"))
+        is_scattered = self.stored_ledger is None and self.keep is not lazily
+        entries = self.keep(ledger.clustered(compacted) if is_scattered else compacted)
         given = {field.name: getattr(self, field.name) for field in fields(Analytics)} | {"stored_ledger": entries}
         return RecentAnalytics(**given, known_windows=self.assessed_windows)
 

@@ -149,3 +149,10 @@ def test_order_lines_are_shelved_without_a_join(spark, tmp_path, written):
         ledger.load(inputs["order_lines"], TODAY)
     assert "Join" not in "".join(written)
     assert (ledger.open_lines().count(), ledger.lines().count()) == (60 + 2 + 3, len(lines))
+
+
+def test_the_recent_ledger_is_kept_in_the_order_of_its_products(spark, tmp_path):
+    lines = [row for sku in "ABC" for row in daily_lines(range(20), sku=sku)]
+    kept = analytics(spark, write_tables(tmp_path, order_lines=lines)).recent.ledger
+    rows = kept.select("sku", "order_date").collect()
+    assert sorted(rows[at : at + 20] for at in (0, 20, 40)) == [sorted(rows)[at : at + 20] for at in (0, 20, 40)]
