@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from priceloom.functions.formulas import money, present
+from priceloom.functions.formulas import day_bit, money, present
 from priceloom.functions.frames import derive, summarize
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY, STOREFRONT
 from priceloom.operators.windows import trailing_windows, within
@@ -71,9 +71,9 @@ def latest_reports(ad_reports: DataFrame, windows: DataFrame) -> DataFrame:
 def trailing_ads(ad_reports: DataFrame, windows: DataFrame) -> DataFrame:
     """Each product's ad totals over its storefront's latest 60 days of reports."""
     return summarize(
-        latest_reports(ad_reports, windows).where("sku IS NOT NULL"),
+        within(ad_reports.where("sku IS NOT NULL"), windows, "report_date"),
         PRODUCT,
         asin="max(asin)",
-        ads_days="count(*)",
+        ads_days=f"bigint(bit_count(bit_or({day_bit('report_date')})))",
         **{name: _TOTALS[measure] for name, measure in WINDOW_TOTALS.items()},
     )

@@ -16,7 +16,7 @@ from priceloom.queries.context import TODAY, analytics
 from priceloom.storage.scratch import Scratch
 from priceloom.streaming.changes import LiveOrderLines
 from priceloom.streaming.served import LiveServedTables
-from tests.builders import ad, daily_lines, write_tables
+from tests.builders import ad, ago, daily_lines, write_tables
 from tests.plans import AS_IF_LARGE, plan_of, settings
 
 
@@ -156,3 +156,17 @@ def test_the_recent_ledger_is_kept_in_the_order_of_its_products(spark, tmp_path)
     kept = analytics(spark, write_tables(tmp_path, order_lines=lines)).recent.ledger
     rows = kept.select("sku", "order_date").collect()
     assert sorted(rows[at : at + 20] for at in (0, 20, 40)) == [sorted(rows)[at : at + 20] for at in (0, 20, 40)]
+
+
+def test_only_doubtful_ad_reports_are_joined_and_their_totals_are_not_shuffled_by_day(spark, tmp_path, written):
+    reports = [ad(report_date=ago(days)) for days in (0, 0, 59, 60, 150)]
+    reports += [ad(user_id="dormant", report_date=ago(days)) for days in (100, 159, 160)]
+    reports += [ad(user_id="unsold", report_date=ago(300)), ad(user_id=None), ad(report_date=None)]
+    lines = daily_lines(range(1)) + daily_lines(range(100, 101), user_id="dormant")
+    layer = analytics(spark, write_tables(tmp_path / "in", order_lines=lines, ad_reports=reports))
+    ledger = AdLedger(spark, f"{tmp_path}/ads")
+    ledger.load(layer.tables["ad_reports"], layer.windows)
+    assert (ledger.open_reports().count(), ledger.reports().count()) == (3 + 2 + 1, len(reports))
+    assert f"LessThan(report_date,{ago(59)})" in "".join(written)
+    assert dict(ledger.trailing_ads().select("user_id", "ads_days").collect()) == dict(seller=2, dormant=2, unsold=1)
+    assert shuffles([plan_of(ledger.trailing_ads())], "report_date") == 0
