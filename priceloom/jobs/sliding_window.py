@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from priceloom.analytics import SlidingAnalytics
 from priceloom.functions.formulas import day
 from priceloom.functions.frames import derive, stack, summarize
-from priceloom.functions.joins import lookup_join
+from priceloom.functions.joins import lookup_join, never_broadcast
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY, STOREFRONT
 from priceloom.operators import ledger, moments
 from priceloom.operators.ads import AD_MEASURES, product_day_ads
@@ -58,17 +58,14 @@ class SlidingWindow:
         with Scratch(spark) as scratch, self.tables.together():
             unseen = self._unseen_sales(inputs["order_lines"], through)
             latest = summarize(unseen, STOREFRONT, order_date="max(order_date)", imported="max(imported)")
-            arrivals, ads = concurrently(
-                spark,
-                partial(scratch.keep, latest),
-                partial(scratch.keep, self._ad_changes(inputs["ad_reports"], through)),
-            )
+            arrivals = scratch.keep(latest)
             (imported,) = arrivals.selectExpr(f"greatest(max(imported), {self._imported}L)").first()
 
             ends = [derive(self._windows.read(), order_date="period_end")] if self.through else []
             windows = scratch.keep(trailing_windows(stack([arrivals, *ends]), days=self.policy.window_days))
             recent = ledger.compact(window_sieve(windows)(unseen.drop("imported"), "order_date"))
-            sales, ads = (_not_before(rows, windows) for rows in (scratch.keep(recent), ads))
+            changes = recent, self._ad_changes(inputs["ad_reports"], through)
+            sales, ads = concurrently(spark, *(partial(scratch.keep, _gathered(rows, windows)) for rows in changes))
             slid = self._slid(sales, ads, windows, scratch.keep) if self.through else moments.moments_of(sales, ads)
             notes = {"through": str(through), "imported": imported, "days": self.policy.window_days}
             concurrently(
@@ -126,6 +123,11 @@ class SlidingWindow:
         return moments.slide(self._moments.read(), entering, leaving=moments.moments_of(old_sales, old_ads))
 
 
+def _gathered(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """:func:`_not_before` by a join that also brings each product's days together, so that later shuffles compress."""
+    return _not_before(rows, never_broadcast(windows)).sortWithinPartitions(*PRODUCT_DAY)
+
+
 def _not_before(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """The rows that are in their storefront's window or may yet come into one."""
     placed = lookup_join(rows, windows, STOREFRONT, "left")

@@ -7,7 +7,7 @@ positive revenue reach no price.
 from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import over, positive_ratio, ratio
-from priceloom.functions.frames import carried, derive, stack, summarize, sums
+from priceloom.functions.frames import by_product, carried, derive, stack, summarize, sums
 from priceloom.functions.keys import LISTING, PRODUCT, PRODUCT_DAY
 from priceloom.operators.ads import AD_MEASURES, with_daily_ads
 from priceloom.operators.costs import profit_before_ads, with_costs, with_product_costs
@@ -32,7 +32,7 @@ def charged_days(compact_sales: DataFrame, daily_ads: DataFrame) -> DataFrame:
 
     Sales and ads meet in one shuffle, which leaves each product's rows together for whatever sums them next.
     """
-    rows = stack([compact_sales, daily_ads]).repartition(*PRODUCT)
+    rows = by_product(stack([compact_sales, daily_ads]))
     totals = summarize(rows, (*PRODUCT_DAY, "price"), **carried(rows), **sums("lines", "units", *AD_MEASURES))
     charged = derive(
         derive(totals, revenue=REVENUE),

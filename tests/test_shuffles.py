@@ -170,3 +170,9 @@ def test_only_doubtful_ad_reports_are_joined_and_their_totals_are_not_shuffled_b
     assert f"LessThan(report_date,{ago(59)})" in "".join(written)
     assert dict(ledger.trailing_ads().select("user_id", "ads_days").collect()) == dict(seller=2, dormant=2, unsold=1)
     assert shuffles([plan_of(ledger.trailing_ads())], "report_date") == 0
+
+
+def test_a_new_sliding_window_joins_its_sales_and_its_ads_to_the_windows_once_each(spark, data_dir, written):
+    with settings(spark, AS_IF_LARGE):
+        SlidingWindow(spark, f"{data_dir}/window").advance(Tables.in_folder(spark, data_dir), TODAY)
+    assert len(re.findall(r"\w+Join", "".join(written))) == 2
