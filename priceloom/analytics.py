@@ -400,7 +400,8 @@ class SharedAnalytics(RecentAnalytics):
     @cached_property
     def charged_days(self) -> DataFrame:
         """The assessed sales per product, day and price, with each day's ads."""
-        return self.keep(allocation.charged_days(self.assessed_sales, ads.product_day_ads(self.recent_ads)))
+        reports = ads.keyed_like_sales(self.recent_ads)
+        return self.keep(allocation.charged_days(self.recent_sales, reports, self.assessed_windows))
 
     @cached_property
     def priced_days(self) -> DataFrame:

@@ -51,6 +51,12 @@ def product_day_ads(ad_reports: DataFrame) -> DataFrame:
     return days.selectExpr(*PRODUCT, "report_date AS order_date", *AD_MEASURES)
 
 
+def keyed_like_sales(ad_reports: DataFrame) -> DataFrame:
+    """The single reports that :func:`product_day_ads` sums, for steps that sum by product and day anyway."""
+    dated = ad_reports.where(present(*PRODUCT, "report_date"))
+    return dated.selectExpr(*PRODUCT, "report_date AS order_date", *AD_MEASURES)
+
+
 def with_daily_ads(rows: DataFrame, ad_reports: DataFrame) -> DataFrame:
     """Add the ``daily_`` ad figures, 0 if there are none, to rows partitioned by product and day."""
     # Both sides are already partitioned alike, so merging them moves no data.

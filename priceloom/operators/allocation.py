@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import over, positive_ratio, ratio
 from priceloom.functions.frames import by_product, carried, derive, stack, summarize, sums
-from priceloom.functions.keys import LISTING, PRODUCT, PRODUCT_DAY
+from priceloom.functions.joins import lookup_join
+from priceloom.functions.keys import LISTING, PRODUCT, PRODUCT_DAY, STOREFRONT
 from priceloom.operators.ads import AD_MEASURES, with_daily_ads
 from priceloom.operators.costs import profit_before_ads, with_costs, with_product_costs
 from priceloom.operators.ledger import REVENUE, daily_totals
@@ -27,12 +28,17 @@ def allocate(days: DataFrame, ad_reports: DataFrame) -> DataFrame:
     return with_shares(with_daily_ads(shared, ad_reports))
 
 
-def charged_days(compact_sales: DataFrame, daily_ads: DataFrame) -> DataFrame:
+def charged_days(compact_sales: DataFrame, daily_ads: DataFrame, windows: DataFrame | None = None) -> DataFrame:
     """One row per product, day and price, positive or not, with the ``day_revenue`` and the ``daily_`` ad figures.
 
     Sales and ads meet in one shuffle, which leaves each product's rows together for whatever sums them next.
+    Given ``windows``, only the days inside them are left. These are handed to the products, so no day moves for that.
     """
     rows = by_product(stack([compact_sales, daily_ads]))
+    if windows is not None:
+        own = lookup_join(compact_sales.select(*PRODUCT).distinct(), windows, STOREFRONT)
+        rows = rows.join(own.hint("shuffle_hash"), list(PRODUCT))
+        rows = rows.where("order_date BETWEEN period_start AND period_end")
     totals = summarize(rows, (*PRODUCT_DAY, "price"), **carried(rows), **sums("lines", "units", *AD_MEASURES))
     charged = derive(
         derive(totals, revenue=REVENUE),
@@ -94,7 +100,7 @@ def daily_dynamics(days: DataFrame, ad_reports: DataFrame, costs: DataFrame) ->
 
 def charged_dynamics(charged: DataFrame, costs: DataFrame) -> DataFrame:
     """The :func:`daily_dynamics` of :func:`charged_days`, which have their ads already."""
-    priced = charged.where("price > 0").repartition(*PRODUCT)
+    priced = by_product(charged.where("price > 0"))
     days = daily_totals(priced, **carried(priced), daily_ads_spend="max(daily_ads_spend)")
     return _dynamics(with_product_costs(days, costs))
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from priceloom import Tables
+from priceloom.analytics import SharedAnalytics
 from priceloom.jobs.ad_ledger import AdLedger
 from priceloom.jobs.backfill import backfill_dashboard
 from priceloom.jobs.caches import Caches, storefronts_of
@@ -176,3 +177,11 @@ def test_a_new_sliding_window_joins_its_sales_and_its_ads_to_the_windows_once_ea
     with settings(spark, AS_IF_LARGE):
         SlidingWindow(spark, f"{data_dir}/window").advance(Tables.in_folder(spark, data_dir), TODAY)
     assert len(re.findall(r"\w+Join", "".join(written))) == 2
+
+
+def test_sales_and_ads_move_only_once_to_be_charged(spark, data_dir, written):
+    with settings(spark, AS_IF_LARGE):
+        shared = SharedAnalytics.of(analytics(spark, data_dir))
+    (charging,) = (plan for plan in written if "AS day_revenue" in plan)
+    assert shuffles([charging], "report_date") == 0 and not re.search("SortMergeJoin.*order_date", charging)
+    assert tuple(shared.charged_days.selectExpr("count(*)", "sum(daily_ads_spend)").first()) == (60, 1)
