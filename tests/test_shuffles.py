@@ -185,3 +185,8 @@ def test_sales_and_ads_move_only_once_to_be_charged(spark, data_dir, written):
     (charging,) = (plan for plan in written if "AS day_revenue" in plan)
     assert shuffles([charging], "report_date") == 0 and not re.search("SortMergeJoin.*order_date", charging)
     assert tuple(shared.charged_days.selectExpr("count(*)", "sum(daily_ads_spend)").first()) == (60, 1)
+
+
+def test_planned_pages_never_shuffle_ads_by_day(spark, data_dir, written):
+    QUERIES["planned_product_pages"](spark, data_dir)
+    assert "ad_reports.parquet" in "".join(written) and shuffles(written, "report_date") == 0
