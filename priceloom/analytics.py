@@ -81,9 +81,9 @@ class Analytics:
     @cached_property
     def recent(self) -> "RecentAnalytics":
         """The windowed figures from one kept ledger of recent entries, for reports that need several."""
-        compacted = self._compact(self._recent_entries(self.assessed_windows, "last_entry"))
+        recent = self._recent_entries(self.assessed_windows, "last_entry")
         is_scattered = self.stored_ledger is None and self.keep is not lazily
-        entries = self.keep(ledger.clustered(compacted) if is_scattered else compacted)
+        entries = self.keep(ledger.compact_by_product(recent) if is_scattered else self._compact(recent))
         given = {field.name: getattr(self, field.name) for field in fields(Analytics)} | {"stored_ledger": entries}
         return RecentAnalytics(**given, known_windows=self.assessed_windows)
 
@@ -429,7 +429,10 @@ class SharedAnalytics(RecentAnalytics):
 
     @cached_property
     def measured_prices(self) -> DataFrame:
-        return self.keep(super().measured_prices)
+        return self.keep(workspace.ranked_prices(super().measured_prices))
+
+    def price_insights(self) -> DataFrame:
+        return workspace.price_insights(self.measured_prices, self.policy)
 
     def daily_dynamics(self) -> DataFrame:
         return allocation.charged_dynamics(self.charged_days, self.unit_costs)

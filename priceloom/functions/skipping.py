@@ -15,8 +15,12 @@ _NAMED_VALUES = 1000
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that match a row of ``keys`` in all its columns, which hold text or whole numbers."""
     wanted = keys.dropna().distinct()
-    candidates = rows.where(" AND ".join(_admitting(wanted, column) for column in keys.columns))
-    return lookup_join(candidates, wanted, keys.columns, "left_semi").selectExpr(*rows.columns)
+    return lookup_join(near_keys(rows, keys), wanted, keys.columns, "left_semi").selectExpr(*rows.columns)
+
+
+def near_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of :func:`with_keys` and any others that the reader cannot rule out, without a shuffle."""
+    return rows.where(" AND ".join(_admitting(keys.dropna(), column) for column in keys.columns))
 
 
 def _admitting(keys: DataFrame, column: str) -> str:

@@ -12,7 +12,7 @@ from priceloom.functions.formulas import day, money, present
 from priceloom.functions.frames import derive, stack, summarize
 from priceloom.functions.joins import lookup_join
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY, STOREFRONT
-from priceloom.functions.skipping import with_keys
+from priceloom.functions.skipping import near_keys, with_keys
 from priceloom.operators.pages import product_pages
 from priceloom.session import concurrently
 from priceloom.storage.catalog import ServedNames
@@ -30,7 +30,7 @@ class _Cache(NamedTuple):
 CACHES = {
     "product_opportunities": _Cache(Analytics.product_opportunities, PRODUCT, "current_revenue_60d"),
     "dashboard_summary": _Cache(Analytics.dashboard_summary, STOREFRONT, "qualified_revenue_60d"),
-    "price_insights": _Cache(Analytics.price_insights, (*PRODUCT, "price")),
+    "price_insights": _Cache(lambda layer: layer.price_insights(), (*PRODUCT, "price")),
     "workspace_summary": _Cache(Analytics.workspace_summary, PRODUCT),
     "daily_dynamics": _Cache(lambda layer: layer.daily_dynamics(), PRODUCT_DAY),
 }
@@ -146,7 +146,9 @@ class Caches:
 
         def looked_up(name: str) -> DataFrame:
             keys = products.select(*(column for column in PRODUCT if column in CACHES[name].key))
-            return with_keys(tables[name].read(tables[name].partitions_of(keys)), keys)
+            # The workspace decides which pages there are, so prices and days are summed before they are matched.
+            fetch = near_keys if len(CACHES[name].key) > len(PRODUCT) else with_keys
+            return fetch(tables[name].read(tables[name].partitions_of(keys)), keys)
 
         found = concurrently(self.spark, *(partial(looked_up, name) for name in CACHES))
         return product_pages(dict(zip(CACHES, found, strict=True)).__getitem__)

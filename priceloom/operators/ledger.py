@@ -10,11 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from priceloom.functions.formulas import day, money
-from priceloom.functions.frames import summarize, sums
+from priceloom.functions.frames import derive, summarize, sums
 from priceloom.functions.keys import DESCRIPTORS, PRODUCT, PRODUCT_DAY
 from priceloom.operators.orders import CANCELLED, COMPLETE, PLACED
 
 _MEASURES = ("lines", "units")
+# So many consecutive days of an entry share one row while they are shuffled.
+_PACKED_DAYS = 16
 
 REVENUE = money("price * units")
 TOTAL_REVENUE = money("sum(price * units)")
@@ -59,6 +61,25 @@ def clustered(compacted: DataFrame) -> DataFrame:
     return compacted.repartition(*PRODUCT).sortWithinPartitions(*PRODUCT, "price", "order_date")
 
 
+def compact_by_product(ledger: DataFrame) -> DataFrame:
+    """The rows of :func:`compact`, :func:`clustered`.
+
+    An entry is nearly all key and text, and these repeat from day to day. A stretch of days therefore goes through
+    both shuffles and the sort as one row, with a column per day and measure, and is taken apart afterwards.
+    """
+    keys = [name for name in ledger.columns if name not in _MEASURES]
+    placed = derive(ledger, place=f"pmod(unix_date(order_date), {_PACKED_DAYS})")
+    places = range(_PACKED_DAYS)
+    stretches = summarize(
+        derive(placed, order_date="date_sub(order_date, place)"),
+        keys,
+        **{f"{name}_{place}": f"sum(if(place = {place}, {name}, NULL))" for place in places for name in _MEASURES},
+    )
+    cells = ", ".join(f"struct({place} AS place, lines_{place} AS lines, units_{place} AS units)" for place in places)
+    days = clustered(stretches).selectExpr(*keys, f"inline(array({cells}))").where("lines IS NOT NULL")
+    return derive(days, order_date="date_add(order_date, place)").drop("place")
+
+
 def daily_prices(ledger: DataFrame) -> DataFrame:
     """Lines and units per product, day and price."""
     return summarize(ledger, (*PRODUCT_DAY, "price"), **sums(*_MEASURES))

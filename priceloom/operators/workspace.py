@@ -51,6 +51,7 @@ _ROAS = f"{ratio('ads_sales_revenue', 'ads_spend')} AS roas"
 _ACOS = f"{ratio('ads_spend', 'ads_sales_revenue')} AS acos"
 _TACOS = f"{ratio('ads_spend', 'revenue')} AS tacos"
 _LINES = tuple(f"{line}_{term}" for line in ("demand", "profit", "ads") for term in ("slope", "intercept"))
+_RANKS = ("profit_rank", "revenue_rank", "modeling_profit_rank", "modeling_revenue_rank")
 _BEST_PRICES = (
     "for_revenue.price AS best_revenue_price",
     "for_revenue.revenue AS best_revenue_per_day",
@@ -89,7 +90,7 @@ def after_ads(prices: DataFrame, costs: DataFrame, policy: Policy = DEFAULT_POLI
 
 
 def price_insights(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Demand, profit after ads, ad efficiency and confidence at each of the :func:`measured_prices`."""
+    """Demand, profit after ads, ad efficiency, confidence and any ranks at each of the :func:`measured_prices`."""
     effective = policy.workspace_effective
     return prices.selectExpr(
         *PRODUCT_HEADER,
@@ -112,6 +113,7 @@ def price_insights(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
                  WHEN days_seen >= 2 THEN 'Low' ELSE 'Very Low' END AS confidence_label""",
         "is_effective_price_point",
         "is_modeling_price_point",
+        *(name for name in _RANKS if name in prices.columns),
     )
 
 
@@ -130,6 +132,12 @@ def price_ranks(insights: DataFrame) -> DataFrame:
     )
 
 
+def ranked_prices(prices: DataFrame) -> DataFrame:
+    """:func:`measured_prices` with their :func:`price_ranks`, which take no shuffle before the prices are stored."""
+    ranked = price_ranks(derive(prices, profit_per_day="daily_profit", revenue_per_day="daily_revenue"))
+    return ranked.select(*prices.columns, *_RANKS).sortWithinPartitions(*PRODUCT, "price")
+
+
 def response_model(prices: DataFrame) -> DataFrame:
     """One row per product of :func:`measured_prices`: totals, curves, ``candidates`` and both winners.
 

@@ -58,6 +58,24 @@ def scans(frame: DataFrame, folder: str) -> list[dict]:
     return list(below(frame._jdf.queryExecution().executedPlan(), []))
 
 
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """Run ``frame``, and count the rows that each of its shuffles moved."""
+
+    def below(node) -> Iterator[int]:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        elif kind == "ShuffleExchangeExec":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
 def rows_on_disk(folder: Path | str) -> int:
     """The rows of all Parquet files under ``folder``, superseded ones too."""
     return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))

@@ -12,13 +12,14 @@ from priceloom.jobs.caches import Caches, storefronts_of
 from priceloom.jobs.order_ledger import OrderLedger
 from priceloom.jobs.sliding_window import SlidingWindow
 from priceloom.operators.advice import past_advice
+from priceloom.operators.ledger import compact
 from priceloom.queries.catalog import QUERIES
 from priceloom.queries.context import TODAY, analytics
-from priceloom.storage.scratch import Scratch
+from priceloom.storage.scratch import Scratch, materialize
 from priceloom.streaming.changes import LiveOrderLines
 from priceloom.streaming.served import LiveServedTables
 from tests.builders import ad, ago, daily_lines, write_tables
-from tests.plans import AS_IF_LARGE, plan_of, settings
+from tests.plans import AS_IF_LARGE, plan_of, settings, shuffled_rows
 
 
 @pytest.fixture
@@ -190,3 +191,30 @@ def test_sales_and_ads_move_only_once_to_be_charged(spark, data_dir, written):
 def test_planned_pages_never_shuffle_ads_by_day(spark, data_dir, written):
     QUERIES["planned_product_pages"](spark, data_dir)
     assert "ad_reports.parquet" in "".join(written) and shuffles(written, "report_date") == 0
+
+
+@pytest.fixture
+def measured(spark):
+    """Opens a folder's analytics layer, with a list of the rows that each shuffle of its intermediates moves."""
+
+    def open_layer(data_dir):
+        moved = []
+
+        def keep(frame):
+            moved.extend(shuffled_rows(frame))
+            return materialize(frame)
+
+        return analytics(spark, data_dir).keeping(keep), moved
+
+    with settings(spark, AS_IF_LARGE):
+        yield open_layer
+
+
+def test_the_days_of_an_entry_are_shuffled_together_and_all_come_back(measured, tmp_path):
+    lines = daily_lines(range(-3, 60)) + daily_lines(range(0, 60, 7), quantity=-1)
+    lines += daily_lines(range(30), order_status="Cancelled") + daily_lines(range(25_000, 25_020), user_id="dormant")
+    layer, moved = measured(write_tables(tmp_path, order_lines=lines))
+    assert layer.assessed_windows.count() == 2
+    moved.clear()
+    assert sorted(layer.recent.ledger.collect()) == sorted(compact(layer.ledger).collect())
+    assert max(moved) <= 5 + 3 + 3
