@@ -7,11 +7,12 @@ from functools import cache, cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from priceloom.functions.formulas import day
 from priceloom.functions.joins import lookup_join
-from priceloom.functions.keys import DESCRIPTORS, STOREFRONT
-from priceloom.functions.sieves import Sieve, everything
+from priceloom.functions.keys import DESCRIPTORS, PRODUCT, STOREFRONT
+from priceloom.functions.sieves import Sieve, everything, may_be_among, may_have_started
 from priceloom.operators import (
     ads,
     advertising,
@@ -78,14 +79,21 @@ class Analytics:
         described = (self.today, self.policy, stored, self.descriptors, self.keep)
         return RecentAnalytics(theirs, *described, known_windows=known)
 
+    def recent_of(self, products: DataFrame) -> "RecentAnalytics":
+        """The :attr:`recent` figures of these products and a few others, for reports that are joined to them.
+
+        A storefront's last entry ends its gross window, whichever product it belongs to. The last entries of all
+        other products therefore stay too, without a SKU.
+        """
+        is_wanted = may_be_among(products, PRODUCT)
+        is_last = may_have_started(self.assessed_windows, STOREFRONT, "period_end", "order_date")
+        entries = self._recent_entries(self.assessed_windows, "last_entry").where(is_wanted | is_last)
+        return self._over(entries.withColumn("sku", F.when(is_wanted, F.col("sku"))))
+
     @cached_property
     def recent(self) -> "RecentAnalytics":
         """The windowed figures from one kept ledger of recent entries, for reports that need several."""
-        recent = self._recent_entries(self.assessed_windows, "last_entry")
-        is_scattered = self.stored_ledger is None and self.keep is not lazily
-        entries = self.keep(ledger.compact_by_product(recent) if is_scattered else self._compact(recent))
-        given = {field.name: getattr(self, field.name) for field in fields(Analytics)} | {"stored_ledger": entries}
-        return RecentAnalytics(**given, known_windows=self.assessed_windows)
+        return self._over(self._recent_entries(self.assessed_windows, "last_entry"))
 
     @cached_property
     def unit_costs(self) -> DataFrame:
@@ -287,6 +295,12 @@ class Analytics:
     def ad_opportunities(self, stored_products: DataFrame | None = None) -> DataFrame:
         return advertising.ad_opportunities(self.ad_signals(stored_products), self.policy)
 
+    def _over(self, recent: DataFrame) -> "RecentAnalytics":
+        is_scattered = self.stored_ledger is None and self.keep is not lazily
+        entries = self.keep(ledger.compact_by_product(recent) if is_scattered else self._compact(recent))
+        given = {field.name: getattr(self, field.name) for field in fields(Analytics)} | {"stored_ledger": entries}
+        return RecentAnalytics(**given, known_windows=self.assessed_windows)
+
     def _since(self, periods: DataFrame) -> DataFrame:
         return ledger.up_to(ledger.sales(self._recent_entries(periods, "period_end")), self.today)
 

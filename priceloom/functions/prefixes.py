@@ -18,7 +18,7 @@ from priceloom.functions.joins import lookup_join, never_broadcast
 def half_totals(days: DataFrame, periods: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """The rows of ``periods``, once for each of their two halves, with ``aggregates`` over the ``days`` in it.
 
-    ``days`` has one row per value of ``keys`` and ``order_date``. A period runs from ``first_day`` through
+    ``days`` has few rows per value of ``keys`` and ``order_date``. A period runs from ``first_day`` through
     ``last_day``, and has only one half if those are the same. The aggregates of a half without days are null.
     """
     # The level is the highest bit in which the two ends differ. The bits from there up name one side of the pivot.

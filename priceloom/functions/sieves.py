@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.functions.frames import stack, summarize
+from priceloom.functions.frames import derive, stack, summarize
 
 # Takes rows and the name of their date column.
 Sieve = Callable[[DataFrame, str], DataFrame]
@@ -20,6 +20,9 @@ _SLOTS_PER_KEY = 32
 _PAGE_SLOTS = 1 << 9
 _LEAST_PAGES, _MOST_PAGES = 1 << 3, 1 << 14
 _EARLIEST = -(1 << 31)
+# In a table of periods, a slot has a bit for every few days, and the calendar wraps around these bits.
+_DAYS_PER_BIT, _SLOT_BITS = 4, 31
+_SLOTS_PER_MARK = 8
 
 
 def everything(rows: DataFrame, column: str) -> DataFrame:
@@ -73,6 +76,27 @@ def may_have_started(starts: DataFrame, keys: Sequence[str], first_day: str, col
     return day >= F.coalesce(earlier, F.lit(latest))
 
 
+def may_be_among(wanted: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key may occur in ``wanted``. That holds for all keys that do, and for some others."""
+    return _slot_value(derive(wanted, _bits="1"), keys, wanted.count() * _SLOTS_PER_MARK, "bit_or", "_bits").isNotNull()
+
+
+def may_be_covered(periods: DataFrame, keys: Sequence[str], column: str) -> Column:
+    """Whether a row's ``column`` may lie from ``first_day`` through ``last_day`` of one of its key's ``periods``.
+
+    That holds for all rows that do, and for some others. A key may have any number of periods, but no empty one.
+    """
+
+    def block(day: str) -> str:
+        return f"((unix_date({day}) + {-_EARLIEST}L) DIV {_DAYS_PER_BIT})"
+
+    length = f"int(least({block('last_day')} - {block('first_day')} + 1, {_SLOT_BITS}))"
+    run = f"shiftleft(shiftleft(1L, {length}) - 1, int({block('first_day')} % {_SLOT_BITS}))"
+    marked = derive(periods, _bits=f"int(({run} | shiftright({run}, {_SLOT_BITS})) & {(1 << _SLOT_BITS) - 1})")
+    bits = _slot_value(marked, keys, periods.count() * _SLOTS_PER_MARK, "bit_or", "_bits")
+    return F.bit_get(bits, F.expr(f"int({block(column)} % {_SLOT_BITS})")).eqNullSafe(1)
+
+
 def covering_ranges(ranges: Iterable[tuple[int, int]], most: int) -> list[tuple[int, int]]:
     """At most ``most`` disjoint ranges that cover the given ones and leave out the widest gaps between them."""
     merged = []
@@ -88,13 +112,21 @@ def covering_ranges(ranges: Iterable[tuple[int, int]], most: int) -> list[tuple[
 
 
 def _slot_start(dated: DataFrame, keys: Sequence[str], count: int) -> Column:
-    """For a row, the earliest start of the ``count`` keys in its hash slot, from an array that every task gets."""
-    pages = min(_MOST_PAGES, max(_LEAST_PAGES, count * _SLOTS_PER_KEY // _PAGE_SLOTS))
+    """For a row, the earliest start of the ``count`` keys in its hash slot."""
+    return _slot_value(dated, keys, count * _SLOTS_PER_KEY, "min", "_start")
+
+
+def _slot_value(entries: DataFrame, keys: Sequence[str], slots: int, aggregate: str, column: str) -> Column:
+    """For a row, the ``aggregate`` of ``column`` over the entries in its slot, from an array that every task gets."""
+    pages = min(_MOST_PAGES, max(_LEAST_PAGES, slots // _PAGE_SLOTS))
     slot = f"int(pmod(xxhash64({', '.join(keys)}), {pages * _PAGE_SLOTS}))"
-    taken = dated.selectExpr(f"{slot} AS slot", f"slot DIV {_PAGE_SLOTS} AS page", "_start")
-    blank = dated.sparkSession.range(0, pages, numPartitions=1).selectExpr("id AS page", "-1 AS slot")
-    earliest = summarize(stack([taken, blank]).repartition("page"), ("page", "slot"), start="min(_start)")
-    sparse = summarize(earliest, ["page"], starts="map_from_entries(collect_list(struct(slot, start)))")
-    dense = f"transform(sequence(0, {_PAGE_SLOTS - 1}), at -> starts[int(page * {_PAGE_SLOTS} + at)])"
-    book = sparse.selectExpr("page", f"{dense} AS starts")
-    return book.selectExpr("flatten(sort_array(collect_list(struct(page, starts))).starts)").scalar()[F.expr(slot)]
+    taken = entries.selectExpr(f"{slot} AS slot", f"slot DIV {_PAGE_SLOTS} AS page", column)
+    last = f"int((id + 1) * {_PAGE_SLOTS} - 1)"
+    blank = entries.sparkSession.range(0, pages, numPartitions=1).selectExpr("id AS page", f"{last} AS slot")
+    filled = summarize(stack([taken, blank]).repartition("page"), ("page", "slot"), cell=f"{aggregate}({column})")
+    sparse = summarize(filled, ["page"], cells="sort_array(collect_list(struct(slot, cell)))")
+    # Each cell brings the empty slots before it. Looking every slot up in a map would search the whole page for it.
+    gap = f"int(c.slot - coalesce(get(cells, at - 1).slot + 1, page * {_PAGE_SLOTS}))"
+    dense = f"flatten(transform(cells, (c, at) -> concat(array_repeat(int(NULL), {gap}), array(c.cell))))"
+    book = sparse.selectExpr("page", f"{dense} AS cells")
+    return book.selectExpr("flatten(sort_array(collect_list(struct(page, cells))).cells)").scalar()[F.expr(slot)]

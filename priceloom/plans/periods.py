@@ -1,8 +1,8 @@
 """Measuring a product's trade over periods of days, which may overlap.
 
 A period has a unique ``key``, a product, a ``first_day``, a ``last_day`` and a ``price`` of interest.
-Periods never meet order lines, only totals per day. Lines from before a product's first period, and of
-products without one, are dropped as they are read.
+Periods never meet order lines, only totals per day. Most lines that lie in no period of their product are dropped
+as they are read, and hardly any series is built for a price that no period asks about.
 """
 
 from collections.abc import Sequence
@@ -15,8 +15,8 @@ from priceloom.functions.frames import derive, stack, summarize, sums
 from priceloom.functions.joins import never_broadcast, period_join
 from priceloom.functions.keys import PRODUCT, PRODUCT_DAY
 from priceloom.functions.prefixes import half_totals
-from priceloom.functions.sieves import sieve
-from priceloom.operators.ledger import TOTAL_REVENUE, daily_prices
+from priceloom.functions.sieves import may_be_covered, sieve
+from priceloom.operators.ledger import daily_prices
 
 PERIOD_DAYS = "greatest(0, datediff(last_day, first_day) + 1)"
 
@@ -27,10 +27,13 @@ _AMOUNTS = ("revenue", "ads_spend")
 _SUMMED = ("lines", "units", *_AMOUNTS)
 
 
+def _measured(rows: DataFrame, whole_day: str) -> DataFrame:
+    return derive(derive(rows, whole_day=whole_day), measured_price="if(whole_day, 0, price)")
+
+
 def _measured_twice(rows: DataFrame) -> DataFrame:
     """Each row once for the ``whole_day`` and once for its own price, so that one pass serves both."""
-    doubled = derive(rows, whole_day="explode(array(true, false))")
-    return derive(doubled, measured_price="if(whole_day, 0, price)")
+    return _measured(rows, "explode(array(true, false))")
 
 
 def with_trade(
@@ -41,21 +44,24 @@ def with_trade(
     A period takes two lookups in a series, however long it is and however many others overlap it.
     """
     spans = periods.where("first_day <= last_day").selectExpr(*key, *_PRODUCT_PRICE, "first_day", "last_day")
-    trade = sales.selectExpr(*PRODUCT_DAY, "price", "lines", "units", "0BD AS ads_spend")
+    trade = sales.selectExpr(*PRODUCT_DAY, "price", "lines", "units", "decimal(NULL) AS ads_spend")
     if ad_reports is not None:
         trade = stack([trade, ad_reports.selectExpr(*PRODUCT, "report_date AS order_date", "ads_spend")])
     reach = summarize(spans, PRODUCT, first_day="min(first_day)", last_day="max(last_day)")
     needed = sieve(reach, PRODUCT, "first_day", "last_day")(trade, "order_date")
-    days = summarize(
-        _measured_twice(needed),
-        (*_SERIES, "order_date"),
-        **sums("lines", "units", "ads_spend"),
-        revenue=TOTAL_REVENUE,
-        lowest_price="min(price)",
-    )
-    running = sums(*_SUMMED) | {"lowest_price": "min(lowest_price)", "first_sale": "min(order_date)"}
+    asked = _measured_twice(spans)
+    is_asked = may_be_covered(asked, _SERIES, "order_date")
+    covered = _measured(needed, "true").where(is_asked)
+    # Wide decimals are slow, so revenue is not worked out before the lines have been reduced to days.
+    prices = summarize(covered, (*PRODUCT_DAY, "price"), **sums("lines", "units", "ads_spend"))
+    days = _measured_twice(prices).where(is_asked)
+    running = sums(*_SUMMED) | {
+        "revenue": "sum(price * units)",
+        "lowest_price": "min(price)",
+        "first_sale": "min(order_date)",
+    }
     totals = summarize(
-        half_totals(days, _measured_twice(spans), _SERIES, **running),
+        half_totals(days, asked, _SERIES, **running),
         key,
         **{name: f"sum({name}) FILTER (WHERE whole_day)" for name in _SUMMED},
         lowest_price="min(lowest_price)",

@@ -6,6 +6,7 @@ import pytest
 
 from priceloom import Tables
 from priceloom.analytics import SharedAnalytics
+from priceloom.functions.frames import derive
 from priceloom.jobs.ad_ledger import AdLedger
 from priceloom.jobs.backfill import backfill_dashboard
 from priceloom.jobs.caches import Caches, storefronts_of
@@ -13,6 +14,7 @@ from priceloom.jobs.order_ledger import OrderLedger
 from priceloom.jobs.sliding_window import SlidingWindow
 from priceloom.operators.advice import past_advice
 from priceloom.operators.ledger import compact
+from priceloom.plans.periods import with_trade
 from priceloom.queries.catalog import QUERIES
 from priceloom.queries.context import TODAY, analytics
 from priceloom.storage.scratch import Scratch, materialize
@@ -218,3 +220,29 @@ def test_the_days_of_an_entry_are_shuffled_together_and_all_come_back(measured,
     moved.clear()
     assert sorted(layer.recent.ledger.collect()) == sorted(compact(layer.ledger).collect())
     assert max(moved) <= 5 + 3 + 3
+
+
+def test_days_and_prices_that_no_period_asks_about_are_not_shuffled(spark, tmp_path):
+    lines = [row for price in range(1, 9) for sku in "AB" for row in daily_lines(range(140), sku=sku, price=price)]
+    sales = analytics(spark, write_tables(tmp_path, order_lines=lines)).sales
+    # Between them, the periods of B begin on every bit of a slot, and one is longer than all bits together.
+    spans = [("A", 139, 130), ("A", 60, 60), ("B", 139, 0), *(("B", last + 9, last) for last in range(130))]
+    rows = [(number, sku, 1 + (number > 2), ago(first), ago(last)) for number, (sku, first, last) in enumerate(spans)]
+    periods = spark.createDataFrame(rows, "id long, sku string, price int, first_day date, last_day date")
+    periods = derive(periods, user_id="'seller'", marketplace="'US'", price="CAST(price AS DECIMAL(10, 2))")
+    with settings(spark, AS_IF_LARGE):
+        found = with_trade(periods, ["id"], sales).select("id", "units", "units_at_price").collect()
+        # The periods of A touch at most five bits of four days, and a day has eight prices and the one asked about.
+        assert max(shuffled_rows(with_trade(periods.where("sku = 'A'"), ["id"], sales))) <= 5 * 4 * 9
+    lengths = [first - last + 1 for _, first, last in spans]
+    assert sorted(found) == [(number, 8 * days, days) for number, days in enumerate(lengths)]
+
+
+def test_unplanned_products_are_left_out_of_the_ledger_but_still_end_the_windows(spark, tmp_path):
+    lines = daily_lines(range(5, 80)) + daily_lines(range(3, 80), sku="OTHER")
+    lines += daily_lines(range(1, 2), sku="OTHER", order_status="Cancelled")
+    layer = analytics(spark, write_tables(tmp_path, order_lines=lines))
+    planned = layer.recent_of(layer.ledger.where("sku = 'MUG'"))
+    assert planned.ledger.count() == 58 + 2
+    assert planned.assessed_products.where("sku = 'MUG'").first().units_sold == 58
+    assert planned.actuals.where("sku = 'MUG'").first().gross_units == 56
