@@ -12,10 +12,10 @@ from functools import cache
 
 import numpy as np
 
-_BITS_PER_NAT = 1 / math.log(2)
 # A softmax whose total lies in this range is safe without a search for its maximum. Others are clipped to it.
 _LEAST_ODDS, _MOST_ODDS = math.exp(-30), math.exp(30)
-_WINDOWS_PER_GROUP = 32
+# Scoring touches fewer arrays than learning, so more of its windows fit in the cache.
+_LEARNING_GROUP, _SCORING_GROUP = 32, 64
 _CACHE_LINE = 64
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
@@ -94,18 +94,24 @@ class _Group:
 class _Weights:
     """The parameters in the form that the products take, worked out once per batch.
 
-    Exponents are scaled to base 2, and the ``back`` matrices are transposed in memory, since both are faster.
+    Exponents are scaled to base 2 if ``binary``. NumPy vectorises that base only with AVX-512, and base e with
+    AVX2 too. The ``back`` matrices are transposed in memory, which is faster.
     """
 
-    def __init__(self, parts: dict[str, np.ndarray], distances: np.ndarray):
+    def __init__(self, parts: dict[str, np.ndarray], distances: np.ndarray, binary: bool = False):
+        self.exp, self.scale = (np.exp2, 1 / math.log(2)) if binary else (np.exp, 1.0)
         probe = parts["query"] @ parts["key"].T
-        self.probe, self.output = probe * _BITS_PER_NAT, parts["output"] * _BITS_PER_NAT
+        self.probe, self.output = probe * self.scale, parts["output"] * self.scale
         self.mask = np.exp(parts["distance_bias"])[distances] * (distances >= 0)
         self.priors = np.exp(parts["output_bias"])
         matrices = {"probe": probe, "output": parts["output"] * self.priors}
         matrices |= {name: parts[name] for name in ("value", "expand", "contract")}
         self.back = {name: matrix.T.copy() for name, matrix in matrices.items()}
 
+    def clipped_exp(self, values: np.ndarray, out: np.ndarray) -> np.ndarray:
+        least, most = (math.log(odds) * self.scale for odds in (_LEAST_ODDS, _MOST_ODDS))
+        return self.exp(values.clip(least, most, out=out), out=out)
+
 
 class Network:
     """A network over a flat vector of parameters, which may be updated in place.
@@ -124,13 +130,13 @@ class Network:
         places = np.arange(architecture.context)
         self._distances = places[-architecture.stride :, None] - places
         self._mask_gradient = np.zeros(self._distances.size, parameters.dtype)
-        room = cache(lambda _, *shape: _aligned((_WINDOWS_PER_GROUP, *shape), parameters.dtype))
+        room = cache(lambda _, *shape: _aligned((_SCORING_GROUP, *shape), parameters.dtype))
         self._group = cache(lambda count: _Group(architecture, count, room))
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each target class, given the inputs up to its position."""
         weights, chances = _Weights(self._parts, self._distances), np.empty(targets.shape, self._gradient.dtype)
-        for some in _groups(len(inputs)):
+        for some in _groups(len(inputs), _SCORING_GROUP):
             seen = self._forward(weights, inputs[some])
             own = seen.odds.take(seen.first_cells + targets[some].ravel())
             np.divide(np.maximum(own, _LEAST_ODDS), seen.totals, out=chances[some].ravel())
@@ -138,11 +144,12 @@ class Network:
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy where ``counts`` is true. The next call overwrites it."""
-        parts, grads, weights = self._parts, self._grads, _Weights(self._parts, self._distances)
+        # Training magnifies rounding, so the base is part of what fixes the model.
+        parts, grads, weights = self._parts, self._grads, _Weights(self._parts, self._distances, binary=True)
         shares = counts.astype(self._gradient.dtype) / int(np.count_nonzero(counts))
         self._gradient.fill(0)
         self._mask_gradient.fill(0)
-        for some in _groups(len(inputs)):
+        for some in _groups(len(inputs), _LEARNING_GROUP):
             seen = self._forward(weights, inputs[some])
             self._through_softmax(weights, seen, targets[some].ravel(), shares[some].ravel())
             self._through_feed_forward(weights, seen)
@@ -158,12 +165,12 @@ class Network:
     def _forward(self, weights: _Weights, inputs: np.ndarray) -> _Group:
         seen = self._group(len(inputs))
         with np.errstate(all="ignore"):
-            self._activate(weights, seen, inputs, np.exp2)
+            self._activate(weights, seen, inputs, weights.exp)
         if not (_are_moderate(seen.sums[:, 0]) and _are_moderate(seen.totals)):
-            self._activate(weights, seen, inputs, _clipped_exp2)
+            self._activate(weights, seen, inputs, weights.clipped_exp)
         return seen
 
-    def _activate(self, weights: _Weights, seen: _Group, inputs: np.ndarray, exp2: Callable[..., np.ndarray]) -> None:
+    def _activate(self, weights: _Weights, seen: _Group, inputs: np.ndarray, exp: Callable[..., np.ndarray]) -> None:
         parts = self._parts
         parts["embedding"].take(inputs, axis=0, out=seen.windows, mode="clip")
         seen.by_window(seen.current)[:] = seen.windows[:, -self._shape.stride :]
@@ -171,7 +178,7 @@ class Network:
         np.matmul(seen.current, weights.probe, out=seen.probes)
 
         attention = np.matmul(seen.by_window(seen.probes), seen.columns, out=seen.by_window(seen.attention))
-        exp2(attention, out=attention)
+        exp(attention, out=attention)
         attention *= weights.mask
         np.matmul(attention, seen.windows, out=seen.by_window(seen.gathered))
         seen.gathered /= _row_sums(seen.attention, out=seen.sums)
@@ -181,7 +188,7 @@ class Network:
         _rectify(np.matmul(seen.mixed, parts["expand"], out=seen.hidden))
         np.matmul(seen.hidden, parts["contract"], out=seen.final)
         seen.final += seen.mixed
-        exp2(np.matmul(seen.final, weights.output, out=seen.odds), out=seen.odds)
+        exp(np.matmul(seen.final, weights.output, out=seen.odds), out=seen.odds)
         np.matmul(seen.odds, weights.priors, out=seen.totals)
 
     def _through_softmax(self, weights: _Weights, seen: _Group, targets: np.ndarray, shares: np.ndarray) -> None:
@@ -220,7 +227,7 @@ class Network:
         grads["query"] += seen.current.T @ probes
         seen.mixed += np.matmul(probes, weights.back["probe"], out=seen.current)
         np.matmul(seen.by_window(seen.attention).mT, seen.by_window(gathered), out=seen.windows)
-        seen.probes *= 1 / _BITS_PER_NAT
+        seen.probes *= 1 / weights.scale
         seen.windows += np.matmul(scores.mT, seen.by_window(seen.probes), out=seen.spare_windows)
         seen.windows[:, -shape.stride :] += seen.by_window(seen.mixed)
 
@@ -257,8 +264,8 @@ class Adam:
         self._parameters -= change
 
 
-def _groups(windows: int) -> Iterator[slice]:
-    return (slice(start, start + _WINDOWS_PER_GROUP) for start in range(0, windows, _WINDOWS_PER_GROUP))
+def _groups(windows: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, windows, size))
 
 
 def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
@@ -275,10 +282,6 @@ def _filled(shape: tuple[int, ...], value: int, dtype: np.dtype) -> np.ndarray:
     return values
 
 
-def _clipped_exp2(values: np.ndarray, out: np.ndarray) -> np.ndarray:
-    return np.exp2(values.clip(math.log2(_LEAST_ODDS), math.log2(_MOST_ODDS), out=out), out=out)
-
-
 def _are_moderate(totals: np.ndarray) -> bool:
     return _LEAST_ODDS <= totals.min() and totals.max() <= _MOST_ODDS
 

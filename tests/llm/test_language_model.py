@@ -85,6 +85,19 @@ def test_exponents_beyond_single_precision_give_finite_results(model):
     assert np.isfinite(network.gradient(inputs, targets, counts)).all()
 
 
+def test_scoring_takes_the_exponential_that_numpy_vectorises_most_widely(model, monkeypatch):
+    inputs, targets, _ = model.windows(np.array(Random(3).choices(range(12), k=60)), np.array([0, 60]))
+    sizes, exp = [], np.exp
+
+    def counting(values, **options):
+        sizes.append(values.size)
+        return exp(values, **options)
+
+    monkeypatch.setattr(np, "exp", counting)
+    Network(TINY, model.parameters).log_probabilities(inputs, targets)
+    assert sizes[-2:] == [60 * TINY.context, 60 * TINY.classes]
+
+
 def test_training_learns_what_only_an_earlier_word_reveals(spark, encoder):
     random, phrases = Random(0), [" cat is small", " dog is loud", " sun is hot", " ice is cold"]
     documents = corpus(spark, ["".join(random.choices(phrases, k=700)) for _ in range(1000)])
