@@ -16,6 +16,15 @@ import numpy as np
 _LEAST_ODDS, _MOST_ODDS = math.exp(-30), math.exp(30)
 # Scoring touches fewer arrays than learning, so more of its windows fit in the cache.
 _LEARNING_GROUP, _SCORING_GROUP = 32, 64
+# Scoring keeps nothing for a backward pass, so these arrays take the room of one that it has finished with.
+_SCORING_ROOMS = {
+    "gathered": "probes",
+    "sums": "out",
+    "mixed": "in",
+    "hidden": "attention",
+    "final": "probes",
+    "odds": "attention",
+}
 _CACHE_LINE = 64
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 
@@ -72,11 +81,14 @@ class _Group:
     The backward pass writes each gradient over an activation that it has finished with.
     """
 
-    def __init__(self, shape: Architecture, count: int, room: Callable[[str, int, int], np.ndarray]):
+    def __init__(self, shape: Architecture, count: int, room: Callable[[str], np.ndarray]):
+        def cells(name: str, *sizes: int) -> np.ndarray:
+            return room(name)[: math.prod(sizes)].reshape(sizes)
+
         def rows(name: str, columns: int) -> np.ndarray:
-            return room(name, shape.stride, columns)[:count].reshape(-1, columns)
+            return cells(name, count * shape.stride, columns)
 
-        self.windows, self.spare_windows = (room(name, shape.context, shape.width)[:count] for name in ("in", "out"))
+        self.windows, self.spare_windows = (cells(name, count, shape.context, shape.width) for name in ("in", "out"))
         self.columns = self.spare_windows.reshape(count, shape.width, shape.context)
         self.current, self.probes = rows("current", shape.width), rows("probes", shape.width)
         self.attention, self.sums = rows("attention", shape.context), rows("sums", shape.width)
@@ -130,14 +142,21 @@ class Network:
         places = np.arange(architecture.context)
         self._distances = places[-architecture.stride :, None] - places
         self._mask_gradient = np.zeros(self._distances.size, parameters.dtype)
-        room = cache(lambda _, *shape: _aligned((_SCORING_GROUP, *shape), parameters.dtype))
-        self._group = cache(lambda count: _Group(architecture, count, room))
+        widest = max(architecture.context, architecture.hidden, architecture.classes)
+        size = _SCORING_GROUP * max(architecture.stride * widest, architecture.context * architecture.width)
+        room = cache(lambda _: _aligned((size,), parameters.dtype))
+
+        def reused_room(name: str) -> np.ndarray:
+            return room(_SCORING_ROOMS.get(name, name))
+
+        self._learning_group = cache(lambda count: _Group(architecture, count, room))
+        self._scoring_group = cache(lambda count: _Group(architecture, count, reused_room))
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each target class, given the inputs up to its position."""
         weights, chances = _Weights(self._parts, self._distances), np.empty(targets.shape, self._gradient.dtype)
         for some in _groups(len(inputs), _SCORING_GROUP):
-            seen = self._forward(weights, inputs[some])
+            seen = self._forward(weights, self._scoring_group, inputs[some])
             own = seen.odds.take(seen.first_cells + targets[some].ravel())
             np.divide(np.maximum(own, _LEAST_ODDS), seen.totals, out=chances[some].ravel())
         return np.log(chances) + self._parts["output_bias"].take(targets)
@@ -150,7 +169,7 @@ class Network:
         self._gradient.fill(0)
         self._mask_gradient.fill(0)
         for some in _groups(len(inputs), _LEARNING_GROUP):
-            seen = self._forward(weights, inputs[some])
+            seen = self._forward(weights, self._learning_group, inputs[some])
             self._through_softmax(weights, seen, targets[some].ravel(), shares[some].ravel())
             self._through_feed_forward(weights, seen)
             self._through_attention(weights, seen)
@@ -162,8 +181,8 @@ class Network:
         grads["query"][:], grads["key"][:] = grads["query"] @ parts["key"], grads["query"].T @ parts["query"]
         return self._gradient
 
-    def _forward(self, weights: _Weights, inputs: np.ndarray) -> _Group:
-        seen = self._group(len(inputs))
+    def _forward(self, weights: _Weights, group: Callable[[int], _Group], inputs: np.ndarray) -> _Group:
+        seen = group(len(inputs))
         with np.errstate(all="ignore"):
             self._activate(weights, seen, inputs, weights.exp)
         if not (_are_moderate(seen.sums[:, 0]) and _are_moderate(seen.totals)):

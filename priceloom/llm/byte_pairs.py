@@ -24,6 +24,7 @@ from priceloom.llm.merges import Merges
 from priceloom.llm.support.cluster import shared
 from priceloom.llm.support.documents import texts
 from priceloom.llm.support.ragged import blocks, bounds_of, gather, pack, stretches, unpack
+from priceloom.llm.support.subwords import Encoder
 from priceloom.llm.support.word_starts import word_starts
 
 ID = np.dtype("<u4")
@@ -132,6 +133,26 @@ class DocumentEncoder:
         return np.insert(ids.astype(self.dtype), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
+class _MergingEncoder(Encoder):
+    """An ``Encoder`` whose new words a codec merges all at once, which is cheaper than one after another."""
+
+    _words_per_call = 32_768
+
+    def __init__(self, tokenizer_path: str, end_id: int):
+        super().__init__(tokenizer_path, end_id)
+        self._codec = BytePairCodec(tokenizer_path)
+        self._token_bytes = pc.binary_length(self._codec.spellings).to_numpy()
+
+    def _ids_of(self, pieces: pa.Array) -> np.ndarray:
+        return self._codec.encode(pieces)[0].astype(self.dtype)
+
+
+def fastest_encoder(tokenizer_path: str, end_id: int) -> Encoder:
+    """An ``Encoder`` that leaves new words to a codec, unless the tokenizer has options that a codec lacks."""
+    is_plain = _is_plain_byte_level(json.loads(Path(tokenizer_path).read_text(encoding="utf-8")))
+    return (_MergingEncoder if is_plain else Encoder)(tokenizer_path, end_id)
+
+
 def encode_documents(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids``, an array, of every row, repeated ones too.
 

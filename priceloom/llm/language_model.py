@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.frames import derive, summarize
 from priceloom.llm.attention import Adam, Architecture, Network
-from priceloom.llm.support.cluster import Workspace, shuffle_partitions, stored
+from priceloom.llm.support.cluster import Keep, Workspace, shuffle_partitions, stored
 from priceloom.llm.support.documents import texts
 from priceloom.llm.support.ragged import blocks, bounds_of, owners, pack, stretches, unpack
 from priceloom.llm.support.subwords import Encoder
 
 _WINDOWS_PER_BATCH = 128
+_PHASES_PER_COPY = 3
 _CELLS = "cell long, value double, tokens long"
 # Added to every token's count, so that one never seen in training is still possible.
 _SMOOTHING = 0.1
@@ -101,14 +102,15 @@ class LanguageModel:
         model = cls.untrained(counts, encoder, architecture)
 
         spark, schedule = encoded.sparkSession, training.schedule(counts.sum())
-        for phase, (replicas, rate) in enumerate(schedule):
-            tasks = min(replicas, shuffle_partitions(spark))
-            drawn = encoded.where(f"shiftright(pmod(xxhash64(doc_id), {2 ** len(schedule) - 1}) + 1, {phase}) = 1")
-            dealt = drawn.selectExpr("doc_id", "ids", f"pmod(xxhash64(doc_id, 'replica'), {replicas}) AS replica")
-            spread = derive(dealt, task=f"int(replica % {tasks})").repartitionById(tasks, "task")
-            learn = _learner(spark.sparkContext.broadcast(model), rate)
-            learned = spread.groupBy("task", "replica").applyInArrow(learn, _CELLS)
-            model = replace(model, parameters=_gathered(learned, "sum(value * tokens) / sum(tokens)", model.parameters))
+        with Workspace(spark) as workspace:
+            for drawn, (replicas, rate) in zip(_phases(encoded, len(schedule), workspace.keep), schedule, strict=True):
+                tasks = min(replicas, shuffle_partitions(spark))
+                dealt = drawn.selectExpr("doc_id", "ids", f"pmod(xxhash64(doc_id, 'replica'), {replicas}) AS replica")
+                spread = derive(dealt, task=f"int(replica % {tasks})").repartitionById(tasks, "task")
+                learn = _learner(spark.sparkContext.broadcast(model), rate)
+                learned = spread.groupBy("task", "replica").applyInArrow(learn, _CELLS)
+                averaged = _gathered(learned, "sum(value * tokens) / sum(tokens)", model.parameters)
+                model = replace(model, parameters=averaged)
         return model
 
     def score(self, encoded: DataFrame) -> DataFrame:
@@ -175,6 +177,19 @@ def score_documents(
         return stored(summarize(model.score(encoded), ["doc_id"], n_subwords="sum(n_subwords)", score="sum(score)"))
 
 
+def _phases(encoded: DataFrame, count: int, keep: Keep) -> list[DataFrame]:
+    """The documents of each phase, drawn by a hash of their ids.
+
+    Early phases take few, and find them in ever smaller copies. So the corpus is not read once for every phase.
+    """
+    drawn, rest = [], encoded.selectExpr("doc_id", "ids", f"pmod(xxhash64(doc_id), {2**count - 1}) + 1 AS lot")
+    for phase in reversed(range(count)):
+        drawn.append(rest.where(f"shiftright(lot, {phase}) = 1"))
+        if len(drawn) % _PHASES_PER_COPY == 0 and phase >= _PHASES_PER_COPY:
+            rest = keep(rest.where(f"lot < {2**phase}"))
+    return drawn[::-1]
+
+
 def _frequency_classes(descending: np.ndarray, classes: int) -> np.ndarray:
     """Cut counts into runs, each of at least one token and about an equal part of the mass that is left."""
     reached, ends = np.cumsum(descending), [0]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.llm.alignment import align_documents, link_support
-from priceloom.llm.byte_pairs import BytePairCodec, DocumentEncoder, decode_documents, encode_documents
+from priceloom.llm.byte_pairs import BytePairCodec, DocumentEncoder, decode_documents, encode_documents, fastest_encoder
 from priceloom.llm.decontamination import flag_contaminated, questions_and_answers
 from priceloom.llm.language_model import score_documents
 from priceloom.llm.near_duplicates import duplicate_classes
@@ -77,7 +77,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_path: st
     """Each document's log10 probability by word frequencies and by self-attention, with a tenth held out."""
     documents = table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    encoder = Encoder(tokenizer_path or default_tokenizer(), END_OF_TEXT_ID)
+    encoder = fastest_encoder(tokenizer_path or default_tokenizer(), END_OF_TEXT_ID)
     both = unigram_scores(documents, ~held_out).join(score_documents(documents, ~held_out, encoder), "doc_id")
     measures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
     return both.select("doc_id", held_out.alias("held_out"), *measures)

@@ -17,7 +17,6 @@ from priceloom.llm.support.cluster import ship_library
 from priceloom.llm.support.ragged import bounds_of, pack, unpack
 
 _REMEMBERED_WORDS = 200_000
-_WORDS_PER_CALL = 4096
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 # Tests of a byte of UTF-8: is it surely the last of a visible character, an ASCII letter, and so on.
 _ENDS_VISIBLE = ~np.isin(np.arange(256), [character[-1] for character in _WHITE_SPACE])
@@ -40,6 +39,8 @@ class Encoder:
     and the most used words are remembered.
     """
 
+    _words_per_call = 4096
+
     def __init__(self, tokenizer_path: str, end_id: int):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         parsed = json.loads(self._definition)
@@ -81,9 +82,9 @@ class Encoder:
         places[matches[used]] = used
         self._uses[used] += 1
 
-        unseen = words.filter(places < 0)
+        unseen, step = words.filter(places < 0), self._words_per_call
         places[places < 0] = len(self._words) + np.arange(len(unseen))
-        fresh = [self._tokenize(unseen.slice(at, _WORDS_PER_CALL)) for at in range(0, len(unseen), _WORDS_PER_CALL)]
+        fresh = [self._tokenize(unseen.slice(at, step)) for at in range(0, len(unseen), step)]
         self._words = pa.concat_arrays([self._words, unseen])
         self._ids = pa.concat_arrays([self._ids, *fresh])
         self._uses = np.concatenate([self._uses, np.ones(len(unseen), int)])
@@ -93,11 +94,15 @@ class Encoder:
         """The packed ids of each word. Where a word ends follows from the bytes that each id stands for."""
         data, word_bounds = unpack(words, np.uint8)
         # Each separate piece costs the tokenizer extra, so words stay joined wherever that changes no id.
-        joined = pack(data, word_bounds[~_token_boundaries(data)[word_bounds]]).cast(pa.string()).to_pylist()
-        (encoding,) = self._tokenizer.encode_batch_fast([joined], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.dtype)
+        ids = self._ids_of(pack(data, word_bounds[~_token_boundaries(data)[word_bounds]]))
         return pack(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds))
 
+    def _ids_of(self, pieces: pa.Array) -> np.ndarray:
+        """The ids of pieces of text that are encoded each on its own, end to end."""
+        listed = pieces.cast(pa.string()).to_pylist()
+        (encoding,) = self._tokenizer.encode_batch_fast([listed], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, self.dtype)
+
     def _forget_rare_words(self) -> None:
         if len(self._words) > _REMEMBERED_WORDS * 3 // 2:
             kept = np.sort(np.argpartition(-self._uses, _REMEMBERED_WORDS)[:_REMEMBERED_WORDS])

@@ -18,7 +18,19 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     A token is a run of letters, digits and accents, or a run of any other characters but ASCII white space.
     """
     data, text_bounds = unpack(texts, np.uint8)
-    kinds, is_cut = _kinds(data), np.zeros(len(data) + 1, bool)
+    return _run_hashes(data, text_bounds, _kinds(data))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`token_hashes` for the whole words between ASCII white space."""
+    data, text_bounds = unpack(texts, np.uint8)
+    is_solid = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    return _run_hashes(data, text_bounds, is_solid.view(np.uint8))
+
+
+def _run_hashes(data: np.ndarray, text_bounds: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every run of bytes of one kind within a text, gaps aside, and the bounds of each text's runs."""
+    is_cut = np.zeros(len(data) + 1, bool)
     np.not_equal(kinds[1:], kinds[:-1], out=is_cut[1:-1])
     is_cut[text_bounds] = True
     is_solid = kinds != _GAP

@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from priceloom.functions.frames import derive, summarize
 from priceloom.llm.support.cluster import Workspace, ship_library, stored
 from priceloom.llm.support.documents import texts
-from priceloom.llm.support.ragged import blocks, owners
+from priceloom.llm.support.ragged import blocks, owners, runs
+from priceloom.llm.support.tokens import word_hashes
 from priceloom.llm.support.weights import Keys, weight_sums
-from priceloom.llm.support.words import Words, framed
+from priceloom.llm.support.words import with_marks
 
 # A stand-in for the hash of the token that ends a text.
 _END = 0x7FB5D329728EA185
+# A task counts about so many tokens together, 32 MB of hashes, so that few of its words reach Spark more than once.
+_TALLIED_TOKENS = 1 << 22
 
 
 def unigram_scores(documents: DataFrame, learns_from: Column, smoothing: float = 0.1) -> DataFrame:
@@ -37,13 +40,29 @@ def unigram_scores(documents: DataFrame, learns_from: Column, smoothing: float =
         return stored(sums.selectExpr("doc_id", "n_tokens", "n_known", *scores))
 
 
+def _hashes(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return with_marks(*word_hashes(pc.ascii_lower(batch)), [], [_END])
+
+
 def _tokens(batch: pa.Array) -> Keys:
-    hashes, bounds = framed(Words.of(pc.ascii_lower(batch)), [], [_END])
+    hashes, bounds = _hashes(batch)
     return Keys(hashes, owners(bounds), np.diff(bounds))
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, tokens = [], 0
     for block in blocks(batches, "text"):
-        words = Words.of(pc.ascii_lower(block["text"]))
-        counts = np.append(np.bincount(words.codes, minlength=len(words.vocabulary)), len(block))
-        yield pa.record_batch({"key": np.append(words.distinct_hashes(), _END), "frequency": counts}).filter(counts > 0)
+        waiting.append(_hashes(block["text"])[0])
+        tokens += len(waiting[-1])
+        if tokens >= _TALLIED_TOKENS:
+            yield _counted(waiting)
+            waiting, tokens = [], 0
+    if waiting:
+        yield _counted(waiting)
+
+
+def _counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
+    keys = np.concatenate(hashes)
+    keys.sort()
+    bounds = runs(keys)
+    return pa.record_batch({"key": keys[bounds[:-1]], "frequency": np.diff(bounds)})

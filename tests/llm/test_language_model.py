@@ -7,12 +7,15 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from priceloom.llm import language_model, word_frequencies
 from priceloom.llm.attention import Architecture, Network
 from priceloom.llm.language_model import LanguageModel, Training, score_documents
 from priceloom.llm.queries import language_model_scores
+from priceloom.llm.support.cluster import stored
 from tests.builders import keyed
 from tests.llm.corpora import AWKWARD_TEXTS, corpus, prose
 from tests.plans import settings
@@ -132,6 +135,25 @@ def test_replicas_stay_small_and_begin_as_one_for_any_corpus(tokens):
     assert (rates[0], rates[-1]) == pytest.approx((Training().rate, Training().last_rate))
 
 
+def test_only_the_last_phases_read_the_whole_corpus_and_each_gets_its_own_documents(spark):
+    encoded = stored(spark.range(4000).selectExpr("id AS doc_id", "X'0100' AS ids"))
+    lots = encoded.selectExpr("doc_id", "pmod(xxhash64(doc_id), 1023) + 1").collect()
+    phases = language_model._phases(encoded, 10, stored)
+    drawn = [(row.doc_id, number) for number, phase in enumerate(phases) for row in phase.collect()]
+    assert sorted(drawn) == sorted((doc_id, lot.bit_length() - 1) for doc_id, lot in lots)
+    assert [set(phase.inputFiles()) == set(encoded.inputFiles()) for phase in phases] == [False] * 7 + [True] * 3
+
+
+def test_a_task_reports_a_word_once_for_as_many_batches_as_it_has_room_for(monkeypatch):
+    def frequencies():
+        batches = [pa.record_batch({"text": ["a A a b b"]})] * 5
+        return [sorted(tally["frequency"].to_pylist()) for tally in word_frequencies._tally(iter(batches))]
+
+    assert frequencies() == [[5, 10, 15]]
+    monkeypatch.setattr(word_frequencies, "_TALLIED_TOKENS", 12)
+    assert frequencies() == [[2, 4, 6], [2, 4, 6], [1, 2, 3]]
+
+
 def test_word_frequency_scores_follow_their_formula(spark, tmp_path):
     random = Random(0)
     texts = [*(prose(random, 50) for _ in range(40)), "É é\x0bA\x1ca", *AWKWARD_TEXTS]

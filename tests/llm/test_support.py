@@ -1,23 +1,28 @@
 """The shared building blocks, against plain Python."""
 
+import json
 import os
 from bisect import bisect_left
 from itertools import accumulate
 from operator import add
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from priceloom.llm.byte_pairs import fastest_encoder
 from priceloom.llm.support import subwords
 from priceloom.llm.support.expressions import running
 from priceloom.llm.support.ragged import pack, unpack
 from priceloom.llm.support.ranges import Ranges
 from priceloom.llm.support.spans import SPANS, replace_spans
+from priceloom.llm.support.tokens import word_hashes
 from priceloom.llm.support.words import Words
 from tests.llm.corpora import AWKWARD_TEXTS, prose
 
@@ -40,6 +45,31 @@ def test_forgetting_words_changes_no_id(plain_ids, monkeypatch):
         assert forgetful.encode(pa.array([text]))[0].tolist() == plain_ids(text)
 
 
+def test_new_words_are_merged_in_bulk_to_the_ids_of_the_tokenizer(plain_ids, monkeypatch):
+    monkeypatch.delattr(subwords, "Tokenizer")
+    monkeypatch.setattr(subwords, "_REMEMBERED_WORDS", 20)
+    merging = fastest_encoder(subwords.default_tokenizer(), end_id=1)
+
+    @settings(deadline=None, max_examples=300)
+    @given(TEXTS)
+    @example(AWKWARD_TEXTS[1:])
+    def agrees(texts):
+        ids, bounds = merging.encode(pa.array(texts))
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [plain_ids(text) for text in texts]
+
+    agrees()
+
+
+def test_options_that_bulk_merging_lacks_are_left_to_the_tokenizer(tmp_path):
+    definition = json.loads(Path(subwords.default_tokenizer()).read_text(encoding="utf-8"))
+    for token in definition["added_tokens"]:
+        token["single_word"] = True
+    path, text = tmp_path / "tokenizer.json", "one<|endoftext|>word <|endoftext|> alone"
+    path.write_text(json.dumps(definition))
+    expected = Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids
+    assert fastest_encoder(str(path), end_id=1).encode(pa.array([text]))[0].tolist() == [*expected, 1]
+
+
 def test_a_tokenizer_that_rewrites_texts_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         subwords.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=0)
@@ -52,6 +82,16 @@ def test_words_are_split_at_ascii_white_space(texts):
     assert split == [[word.decode() for word in text.encode().split()] for text in texts]
 
 
+@given(TEXTS)
+@example([*AWKWARD_TEXTS[1:], "a\x08b\x0bc\x0ed\x1ce a\x00 a", "12345678abcdefgh abcdefgh12345678"])
+def test_words_have_equal_hashes_only_if_they_are_equal(texts):
+    hashes, bounds = word_hashes(pa.array(["skipped", *texts]).slice(1))
+    split = [text.encode().split() for text in texts]
+    words = [word for own in split for word in own]
+    assert list(bounds) == [0, *accumulate(map(len, split))]
+    assert len(set(zip(hashes, words, strict=True))) == len(set(hashes)) == len(set(words))
+
+
 def test_running_totals_of_every_length(spark):
     arrays = spark.createDataFrame([(list(range(1, size + 1)),) for size in range(20)], "items array<int>")
     for items, totals in arrays.select("items", running(F.col("items"), add)).collect():
